@@ -12,7 +12,7 @@ from scorebook.operators.scratch import materialize, materialize_measured
 from scorebook.operators.skew import salted_join, shuffle_width
 
 
-def pagerank(graph: MatchupGraph, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def pagerank(graph: MatchupGraph, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """The weighted PageRank `score` of every vertex, scaled so that the mean is 1.
 
     A vertex without links shares its score among all vertices. On an undirected graph the scores

@@ -2,97 +2,111 @@
 
 Groups are chosen to raise modularity, in the manner of the Louvain method (Blondel, Guillaume,
 Lambiotte and Lefebvre, 2008): vertices move to better groups, groups become the vertices of a
-smaller graph, and so on. Modularity discounts a link by how many links its ends have anyway, so an
-identifier shared by many namesakes does not pull their leagues together.
-"""
+smaller graph, and so on.
 
-from itertools import count
+An identifier that many namesakes share is a hub with links into every league. Early on, while all
+groups are small, it would attract a few players from each and tie their leagues together. So hubs
+are left out until the groups have formed.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.values import or_blank
 from scorebook.graph.matchups import MatchupGraph
-from scorebook.operators.components import relabel_ends
+from scorebook.operators.components import both_directions, relabel_ends
 from scorebook.operators.ordering import top_per_group
-from scorebook.operators.scratch import materialize, materialize_measured
+from scorebook.operators.scratch import checkpoint_measured, materialize, materialize_measured
 from scorebook.operators.skew import SaltedRows, salted_join
 from scorebook.reports.fixtures import by_match
 
-MAX_SWEEPS = 8
+# A hub has more than this many times the mean link weight.
+HUB_FACTOR = 15
+MAX_SWEEPS = 4
 # Sweeps end when all the moves that are still wanted would add less than this to modularity.
-NEGLIGIBLE_GAIN = 0.002
+SMALL_GAIN = 0.02
 
 
 def communities(graph: MatchupGraph) -> DataFrame:
     """Each linked `id`, its `link_weight`, its `community` (the lowest id in it) and its size.
 
-    All choices are made by hashes and whole numbers, so the same graph gives the same groups.
+    No choice depends on chance or on the order of a sum, so the same graph gives the same groups.
     """
-    linked = graph.vertices.where(F.col("degree") > 0).select("id", "link_weight")
-    linked, measured = materialize_measured(linked, total=F.sum("link_weight"))
-    members = _group(linked, graph.arcs, measured["total"] or 1, level=0)
+    weight = F.col("link_weight")
+    linked, measured = materialize_measured(
+        graph.vertices.where(weight > 0).select("id", weight), total=F.sum(weight), mean=F.avg(weight)
+    )
+    total = measured["total"] or 1
+    hubs = linked.where(weight > HUB_FACTOR * (measured["mean"] or 0)).select("id")
+    ordinary = graph.links
+    for end in ("src", "dst"):
+        ordinary = ordinary.join(hubs.toDF(end), end, "left_anti")
+
+    members, _ = _settle(_group(linked, ordinary, total, level=1), graph.links, total, level=0)
     names = members.groupBy("label").agg(
         F.min("id").alias("community"), F.count("*").alias("community_size")
     )
     return salted_join(members, names, "label", spread_by="id").drop("label")
 
 
-def home_events(deliveries: DataFrame, match_info: DataFrame) -> DataFrame:
-    """The event in which each linked player had most of their balls, to help name a community."""
-    linking = deliveries.where(F.col("batter_id") != F.col("bowler_id"))
-    ends = linking.select("match_id", F.explode(F.array("batter_id", "bowler_id")).alias("id"))
-    in_matches = ends.groupBy("id", "match_id").count().join(by_match(match_info), "match_id", "left")
-    in_events = in_matches.groupBy("id", or_blank(F.col("event_name")).alias("home_event"))
-    in_events = in_events.agg(F.sum("count").alias("balls"))
-    return top_per_group(in_events, ["id"], [F.desc("balls"), "home_event"]).drop("balls")
-
-
-def _group(vertices: DataFrame, arcs: DataFrame, total: int, level: int) -> DataFrame:
-    """Add a `label` to vertices: group them, group the groups, then let them reconsider."""
-    with SaltedRows(arcs, "src", spread_by="dst").pinned() as pinned:
-        members, sweeps = _settle(vertices.withColumn("label", F.col("id")), pinned, total, level)
-        if sweeps == 1:
-            return members
-        groups = members.groupBy(F.col("label").alias("id"))
-        groups = groups.agg(F.sum("link_weight").alias("link_weight"))
-        between = relabel_ends(arcs, members).where(F.col("src") != F.col("dst"))
-        between = between.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        merged = _group(groups, materialize(between), total, level + 1)
-        members = members.join(merged.selectExpr("id AS label", "label AS merged"), "label")
-        members = members.select("id", "link_weight", F.col("merged").alias("label"))
-        return _settle(materialize(members), pinned, total, level)[0]
-
-
-def _settle(members: DataFrame, arcs: SaltedRows, total: int, level: int) -> tuple[DataFrame, int]:
-    for sweep in count(1):
-        wishes = _best_labels(members, arcs, total)
-        # If all moved at once, neighbours would keep trading places.
-        has_turn = F.pmod(F.xxhash64("id", F.lit(level), F.lit(sweep)), F.lit(4)) != 0
-        moved = wishes.withColumn("label", F.when(has_turn, F.col("best")).otherwise(F.col("label")))
-        moved, measured = materialize_measured(moved, gain=F.sum("gain"))
-        members = moved.select("id", "link_weight", "label")
-        if sweep == MAX_SWEEPS or 2 * (measured["gain"] or 0) / total < NEGLIGIBLE_GAIN:
-            return members, sweep
+def _group(vertices: DataFrame, links: DataFrame, total: int, level: int) -> DataFrame:
+    """Add a `label` to vertices: group them, then group the groups for as long as that helps."""
+    members, gain = _settle(vertices.withColumn("label", F.col("id")), links, total, level)
+    if gain < SMALL_GAIN:
+        return members
+    groups = members.groupBy(F.col("label").alias("id"))
+    groups = groups.agg(F.sum("link_weight").alias("link_weight"))
+    between = relabel_ends(links, members).where("src != dst").groupBy("src", "dst")
+    merged = _group(groups, materialize(between.agg(F.sum("weight").alias("weight"))), total, level + 1)
+    members = members.join(merged.selectExpr("id AS label", "label AS merged"), "label")
+    return members.selectExpr("id", "link_weight", "merged AS label")
+
+
+def _settle(members: DataFrame, links: DataFrame, total: int, level: int) -> tuple[DataFrame, float]:
+    """Let vertices move to better groups. Also returns the modularity on offer at the start."""
+    # A loop without weight offers each vertex its own group.
+    arcs = both_directions(links.select("src", "dst", "weight")).union(members.selectExpr("id", "id", "0L"))
+    arcs = arcs.join(members.selectExpr("id AS dst", "link_weight"), "dst")
+    gains = []
+    with SaltedRows(arcs, "src", spread_by="dst", sized_by=both_directions(links)).pinned() as pinned:
+        for sweep in range(MAX_SWEEPS):
+            # If all moved at once, neighbours would keep trading places.
+            has_turn = F.pmod(F.xxhash64("id", F.lit(f"{level}.{sweep}")), F.lit(4)) != 0
+            label = F.when(has_turn, F.col("best")).otherwise(F.col("label"))
+            moved = _best_labels(members, pinned, total).withColumn("label", label)
+            members, measured = checkpoint_measured(moved, gain=F.sum("gain"))
+            gains.append(round(2 * (measured["gain"] or 0) / total, 9))
+            if gains[-1] < SMALL_GAIN:
+                break
+    return materialize(members.select("id", "link_weight", "label")), gains[0]
 
 
 def _best_labels(members: DataFrame, arcs: SaltedRows, total: int) -> DataFrame:
     """Add the `best` group for each vertex while all others stay, and the `gain` of moving there."""
-    volumes = members.groupBy("label").agg(F.sum("link_weight").alias("volume"))
-    members = members.join(volumes, "label")
-    offers = arcs.join(members.selectExpr("id AS src", "label AS option", "volume"))
-    offers = offers.selectExpr("dst AS id", "option", "volume", "weight")
-    staying = members.selectExpr("id", "label AS option", "volume", "0L AS weight")
-    options = offers.union(staying).groupBy("id", "option", "volume").agg(F.sum("weight").alias("weight"))
-
-    own, is_home = F.col("link_weight"), F.col("option") == F.col("label")
-    others = F.col("volume") - F.when(is_home, own).otherwise(0)
-    merit = F.col("weight") - own * (others / total)
+    volumes = members.groupBy("label").agg(F.expr("sum(link_weight) AS volume"))
+    offers = arcs.join(members.join(volumes, "label").selectExpr("id AS src", "label", "volume"))
+    options = offers.groupBy("dst", "link_weight", "label", "volume").agg(
+        F.expr("sum(weight) AS weight"), F.expr("bool_or(src = dst) AS is_home")
+    )
+    # The weight of a vertex's links into a group, less what chance alone would give it.
+    merit = f"weight - link_weight * ((volume - if(is_home, link_weight, 0)) / {total}) AS merit"
     return (
-        options.join(members.drop("volume"), "id")
-        .groupBy("id", "link_weight", "label")
+        options.selectExpr("dst AS id", "link_weight", "label", "is_home", merit)
+        .groupBy("id", "link_weight")
         .agg(
-            F.max(F.struct(merit, is_home, "option")).option.alias("best"),
-            (F.max(merit) - F.max(F.when(is_home, merit))).alias("gain"),
+            F.expr("max(label) FILTER (WHERE is_home) AS label"),
+            F.expr("max(struct(merit, is_home, label)).label AS best"),
+            F.expr("max(merit) - max(merit) FILTER (WHERE is_home) AS gain"),
         )
     )
+
+
+def home_events(deliveries: DataFrame, match_info: DataFrame) -> DataFrame:
+    """The event in which each linked player had most of their balls, to help name a community."""
+    linking = deliveries.where(F.col("batter_id") != F.col("bowler_id"))
+    ends = linking.select("match_id", F.explode(F.array("batter_id", "bowler_id")).alias("id"))
+    in_matches = ends.groupBy("id", "match_id").count()
+    in_matches = in_matches.join(by_match(match_info), "match_id", "left")
+    in_events = in_matches.groupBy("id", or_blank(F.col("event_name")).alias("home_event"))
+    in_events = in_events.agg(F.sum("count").alias("balls"))
+    return top_per_group(in_events, ["id"], [F.desc("balls"), "home_event"]).drop("balls")

@@ -1,10 +1,17 @@
-"""What a load loses by identifying players through their names."""
+"""What a load of staged documents loses by identifying players through their names."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.values import is_filled, or_blank
-from scorebook.ingest.registry import accept_pairs, registry_pairs, resolve_among_themselves
+from scorebook.ingest.registry import (
+    accept_players,
+    identify,
+    names_on_balls,
+    registry_entries,
+    resolve,
+)
+from scorebook.ingest.staging import distinct_documents
 from scorebook.ingest.unnest import delivery_id, listed_balls
 from scorebook.operators.components import connected_components
 from scorebook.operators.scratch import materialize
@@ -12,15 +19,18 @@ from scorebook.operators.skew import salted_join
 from scorebook.schemas import PLAYER_ROLES
 
 
-def registry_conflicts(documents: DataFrame) -> DataFrame:
+def registry_conflicts(staged: DataFrame) -> DataFrame:
     """The registry pairs that a load drops, with the accepted players that block them.
 
     `name_held_by` is the identifier that owns the pair's name, and `registry_held_by` is the name
     that owns its identifier.
     """
-    pairs = registry_pairs(documents)
-    players = accept_pairs(pairs)
-    dropped = pairs.join(players.select("first_entry"), "first_entry", "left_anti")
+    players, pair = accept_players(staged), ["name", "registry"]
+    dropped = registry_entries(staged).join(players, pair, "left_anti").groupBy(pair)
+    dropped = dropped.agg(
+        F.min("entry.load_order.file_id").alias("first_file_id"),
+        F.count_distinct("entry.load_order").alias("document_count"),
+    )
     name_owners = players.select("name", F.col("registry").alias("name_held_by"))
     registry_owners = players.select("registry", F.col("name").alias("registry_held_by"))
     blocked = dropped.join(name_owners, "name", "left").join(registry_owners, "registry", "left")
@@ -29,22 +39,24 @@ def registry_conflicts(documents: DataFrame) -> DataFrame:
     )
 
 
-def unresolved_names(documents: DataFrame) -> DataFrame:
+def unresolved_names(staged: DataFrame) -> DataFrame:
     """One row per ball and role whose name belonged to no player when its document was loaded."""
-    resolved = resolve_among_themselves(documents)
-    balls = listed_balls(resolved, "file_id", "balls_before", "identifiers")
+    documents = resolve(staged).with_identifiers
+    balls = listed_balls(documents, "file_id", "balls_before", "identifiers")
     mentions = _mentions(balls, list(PLAYER_ROLES))
     misses = mentions.where(is_filled("name") & F.try_element_at("identifiers", "name").isNull())
     return misses.select(delivery_id().alias("delivery_id"), "role", "name", "file_id")
 
 
-def misattributed_balls(documents: DataFrame) -> DataFrame:
+def misattributed_balls(staged: DataFrame) -> DataFrame:
     """Balls and runs that go to someone other than the person in the document's own registry.
 
     `own_id` is who the document says it was; `loaded_id` is who the load credits, '' for nobody.
     """
-    resolved = resolve_among_themselves(documents).withColumn("own", F.map_from_entries("people"))
-    balls = listed_balls(resolved, "match_id", "identifiers", "own")
+    identifiers = identify(names_on_balls(staged), accept_players(staged))
+    documents = distinct_documents(staged).join(identifiers, "doc_key", "left")
+    documents = documents.withColumn("own", F.map_from_entries("people"))
+    balls = listed_balls(documents, "doc_key", "identifiers", "own")
     credited = _mentions(balls, ["batter", "bowler"]).withColumns(
         {
             "own_id": F.try_element_at("own", "name"),
@@ -55,17 +67,17 @@ def misattributed_balls(documents: DataFrame) -> DataFrame:
     return wrong.groupBy("role", "name", "own_id", "loaded_id").agg(
         F.count("*").alias("balls"),
         F.sum("runs_batter").alias("runs"),
-        F.count_distinct("match_id").alias("document_count"),
+        F.count_distinct("doc_key").alias("document_count"),
     )
 
 
-def identity_clusters(documents: DataFrame, players: DataFrame) -> DataFrame:
+def identity_clusters(staged: DataFrame, players: DataFrame) -> DataFrame:
     """Every known name and identifier pair, grouped with all the pairs that it clashes with.
 
     Pairs with the same name or the same identifier share a cluster, through chains of any length.
     A cluster is named after its lowest identifier.
     """
-    claimed = documents.select(F.inline("people"), F.lit(False).alias("is_stored"))
+    claimed = staged.select(F.inline("people"), F.lit(False).alias("is_stored"))
     stored = players.select("name", "registry", F.lit(True).alias("is_stored"))
     pairs = claimed.unionByName(stored).groupBy("name", "registry")
     pairs = materialize(pairs.agg(F.max("is_stored").alias("is_stored")))

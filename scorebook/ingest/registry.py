@@ -3,70 +3,95 @@
 A player is one name and one identifier, and the first pair to claim either keeps it. So a second
 person with a known name is merged into the first, and a known person under a new spelling stays
 unresolved. `scorebook.ingest.quality` measures both effects.
+
+The functions take staged documents.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.ingest.staging import LastIds, document_keys
 from scorebook.operators.matching import first_wins, still_free
+from scorebook.operators.parallel import side_by_side
 from scorebook.operators.scratch import materialize
-from scorebook.operators.skew import salted_join
+from scorebook.operators.skew import SaltedRows
 from scorebook.schemas import PLAYER_ROLES
 
 
-def registry_pairs(documents: DataFrame) -> DataFrame:
-    """Each distinct `name, registry` pair in numbered documents, and where it first occurs.
+@dataclass(frozen=True)
+class ResolvedDocuments:
+    """Documents that are ready to be unnested."""
 
-    `first_entry` is its position among all registry entries, `first_match_id` its first document
-    and, for loose files, `first_file_id` that document's file.
-    """
-    origins = [name for name in ("match_id", "file_id") if name in documents.columns]
-    entries = documents.select(*origins, "people_before", F.posexplode("people").alias("at", "pair"))
-    pairs = entries.groupBy("pair.name", "pair.registry").agg(
-        F.min(F.col("people_before") + F.col("at")).alias("first_entry"),
-        *(F.min(name).alias(f"first_{name}") for name in origins),
-        F.count("*").alias("document_count"),
-    )
-    return materialize(pairs)
+    numbered: DataFrame
+    identifiers: DataFrame
+    new_players: DataFrame
 
+    @property
+    def with_identifiers(self) -> DataFrame:
+        return self.numbered.join(self.identifiers, "doc_key", "left")
 
-def accept_pairs(pairs: DataFrame, known_players: DataFrame | None = None) -> DataFrame:
-    """The registry pairs that become new players. A dropped pair reserves nothing."""
+
+def resolve(
+    staged: DataFrame,
+    known_players: DataFrame | None = None,
+    after: LastIds = LastIds(),
+    with_hindsight: bool = False,
+) -> ResolvedDocuments:
+    """Number the documents, accept their new players and look up the names on their balls.
+
+    A document sees the players accepted up to and including itself, or `with_hindsight` all.
+    """
+    keys, new_players, names = side_by_side(
+        staged.sparkSession,
+        [
+            lambda: document_keys(staged, after),
+            lambda: accept_players(staged, known_players),
+            lambda: names_on_balls(staged),
+        ],
+    )
+    players = new_players.drop("entry") if with_hindsight else new_players
     if known_players is not None:
-        pairs = materialize(still_free(pairs, known_players, "name", "registry"))
-    return first_wins(pairs, "name", "registry", "first_entry")
+        players = players.unionByName(known_players, allowMissingColumns=True)
+    return ResolvedDocuments(staged.join(keys, "doc_key"), identify(names, players), new_players)
 
 
-def all_players(new_players: DataFrame, known_players: DataFrame | None) -> DataFrame:
-    """New and known players together; `first_match_id` is null for the known ones."""
-    players = new_players.select("name", "registry", "first_match_id")
-    if known_players is None:
-        return players
-    return players.unionByName(known_players.select("name", "registry"), allowMissingColumns=True)
+def registry_entries(staged: DataFrame) -> DataFrame:
+    """Every `name, registry` pair of every document; `entry` sorts them in written order."""
+    listed = staged.select("load_order", F.posexplode("people").alias("position", "pair"))
+    return listed.select("pair.*", F.struct("load_order", "position").alias("entry"))
 
 
-def with_identifiers(documents: DataFrame, players: DataFrame, key: str = "doc_key") -> DataFrame:
-    """Add `identifiers` to each document: a map from the names on its balls to their players.
+def accept_players(staged: DataFrame, known_players: DataFrame | None = None) -> DataFrame:
+    """The registry entries that become new players. A dropped pair reserves nothing."""
+    pairs = registry_entries(staged).groupBy("name", "registry").agg(F.min("entry").alias("entry"))
+    if known_players is not None:
+        pairs = still_free(pairs, known_players, "name", "registry")
+    return first_wins(materialize(pairs), "name", "registry", "entry")
+
 
-    If `players` has a `first_match_id`, a player is unknown to the documents before that match.
+def names_on_balls(staged: DataFrame) -> SaltedRows:
+    """The distinct names on each document's balls.
 
-    A match has a thousand mentions of some two dozen people. Resolving its distinct names takes
-    one small join, where resolving its balls would take five large ones.
+    A match has a thousand mentions of some two dozen people. Resolving these takes one small join,
+    where resolving its balls would take five large ones.
     """
     mentions = F.concat(*(F.col(f"balls.{role}") for role in PLAYER_ROLES))
-    dated = "first_match_id" in players.columns
-    names = documents.select(
-        key, *(["match_id"] if dated else []), F.explode(F.array_distinct(mentions)).alias("name")
-    )
-    found = salted_join(materialize(names.dropna()), players, "name", spread_by=key)
-    if dated:
-        found = found.where(F.coalesce("first_match_id", "match_id") <= F.col("match_id"))
-    lookups = found.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "registry"))).alias("identifiers")
+    names = F.explode_outer(F.array_distinct(mentions)).alias("name")
+    return SaltedRows(
+        materialize(staged.select("doc_key", "load_order", names)).dropna(), "name", "doc_key"
     )
-    return documents.join(lookups, key, "left")
 
 
-def resolve_among_themselves(documents: DataFrame) -> DataFrame:
-    """Add `identifiers` as a load of these documents into empty tables would."""
-    return with_identifiers(documents, accept_pairs(registry_pairs(documents)))
+def identify(names: SaltedRows, players: DataFrame) -> DataFrame:
+    """Per `doc_key`, `identifiers`: a map from the names on its balls to their players.
+
+    A player who has an `entry` is unknown to the documents before that entry's.
+    """
+    found = names.join(players)
+    if "entry" in players.columns:
+        found = found.where("entry IS NULL OR entry.load_order <= load_order")
+    return found.groupBy("doc_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("name", "registry"))).alias("identifiers")
+    )

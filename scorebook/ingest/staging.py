@@ -1,4 +1,9 @@
-"""Parsing documents once, and giving their rows dense keys in load order."""
+"""Parsing documents once, and giving their rows dense keys in load order.
+
+A *staged* table is the written output of `parse_documents` with two more columns: `load_order`, a
+struct that sorts documents as a load takes them, and `doc_key`, which is unique even among the
+copies of a row that arrived repeatedly.
+"""
 
 from dataclasses import dataclass
 
@@ -11,80 +16,80 @@ from scorebook.operators.skew import shuffle_width
 from scorebook.sources.archives import unpack_archives
 from scorebook.sources.documents import DOCUMENT_PARTS, is_readable, is_rejected, parse_documents
 
-FILE_ORDER = ["file_id"]
-ARCHIVE_ORDER = ["archive_id", "member_no"]
+NUMBERED_LISTS = ("innings", "balls")
 
 
 @dataclass(frozen=True)
 class LastIds:
     """The highest ids already in use. New ids continue from them."""
 
-    match: int = 0
+    matches: int = 0
     innings: int = 0
-    ball: int = 0
+    balls: int = 0
 
 
 def stage_files(files: DataFrame, *parts: str) -> DataFrame:
-    """Parse rows of `match_files` into a written table, keeping the named parts (default: all).
+    """Stage rows of `match_files` with the named parts of their documents (default: all).
 
-    Every row gets a unique `doc_key`. The `body` is kept for rejected files only.
+    The `body` is kept for rejected files only.
     """
     parsed = parse_documents(files).withColumn("body", F.when(is_rejected(), F.col("body")))
-    return _stage(parsed.select(*files.columns, "status", *(parts or DOCUMENT_PARTS)))
+    return _stage(parsed.select(*files.columns, "status", *(parts or DOCUMENT_PARTS)), "file_id")
 
 
 def stage_archives(archives: DataFrame) -> DataFrame:
-    """Unpack and parse archives into a written table with the entries of `unpack_archives`.
+    """Stage the entries of `unpack_archives`. The `content` is kept for rejected members only.
 
     Members are redistributed before they are parsed, so a large archive keeps all tasks busy.
     """
-    entries = unpack_archives(archives)
-    entries = entries.repartition(shuffle_width(archives.sparkSession), *ARCHIVE_ORDER)
-    parsed = parse_documents(entries.withColumn("body", F.col("content").cast("string")), "member")
-    return _stage(parsed.withColumn("content", F.when(is_rejected(), F.col("content"))).drop("body"))
+    order = ("archive_id", "member_no")
+    entries = unpack_archives(archives).repartition(shuffle_width(archives.sparkSession), *order)
+    parsed = parse_documents(entries.selectExpr("*", "member AS path", "string(content) AS body"))
+    parsed = parsed.withColumn("content", F.when(is_rejected(), F.col("content")))
+    return _stage(parsed.drop("path", "body"), *order)
 
 
-def distinct_documents(staged: DataFrame, order: list[str] = FILE_ORDER) -> DataFrame:
+def distinct_documents(staged: DataFrame) -> DataFrame:
     """The readable rows of a staged table, with a single copy of any that arrived repeatedly."""
     readable = staged.where(is_readable())
-    first_copies = readable.groupBy(order).agg(F.min("doc_key").alias("doc_key"))
+    first_copies = readable.groupBy("load_order").agg(F.min("doc_key").alias("doc_key"))
     return readable.join(first_copies.select("doc_key"), "doc_key", "left_semi")
 
 
-def number_documents(staged: DataFrame, order: list[str], after: LastIds = LastIds()) -> DataFrame:
-    """The distinct readable documents with a `match_id` that counts them in `order`.
+def document_keys(staged: DataFrame, after: LastIds = LastIds()) -> DataFrame:
+    """The `doc_key` of each distinct readable document, and a `match_id` that counts them.
 
-    For each of the lists `innings`, `balls` and `people` that was staged, `<list>_before` is the
-    number of its elements in earlier documents, so an element's key is that plus its position.
-    Only these counts are put in global order; the balls themselves are never sorted.
+    If they were staged, `innings_before` and `balls_before` count the innings and balls of earlier
+    documents, so that a row's id is that count plus its position in its own document. Only these
+    counts are put in global order; the balls themselves are never sorted.
     """
-    starts = {"innings": after.innings, "balls": after.ball, "people": 0}
-    lists = [name for name in starts if name in staged.columns]
-    sizes = staged.where(is_readable()).groupBy(order)
+    lists = [name for name in NUMBERED_LISTS if name in staged.columns]
+    sizes = staged.where(is_readable()).groupBy("load_order")
     sizes = sizes.agg(
         F.min("doc_key").alias("doc_key"), *(F.min(f"{name}_count").alias(name) for name in lists)
     )
-    running = in_order(sizes, [], order).running_sum(
+    running = in_order(sizes, [], ["load_order"]).running_sum(
         position=F.lit(1), **{f"{name}_so_far": name for name in lists}
     )
     keys = running.rows.select(
         "doc_key",
-        (F.col("position") + after.match).alias("match_id"),
+        (F.col("position") + after.matches).alias("match_id"),
         *(
-            (F.col(f"{name}_so_far") - F.col(name) + starts[name]).alias(f"{name}_before")
+            (F.col(f"{name}_so_far") - F.col(name) + getattr(after, name)).alias(f"{name}_before")
             for name in lists
         ),
     )
-    return staged.join(materialize(keys), "doc_key")
+    return materialize(keys)
 
 
 def numbered_files(files: DataFrame, *parts: str) -> DataFrame:
-    """The documents among rows of `match_files`, numbered from 1 in `file_id` order."""
-    return number_documents(stage_files(files, *parts), FILE_ORDER)
+    """The documents among rows of `match_files` with their keys, from 1 in `file_id` order."""
+    staged = stage_files(files, *parts)
+    return staged.join(document_keys(staged), "doc_key")
 
 
-def _stage(parsed: DataFrame) -> DataFrame:
+def _stage(parsed: DataFrame, *order: str) -> DataFrame:
     # With the sizes in columns of their own, numbering does not have to read the lists.
-    lists = [name for name in ("innings", "balls", "people") if name in parsed.columns]
-    sized = parsed.withColumns({f"{name}_count": F.size(name) for name in lists})
-    return materialize(sized.withColumn("doc_key", F.monotonically_increasing_id()))
+    sizes = {f"{name}_count": F.size(name) for name in NUMBERED_LISTS if name in parsed.columns}
+    keys = {"load_order": F.struct(*order), "doc_key": F.monotonically_increasing_id()}
+    return materialize(parsed.withColumns(sizes | keys))

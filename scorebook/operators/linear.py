@@ -3,42 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.scratch import materialize_measured
+from scorebook.operators.scratch import checkpoint_measured
 from scorebook.operators.skew import SaltedRows
 
-MAX_ITERATIONS = 2_000
+MAX_ITERATIONS = 1_000
 
 
 def solve_symmetric(equations: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
     """`id, x` such that `diagonal * x + sum(coupling * x of src) = target` for every `id`.
 
     `equations` has `id, diagonal, target`. `couplings` has `src, dst, coupling` and lists each
-    entry in both directions. The matrix must be positive definite. The solution is returned once
-    no equation is off by more than `tolerance` times its diagonal.
+    entry in both directions. Each diagonal must outweigh the couplings of its equation. The
+    solution is returned once no equation is off by more than `tolerance` times its diagonal.
 
-    This is the conjugate gradient method, scaled by the diagonal, in the form of Chronopoulos and
-    Gear (1989). Its inner products can be measured while the new state is written, so an iteration
-    is one join and one aggregation, and the couplings are shuffled only once.
+    This is the conjugate gradient method in the form of Chronopoulos and Gear (1989), whose inner
+    products can all be measured while an iteration is checkpointed. Its preconditioner is two
+    Jacobi steps, which halves the number of checkpoints. The couplings are shuffled only once.
     """
-    diagonal, residual, image = F.col("diagonal"), F.col("residual"), F.col("image")
-    scaled = residual / diagonal
-    state = equations.select("id", diagonal.cast("double"), F.col("target").alias("residual"))
-    state = state.withColumns({name: F.lit(0.0) for name in ("x", "direction", "direction_image")})
+    state = equations.selectExpr(
+        "id",
+        "double(diagonal) AS diagonal",
+        "double(target) AS residual",
+        "0D AS x",
+        "0D AS direction",
+        "0D AS direction_image",
+    )
+    measures = {
+        "energy": F.expr("sum(residual * guess)"),
+        "curvature": F.expr("sum(guess_image * guess)"),
+        "error": F.expr("coalesce(max(abs(residual / diagonal)), 0)"),
+    }
     step = energy = None
 
-    with SaltedRows(couplings, "src", spread_by="dst").pinned() as matrix:
+    entries = couplings.select("src", "dst", "coupling").union(state.select("id", "id", "diagonal"))
+    with SaltedRows(entries, "src", spread_by="dst").pinned() as matrix:
         for _ in range(MAX_ITERATIONS):
-            # `image` is the matrix times the scaled residual.
-            sent = matrix.join(state.select(F.col("id").alias("src"), scaled.alias("value")))
-            received = sent.selectExpr("dst AS id", "coupling * value AS image")
-            terms = state.withColumn("image", residual).unionByName(received, allowMissingColumns=True)
-            state, measured = materialize_measured(
-                terms.groupBy("id").agg(*(F.sum(name).alias(name) for name in terms.columns[1:])),
-                energy=F.sum(residual * scaled),
-                curvature=F.sum(image * scaled),
-                error=F.max(F.abs(scaled)),
+            # `guess` estimates what x still lacks.
+            state = _with_image(state, matrix, "residual / diagonal").selectExpr(
+                *state.columns, "(2 * residual - image) / diagonal AS guess"
             )
-            if (measured["error"] or 0.0) <= tolerance:
+            state = _with_image(state, matrix, "guess").withColumnRenamed("image", "guess_image")
+            state, measured = checkpoint_measured(state, **measures)
+            if measured["error"] <= tolerance:
                 return state.select("id", "x")
 
             carried, curvature = 0.0, measured["curvature"]
@@ -47,15 +53,29 @@ def solve_symmetric(equations: DataFrame, couplings: DataFrame, tolerance: float
                 curvature -= carried * measured["energy"] / step
             energy = measured["energy"]
             step = energy / curvature
-
-            direction = scaled + carried * F.col("direction")
-            direction_image = image + carried * F.col("direction_image")
-            state = state.select(
-                "id",
-                "diagonal",
-                (residual - step * direction_image).alias("residual"),
-                (F.col("x") + step * direction).alias("x"),
-                direction.alias("direction"),
-                direction_image.alias("direction_image"),
-            )
+            state = _advance(state, carried, step)
     raise ArithmeticError(f"no solution within {tolerance} after {MAX_ITERATIONS} iterations")
+
+
+def _with_image(state: DataFrame, matrix: SaltedRows, vector: str) -> DataFrame:
+    """Add `image`, the matrix times the expression `vector`.
+
+    The other columns travel along the diagonal entries, which spares a second join.
+    """
+    carried = state.columns[1:]
+    sent = state.selectExpr("id AS src", f"{vector} AS value", *carried).hint("shuffle_hash")
+    sums = [*(f"sum(if(src = dst, {name}, 0))" for name in carried), "sum(coupling * value)"]
+    return matrix.join(sent).groupBy("dst").agg(*map(F.expr, sums)).toDF("id", *carried, "image")
+
+
+def _advance(state: DataFrame, carried: float, step: float) -> DataFrame:
+    direction = F.col("guess") + carried * F.col("direction")
+    direction_image = F.col("guess_image") + carried * F.col("direction_image")
+    return state.select(
+        "id",
+        "diagonal",
+        (F.col("residual") - step * direction_image).alias("residual"),
+        (F.col("x") + step * direction).alias("x"),
+        direction.alias("direction"),
+        direction_image.alias("direction_image"),
+    )

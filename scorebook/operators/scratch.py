@@ -36,16 +36,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return the written copy, which lasts until the application ends."""
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     Location(spark, folder).delete_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also evaluate aggregates over the rows in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    observed, observation = _observe(rows, measures)
+    return materialize(observed), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -54,6 +53,24 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["row_count"]
 
 
+def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize_measured`, but as a checkpoint.
+
+    That is quicker to write and read, but its size is unknown to the optimizer. It suits the state
+    of a loop, which is read whole and once, and never broadcast.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    observed, observation = _observe(rows, measures)
+    return observed.checkpoint(), observation.get
+
+
+def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(m.alias(name) for name, m in measures.items())), observation
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="scorebook-")

@@ -1,5 +1,5 @@
 """Ready-to-run jobs.
 
-Each takes a session and a folder of tables (see `TableFolder`) and returns a DataFrame. A job that
+Each takes a session and a folder of tables (see `open_tables`) and returns a DataFrame. A job that
 writes takes an `out_dir`; without one it uses a new folder below `spark.checkpoint.dir`.
 """

@@ -6,92 +6,92 @@ from scorebook.ingest import census, editions, lookup, quality, registry, unnest
 from scorebook.ingest.staging import distinct_documents, numbered_files, stage_files
 from scorebook.plans.defaults import output_store
 from scorebook.sources.archives import list_members
-from scorebook.sources.tables import TableFolder
 from scorebook.warehouse.intake import validate_files
+from scorebook.warehouse.store import open_tables
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the JSON members of all archives in load order, with size and digest."""
-    return list_members(TableFolder(spark, data_dir).match_archives)
+    return list_members(open_tables(spark, data_dir).match_archives)
 
 
 def document_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort match files into accepted and rejected ones, and give each file's status."""
-    files = TableFolder(spark, data_dir).match_files
+    files = open_tables(spark, data_dir).match_files
     return validate_files(output_store(spark, out_dir), files).read("verdicts")
 
 
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the JSON paths and kinds of value in match files, to notice schema drift."""
-    return census.field_census(TableFolder(spark, data_dir).match_files)
+    return census.field_census(open_tables(spark, data_dir).match_files)
 
 
 def matches_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row for the heading of each match file."""
-    files = TableFolder(spark, data_dir).match_files
+    files = open_tables(spark, data_dir).match_files
     return unnest.match_rows(numbered_files(files, "heading"), "file_id")
 
 
 def innings_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each innings of each match file."""
-    return unnest.innings_rows(numbered_files(TableFolder(spark, data_dir).match_files, "innings"))
+    return unnest.innings_rows(numbered_files(open_tables(spark, data_dir).match_files, "innings"))
 
 
 def deliveries_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each ball of each match file, with names resolved through the files' registries."""
-    documents = numbered_files(TableFolder(spark, data_dir).match_files, "people", "innings", "balls")
-    return unnest.delivery_rows(registry.resolve_among_themselves(documents))
+    staged = stage_files(open_tables(spark, data_dir).match_files, "people", "innings", "balls")
+    return unnest.delivery_rows(registry.resolve(staged).with_identifiers)
 
 
 def dismissals_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wicket and every fielder in the match files, not only the first of each."""
-    staged = stage_files(TableFolder(spark, data_dir).match_files, "innings", "balls")
+    staged = stage_files(open_tables(spark, data_dir).match_files, "innings", "balls")
     return unnest.dismissal_rows(distinct_documents(staged))
 
 
 def players_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player table that the match files give: the first pair wins on name and on identifier."""
-    documents = numbered_files(TableFolder(spark, data_dir).match_files, "people")
-    players = registry.accept_pairs(registry.registry_pairs(documents))
-    return players.select("name", "registry", "first_file_id")
+    staged = stage_files(open_tables(spark, data_dir).match_files, "people")
+    players = registry.accept_players(staged)
+    return players.selectExpr("name", "registry", "entry.load_order.file_id AS first_file_id")
 
 
 def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The namesakes and respellings that a load of the match files drops, and who blocks each."""
-    files = TableFolder(spark, data_dir).match_files
-    return quality.registry_conflicts(numbered_files(files, "people"))
+    files = open_tables(spark, data_dir).match_files
+    return quality.registry_conflicts(stage_files(files, "people"))
 
 
 def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name on a ball that a load of the match files cannot turn into an identifier."""
-    files = TableFolder(spark, data_dir).match_files
-    return quality.unresolved_names(numbered_files(files, "people", "balls"))
+    files = open_tables(spark, data_dir).match_files
+    return quality.unresolved_names(stage_files(files, "people", "balls"))
 
 
 def misattributed_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balls and runs that a load of the match files credits to the wrong person or to nobody."""
-    files = TableFolder(spark, data_dir).match_files
-    return quality.misattributed_balls(numbered_files(files, "people", "balls"))
+    files = open_tables(spark, data_dir).match_files
+    return quality.misattributed_balls(stage_files(files, "people", "balls"))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all names and identifiers that the players and the files' registries tie together."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return quality.identity_clusters(stage_files(tables.match_files, "people"), tables.players)
 
 
 def player_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every name in the live feed, and suggest the nearest player for each miss."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return lookup.look_up(lookup.feed_names(tables.ball_feed), tables.players)
 
 
 def file_edition_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write which edition of each match file was valid when."""
-    history = editions.edition_history(TableFolder(spark, data_dir).match_files)
+    history = editions.edition_history(open_tables(spark, data_dir).match_files)
     return output_store(spark, out_dir).publish(edition_history=history).read("edition_history")
 
 
 def edition_ball_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balls that each new edition of a match file added, removed or rescored."""
-    return editions.ball_changes(TableFolder(spark, data_dir).match_files)
+    return editions.ball_changes(open_tables(spark, data_dir).match_files)

@@ -8,43 +8,43 @@ from scorebook.graph.embeddings import embeddings
 from scorebook.graph.matchups import MatchupGraph
 from scorebook.ingest.lookup import identifier_of
 from scorebook.plans.defaults import BOWLER
-from scorebook.sources.tables import TableFolder
+from scorebook.warehouse.store import open_tables
 
 
 def matchup_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players of the graph, each as a batsman or a bowler."""
-    return matchups.vertices(TableFolder(spark, data_dir).deliveries)
+    return matchups.vertices(open_tables(spark, data_dir).deliveries)
 
 
 def matchup_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges from batter to bowler, weighted by balls."""
-    return matchups.edges(TableFolder(spark, data_dir).deliveries)
+    return matchups.edges(open_tables(spark, data_dir).deliveries)
 
 
 def matchup_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools of players who are connected through opponents."""
-    return reach.pools(MatchupGraph(TableFolder(spark, data_dir).deliveries))
+    return reach.pools(MatchupGraph(open_tables(spark, data_dir).deliveries))
 
 
 def matchup_hops(spark: SparkSession, data_dir: str, bowler: str = BOWLER) -> DataFrame:
     """Every player's degrees of separation from one bowler."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return reach.hops_from(MatchupGraph(tables.deliveries), identifier_of(tables.players, bowler))
 
 
 def matchup_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's PageRank."""
-    return centrality.pagerank(MatchupGraph(TableFolder(spark, data_dir).deliveries))
+    return centrality.pagerank(MatchupGraph(open_tables(spark, data_dir).deliveries))
 
 
 def matchup_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's degree, triangles and clustering coefficient."""
-    return centrality.triangles(MatchupGraph(TableFolder(spark, data_dir).deliveries))
+    return centrality.triangles(MatchupGraph(open_tables(spark, data_dir).deliveries))
 
 
 def matchup_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leagues and circuits that the links reveal, beside each player's main event."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     members = communities(MatchupGraph(tables.deliveries))
     described = members.join(home_events(tables.deliveries, tables.match_info), "id")
     return described.select("id", "link_weight", "home_event", "community", "community_size")
@@ -52,4 +52,4 @@ def matchup_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 32) -> DataFrame:
     """A vector per player, close to those of players who meet the same opponents."""
-    return embeddings(MatchupGraph(TableFolder(spark, data_dir).deliveries), dimensions)
+    return embeddings(MatchupGraph(open_tables(spark, data_dir).deliveries), dimensions)

@@ -18,14 +18,14 @@ from scorebook.plans.defaults import (
 from scorebook.reports.batting import top_strike_rates
 from scorebook.reports.matchups import strike_rates_against
 from scorebook.reports.teams import best_team_by_gender
-from scorebook.sources.tables import TableFolder
 from scorebook.warehouse import append, duplicates, exchange, export, refresh, sample, seasons, upsert
 from scorebook.warehouse.audit import audit
+from scorebook.warehouse.store import open_tables
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the stored tables from the archives, and give one line per loaded match."""
-    archives = TableFolder(spark, data_dir).match_archives
+    archives = open_tables(spark, data_dir).match_archives
     return refresh.loaded_matches(refresh.refresh(output_store(spark, out_dir), archives))
 
 
@@ -33,7 +33,7 @@ def warehouse_refresh_strict(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the stored tables from faultless archives only, and give the verdict on each."""
-    archives = TableFolder(spark, data_dir).match_archives
+    archives = open_tables(spark, data_dir).match_archives
     version = refresh.refresh(output_store(spark, out_dir), archives, whole_archives_only=True)
     return refresh.loaded_archives(version)
 
@@ -42,7 +42,7 @@ def warehouse_refresh_resume(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, commits: int = 3
 ) -> DataFrame:
     """Load the archives in several commits, stopping after the first and then restarting."""
-    archives = TableFolder(spark, data_dir).match_archives
+    archives = open_tables(spark, data_dir).match_archives
     folder = output_folder(spark, out_dir)
     per_commit = max(-(-archives.count() // commits), 1)
     refresh.load_in_steps(output_store(spark, folder), archives, per_commit, max_commits=1)
@@ -61,7 +61,7 @@ def archive_to_reports(
 ) -> DataFrame:
     """Load the archives, then write the bowler, strike-rate and best-team reports beside the tables."""
     store = output_store(spark, out_dir)
-    tables = refresh.refresh(store, TableFolder(spark, data_dir).match_archives)
+    tables = refresh.refresh(store, open_tables(spark, data_dir).match_archives)
     reports = store.publish(
         vs_bowler=strike_rates_against(tables.players, tables.deliveries, bowler),
         top_strike_rate=top_strike_rates(
@@ -83,21 +83,21 @@ def archive_to_reports(
 
 def warehouse_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the match files to the stored tables as new matches, and give the added balls."""
-    tables, store = TableFolder(spark, data_dir), output_store(spark, out_dir)
+    tables, store = open_tables(spark, data_dir), output_store(spark, out_dir)
     store.start_from(tables)
     return append.appended_deliveries(append.append_files(store, tables.match_files))
 
 
 def players_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the new people in the match files to the stored players, and give all players."""
-    tables, store = TableFolder(spark, data_dir), output_store(spark, out_dir)
+    tables, store = open_tables(spark, data_dir), output_store(spark, out_dir)
     store.start_from(tables, ("players",))
     return append.merged_players(append.merge_players(store, tables.match_files))
 
 
 def match_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the match files as corrections to the stored matches, and give each match's outcome."""
-    tables, store = TableFolder(spark, data_dir), output_store(spark, out_dir)
+    tables, store = open_tables(spark, data_dir), output_store(spark, out_dir)
     store.start_from(tables)
     return upsert.upsert_outcomes(upsert.upsert_matches(store, tables.match_files))
 
@@ -106,20 +106,20 @@ def duplicate_match_removal(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the stored tables without exact copies of matches, and list all repeated headings."""
-    version = duplicates.remove_copies(TableFolder(spark, data_dir), output_store(spark, out_dir))
+    version = duplicates.remove_copies(open_tables(spark, data_dir), output_store(spark, out_dir))
     return version.read("repeated_matches")
 
 
 def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored rows that have broken links or contradict themselves."""
-    return audit(TableFolder(spark, data_dir))
+    return audit(open_tables(spark, data_dir))
 
 
 def season_ball_folders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, season: str = BATTING_SEASON
 ) -> DataFrame:
     """Publish the wide ball table by season unless it exists, rewrite one season, and total each."""
-    tables, store = TableFolder(spark, data_dir), output_store(spark, out_dir)
+    tables, store = open_tables(spark, data_dir), output_store(spark, out_dir)
     if seasons.TABLE not in store.latest().names:
         seasons.publish_seasons(tables, store)
     return seasons.season_totals(seasons.rewrite_season(tables, store, season))
@@ -127,7 +127,7 @@ def season_ball_folders(
 
 def table_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dump the stored tables as text, and describe every column as it reads back."""
-    copy = export.export_tables(TableFolder(spark, data_dir), output_folder(spark, out_dir))
+    copy = export.export_tables(open_tables(spark, data_dir), output_folder(spark, out_dir))
     return export.column_profile(copy)
 
 
@@ -135,12 +135,12 @@ def match_documents_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write one JSON document per stored match."""
-    return exchange.export_documents(TableFolder(spark, data_dir), output_folder(spark, out_dir))
+    return exchange.export_documents(open_tables(spark, data_dir), output_folder(spark, out_dir))
 
 
 def match_sample(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
     """Write a repeatable share of each season's and gender's matches as a small set of tables."""
-    tables, store = TableFolder(spark, data_dir), output_store(spark, out_dir)
+    tables, store = open_tables(spark, data_dir), output_store(spark, out_dir)
     return sample.sampled_matches(sample.publish_sample(tables, store, one_in, seed))

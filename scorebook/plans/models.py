@@ -5,28 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.models import effects, elo, forecasts, intervals, namesakes, outcomes, styles
 from scorebook.models.training import HELD_OUT_FROM
 from scorebook.plans.defaults import output_folder, output_store
-from scorebook.sources.tables import TableFolder
+from scorebook.warehouse.store import open_tables
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's Elo rating, month by month."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return elo.elo_ratings(tables.match_info, tables.innings)
 
 
 def opponent_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batters' and bowlers' rates, corrected for the quality of their opponents."""
-    return effects.adjusted_rates(TableFolder(spark, data_dir).deliveries)
+    return effects.adjusted_rates(open_tables(spark, data_dir).deliveries)
 
 
 def strike_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 90% interval around every batter's strike rate."""
-    return intervals.strike_rate_intervals(TableFolder(spark, data_dir).deliveries)
+    return intervals.strike_rate_intervals(open_tables(spark, data_dir).deliveries)
 
 
 def similar_batters(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each batter's nearest batters by scoring pattern."""
-    profiles = styles.scoring_profiles(TableFolder(spark, data_dir).deliveries)
+    profiles = styles.scoring_profiles(open_tables(spark, data_dir).deliveries)
     return styles.similar_batters(profiles, count)
 
 
@@ -34,20 +34,20 @@ def batter_style_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Group batters into four scoring styles, and write the centre of each."""
-    profiles = styles.scoring_profiles(TableFolder(spark, data_dir).deliveries)
+    profiles = styles.scoring_profiles(open_tables(spark, data_dir).deliveries)
     return styles.style_clusters(profiles, output_store(spark, out_dir))
 
 
 def namesake_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the different people who share one name, by teams, dates and fellow players."""
-    return namesakes.split_namesakes(TableFolder(spark, data_dir))
+    return namesakes.split_namesakes(open_tables(spark, data_dir))
 
 
 def chase_win_probability(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = HELD_OUT_FROM
 ) -> DataFrame:
     """Learn the chasing team's chance after every ball, and score the matches from the cutoff."""
-    tables, folder = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    tables, folder = open_tables(spark, data_dir), output_folder(spark, out_dir)
     return forecasts.chase_win_probability(
         tables.match_info, tables.innings, tables.deliveries, folder, cutoff
     )
@@ -57,7 +57,7 @@ def match_winner_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = HELD_OUT_FROM
 ) -> DataFrame:
     """Learn to predict the winner before play, and score the matches from the cutoff."""
-    tables, folder = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    tables, folder = open_tables(spark, data_dir), output_folder(spark, out_dir)
     return forecasts.match_winner_forecast(tables.match_info, tables.innings, folder, cutoff)
 
 
@@ -65,7 +65,7 @@ def innings_total_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = HELD_OUT_FROM
 ) -> DataFrame:
     """Learn to project a first innings from halfway, and score the matches from the cutoff."""
-    tables, folder = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    tables, folder = open_tables(spark, data_dir), output_folder(spark, out_dir)
     return forecasts.innings_total_forecast(
         tables.match_info, tables.innings, tables.deliveries, folder, cutoff
     )
@@ -75,7 +75,7 @@ def ball_outcome_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = HELD_OUT_FROM
 ) -> DataFrame:
     """Learn the chances of each outcome of a ball, and score the matches from the cutoff."""
-    tables, folder = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    tables, folder = open_tables(spark, data_dir), output_folder(spark, out_dir)
     return outcomes.ball_outcome_chances(tables.deliveries, tables.match_info, folder, cutoff)
 
 
@@ -83,5 +83,5 @@ def unseen_matchup_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = HELD_OUT_FROM
 ) -> DataFrame:
     """Predict the strike rate of batters and bowlers who first met on or after the cutoff."""
-    tables, folder = TableFolder(spark, data_dir), output_folder(spark, out_dir)
+    tables, folder = open_tables(spark, data_dir), output_folder(spark, out_dir)
     return effects.forecast_new_matchups(tables.deliveries, tables.match_info, folder, cutoff)

@@ -20,48 +20,48 @@ from scorebook.reports import (
     matchups,
     teams,
 )
-from scorebook.sources.tables import TableFolder
+from scorebook.warehouse.store import open_tables
 
 
 def sql_over_tables(spark: SparkSession, data_dir: str, season: str = BATTING_SEASON) -> DataFrame:
     """Who dismissed each team's batters in a season, asked in SQL with a parameter."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return adhoc.run_sql(tables, adhoc.DISMISSALS_BY_BOWLER, {"season": str(season)})
 
 
 def team_win_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins, matches and win percentage per season, gender and team."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return teams.win_records(tables.match_info, tables.innings)
 
 
 def top_team_by_gender(spark: SparkSession, data_dir: str, season: str = TEAM_SEASON) -> DataFrame:
     """The team with the highest win percentage of a season, for each gender."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return teams.best_team_by_gender(tables.match_info, tables.innings, season)
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record between every two teams that have met."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return teams.head_to_head(tables.match_info, tables.innings)
 
 
 def event_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league table of every event and season."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return teams.event_standings(tables.match_info, tables.innings, tables.deliveries)
 
 
 def team_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's longest and current run of wins."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return teams.win_streaks(tables.match_info, tables.innings)
 
 
 def team_phase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's run rate in the opening, middle and closing overs, by season."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return teams.phase_rates(tables.match_info, tables.innings, tables.deliveries)
 
 
@@ -69,7 +69,7 @@ def top_strike_rates(
     spark: SparkSession, data_dir: str, season: str = BATTING_SEASON, limit: int = LEADERBOARD_SIZE
 ) -> DataFrame:
     """The highest strike rates of a season."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return batting.top_strike_rates(
         tables.players, tables.match_info, tables.innings, tables.deliveries, season, limit
     )
@@ -79,7 +79,7 @@ def season_strike_rate_leaders(
     spark: SparkSession, data_dir: str, min_balls: int = 30, limit: int = LEADERBOARD_SIZE
 ) -> DataFrame:
     """The strike-rate leaders of every season and gender, among batters with enough balls."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return batting.season_leaders(
         tables.players, tables.deliveries, tables.match_info, min_balls, limit
     )
@@ -87,99 +87,99 @@ def season_strike_rate_leaders(
 
 def batting_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batting card of every innings."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return batting.batting_scorecards(tables.deliveries, tables.players)
 
 
 def batter_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter's form going into every match: the last five matches and the last year."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return batting.recent_form(tables.deliveries, tables.match_info)
 
 
 def batting_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fifty and hundred, ranked by speed."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return batting.milestones(tables.deliveries, tables.match_info)
 
 
 def bowling_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bowling card of every innings."""
-    return bowling.bowling_scorecards(TableFolder(spark, data_dir).deliveries)
+    return bowling.bowling_scorecards(open_tables(spark, data_dir).deliveries)
 
 
 def wicket_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hat-tricks and other runs of wickets on a bowler's consecutive balls."""
-    return bowling.wicket_streaks(TableFolder(spark, data_dir).deliveries)
+    return bowling.wicket_streaks(open_tables(spark, data_dir).deliveries)
 
 
 def strike_rates_vs_bowler(spark: SparkSession, data_dir: str, bowler: str = BOWLER) -> DataFrame:
     """Every batter's balls, runs and strike rate against one bowler."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return matchups.strike_rates_against(tables.players, tables.deliveries, bowler)
 
 
 def all_matchup_strike_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batter's record against every bowler, beside their record against all others."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return matchups.all_matchups(tables.deliveries, tables.players)
 
 
 def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One career line per player: batting, bowling, catches and awards."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return careers.player_careers(tables.players, tables.deliveries, tables.match_info)
 
 
 def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which team each player batted for, and when."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return careers.team_spells(tables.deliveries, tables.innings, tables.match_info)
 
 
 def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score line of every innings."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return innings.innings_totals(tables.innings, tables.deliveries)
 
 
 def ball_by_ball_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoreboard after every ball, with what a chase still needs."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return innings.scoreboard(tables.deliveries, tables.innings)
 
 
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partnerships of every innings."""
-    return innings.partnerships(TableFolder(spark, data_dir).deliveries)
+    return innings.partnerships(open_tables(spark, data_dir).deliveries)
 
 
 def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs still to come from every situation in a first innings."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return innings.run_expectancy(tables.match_info, tables.innings, tables.deliveries)
 
 
 def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result and margin as the balls imply it, compared with the recorded winner."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return matches.match_results(tables.match_info, tables.innings, tables.deliveries)
 
 
 def toss_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the toss winner wins, by season, gender and decision, with totals."""
-    return matches.toss_advantage(TableFolder(spark, data_dir).match_info)
+    return matches.toss_advantage(open_tables(spark, data_dir).match_info)
 
 
 def venue_par_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical first-innings totals at each venue."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return matches.venue_par_scores(tables.match_info, tables.innings, tables.deliveries)
 
 
 def official_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workload of every umpire and referee, and the share of lbw in their matches."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return matches.official_records(tables.match_info, tables.deliveries, tables.players)
 
 
@@ -187,7 +187,7 @@ def approx_distinct_matchups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write a sketch per season, and estimate distinct batters, bowlers and pairs from those alone."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     sketches = approximate.season_sketches(tables.deliveries, tables.match_info)
     written = output_store(spark, out_dir).publish(season_sketches=sketches)
     return approximate.distinct_estimates(written.read("season_sketches"))
@@ -195,5 +195,5 @@ def approx_distinct_matchups(
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of individual scores and strike rates, per format and gender."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return approximate.score_quantiles(tables.deliveries, tables.match_info)

@@ -5,16 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.plans.defaults import output_store
-from scorebook.sources.tables import TableFolder
 from scorebook.streaming import corrections, files, live, matchups, timeline
 from scorebook.streaming.replay import replay
+from scorebook.warehouse.store import open_tables
 
 
 def stream_match_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load match files as they arrive, each exactly once."""
-    tables, store = TableFolder(spark, data_dir), output_store(spark, out_dir)
+    tables, store = open_tables(spark, data_dir), output_store(spark, out_dir)
     job = partial(files.ingest_matches, players=tables.players)
     return files.ingested_innings(replay(tables.match_files, "file_id", job, store))
 
@@ -23,7 +23,7 @@ def stream_team_win_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep win records current as match files and their corrected editions arrive."""
-    arrivals, store = TableFolder(spark, data_dir).match_files, output_store(spark, out_dir)
+    arrivals, store = open_tables(spark, data_dir).match_files, output_store(spark, out_dir)
     return files.current_win_records(replay(arrivals, "file_id", files.track_win_records, store))
 
 
@@ -31,21 +31,21 @@ def stream_matchup_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the totals of every batter and bowler pair current as balls are stored."""
-    tables, store = TableFolder(spark, data_dir), output_store(spark, out_dir)
+    tables, store = open_tables(spark, data_dir), output_store(spark, out_dir)
     version = replay(tables.deliveries, "id", matchups.track_matchups, store)
     return matchups.current_matchups(version, tables.players)
 
 
 def stream_ball_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the table of live balls through reports, corrections and withdrawals."""
-    tables, store = TableFolder(spark, data_dir), output_store(spark, out_dir)
+    tables, store = open_tables(spark, data_dir), output_store(spark, out_dir)
     job = partial(live.track_balls, players=tables.players)
     return live.current_balls(replay(tables.ball_feed, "sent_at", job, store))
 
 
 def stream_live_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a scoreboard per live innings that stays right when balls are corrected."""
-    feed, store = TableFolder(spark, data_dir).ball_feed, output_store(spark, out_dir)
+    feed, store = open_tables(spark, data_dir).ball_feed, output_store(spark, out_dir)
     return live.SCORES.read(replay(feed, "sent_at", live.track_scores, store))
 
 
@@ -53,7 +53,7 @@ def stream_scoring_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep runs and wickets per live match in sliding half hours, with late reports apart."""
-    feed, store = TableFolder(spark, data_dir).ball_feed, output_store(spark, out_dir)
+    feed, store = open_tables(spark, data_dir).ball_feed, output_store(spark, out_dir)
     return timeline.WINDOWS.read(replay(feed, "sent_at", timeline.track_scoring_windows, store))
 
 
@@ -61,7 +61,7 @@ def stream_play_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the periods of continuous play in every live match."""
-    feed, store = TableFolder(spark, data_dir).ball_feed, output_store(spark, out_dir)
+    feed, store = open_tables(spark, data_dir).ball_feed, output_store(spark, out_dir)
     return timeline.SESSIONS.read(replay(feed, "sent_at", timeline.track_play_sessions, store))
 
 
@@ -69,5 +69,5 @@ def stream_correction_pairs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Pair live corrections with the first reports sent within an hour of them."""
-    feed, store = TableFolder(spark, data_dir).ball_feed, output_store(spark, out_dir)
+    feed, store = open_tables(spark, data_dir).ball_feed, output_store(spark, out_dir)
     return corrections.PAIRS.read(replay(feed, "sent_at", corrections.track_corrections, store))

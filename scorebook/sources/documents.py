@@ -1,5 +1,7 @@
 """Checking and parsing match documents, inside the JVM and in one pass over the text."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,12 @@ STRICT_JSON = {
 }
 
 
-def parse_documents(files: DataFrame, name: str = "path") -> DataFrame:
-    """Add a `status` and the parts of the document to rows with a file name and a `body`.
+def parse_documents(files: DataFrame) -> DataFrame:
+    """Add a `status` and the parts of the document to rows with a `path` and a `body`.
 
     The status is the first of these that applies:
 
-    - `skipped`: the name does not end in `.json`;
+    - `skipped`: the path does not end in `.json`;
     - `empty`: the body is null or blank;
     - `malformed`: it is not exactly one complete JSON value in UTF-8;
     - `not_object`: that value is not an object;
@@ -38,20 +40,9 @@ def parse_documents(files: DataFrame, name: str = "path") -> DataFrame:
     """
     # A repeated key counts with its last value everywhere else; this extends that to variants.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Passing the result through a generator stops the optimizer from copying the parse into every
-    # filter and projection above it.
-    parsed = files.select("*", F.explode(F.array(_parse(DOCUMENT_FIELDS))).alias("_parsed"))
-    judged = parsed.withColumn("status", _status(F.col(name), F.col("_parsed")))
-    judged = judged.withColumn("_document", F.when(is_readable(), F.get("_parsed.items", 1)))
-    info, innings = F.col("_document.info"), or_empty("_document.innings")
-    return judged.select(
-        *files.columns,
-        "status",
-        _heading(info).alias("heading"),
-        _people(info.registry.people).alias("people"),
-        F.transform(innings, _innings).alias("innings"),
-        F.flatten(F.transform(innings, _balls_of_innings)).alias("balls"),
-    )
+    parsed, status, document, parts = _parsing_steps()
+    judged = files.select("*", parsed).select("*", status).select("*", document)
+    return judged.select(*files.columns, "status", *parts)
 
 
 def is_readable() -> Column:
@@ -63,6 +54,24 @@ def is_rejected() -> Column:
     return ~F.col("status").isin(OK, SKIPPED)
 
 
+@cache
+def _parsing_steps() -> tuple[Column, Column, Column, list[Column]]:
+    """The expressions are large and always the same, so they are built once."""
+    # Passing the result through a generator stops the optimizer from copying the parse into every
+    # filter and projection above it.
+    parsed = F.explode(F.array(_parse())).alias("_parsed")
+    status = _status(F.col("path"), F.col("_parsed")).alias("status")
+    document = F.when(is_readable(), F.get("_parsed.items", 1)).alias("_document")
+    info, innings = F.col("_document.info"), or_empty("_document.innings")
+    parts = [
+        _heading(info).alias("heading"),
+        _people(info.registry.people).alias("people"),
+        F.transform(innings, _innings).alias("innings"),
+        F.flatten(F.transform(innings, _balls_of_innings)).alias("balls"),
+    ]
+    return parsed, status, document, parts
+
+
 def _enclosed_body() -> Column:
     """The body as the middle one of three list items.
 
@@ -77,9 +86,9 @@ def _mark() -> Column:
     return F.xxhash64("body").cast("string")
 
 
-def _parse(fields: str) -> Column:
+def _parse() -> Column:
     wrapped = F.concat(F.lit('{"items":'), _enclosed_body(), F.lit("}"))
-    schema = f"items ARRAY<STRUCT<mark STRING, {fields}>>, unparsed STRING"
+    schema = f"items ARRAY<STRUCT<mark STRING, {DOCUMENT_FIELDS}>>, unparsed STRING"
     return F.from_json(wrapped, schema, STRICT_JSON)
 
 
@@ -89,7 +98,7 @@ def _between_marks(items: Column) -> Column:
     return F.coalesce(enclosed, F.lit(False))
 
 
-def _status(name: Column, parsed: Column) -> Column:
+def _status(path: Column, parsed: Column) -> Column:
     body = F.col("body")
     fits_layout = (
         parsed.unparsed.isNull()
@@ -99,7 +108,7 @@ def _status(name: Column, parsed: Column) -> Column:
     # Only bodies that failed reach the second, untyped parse.
     is_one_value = _between_marks(F.from_json(_enclosed_body(), "ARRAY<STRING>", STRICT_JSON))
     return (
-        F.when(~name.endswith(DOCUMENT_SUFFIX), SKIPPED)
+        F.when(~path.endswith(DOCUMENT_SUFFIX), SKIPPED)
         .when(~F.is_valid_utf8(body), "malformed")
         .when(fits_layout, OK)
         .when(body.isNull() | ~body.rlike(r"[^ \t\r\n]"), "empty")

@@ -8,7 +8,7 @@ from scorebook.schemas import schema_of
 
 
 class Tables(ABC):
-    """The four stored tables, wherever they are kept. A table is opened only when asked for."""
+    """Stored and raw tables, wherever they are kept. A table is opened only when asked for."""
 
     spark: SparkSession
 
@@ -32,17 +32,6 @@ class Tables(ABC):
     def deliveries(self) -> DataFrame:
         return self.read("deliveries")
 
-
-class TableFolder(Tables):
-    """A folder that holds each table, stored or raw, as `<name>.parquet`."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self._folder = folder
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schema_of(name)).parquet(f"{self._folder}/{name}.parquet")
-
     @property
     def match_archives(self) -> DataFrame:
         return self.read("match_archives")
@@ -58,3 +47,14 @@ class TableFolder(Tables):
     @property
     def ball_feed(self) -> DataFrame:
         return self.read("ball_feed")
+
+
+class TableFolder(Tables):
+    """A folder that holds each table, stored or raw, as `<name>.parquet`."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._folder = folder
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(schema_of(name)).parquet(f"{self._folder}/{name}.parquet")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scorebook.functions.scoring import team_runs
-from scorebook.ingest.registry import with_identifiers
+from scorebook.ingest.registry import identify, names_on_balls
 from scorebook.ingest.staging import stage_files
 from scorebook.ingest.unnest import listed_innings, scored_balls
 from scorebook.reports.teams import with_win_percentage
@@ -28,10 +28,11 @@ def ingest_matches(files: DataFrame, store: TableStore, players: DataFrame) -> D
     def apply(draft: Draft, batch: DataFrame) -> None:
         staged = stage_files(batch, "heading", "innings", "balls")
         documents = staged.where(is_readable())
+        resolved = documents.join(identify(names_on_balls(documents), players), "doc_key", "left")
         draft.append(
             matches=documents.select("file_id", "heading.*"),
             innings=listed_innings(documents, "file_id"),
-            deliveries=scored_balls(with_identifiers(documents, players), "file_id"),
+            deliveries=scored_balls(resolved, "file_id"),
             rejected_files=staged.where(is_rejected()).select(*files.columns, "status"),
         )
 

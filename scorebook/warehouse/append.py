@@ -1,12 +1,11 @@
 """Adding loose match files to stored tables, whose existing rows never change."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scorebook.ingest.registry import accept_pairs, registry_pairs
-from scorebook.ingest.staging import FILE_ORDER, number_documents, numbered_files, stage_files
+from scorebook.ingest.registry import accept_players, resolve
+from scorebook.ingest.staging import stage_files
 from scorebook.sources.documents import is_rejected
-from scorebook.warehouse.load import last_ids, table_rows
+from scorebook.warehouse.load import last_ids, match_origins, table_rows
 from scorebook.warehouse.store import TableStore, Version
 
 
@@ -22,13 +21,12 @@ def append_files(store: TableStore, files: DataFrame) -> Version:
             files = files.join(draft.read("seen_files"), "file_id", "left_anti")
         staged = stage_files(files)
         if "seen_files" not in draft.names or not staged.isEmpty():
-            documents = number_documents(staged, FILE_ORDER, last_ids(draft))
-            rows = table_rows(documents, ["file_id"], draft.players)
+            documents = resolve(staged, draft.players, last_ids(draft))
             draft.append(
-                file_matches=rows.pop("match_origins"),
+                file_matches=match_origins(documents, "file_id"),
                 seen_files=staged.select("file_id", "path", "status").distinct(),
                 rejected_files=new_rejects(draft, staged.where(is_rejected())),
-                **rows,
+                **table_rows(documents),
             )
     return store.latest()
 
@@ -47,11 +45,11 @@ def merge_players(store: TableStore, files: DataFrame) -> Version:
     `player_origins` records the file that added each of them.
     """
     with store.commit() as draft:
-        added = accept_pairs(registry_pairs(numbered_files(files, "people")), draft.players)
+        added = accept_players(stage_files(files, "people"), draft.players)
         if "player_origins" not in draft.names or not added.isEmpty():
             draft.append(
                 players=added.select("name", "registry"),
-                player_origins=added.select("name", F.col("first_file_id").alias("added_by")),
+                player_origins=added.selectExpr("name", "entry.load_order.file_id AS added_by"),
             )
     return store.latest()
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from scorebook.operators.parallel import side_by_side
 from scorebook.schemas import STORED_TABLES
 from scorebook.sources.filesystem import Location
-from scorebook.sources.tables import Tables
+from scorebook.sources.tables import TableFolder, Tables
 
 
 class Version(Tables):
@@ -110,7 +110,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
 
     def latest(self) -> Version:
         return Version(self.spark, self.folder, self._latest_listing())
@@ -144,3 +144,9 @@ class TableStore:
 
     def _versions(self, name: str = "") -> Location:
         return Location(self.spark, f"{self.folder}/_versions/{name}")
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The latest version of the store in `folder`, or else its plain `<name>.parquet` tables."""
+    version = TableStore(spark, folder).latest()
+    return version if version.number else TableFolder(spark, folder)

@@ -1,19 +1,19 @@
 """Applying corrected documents to matches that are already stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.values import or_blank, or_zero
-from scorebook.ingest.registry import accept_pairs, registry_pairs, with_identifiers
-from scorebook.ingest.staging import LastIds, number_documents, stage_files
-from scorebook.ingest.unnest import delivery_rows, innings_rows, match_rows
+from scorebook.ingest.registry import ResolvedDocuments, resolve
+from scorebook.ingest.staging import LastIds, stage_files
 from scorebook.operators.ordering import in_order, top_per_group
 from scorebook.operators.parallel import side_by_side
 from scorebook.operators.scratch import materialize
-from scorebook.schemas import columns_of
 from scorebook.sources.documents import is_readable, is_rejected
 from scorebook.warehouse.append import new_rejects
-from scorebook.warehouse.load import highest, last_ids, match_contents
+from scorebook.warehouse.load import highest, last_ids, match_contents, table_rows
 from scorebook.warehouse.store import Draft, TableStore, Version
 
 # The column by which each table refers to a match.
@@ -37,22 +37,18 @@ def upsert_matches(store: TableStore, files: DataFrame) -> Version:
 
     with store.commit() as draft:
         used = last_ids(draft)
-        targets = _targets(staged, draft.match_info, used.match)
         # An id that a stray ball refers to must not be given to a new innings.
-        after = LastIds(0, max(used.innings, highest(draft.deliveries, "inning_id")), used.ball)
-        documents = _one_document_per_target(staged, targets, after)
-
-        new_players = accept_pairs(registry_pairs(documents), draft.players)
-        new_players = new_players.select(columns_of("players"))
-        resolved = with_identifiers(documents, draft.players.unionByName(new_players))
-        _remove_matches(draft, targets.select("target_id"))
-        draft.append(
-            players=new_players,
-            match_info=match_rows(documents),
-            innings=innings_rows(documents).select(columns_of("innings")),
-            deliveries=delivery_rows(resolved),
-            rejected_files=new_rejects(draft, files.join(verdicts, "file_id")),
+        used = replace(used, innings=max(used.innings, highest(draft.deliveries, "inning_id")))
+        targets = _targets(staged, draft.match_info, used.matches)
+        documents, _ = side_by_side(
+            store.spark,
+            [
+                lambda: _one_document_per_target(staged, targets, draft.players, used),
+                lambda: _remove_matches(draft, targets.select("target_id")),
+            ],
         )
+        rejects = new_rejects(draft, files.join(verdicts, "file_id"))
+        draft.append(**table_rows(documents), rejected_files=rejects)
         draft.replace(last_upsert=targets.selectExpr("target_id AS id", "outcome", "file_id"))
     return store.latest()
 
@@ -86,11 +82,14 @@ def _targets(staged: DataFrame, match_info: DataFrame, last_match_id: int) -> Da
     return materialize(updated.unionByName(inserted.drop("position")))
 
 
-def _one_document_per_target(staged: DataFrame, targets: DataFrame, after: LastIds) -> DataFrame:
-    copies = staged.join(targets.select("doc_key", "target_id"), "doc_key")
-    copies = copies.withColumn("doc_key", F.col("target_id"))
-    numbered = number_documents(copies, ["file_id", "target_id"], after)
-    return numbered.withColumn("match_id", F.col("target_id"))
+def _one_document_per_target(
+    staged: DataFrame, targets: DataFrame, players: DataFrame, used: LastIds
+) -> ResolvedDocuments:
+    copies = staged.join(targets.select("doc_key", "target_id"), "doc_key").withColumns(
+        {"doc_key": F.col("target_id"), "load_order": F.struct("file_id", "target_id")}
+    )
+    documents = resolve(copies, players, used, with_hindsight=True)
+    return replace(documents, numbered=documents.numbered.withColumn("match_id", F.col("doc_key")))
 
 
 def _remove_matches(draft: Draft, match_ids: DataFrame) -> None:

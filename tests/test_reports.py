@@ -76,8 +76,9 @@ def test_distinct_estimates_are_close(spark, data_dir):
         """,
     ).to_pylist()
     estimates = rows_of(reports.approx_distinct_matchups(spark, data_dir).orderBy("level", "season"))
-    assert [row["balls"] for row in estimates] == [row["balls"] for row in exact]
-    assert estimates == [pytest.approx(row, rel=0.03) for row in exact]
+    for estimate, truth in zip(estimates, exact, strict=True):
+        close = {n: pytest.approx(truth[n], rel=0.03) for n in ("batters", "bowlers", "matchups")}
+        assert estimate == truth | close
 
 
 def test_quantiles_are_within_their_rank_error(spark, data_dir):
