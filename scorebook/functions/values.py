@@ -1,4 +1,4 @@
-"""Defaults for missing values, and exact rounding."""
+"""Small helpers for columns of any table."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,14 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.call_function("div", part * 20_000 + whole, whole * 2) / 100.0
 
 
+def computed_once(value: Column) -> Column:
+    """A selected column that the optimizer cannot copy into the filters and aggregates above it.
+
+    Passing the value through a generator does that. A `select` can hold only one generator.
+    """
+    return F.explode(F.array(value))
+
+
 def _with_default(value: ColumnOrName, default: str | int) -> Column:
     filled = F.coalesce(value, F.lit(default))
     return filled.alias(value) if isinstance(value, str) else filled

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scorebook.graph.matchups import MatchupGraph
 from scorebook.operators.components import connected_components
-from scorebook.operators.scratch import materialize, materialize_counted
+from scorebook.operators.scratch import checkpoint_measured, materialize
 from scorebook.operators.skew import SaltedRows
 
 
@@ -31,8 +31,9 @@ def hops_from(graph: MatchupGraph, source: str | None) -> DataFrame:
             onward = onward.agg(F.lit(hops).alias("hops"), F.min("src").alias("via"))
             # Links have no direction, so a known neighbour lies in one of the last two rings.
             known = reduce(DataFrame.union, rings[-2:])
-            ring, size = materialize_counted(onward.join(known, "id", "left_anti"))
-            if size == 0:
+            new = onward.join(known, "id", "left_anti")
+            ring, measured = checkpoint_measured(new, size=F.count("*"))
+            if measured["size"] == 0:
                 break
             rings.append(ring)
     return everyone.join(reduce(DataFrame.union, rings), "id", "left")

@@ -92,6 +92,5 @@ def identify(names: SaltedRows, players: DataFrame) -> DataFrame:
     found = names.join(players)
     if "entry" in players.columns:
         found = found.where("entry IS NULL OR entry.load_order <= load_order")
-    return found.groupBy("doc_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "registry"))).alias("identifiers")
-    )
+    identifiers = F.map_from_entries(F.collect_list(F.struct("name", "registry")))
+    return materialize(found.groupBy("doc_key").agg(identifiers.alias("identifiers")))

@@ -12,11 +12,11 @@ from scorebook.functions.scoring import BALLS_PER_OVER, WICKETS_PER_INNINGS, is_
 from scorebook.functions.values import is_filled, or_blank
 from scorebook.models.training import (
     HELD_OUT_FROM,
-    as_vector,
     dated_matches,
     fit_and_save,
     fit_classifier,
     with_chances,
+    with_features,
 )
 from scorebook.operators.scratch import materialize
 from scorebook.reports.fixtures import decided_matches
@@ -38,7 +38,7 @@ def chase_win_probability(
     targets = chases(innings).where(is_filled("team")).join(matches, "match_id")
     won = (F.col("winner") == F.col("team")).cast("int").alias("won")
     targets = targets.select("inning_id", "target_runs", "allotment", "held_out", won)
-    balls = with_chase_state(running_score(deliveries, only=targets).rows.join(targets, "inning_id"))
+    balls = with_chase_state(running_score(deliveries, only=targets).rows)
     state = ["runs_needed", "balls_left", "wickets_down", "score", "legal_balls"]
     balls = materialize(balls.select("id", "inning_id", "held_out", "won", *state).fillna(0, state))
 
@@ -102,7 +102,7 @@ def innings_total_forecast(
     openers = dated_matches(decided_first_innings(match_info, innings), held_out_from)
     half = (F.col("overs").cast("bigint") * (BALLS_PER_OVER // 2)).alias("half")
     openers = openers.select("inning_id", half, "held_out")
-    balls = running_score(deliveries, only=openers).rows.join(openers, "inning_id")
+    balls = running_score(deliveries, only=openers).rows
     at_halfway = is_legal_ball() & (F.col("legal_balls") == F.col("half"))
     positions = balls.groupBy(openers.columns).agg(
         F.max(F.when(at_halfway, F.col("score"))).alias("halfway_runs"),
@@ -115,9 +115,8 @@ def innings_total_forecast(
     so_far, half = F.col("halfway_runs"), F.col("half")
     lost = F.col("wickets_down") / WICKETS_PER_INNINGS
     features = [so_far / half, lost, lost * lost, F.log(half)]
-    examples = positions.withColumns(
-        {"features": as_vector(features), "label": (F.col("final_runs") - so_far) / half}
-    )
+    later_rate = (F.col("final_runs") - so_far) / half
+    examples = with_features(positions, features).withColumn("label", later_rate)
     training = examples.where(~F.col("held_out"))
     scored = examples.where("held_out")
     if training.isEmpty():

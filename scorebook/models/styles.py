@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import bat_runs
-from scorebook.models.training import as_vector
+from scorebook.models.training import with_features
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.parallel import side_by_side
 from scorebook.operators.scratch import materialize, materialize_counted
@@ -58,7 +58,7 @@ def _with_cluster(profiles: DataFrame, styles: int) -> DataFrame:
     profiles, count = materialize_counted(profiles)
     if count == 0:
         return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", as_vector([F.col(share) for share in SHARES]))
+    points = with_features(profiles, [F.col(share) for share in SHARES])
     # The random start depends on where each row lies, so the rows are laid out by value alone.
     arranged = points.repartition(count // PROFILES_PER_TASK + 2, "batter_id")
     arranged = arranged.sortWithinPartitions("batter_id")

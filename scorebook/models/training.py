@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.values import is_filled
+from scorebook.functions.values import computed_once, is_filled
 from scorebook.reports.fixtures import by_match
 
 HELD_OUT_FROM = "2021-01-01"
@@ -20,8 +20,11 @@ def dated_matches(match_info: DataFrame, held_out_from: str) -> DataFrame:
     return dated.withColumn("held_out", F.col("date") >= held_out_from)
 
 
-def as_vector(features: list[Column]) -> Column:
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+def with_features(rows: DataFrame, features: list[Column]) -> DataFrame:
+    """Add the vector `features`."""
+    # Kept apart from the conversion, which is interpreted, the values stay in generated code.
+    values = computed_once(F.array(*(feature.cast("double") for feature in features)))
+    return rows.withColumn("features", values).withColumn("features", array_to_vector("features"))
 
 
 def fit_and_save(estimator: Estimator, examples: DataFrame, folder: str) -> Model:
@@ -40,15 +43,14 @@ def fit_classifier(
     One neutral example of each class is added, as in Laplace smoothing. That keeps every class
     possible however few the real examples are, and gives even odds when there are none.
     """
-    real = examples.select(as_vector(features).alias("features"), label.cast("double").alias("label"))
-    neutral = examples.sparkSession.range(classes, numPartitions=1).select(
-        as_vector([F.lit(0)] * len(features)), F.col("id").cast("double")
-    )
-    estimator = LogisticRegression(**{"regParam": 1e-4, "tol": 1e-5, **options})
+    real = with_features(examples, features).select("features", label.alias("label"))
+    one_per_class = examples.sparkSession.range(classes, numPartitions=1)
+    neutral = with_features(one_per_class, [F.lit(0)] * len(features)).select("features", "id")
+    estimator = LogisticRegression(regParam=1e-4, tol=1e-4, **options)
     return fit_and_save(estimator, real.union(neutral), folder)
 
 
 def with_chances(model: Model, rows: DataFrame, features: list[Column]) -> DataFrame:
     """Add `chances`, the list of the probabilities that a classifier gives to its classes."""
-    scored = model.transform(rows.withColumn("features", as_vector(features)))
+    scored = model.transform(with_features(rows, features))
     return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))

@@ -72,6 +72,8 @@ class SaltedRows:
         partitioned = loose.repartition(shuffle_width(loose.sparkSession), *self._on)
         self._rows = partitioned.sortWithinPartitions(*self._on).persist()
         try:
+            # Only a filled cache tells the optimizer its partitioning and its true size.
+            self._rows.count()
             yield self
         finally:
             self._rows.unpersist()

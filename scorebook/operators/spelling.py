@@ -6,11 +6,14 @@ A text has a fixed number of keys however long it is, and no near pair is missed
 partition filter of Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011.
 """
 
+import json
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.skew import shuffle_width
+
 MAX_EDITS = 2
 SEGMENTS = 8
 
@@ -22,38 +25,36 @@ def near_spellings(queries: DataFrame, known: DataFrame) -> DataFrame:
     replaces one code point.
     """
     damaged = list(combinations(range(SEGMENTS), MAX_EDITS))
-    index = known.select("known").distinct()
-    index = _with_keys(index, "known", [(*pair, 0, 0) for pair in damaged])
+    index = _with_keys(known, "known", [(*pair, 0, 0) for pair in damaged])
     # Each of the two segments may have lost a character, kept its length or gained a character.
     # Two edits in one segment are covered by pairing it with the segment next to it.
     changes = list(product((-1, 0, 1), repeat=MAX_EDITS))
-    probes = queries.select("query").distinct()
-    probes = _with_keys(probes, "query", [(*pair, *by) for pair in damaged for by in changes])
+    probes = _with_keys(queries, "query", [(*pair, *by) for pair in damaged for by in changes])
 
     distance = F.levenshtein("query", "known", MAX_EDITS).alias("distance")
-    candidates = probes.join(index, "key").select("query", "known", distance)
+    # The optimizer's size estimate misses the multiplied rows and could choose a broadcast.
+    candidates = probes.join(index.hint("merge"), "key").select("query", "known", distance)
     return candidates.where(F.col("distance") >= 0).distinct()
 
 
 def _with_keys(texts: DataFrame, name: str, cases: list[tuple[int, int, int, int]]) -> DataFrame:
-    """One row per distinct key of each text.
+    """One row per distinct text and case, with its `key`.
 
     A case names two segments of the known text and says by how much each has grown in this text.
     """
     text = F.col(name)
+    first, second, first_growth, second_growth = (F.col("case")[part] for part in range(4))
+    length = F.length(text) - first_growth - second_growth
 
-    def key(case: Column) -> Column:
-        first, second, first_growth, second_growth = (case[i] for i in range(4))
-        length = F.length(text) - first_growth - second_growth
-
-        def start_of(segment: Column) -> Column:
-            return F.floor(segment * length / SEGMENTS).cast("int")
+    def start_of(segment: Column) -> Column:
+        return F.floor(segment * length / SEGMENTS).cast("int")
 
-        before = F.left(text, start_of(first))
-        between_from = start_of(first + 1)
-        between = F.substr(text, between_from + first_growth + 1, start_of(second) - between_from)
-        after = F.right(text, length - start_of(second + 1))
-        return F.xxhash64(length, first, second, before, between, after)
+    before = F.left(text, start_of(first))
+    between_from = start_of(first + 1)
+    between = F.substr(text, between_from + first_growth + 1, start_of(second) - between_from)
+    after = F.right(text, length - start_of(second + 1))
+    key = F.xxhash64(length, first, second, before, between, after)
 
-    listed = F.from_json(F.lit(str([list(case) for case in cases])), "ARRAY<ARRAY<INT>>")
-    return texts.select(name, F.explode(F.array_distinct(F.transform(listed, key))).alias("key"))
+    listed = F.from_json(F.lit(json.dumps(cases)), "ARRAY<ARRAY<INT>>")
+    spread = texts.select(name).distinct().repartition(shuffle_width(texts.sparkSession))
+    return spread.select(name, F.explode(listed).alias("case")).select(name, key.alias("key"))

@@ -100,36 +100,35 @@ def batting_scorecards(deliveries: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def recent_form(deliveries: DataFrame, match_info: DataFrame) -> DataFrame:
-    """Each batter's form going into each dated match, from matches on strictly earlier days.
-
-    A batter's matches are first reduced to one row per day, so the windows are bounded by the
-    calendar however many matches share an identifier.
-    """
+    """Each batter's form going into each dated match, from matches on strictly earlier days."""
     dates = by_match(match_info).select("match_id", F.unix_date(match_day()).alias("day")).dropna()
     knocks = materialize(batting_totals(deliveries, "match_id").join(dates, "match_id"))
+    careers = (
+        in_order(knocks, ["batter_id"], ["day", "match_id"])
+        .running_sum(played=F.lit(1), all_runs="runs", all_balls="balls")
+        .lag(FORM_MATCHES, older_runs="all_runs", older_balls="all_balls")
+    )
+    recent_rate = strike_rate(
+        F.col("all_runs") - or_zero("older_runs"), F.col("all_balls") - or_zero("older_balls")
+    )
 
+    # The form going into a day is that at the end of the last day played. With one row per day,
+    # the calendar bounds these windows, however many matches share an identifier.
     batter_day = ["batter_id", "day"]
-    totals = knocks.groupBy(batter_day).agg(F.count("*").alias("played"), F.sum("runs").alias("runs"))
-    last_of_day = top_per_group(knocks, batter_day, [F.desc("match_id")], FORM_MATCHES)
-    last_of_day = last_of_day.groupBy(batter_day).agg(
-        F.collect_list(F.struct("day", "match_id", "balls", "runs")).alias("latest")
+    days = careers.rows.groupBy(batter_day).agg(
+        F.max("played").alias("played"),
+        F.max_by(recent_rate, "played").alias("recent_rate"),
+        F.sum("runs").alias("runs"),
     )
-
-    career = Window.partitionBy("batter_id").orderBy("day")
-    recent = F.flatten(F.collect_list("latest").over(career.rowsBetween(-FORM_MATCHES, -1)))
-    form = totals.join(last_of_day, batter_day).select(
+    by_day = Window.partitionBy("batter_id").orderBy("day")
+    form = days.select(
         *batter_day,
-        (F.sum("played").over(career) - F.col("played")).alias("earlier_matches"),
-        F.slice(F.sort_array(recent, asc=False), 1, FORM_MATCHES).alias("latest"),
-        or_zero(F.sum("runs").over(career.rangeBetween(-FORM_DAYS, -1))).alias("runs_365d"),
-        (F.col("day") - F.lag("day").over(career)).alias("days_since"),
-    )
-    latest_runs, latest_balls = (
-        F.aggregate(f"latest.{measure}", F.lit(0).cast("bigint"), lambda total, one: total + one)
-        for measure in ("runs", "balls")
+        F.lag("played", default=0).over(by_day).alias("earlier_matches"),
+        F.lag("recent_rate").over(by_day).alias("last5_strike_rate"),
+        or_zero(F.sum("runs").over(by_day.rangeBetween(-FORM_DAYS, -1))).alias("runs_365d"),
+        (F.col("day") - F.lag("day").over(by_day)).alias("days_since"),
     )
-    form = form.withColumn("last5_strike_rate", strike_rate(latest_runs, latest_balls))
-    return knocks.join(form, batter_day).select(
+    return knocks.join(form.hint("merge"), batter_day).select(
         "batter_id",
         "match_id",
         "balls",

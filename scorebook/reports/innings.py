@@ -14,6 +14,7 @@ from scorebook.functions.scoring import (
 from scorebook.functions.values import is_filled, or_zero
 from scorebook.ingest.unnest import EXTRA_KINDS
 from scorebook.operators.ordering import OrderedGroups, in_order
+from scorebook.operators.scratch import materialize
 from scorebook.reports.fixtures import by_innings, by_match, opening_innings
 
 RECENT_BALLS = 12
@@ -43,11 +44,10 @@ def first_two_innings(innings: DataFrame, deliveries: DataFrame) -> DataFrame:
 def running_score(deliveries: DataFrame, only: DataFrame | None = None) -> OrderedGroups:
     """Add `score`, `wickets_down` and `legal_balls` as they stand after each ball of its innings.
 
-    `only` restricts the work to the innings that it lists by `inning_id`.
+    `only` restricts the work to the innings that it lists by `inning_id`, and adds its columns.
     """
-    balls = deliveries
-    if only is not None:
-        balls = deliveries.join(only.select("inning_id"), "inning_id", "left_semi")
+    # Once written, its size is known, so Spark broadcasts it if it is small and never the balls.
+    balls = deliveries if only is None else deliveries.join(materialize(only), "inning_id")
     return in_order(balls, ["inning_id"], ["id"], sized_by=deliveries).running_sum(
         score=team_runs(), wickets_down="wicket", legal_balls=is_legal_ball()
     )
@@ -108,24 +108,25 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     balls = in_order(deliveries, ["inning_id"], ["id"])
     balls = balls.running_sum(score=team_runs(), fallen=is_wicket()).rows
     stand_no = (F.col("fallen") - is_wicket().cast("int") + 1).cast("int").alias("stand_no")
-    stands = balls.groupBy("inning_id", stand_no).agg(
-        F.min_by("batter_id", "id").alias("striker"),
-        F.min_by("non_striker_id", "id").alias("partner"),
+    ends = ("batter_id", "non_striker_id")
+    both_known = F.col("batter_id").isNotNull() & F.col("non_striker_id").isNotNull()
+    pair = F.least(*ends).alias("player_a"), F.when(both_known, F.greatest(*ends)).alias("player_b")
+    # Choosing among texts is a slow kind of aggregate, so the balls are reduced by numbers first.
+    stretches = balls.groupBy("inning_id", stand_no, *pair).agg(
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
         F.count("*").alias("balls"),
         F.sum(team_runs()).alias("runs"),
-        F.max_by("score", "id").alias("score_at_end"),
-        (~F.bool_or(is_wicket())).alias("unbroken"),
+        F.max_by("score", "id").alias("score"),
+        F.bool_and(~is_wicket()).alias("unbroken"),
     )
-    both_known = F.col("striker").isNotNull() & F.col("partner").isNotNull()
-    return stands.select(
-        "inning_id",
-        "stand_no",
-        F.least("striker", "partner").alias("player_a"),
-        F.when(both_known, F.greatest("striker", "partner")).alias("player_b"),
-        "balls",
-        "runs",
-        "score_at_end",
-        "unbroken",
+    return stretches.groupBy("inning_id", "stand_no").agg(
+        F.min_by("player_a", "first_id").alias("player_a"),
+        F.min_by("player_b", "first_id").alias("player_b"),
+        F.sum("balls").alias("balls"),
+        F.sum("runs").alias("runs"),
+        F.max_by("score", "last_id").alias("score_at_end"),
+        F.bool_and("unbroken").alias("unbroken"),
     )
 
 
@@ -137,24 +138,18 @@ def decided_first_innings(match_info: DataFrame, innings: DataFrame) -> DataFram
 
 def run_expectancy(match_info: DataFrame, innings: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The mean runs still to come in a first innings, by format, overs done and wickets down."""
-    openers = decided_first_innings(match_info, innings).select("inning_id", "overs")
+    openers = decided_first_innings(match_info, innings).join(innings_scores(deliveries), "inning_id")
+    balls = running_score(deliveries, only=openers.select("inning_id", "overs", "runs")).rows
     legal_before = F.col("legal_balls") - is_legal_ball().cast("int")
-    before_each_ball = running_score(deliveries, only=openers).rows.select(
-        "inning_id",
+    situations = balls.groupBy(
+        "overs",
         F.floor(legal_before / BALLS_PER_OVER).cast("int").alias("overs_done"),
         (F.col("wickets_down") - F.col("wicket")).cast("int").alias("wickets_down"),
-        (F.col("score") - team_runs()).alias("score"),
     )
-    visits = before_each_ball.groupBy("inning_id", "overs_done", "wickets_down").agg(
-        F.count("*").alias("balls"), F.sum("score").alias("scores")
-    )
-    totals = openers.join(innings_scores(deliveries), "inning_id")
-    to_come = F.col("runs") * F.col("balls") - F.col("scores")
-    situations = visits.join(totals, "inning_id").groupBy("overs", "overs_done", "wickets_down")
     return situations.agg(
-        F.sum("balls").alias("balls"),
-        F.count("*").alias("innings_count"),
-        (F.sum(to_come) / F.sum("balls")).alias("mean_runs_to_come"),
+        F.count("*").alias("balls"),
+        F.count_distinct("inning_id").alias("innings_count"),
+        F.avg(F.col("runs") - F.col("score") + team_runs()).alias("mean_runs_to_come"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.json import count_in, name_of, text_field
-from scorebook.functions.values import or_blank, or_empty, or_zero
+from scorebook.functions.values import computed_once, or_blank, or_empty, or_zero
 from scorebook.schemas import DOCUMENT_FIELDS
 
 DOCUMENT_SUFFIX = ".json"
@@ -57,9 +57,7 @@ def is_rejected() -> Column:
 @cache
 def _parsing_steps() -> tuple[Column, Column, Column, list[Column]]:
     """The expressions are large and always the same, so they are built once."""
-    # Passing the result through a generator stops the optimizer from copying the parse into every
-    # filter and projection above it.
-    parsed = F.explode(F.array(_parse())).alias("_parsed")
+    parsed = computed_once(_parse()).alias("_parsed")
     status = _status(F.col("path"), F.col("_parsed")).alias("status")
     document = F.when(is_readable(), F.get("_parsed.items", 1)).alias("_document")
     info, innings = F.col("_document.info"), or_empty("_document.innings")

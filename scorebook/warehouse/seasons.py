@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import team_runs
-from scorebook.functions.values import or_blank
 from scorebook.ingest.lookup import names_by
 from scorebook.operators.skew import salted_join
 from scorebook.schemas import columns_of
@@ -20,9 +19,11 @@ MATCH_DETAILS = ("season", "gender", "date", "venue")
 def wide_balls(tables: Tables, season: str | None = None) -> DataFrame:
     """Every ball, or one season's, with its match's details, its team and the players' names.
 
-    Whatever cannot be found is null, except that an unknown season is ''.
+    Whatever cannot be found is null, except that an unknown season is ''. The last column names
+    the folder for the ball.
     """
     matches = tables.match_info.select(F.col("id").alias("match_id"), *MATCH_DETAILS)
+    matches = matches.withColumn(FOLDER_COLUMN, _folder_name(F.col("season")))
     balls = tables.deliveries
     if season == "":
         balls = balls.join(matches.where(F.col("season") != ""), "match_id", "left_anti")
@@ -35,24 +36,24 @@ def wide_balls(tables: Tables, season: str | None = None) -> DataFrame:
         )
     teams = tables.innings.select(F.col("id").alias("inning_id"), "team")
     balls = balls.join(teams, "inning_id", "left").join(matches, "match_id", "left")
-    balls = balls.withColumn("season", or_blank("season"))
-    return balls.select(*columns_of("deliveries"), *MATCH_DETAILS, "team", "batter", "bowler")
+    folder = F.coalesce(FOLDER_COLUMN, _folder_name(F.lit(""))).alias(FOLDER_COLUMN)
+    return balls.fillna("", "season").select(
+        *columns_of("deliveries"), *MATCH_DETAILS, "team", "batter", "bowler", folder
+    )
 
 
 def publish_seasons(source: Tables, store: TableStore) -> Version:
     """Write all seasons afresh."""
-    balls = wide_balls(source)
     with store.commit() as draft:
-        draft.set_parts(TABLE, _write_folders(draft, balls), balls.schema)
+        _write_folders(draft, wide_balls(source), kept=[])
     return store.latest()
 
 
 def rewrite_season(source: Tables, store: TableStore, season: str) -> Version:
     """Replace one season, even by nothing. The files of all others are neither read nor touched."""
-    balls = wide_balls(source, season)
     with store.commit() as draft:
         others = sorted(set(draft.parts(TABLE)) - set(_folders_of(draft, season)))
-        draft.set_parts(TABLE, others + _write_folders(draft, balls), balls.schema)
+        _write_folders(draft, wide_balls(source, season), kept=others)
     return store.latest()
 
 
@@ -90,10 +91,10 @@ def _folders_of(version: Version, season: str) -> list[str]:
     return [part for part in version.parts(TABLE) if part.endswith(f"/{FOLDER_COLUMN}={name}")]
 
 
-def _write_folders(draft: Draft, balls: DataFrame) -> list[str]:
+def _write_folders(draft: Draft, balls: DataFrame, kept: list[str]) -> None:
     part = draft.new_part(TABLE)
     folder = f"{draft.folder}/{part}"
     # Without a shuffle by season, every task writes its share of each, however large one may be.
-    labelled = balls.withColumn(FOLDER_COLUMN, _folder_name(F.col("season")))
-    labelled.write.partitionBy(FOLDER_COLUMN).parquet(folder)
-    return [f"{part}/{name}" for name in Location(draft.spark, folder).names()]
+    balls.write.partitionBy(FOLDER_COLUMN).parquet(folder)
+    written = [f"{part}/{name}" for name in Location(draft.spark, folder).names()]
+    draft.set_parts(TABLE, kept + written, balls.drop(FOLDER_COLUMN).schema)
