@@ -31,6 +31,11 @@ def is_wicket() -> Column:
     return F.col("wicket") == 1
 
 
+def is_dismissal() -> Column:
+    """Whether a batter was out. One who retires hurt is not, and may bat again."""
+    return is_wicket() & ~F.col("wicket_kind").eqNullSafe("retired hurt")
+
+
 def is_bowler_wicket() -> Column:
     """Whether the ball took a wicket that the bowler is credited with. Never null."""
     return is_wicket() & F.coalesce(F.col("wicket_kind").isin(*BOWLER_WICKET_KINDS), F.lit(False))

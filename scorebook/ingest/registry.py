@@ -34,14 +34,11 @@ class ResolvedDocuments:
 
 
 def resolve(
-    staged: DataFrame,
-    known_players: DataFrame | None = None,
-    after: LastIds = LastIds(),
-    with_hindsight: bool = False,
+    staged: DataFrame, known_players: DataFrame | None = None, after: LastIds = LastIds()
 ) -> ResolvedDocuments:
     """Number the documents, accept their new players and look up the names on their balls.
 
-    A document sees the players accepted up to and including itself, or `with_hindsight` all.
+    A document sees the known players and those accepted up to and including itself.
     """
     keys, new_players, names = side_by_side(
         staged.sparkSession,
@@ -51,7 +48,7 @@ def resolve(
             lambda: names_on_balls(staged),
         ],
     )
-    players = new_players.drop("entry") if with_hindsight else new_players
+    players = new_players
     if known_players is not None:
         players = players.unionByName(known_players, allowMissingColumns=True)
     return ResolvedDocuments(staged.join(keys, "doc_key"), identify(names, players), new_players)

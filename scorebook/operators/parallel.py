@@ -2,16 +2,18 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable]) -> list:
-    """Run actions together, so that small ones do not leave the cluster idle. Returns their results.
+    """Run actions together, so that small ones leave no executor idle. Returns their results.
 
-    They inherit the caller's job group. All have ended by the time an error is raised.
+    They inherit the caller's job group and scratch scope. An error is raised once all have ended.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in started]

@@ -7,6 +7,9 @@ need, and gives the optimizer a measured size when it chooses between broadcast
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +19,8 @@ from scorebook.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -32,12 +37,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/scorebook/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that the `with` block writes as soon as it ends.
+
+    This is for work whose results are all written by then, such as a batch of a stream.
+    """
+    folder = new_folder(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        Location(spark, folder).delete()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return the written copy, which lasts until the application ends."""
+    """Compute `rows` once and return the written copy.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    if scope := _scope_folder.get():
+        folder = f"{scope}/{uuid.uuid4().hex}"
+    else:
+        folder = new_folder(spark, "step")
+        Location(spark, folder).delete_on_exit()
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    Location(spark, folder).delete_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

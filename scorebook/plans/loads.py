@@ -4,6 +4,8 @@ Jobs that change stored tables never touch `data_dir`. They copy its tables to `
 first run, and work on that copy from then on.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from scorebook.reports.batting import top_strike_rates
 from scorebook.reports.matchups import strike_rates_against
 from scorebook.reports.teams import best_team_by_gender
 from scorebook.warehouse import append, duplicates, exchange, export, refresh, sample, seasons, upsert
-from scorebook.warehouse.audit import audit
+from scorebook.warehouse.audit import audit, audit_play
 from scorebook.warehouse.store import open_tables
 
 
@@ -44,7 +46,7 @@ def warehouse_refresh_resume(
     """Load the archives in several commits, stopping after the first and then restarting."""
     archives = open_tables(spark, data_dir).match_archives
     folder = output_folder(spark, out_dir)
-    per_commit = max(-(-archives.count() // commits), 1)
+    per_commit = min(math.ceil(archives.count() / commits), refresh.ARCHIVES_PER_COMMIT)
     refresh.load_in_steps(output_store(spark, folder), archives, per_commit, max_commits=1)
     finished = refresh.load_in_steps(output_store(spark, folder), archives, per_commit)
     return refresh.loaded_innings(finished)
@@ -115,6 +117,12 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(open_tables(spark, data_dir))
 
 
+def play_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored balls that the laws of the game do not allow."""
+    tables = open_tables(spark, data_dir)
+    return audit_play(tables.deliveries, tables.innings)
+
+
 def season_ball_folders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, season: str = BATTING_SEASON
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from scorebook.reports import (
     batting,
     bowling,
     careers,
+    expectancy,
     innings,
     matches,
     matchups,
@@ -103,6 +104,12 @@ def batting_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return batting.milestones(tables.deliveries, tables.match_info)
 
 
+def batting_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a batter gets past each score, allowing for unfinished innings."""
+    tables = open_tables(spark, data_dir)
+    return batting.survival_curves(tables.deliveries, tables.match_info)
+
+
 def bowling_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bowling card of every innings."""
     return bowling.bowling_scorecards(open_tables(spark, data_dir).deliveries)
@@ -149,6 +156,11 @@ def ball_by_ball_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return innings.scoreboard(tables.deliveries, tables.innings)
 
 
+def over_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs and wickets of every over, and the score after it."""
+    return innings.over_summaries(open_tables(spark, data_dir).deliveries)
+
+
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partnerships of every innings."""
     return innings.partnerships(open_tables(spark, data_dir).deliveries)
@@ -157,7 +169,12 @@ def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs still to come from every situation in a first innings."""
     tables = open_tables(spark, data_dir)
-    return innings.run_expectancy(tables.match_info, tables.innings, tables.deliveries)
+    return expectancy.run_expectancy(tables.match_info, tables.innings, tables.deliveries)
+
+
+def player_runs_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that each batter added and each bowler saved, beyond what was expected."""
+    return expectancy.runs_added(open_tables(spark, data_dir))
 
 
 def match_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Batting: leaderboards, scorecards, form and milestones."""
+"""Batting: leaderboards, scorecards, form, milestones and survival."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions.scoring import bat_runs, is_wicket, match_day, strike_rate
+from scorebook.functions.scoring import bat_runs, is_dismissal, is_wicket, match_day, strike_rate
 from scorebook.functions.values import or_blank, or_zero
 from scorebook.ingest.lookup import names_by
 from scorebook.operators.ordering import in_order, top_per_group
@@ -166,3 +166,29 @@ def milestones(deliveries: DataFrame, match_info: DataFrame) -> DataFrame:
     return reached.join(ranks, speed).select(
         *knock, "milestone", "ball_id", "balls_taken", "match_type", "speed_rank"
     )
+
+
+def survival_curves(deliveries: DataFrame, match_info: DataFrame) -> DataFrame:
+    """Per format and gender, the chance that a batter gets past each score on which a knock ended.
+
+    This is the Kaplan-Meier estimate. A knock that ended without a dismissal counts as at risk up
+    to its score, but not as a failure, so unfinished innings do not drag the curve down.
+    """
+    outs = deliveries.where(is_dismissal()).selectExpr("inning_id", "player_out AS batter_id")
+    outs = outs.distinct().withColumn("out", F.lit(True))
+    curve = ["match_type", "gender"]
+    formats = by_match(match_info).select("match_id", *map(or_blank, curve))
+    knocks = batting_totals(deliveries, "inning_id", "match_id").join(formats, "match_id")
+    endings = knocks.join(outs, ["inning_id", "batter_id"], "left").groupBy(*curve, "runs")
+    endings = endings.agg(F.count("*").alias("ended"), F.count("out").alias("dismissed"))
+
+    one_row_per_score = Window.partitionBy(curve)
+    at_risk = F.sum("ended").over(one_row_per_score.orderBy(F.desc("runs")))
+    survived = F.product(1 - F.col("dismissed") / F.col("at_risk"))
+    return endings.withColumn("at_risk", at_risk).select(
+        *curve,
+        F.col("runs").alias("score"),
+        "at_risk",
+        "dismissed",
+        survived.over(one_row_per_score.orderBy("runs")).alias("survival"),
+    )

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.scoring import is_bowler_wicket, is_wicket
-from scorebook.functions.values import is_filled, or_blank, or_zero
+from scorebook.functions.scoring import is_bowler_wicket, is_dismissal, is_wicket
+from scorebook.functions.values import is_filled, or_zero
 from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize
 from scorebook.reports.batting import batting_totals
@@ -69,9 +69,9 @@ def _dismissal_credits(deliveries: DataFrame) -> DataFrame:
         earned_by = F.when(condition, F.col(player))
         return F.struct(F.lit(measure).alias("measure"), earned_by.alias("registry"))
 
-    kind = or_blank(F.col("wicket_kind"))
+    kind = F.col("wicket_kind")
     credits = F.array(
-        credit("outs", "player_out", kind != "retired hurt"),
+        credit("outs", "player_out", is_dismissal()),
         credit("wickets", "bowler_id", is_bowler_wicket()),
         credit("catches", "fielder", kind == "caught"),
         credit("catches", "bowler_id", kind == "caught and bowled"),

@@ -1,16 +1,9 @@
-"""How innings went: totals, the running scoreboard, partnerships and runs still to come."""
+"""How innings went: totals, overs, the running scoreboard and partnerships."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.scoring import (
-    BALLS_PER_OVER,
-    balls_in,
-    is_legal_ball,
-    is_wicket,
-    run_rate,
-    team_runs,
-)
+from scorebook.functions.scoring import balls_in, is_legal_ball, is_wicket, run_rate, team_runs
 from scorebook.functions.values import is_filled, or_zero
 from scorebook.ingest.unnest import EXTRA_KINDS
 from scorebook.operators.ordering import OrderedGroups, in_order
@@ -100,6 +93,19 @@ def scoreboard(deliveries: DataFrame, innings: DataFrame) -> DataFrame:
     )
 
 
+def over_summaries(deliveries: DataFrame) -> DataFrame:
+    """Each numbered over of each innings, and the score once it was complete."""
+    overs = deliveries.where(F.col("over").isNotNull()).groupBy("inning_id", "over")
+    overs = overs.agg(
+        F.count_if(is_legal_ball()).alias("legal_balls"),
+        F.sum(team_runs()).alias("runs"),
+        F.sum("runs_extra").alias("extras"),
+        F.sum("wicket").alias("wickets"),
+    )
+    in_turn = in_order(overs, ["inning_id"], ["over"], sized_by=deliveries)
+    return in_turn.running_sum(score="runs", wickets_down="wickets").rows
+
+
 def partnerships(deliveries: DataFrame) -> DataFrame:
     """The stands of each innings. A wicket of any kind ends one and belongs to it.
 
@@ -136,22 +142,5 @@ def decided_first_innings(match_info: DataFrame, innings: DataFrame) -> DataFram
     return opening_innings(innings).join(matches, "match_id")
 
 
-def run_expectancy(match_info: DataFrame, innings: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The mean runs still to come in a first innings, by format, overs done and wickets down."""
-    openers = decided_first_innings(match_info, innings).join(innings_scores(deliveries), "inning_id")
-    balls = running_score(deliveries, only=openers.select("inning_id", "overs", "runs")).rows
-    legal_before = F.col("legal_balls") - is_legal_ball().cast("int")
-    situations = balls.groupBy(
-        "overs",
-        F.floor(legal_before / BALLS_PER_OVER).cast("int").alias("overs_done"),
-        (F.col("wickets_down") - F.col("wicket")).cast("int").alias("wickets_down"),
-    )
-    return situations.agg(
-        F.count("*").alias("balls"),
-        F.count_distinct("inning_id").alias("innings_count"),
-        F.avg(F.col("runs") - F.col("score") + team_runs()).alias("mean_runs_to_come"),
-    )
-
-
 def _with_scores(innings: DataFrame, deliveries: DataFrame) -> DataFrame:
     return innings.join(innings_scores(deliveries), "inning_id", "left").fillna(0, SCORE_COLUMNS)

@@ -53,6 +53,10 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def delete(self) -> None:
+        """Remove a scratch folder that this application has made."""
+        self._fs.delete(self._path, True)
+
     def delete_on_exit(self) -> None:
-        """Remove a scratch folder, made by this application, when the application ends."""
+        """Like `delete`, but only when the application ends."""
         self._fs.deleteOnExit(self._path)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from scorebook.operators.scratch import scratch_scope
 from scorebook.warehouse.store import Draft, TableStore, Version
 
 LAST_BATCH = "last_batch"
@@ -27,7 +28,7 @@ def commit_each_batch(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with store.commit() as draft:
+        with scratch_scope(store.spark), store.commit() as draft:
             if batch_id <= draft.notes.get(LAST_BATCH, -1):
                 # The stream's own state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()

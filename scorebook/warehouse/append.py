@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from scorebook.ingest.registry import accept_players, resolve
 from scorebook.ingest.staging import stage_files
+from scorebook.operators.scratch import scratch_scope
 from scorebook.sources.documents import is_rejected
 from scorebook.warehouse.load import last_ids, match_origins, table_rows
 from scorebook.warehouse.store import TableStore, Version
@@ -16,7 +17,7 @@ def append_files(store: TableStore, files: DataFrame) -> Version:
     so offering them again adds nothing; `file_matches` says which match a file became, and
     `rejected_files` holds the unreadable ones.
     """
-    with store.commit() as draft:
+    with scratch_scope(store.spark), store.commit() as draft:
         if "seen_files" in draft.names:
             files = files.join(draft.read("seen_files"), "file_id", "left_anti")
         staged = stage_files(files)
@@ -44,7 +45,7 @@ def merge_players(store: TableStore, files: DataFrame) -> Version:
 
     `player_origins` records the file that added each of them.
     """
-    with store.commit() as draft:
+    with scratch_scope(store.spark), store.commit() as draft:
         added = accept_players(stage_files(files, "people"), draft.players)
         if "player_origins" not in draft.names or not added.isEmpty():
             draft.append(

@@ -1,11 +1,24 @@
 """Checking the stored tables for broken links and contradictions."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.scoring import is_wicket
+from scorebook.functions.scoring import (
+    BALLS_PER_OVER,
+    WICKETS_PER_INNINGS,
+    is_dismissal,
+    is_legal_ball,
+    is_wicket,
+    team_runs,
+)
 from scorebook.functions.values import is_filled
+from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize
+from scorebook.reports.fixtures import by_innings
+from scorebook.reports.innings import chases
 from scorebook.sources.tables import Tables
 
 ON_THE_PITCH = ("batter_id", "bowler_id", "non_striker_id")
@@ -25,42 +38,70 @@ def audit(tables: Tables) -> DataFrame:
     On `match_info`: `match_without_innings` and `winner_never_batted`.
     """
     balls, innings, matches = tables.deliveries, tables.innings, tables.match_info
-
-    # Links are checked once per distinct value. Only the broken ones, usually few enough to
-    # broadcast, go back to the balls, which therefore need no shuffle.
-    parent = ["inning_id", "match_id"]
-    parents = materialize(balls.select(parent).distinct())
-    lost = parents.join(innings.withColumnRenamed("id", "inning_id"), parent, "left_anti")
-    mentions = balls.select("id", F.explode(F.array(*ON_THE_PITCH)).alias("registry"))
-    people = mentions.select("registry").dropna().distinct()
-    strangers = people.join(tables.players, "registry", "left_anti")
-
-    someone_missing = F.exists(F.array(*ON_THE_PITCH), F.isnull)
-    named = balls.where(~someone_missing)
-    named = named.select("id", F.explode(F.array(*ON_THE_PITCH)).alias("registry"))
     adds_up = F.col("runs_total") == F.col("runs_batter").cast("bigint") + F.col("runs_extra")
-    batted = innings.select(F.col("match_id").alias("id"), F.col("team").alias("winner"))
-    offenders = {
-        "ball_parent": balls.join(materialize(lost), parent, "left_semi"),
-        "unknown_player": named.join(materialize(strangers), "registry").select("id").distinct(),
-        "innings_parent": innings.join(matches.selectExpr("id AS match_id"), "match_id", "left_anti"),
-        "innings_without_balls": innings.join(parents.selectExpr("inning_id AS id"), "id", "left_anti"),
-        "match_without_innings": matches.join(batted, "id", "left_anti"),
-        "winner_never_batted": matches.where(is_filled("winner")).join(
-            batted, ["id", "winner"], "left_anti"
-        ),
-    }
     findings = _failed_conditions(
         balls,
-        unknown_player=someone_missing,
+        unknown_player=reduce(or_, map(F.isnull, ON_THE_PITCH)),
         runs_mismatch=~adds_up.eqNullSafe(True),
         wicket_without_player=is_wicket() & F.col("player_out").isNull(),
     )
+
+    # Links are checked once per distinct value. Only the broken ones go back to the balls, and as
+    # they are usually few enough to broadcast, the balls need no shuffle.
+    parent = ["inning_id", "match_id"]
+    parents = materialize(balls.select(parent).distinct())
+    lost_parents = materialize(parents.join(by_innings(innings), parent, "left_anti"))
+    mentioned = F.explode(F.array(*ON_THE_PITCH)).alias("registry")
+    mentions = balls.dropna(subset=ON_THE_PITCH).select("id", mentioned)
+    people = mentions.select("registry").distinct()
+    strangers = materialize(people.join(tables.players, "registry", "left_anti"))
+
+    batted = innings.selectExpr("match_id AS id", "team AS winner")
+    offenders = {
+        "ball_parent": balls.join(lost_parents, parent, "left_semi"),
+        "unknown_player": mentions.join(strangers, "registry", "left_semi").select("id").distinct(),
+        "innings_parent": _not_in(innings, matches.selectExpr("id AS match_id")),
+        "innings_without_balls": _not_in(innings, parents.selectExpr("inning_id AS id")),
+        "match_without_innings": _not_in(matches, batted.select("id")),
+        "winner_never_batted": _not_in(matches.where(is_filled("winner")), batted),
+    }
     for check, rows in offenders.items():
         findings = findings.union(rows.select(F.lit(check), "id"))
     return findings
 
 
+def audit_play(deliveries: DataFrame, innings: DataFrame) -> DataFrame:
+    """One row of `check_name, row_id` per ball that the laws of the game do not allow.
+
+    - `over_too_long`: a legal ball after the sixth of its over;
+    - `ball_after_all_out`: ten batters were already out;
+    - `ball_after_target`: the chase was already won;
+    - `player_in_two_places`: one identifier has two roles on the ball, a sign of merged namesakes.
+    """
+    over = F.col("over")
+    balls = (
+        in_order(deliveries, ["inning_id"], ["id"])
+        .running_sum(score=team_runs(), outs=is_dismissal(), legal_balls=is_legal_ball())
+        .lag(previous_over="over", score_before="score", outs_before="outs")
+    )
+    legal_before = F.col("legal_balls") - is_legal_ball().cast("int")
+    starts_over = ~over.eqNullSafe(F.col("previous_over"))
+    balls = balls.running_max(before_over=F.when(starts_over, legal_before)).rows
+    in_over = F.when(over.isNotNull() & is_legal_ball(), F.col("legal_balls") - F.col("before_over"))
+    batter, bowler, non_striker = map(F.col, ON_THE_PITCH)
+    return _failed_conditions(
+        balls.join(chases(innings).select("inning_id", "target_runs"), "inning_id", "left"),
+        over_too_long=in_over > BALLS_PER_OVER,
+        ball_after_all_out=F.col("outs_before") >= WICKETS_PER_INNINGS,
+        ball_after_target=F.col("score_before") >= F.col("target_runs"),
+        player_in_two_places=batter.isin(bowler, non_striker) | (bowler == non_striker),
+    )
+
+
+def _not_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(keys, keys.columns, "left_anti")
+
+
 def _failed_conditions(rows: DataFrame, **faults: Column) -> DataFrame:
     failed = F.array(*(F.when(fault, check) for check, fault in faults.items()))
     return rows.select(F.explode(failed).alias("check_name"), F.col("id").alias("row_id")).dropna()

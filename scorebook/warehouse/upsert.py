@@ -5,12 +5,13 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.values import or_blank, or_zero
+from scorebook.functions.values import is_filled, or_blank, or_zero
+from scorebook.ingest.editions import EDITION_ORDER
 from scorebook.ingest.registry import ResolvedDocuments, resolve
 from scorebook.ingest.staging import LastIds, stage_files
 from scorebook.operators.ordering import in_order, top_per_group
 from scorebook.operators.parallel import side_by_side
-from scorebook.operators.scratch import materialize
+from scorebook.operators.scratch import materialize, scratch_scope
 from scorebook.sources.documents import is_readable, is_rejected
 from scorebook.warehouse.append import new_rejects
 from scorebook.warehouse.load import highest, last_ids, match_contents, table_rows
@@ -25,37 +26,36 @@ def upsert_matches(store: TableStore, files: DataFrame) -> Version:
 
     A match is recognized by its date, venue, event, match number, gender and type. The most
     recently published document for it wins. A replaced match keeps its id and gets new innings and
-    balls. Unreadable files, and documents without a date or a venue, go to `rejected_files`. The
-    table `last_upsert` lists the matches that changed.
+    balls. Unreadable files, and documents without a date or a venue, go to `rejected_files`.
 
-    Names resolve against the fully merged players, so that a second run gives the same balls.
+    The table `applied_editions` remembers the file that each match came from, so the same file or
+    an older one changes nothing in a later run.
     """
-    staged = stage_files(files)
-    anonymous = is_readable() & ((F.col("heading.date") == "") | (F.col("heading.venue") == ""))
-    staged = staged.withColumn("status", F.when(anonymous, "no_identity").otherwise(F.col("status")))
-    verdicts = staged.where(is_rejected()).select("file_id", "status").distinct()
+    with scratch_scope(store.spark), store.commit() as draft:
+        staged = stage_files(files)
+        anonymous = is_readable() & ~(is_filled("heading.date") & is_filled("heading.venue"))
+        status = F.when(anonymous, "no_identity").otherwise(F.col("status"))
+        staged = staged.withColumn("status", status)
 
-    with store.commit() as draft:
         used = last_ids(draft)
         # An id that a stray ball refers to must not be given to a new innings.
         used = replace(used, innings=max(used.innings, highest(draft.deliveries, "inning_id")))
-        targets = _targets(staged, draft.match_info, used.matches)
-        documents, _ = side_by_side(
-            store.spark,
-            [
-                lambda: _one_document_per_target(staged, targets, draft.players, used),
-                lambda: _remove_matches(draft, targets.select("target_id")),
-            ],
+        targets = _targets(staged, draft, used.matches)
+        documents = _one_document_per_target(staged, targets, draft.players, used)
+        verdicts = staged.where(is_rejected()).select("file_id", "status").distinct()
+
+        _remove_matches(draft, targets.select("id"))
+        draft.append(
+            **table_rows(documents),
+            applied_editions=targets.select("id", "outcome", "modified_at", "file_id"),
+            rejected_files=new_rejects(draft, files.join(verdicts, "file_id")),
         )
-        rejects = new_rejects(draft, files.join(verdicts, "file_id"))
-        draft.append(**table_rows(documents), rejected_files=rejects)
-        draft.replace(last_upsert=targets.selectExpr("target_id AS id", "outcome", "file_id"))
     return store.latest()
 
 
 def upsert_outcomes(version: Version) -> DataFrame:
-    """Every match after an upsert: whether it was `kept`, `updated` or `inserted`, and its size."""
-    matches = match_contents(version).join(version.read("last_upsert"), "id", "left")
+    """Every match with its size, and whether upserts have `kept`, `updated` or `inserted` it."""
+    matches = match_contents(version).join(_held_editions(version), "id", "left")
     return matches.fillna("kept", "outcome").select(
         "id", "outcome", "file_id", "winner", "innings_count", "balls", "runs"
     )
@@ -66,30 +66,39 @@ def _identity() -> Column:
     return F.struct(*map(or_blank, texts), or_zero("match_number")).alias("identity")
 
 
-def _targets(staged: DataFrame, match_info: DataFrame, last_match_id: int) -> DataFrame:
-    """The match id that each winning document is written under; several if stored repeatedly."""
-    editions = staged.where(is_readable()).select("doc_key", "file_id", "modified_at", "heading.*")
-    editions = editions.select("doc_key", "file_id", "modified_at", _identity())
-    winners = top_per_group(editions, ["identity"], [F.desc("modified_at"), F.desc("file_id")])
-    stored = match_info.select(_identity(), F.col("id").alias("target_id"))
-    matched = materialize(winners.join(stored, "identity", "left").drop("identity", "modified_at"))
+def _newest(editions: DataFrame, key: str) -> DataFrame:
+    return top_per_group(editions, [key], [F.desc(column) for column in EDITION_ORDER])
 
-    updated = matched.where(F.col("target_id").isNotNull()).withColumn("outcome", F.lit("updated"))
-    new = in_order(matched.where(F.col("target_id").isNull()), [], ["file_id"]).numbered("position")
-    inserted = new.rows.withColumns(
-        {"target_id": F.col("position") + last_match_id, "outcome": F.lit("inserted")}
-    )
+
+def _held_editions(version: Version) -> DataFrame:
+    return _newest(version.read("applied_editions"), "id")
+
+
+def _targets(staged: DataFrame, stored: Version, last_match_id: int) -> DataFrame:
+    """The match `id` that each winning document is written under; several if stored repeatedly."""
+    editions = staged.where(is_readable()).select("doc_key", *EDITION_ORDER, "heading.*")
+    winners = _newest(editions.select("doc_key", *EDITION_ORDER, _identity()), "identity")
+    matched = winners.join(stored.match_info.select(_identity(), "id"), "identity", "left")
+    if "applied_editions" in stored.names:
+        edition = F.struct(*EDITION_ORDER)
+        held = _held_editions(stored).select("id", edition.alias("held"))
+        is_newer = F.col("held").isNull() | (edition > F.col("held"))
+        matched = matched.join(held, "id", "left").where(is_newer)
+    matched = materialize(matched.select("doc_key", *EDITION_ORDER, "id"))
+
+    updated = matched.where(F.col("id").isNotNull()).withColumn("outcome", F.lit("updated"))
+    new = in_order(matched.where(F.col("id").isNull()), [], ["file_id"]).numbered("position").rows
+    inserted = new.withColumns({"id": new.position + last_match_id, "outcome": F.lit("inserted")})
     return materialize(updated.unionByName(inserted.drop("position")))
 
 
 def _one_document_per_target(
     staged: DataFrame, targets: DataFrame, players: DataFrame, used: LastIds
 ) -> ResolvedDocuments:
-    copies = staged.join(targets.select("doc_key", "target_id"), "doc_key").withColumns(
-        {"doc_key": F.col("target_id"), "load_order": F.struct("file_id", "target_id")}
-    )
-    documents = resolve(copies, players, used, with_hindsight=True)
-    return replace(documents, numbered=documents.numbered.withColumn("match_id", F.col("doc_key")))
+    copies = staged.join(targets.select("doc_key", "id"), "doc_key")
+    copies = copies.withColumns({"doc_key": F.col("id"), "load_order": F.struct("file_id", "id")})
+    documents = resolve(copies, players, used)
+    return replace(documents, numbered=documents.numbered.withColumn("match_id", F.col("id")))
 
 
 def _remove_matches(draft: Draft, match_ids: DataFrame) -> None:

@@ -19,6 +19,7 @@ STATED = {
     ("reports", "batter_recent_form"): reports.batter_recent_form,
     ("reports", "batting_milestones"): reports.batting_milestones,
     ("reports", "batting_scorecards"): reports.batting_scorecards,
+    ("reports", "batting_survival"): reports.batting_survival,
     ("reports", "bowling_scorecards"): reports.bowling_scorecards,
     ("reports", "dismissals_by_bowler"): reports.sql_over_tables,
     ("reports", "event_standings"): reports.event_standings,
@@ -26,8 +27,10 @@ STATED = {
     ("reports", "innings_totals"): reports.innings_totals,
     ("reports", "match_results"): reports.match_results,
     ("reports", "official_records"): reports.official_records,
+    ("reports", "over_summaries"): reports.over_summaries,
     ("reports", "partnerships"): reports.partnerships,
     ("reports", "player_careers"): reports.player_careers,
+    ("reports", "player_runs_added"): reports.player_runs_added,
     ("reports", "player_team_spells"): reports.player_team_spells,
     ("reports", "run_expectancy"): reports.run_expectancy,
     ("reports", "season_strike_rate_leaders"): reports.season_strike_rate_leaders,
@@ -47,6 +50,7 @@ STATED = {
     ("streaming", "play_sessions"): streams.stream_play_sessions,
     ("streaming", "scoring_windows"): streams.stream_scoring_windows,
     ("warehouse", "column_profile"): loads.table_export,
+    ("warehouse", "play_audit"): loads.play_audit,
     ("warehouse", "repeated_matches"): loads.duplicate_match_removal,
     ("warehouse", "season_totals"): loads.season_ball_folders,
     ("warehouse", "warehouse_audit"): loads.warehouse_audit,

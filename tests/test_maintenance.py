@@ -101,7 +101,7 @@ def test_upsert(spark, data_dir, store):
     assert len(players) == len(dict(players)) == len(set(dict(players).values()))
 
 
-def test_upsert_twice_gives_the_same_rows_and_spares_other_files(spark, tiny_dir, store, tmp_path):
+def test_upsert_ignores_known_or_older_editions_and_spares_files(spark, tiny_dir, store, tmp_path):
     def edition(venue, runs, people):
         ball = {"batter": "New Player", "runs": {"total": runs}}
         info = {"dates": ["2030-01-01"], "venue": venue, "registry": {"people": people}}
@@ -115,15 +115,17 @@ def test_upsert_twice_gives_the_same_rows_and_spares_other_files(spark, tiny_dir
     append_files(store, files("old", file_row(1, edition("Park", 1, {}))))
     corrections = files(
         "new",
-        file_row(2, edition("Park", 4, {})),
-        file_row(3, edition("Oval", 6, {"New Player": "new"})),
+        file_row(2, edition("Park", 4, {"New Player": "new"}), minute=5),
+        file_row(3, edition("Oval", 6, {})),
         file_row(4, edition("", 2, {})),
     )
-    once, twice = upsert_matches(store, corrections), upsert_matches(store, corrections)
+    once = upsert_matches(store, corrections)
+    outdated = files("late", file_row(5, edition("Park", 9, {}), minute=4))
+    twice = upsert_matches(store, corrections.union(outdated))
 
     assert first_files < set(twice.files("deliveries"))
-    assert_same_rows(twice.deliveries.drop("id", "inning_id"), rows_of(once.deliveries))
-    assert_same_rows(twice.match_info, rows_of(once.match_info))
+    for table in STORED_TABLES:
+        assert_same_rows(twice.read(table), rows_of(once.read(table)))
     assert_same_rows(twice.deliveries.where("batter_id = 'new'").select("runs_total"), [(4,), (6,)])
     rejected = twice.read("rejected_files").select("file_id", "status", "body")
     assert tuples_of(rejected) == [(4, "no_identity", json.dumps(edition("", 2, {})))]

@@ -5,7 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from scorebook.operators.scratch import materialize, shared_folder
+from scorebook.operators.parallel import side_by_side
+from scorebook.operators.scratch import materialize, scratch_scope, shared_folder
+from scorebook.sources.filesystem import Location
 from tests.support.tables import tuples_of
 
 
@@ -43,6 +45,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = side_by_side(spark, [lambda: materialize(outside)])
+        assert inside.count() == 3
+    assert not any(Location(spark, file).exists() for file in inside.inputFiles())
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
