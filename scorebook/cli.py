@@ -82,6 +82,6 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement", help="with parameters written as :NAME")
     run = add("run", _run, "run a job")
     run.add_argument("job", choices=JOBS, metavar="job")
-    for takes_parameters in (sql, run):
-        takes_parameters.add_argument("parameters", nargs="*", type=_assignment, metavar="NAME=VALUE")
+    for command in (sql, run):
+        command.add_argument("parameters", nargs="*", type=_assignment, metavar="NAME=VALUE")
     return parser

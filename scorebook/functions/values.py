@@ -1,5 +1,7 @@
 """Small helpers for columns of any table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,16 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.call_function("div", part * 20_000 + whole, whole * 2) / 100.0
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under the name that it is listed with."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def sums(*names: str) -> list[Column]:
+    """Aggregates that add up columns and keep their names."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def computed_once(value: Column) -> Column:
     """A selected column that the optimizer cannot copy into the filters and aggregates above it.
 

@@ -42,16 +42,17 @@ def triangles(graph: MatchupGraph) -> DataFrame:
     """
     ranked = materialize(in_order(graph.vertices, [], ["degree", "id"]).numbered("label").rows)
     upward = relabel_ends(graph.links, ranked)
-    upward = upward.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    upward = upward.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     ahead = materialize(upward.groupBy("src").agg(F.collect_list("dst").alias("ahead")))
 
     spread = ahead.repartition(shuffle_width(ahead.sparkSession), "src")
     links = spread.withColumn("dst", F.explode("ahead"))
     links = salted_join(links, ahead.toDF("dst", "further"), "dst", spread_by="src")
-    closed = links.select("src", "dst", F.explode(F.array_intersect("ahead", "further")).alias("top"))
+    closed = links.withColumn("top", F.explode(F.array_intersect("ahead", "further")))
     corners = closed.select(F.explode(F.array("src", "dst", "top")).alias("label"))
     counts = corners.groupBy("label").agg(F.count("*").alias("triangles"))
 
     pairs_of_neighbours = F.col("degree") * (F.col("degree") - 1.0) / 2
     clustering = or_zero(F.try_divide("triangles", pairs_of_neighbours)).alias("clustering")
-    return ranked.join(counts, "label", "left").select("id", "degree", or_zero("triangles"), clustering)
+    everyone = ranked.join(counts, "label", "left")
+    return everyone.select("id", "degree", or_zero("triangles"), clustering)

@@ -12,7 +12,7 @@ are left out until the groups have formed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.values import or_blank
+from scorebook.functions.values import or_blank, sums
 from scorebook.graph.matchups import MatchupGraph
 from scorebook.operators.components import both_directions, relabel_ends
 from scorebook.operators.ordering import top_per_group
@@ -33,9 +33,8 @@ def communities(graph: MatchupGraph) -> DataFrame:
     No choice depends on chance or on the order of a sum, so the same graph gives the same groups.
     """
     weight = F.col("link_weight")
-    linked, measured = materialize_measured(
-        graph.vertices.where(weight > 0).select("id", weight), total=F.sum(weight), mean=F.avg(weight)
-    )
+    linked = graph.vertices.where(weight > 0).select("id", weight)
+    linked, measured = materialize_measured(linked, total=F.sum(weight), mean=F.avg(weight))
     total = measured["total"] or 1
     hubs = linked.where(weight > HUB_FACTOR * (measured["mean"] or 0)).select("id")
     ordinary = graph.links
@@ -54,21 +53,23 @@ def _group(vertices: DataFrame, links: DataFrame, total: int, level: int) -> Dat
     members, gain = _settle(vertices.withColumn("label", F.col("id")), links, total, level)
     if gain < SMALL_GAIN:
         return members
-    groups = members.groupBy(F.col("label").alias("id"))
-    groups = groups.agg(F.sum("link_weight").alias("link_weight"))
+    groups = members.groupBy(F.col("label").alias("id")).agg(*sums("link_weight"))
     between = relabel_ends(links, members).where("src != dst").groupBy("src", "dst")
-    merged = _group(groups, materialize(between.agg(F.sum("weight").alias("weight"))), total, level + 1)
+    merged = _group(groups, materialize(between.agg(*sums("weight"))), total, level + 1)
     members = members.join(merged.selectExpr("id AS label", "label AS merged"), "label")
     return members.selectExpr("id", "link_weight", "merged AS label")
 
 
-def _settle(members: DataFrame, links: DataFrame, total: int, level: int) -> tuple[DataFrame, float]:
+def _settle(
+    members: DataFrame, links: DataFrame, total: int, level: int
+) -> tuple[DataFrame, float]:
     """Let vertices move to better groups. Also returns the modularity on offer at the start."""
+    arcs = both_directions(links.select("src", "dst", "weight"))
     # A loop without weight offers each vertex its own group.
-    arcs = both_directions(links.select("src", "dst", "weight")).union(members.selectExpr("id", "id", "0L"))
-    arcs = arcs.join(members.selectExpr("id AS dst", "link_weight"), "dst")
+    offers = arcs.union(members.selectExpr("id", "id", "0L"))
+    offers = offers.join(members.selectExpr("id AS dst", "link_weight"), "dst")
     gains = []
-    with SaltedRows(arcs, "src", spread_by="dst", sized_by=both_directions(links)).pinned() as pinned:
+    with SaltedRows(offers, "src", spread_by="dst", sized_by=arcs).pinned() as pinned:
         for sweep in range(MAX_SWEEPS):
             # If all moved at once, neighbours would keep trading places.
             has_turn = F.pmod(F.xxhash64("id", F.lit(f"{level}.{sweep}")), F.lit(4)) != 0
@@ -82,7 +83,7 @@ def _settle(members: DataFrame, links: DataFrame, total: int, level: int) -> tup
 
 
 def _best_labels(members: DataFrame, arcs: SaltedRows, total: int) -> DataFrame:
-    """Add the `best` group for each vertex while all others stay, and the `gain` of moving there."""
+    """Add the `best` group for each vertex if all others stay, and the `gain` of moving there."""
     volumes = members.groupBy("label").agg(F.expr("sum(link_weight) AS volume"))
     offers = arcs.join(members.join(volumes, "label").selectExpr("id AS src", "label", "volume"))
     options = offers.groupBy("dst", "link_weight", "label", "volume").agg(

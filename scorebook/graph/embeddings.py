@@ -44,7 +44,8 @@ def embeddings(
     terms = terms.withColumn("scale", 1 / _length("vector"))
     totals = terms.groupBy("id", "degree").agg(_sum_of(F.col("scale"), axes).alias("vector"))
     unit = F.transform("vector", lambda value: F.round(value / F.col("length"), 9))
-    return totals.withColumn("length", _length("vector")).select("id", "degree", unit.alias("embedding"))
+    totals = totals.withColumn("length", _length("vector"))
+    return totals.select("id", "degree", unit.alias("embedding"))
 
 
 def _sum_of(factor: Column, axes: range) -> Column:

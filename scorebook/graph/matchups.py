@@ -9,7 +9,7 @@ from scorebook.operators.scratch import materialize
 
 
 def vertices(deliveries: DataFrame) -> DataFrame:
-    """Everyone who faced or bowled a ball. `node_type` is 'bowler' if they bowled, else 'batsman'."""
+    """Everyone who faced or bowled a ball: as a 'bowler' if they ever bowled, else a 'batsman'."""
     ends = deliveries.select(F.posexplode(F.array("batter_id", "bowler_id")).alias("bowled", "id"))
     node_type = F.when(F.max("bowled") == 1, "bowler").otherwise("batsman")
     return ends.dropna().groupBy("id").agg(node_type.alias("node_type"))

@@ -20,7 +20,8 @@ def edition_history(files: DataFrame) -> DataFrame:
     Unreadable files neither start nor end an edition.
     """
     staged = stage_files(files.withColumn("digest", F.sha2("body", 256)), "heading")
-    documents = distinct_documents(staged).select("path", *EDITION_ORDER, "digest", "heading.winner")
+    documents = distinct_documents(staged)
+    documents = documents.select("path", *EDITION_ORDER, "digest", "heading.winner")
     editions = (
         in_order(documents, ["path"], EDITION_ORDER, sized_by=staged)
         .lag(previous_digest="digest")
@@ -64,7 +65,8 @@ def ball_changes(files: DataFrame) -> DataFrame:
             "runs_total",
             F.size("wickets").alias("wickets"),
         )
-        return listed_balls(edition, "file_id", "previous_file_id").select(*key, content.alias(name))
+        balls = listed_balls(edition, "file_id", "previous_file_id")
+        return balls.select(*key, content.alias(name))
 
     old, new = F.col("old"), F.col("new")
     both = balls_of("previous_doc_key", "old").join(balls_of("doc_key", "new"), key, "full")

@@ -86,7 +86,7 @@ def identity_clusters(staged: DataFrame, players: DataFrame) -> DataFrame:
     lowest = pairs.groupBy("name").agg(F.min("registry").alias("dst"))
     stars = salted_join(pairs, lowest, "name", spread_by="registry")
     clusters = connected_components(stars.select(F.col("registry").alias("src"), "dst"))
-    clusters = clusters.select(F.col("id").alias("registry"), F.col("component").alias("cluster_id"))
+    clusters = clusters.selectExpr("id AS registry", "component AS cluster_id")
     members = materialize(salted_join(pairs, clusters, "registry", spread_by="name"))
     sizes = members.groupBy("cluster_id").agg(
         F.count_distinct("name").alias("name_count"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import has_both_players, strike_rate
+from scorebook.functions.values import sums
 from scorebook.models.training import HELD_OUT_FROM, dated_matches
 from scorebook.operators.components import both_directions
 from scorebook.operators.linear import solve_symmetric
@@ -47,8 +48,7 @@ def fit_effects(
             "runs",
         )
     )
-    totals = meetings.groupBy(F.col("src").alias("id"))
-    totals = materialize(totals.agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs")))
+    totals = materialize(meetings.groupBy(F.col("src").alias("id")).agg(*sums("balls", "runs")))
     equations = totals.select(
         "id",
         (F.col("balls") + prior_balls).alias("diagonal"),
@@ -77,13 +77,13 @@ def forecast_new_matchups(
     pair = ["batter_id", "bowler_id"]
     meetings = batting_totals(deliveries.where(has_both_players()), "bowler_id", "match_id")
     meetings = meetings.join(dated_matches(match_info, held_out_from), "match_id")
-    pairs = meetings.groupBy(*pair, "held_out")
-    pairs = materialize(pairs.agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs")))
+    pairs = materialize(meetings.groupBy(*pair, "held_out").agg(*sums("balls", "runs")))
     earlier = pairs.where(~F.col("held_out"))
 
     fitted = fit_effects(earlier, tolerance=1e-3)
     effects = TableStore(deliveries.sparkSession, folder).publish(effects=fitted).read("effects")
-    batters = effects.where("role = 'batter'").selectExpr("player_id AS batter_id", "mean + effect AS own")
+    batters = effects.where("role = 'batter'")
+    batters = batters.selectExpr("player_id AS batter_id", "mean + effect AS own")
     bowlers = effects.where("role = 'bowler'").selectExpr("player_id AS bowler_id", "effect")
 
     new = pairs.where("held_out").join(earlier, pair, "left_anti")

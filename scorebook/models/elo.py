@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import match_day
-from scorebook.functions.values import or_blank
+from scorebook.functions.values import or_blank, sums
 from scorebook.operators.components import both_directions, connected_components
 from scorebook.operators.scratch import materialize
 from scorebook.operators.shipping import ship_with_tasks
@@ -97,7 +97,7 @@ def _rate_by_joins(meetings: DataFrame) -> list[DataFrame]:
         now = now.join(ratings.toDF("src", "own"), "src").join(ratings.toDF("dst", "other"), "dst")
         surprise = F.col("won") - F.col("played") * expected_share(F.col("own"), F.col("other"))
         outcomes = now.groupBy("src", "rating_month").agg(
-            F.sum("played").alias("played"), F.sum("won").alias("won"), F.sum(surprise).alias("surprise")
+            *sums("played", "won"), F.sum(surprise).alias("surprise")
         )
         change = F.coalesce(POINTS_AT_STAKE * F.col("surprise"), F.lit(0.0))
         state = ratings.join(outcomes, "src", "left").withColumn("rating", F.col("rating") + change)

@@ -8,7 +8,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions.scoring import BALLS_PER_OVER, WICKETS_PER_INNINGS, is_legal_ball, team_runs
+from scorebook.functions.scoring import (
+    BALLS_PER_OVER,
+    WICKETS_PER_INNINGS,
+    is_legal_ball,
+    team_runs,
+)
 from scorebook.functions.values import is_filled, or_blank
 from scorebook.models.training import (
     HELD_OUT_FROM,
@@ -67,14 +72,11 @@ def match_winner_forecast(
 ) -> DataFrame:
     """The chance that `team_a` wins, from both teams' results on earlier days and from the toss."""
     matches = dated_matches(decided_matches(match_info, innings), held_out_from)
-    matches = materialize(
-        matches.select(
-            "match_id", or_blank("gender"), "date", "team_a", "team_b", "toss_winner", "a_won", "held_out"
-        )
-    )
+    known_before_play = [or_blank("gender"), "date", "team_a", "team_b", "toss_winner"]
+    matches = materialize(matches.select("match_id", *known_before_play, "a_won", "held_out"))
     strengths = _strength_before_each_day(matches)
     for side in ("a", "b"):
-        known = strengths.withColumnsRenamed({"team": f"team_{side}", "strength": f"strength_{side}"})
+        known = strengths.toDF("gender", f"team_{side}", "date", f"strength_{side}")
         matches = matches.join(known, ["gender", f"team_{side}", "date"])
 
     toss = F.col("toss_winner")

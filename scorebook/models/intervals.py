@@ -34,10 +34,11 @@ def strike_rate_intervals(deliveries: DataFrame, min_innings: int = 5) -> DataFr
     """
     scores = batting_totals(deliveries, "inning_id").groupBy("batter_id", "balls", "runs").count()
     times = F.col("count")
-    batters = scores.repartition(shuffle_width(scores.sparkSession), "batter_id").groupBy("batter_id")
-    batters = batters.agg(
+    scores = scores.repartition(shuffle_width(scores.sparkSession), "batter_id")
+    runs, balls = F.sum(F.col("runs") * times), F.sum(F.col("balls") * times)
+    batters = scores.groupBy("batter_id").agg(
         F.sum(times).alias("innings_count"),
-        strike_rate(F.sum(F.col("runs") * times), F.sum(F.col("balls") * times)).alias("strike_rate"),
+        strike_rate(runs, balls).alias("strike_rate"),
         F.flatten(F.sort_array(F.collect_list(F.array("balls", "runs", times)))).alias("scores"),
     )
     enough = batters.where(F.col("innings_count") >= min_innings)

@@ -49,7 +49,8 @@ def split_namesakes(tables: Tables, min_fellows: int = 2) -> DataFrame:
     stints = materialize(stints.withColumn("person", person))
 
     persons = stints.groupBy("player_id", "person").agg(F.min("first_date").alias("debut"))
-    persons = in_order(persons, ["player_id"], ["debut", "person"], stints).numbered("person_no").rows
+    by_debut = in_order(persons, ["player_id"], ["debut", "person"], sized_by=stints)
+    persons = by_debut.numbered("person_no").rows
     people = persons.groupBy("player_id").agg(F.count("*").alias("people"))
     people = people.join(names_by(tables.players, "player_id", "name"), "player_id", "left")
     split = stints.join(persons, ["player_id", "person"]).join(materialize(people), "player_id")
@@ -95,7 +96,9 @@ def _plausible_moves(stints: DataFrame, min_fellows: int) -> DataFrame:
     routes = routes.where(F.col("fellows") >= min_fellows)
 
     suspects = stints.where("shared")
-    former = suspects.selectExpr(*CAREER, "team AS former_team", "stint AS src", "first_date AS since")
+    former = suspects.selectExpr(
+        *CAREER, "team AS former_team", "stint AS src", "first_date AS since"
+    )
     links = suspects.join(routes, ["gender", "team"]).join(former, [*CAREER, "former_team"])
     links = links.where(F.col("since") < F.col("first_date")).withColumnRenamed("stint", "dst")
     for end, other in (("dst", "src"), ("src", "dst")):

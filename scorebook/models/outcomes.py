@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import bat_runs, has_both_players, is_wicket
-from scorebook.functions.values import or_zero
+from scorebook.functions.values import or_zero, sums
 from scorebook.models.training import HELD_OUT_FROM, dated_matches, fit_classifier, with_chances
 from scorebook.operators.scratch import materialize
 from scorebook.operators.skew import salted_join
@@ -32,10 +32,10 @@ def ball_outcome_chances(
     matches = dated_matches(match_info, held_out_from)
     fold = F.when(F.col("held_out"), ALL_FOLDS).otherwise(F.pmod(F.hash("match_id"), F.lit(FOLDS)))
     balls = deliveries.where(has_both_players()).join(matches, "match_id")
-    balls = balls.select(
-        "id", "batter_id", "bowler_id", "over", "overs", fold.alias("fold"), _outcome().alias("kind")
+    balls = balls.withColumns({"fold": fold, "kind": _outcome()})
+    balls = materialize(
+        balls.select("id", "batter_id", "bowler_id", "over", "overs", "fold", "kind")
     )
-    balls = materialize(balls)
     training = balls.where(F.col("fold") != ALL_FOLDS)
     store = TableStore(deliveries.sparkSession, folder)
     leanings = store.publish(leanings=_leanings(training)).read("leanings")
@@ -66,23 +66,19 @@ def _leanings(training: DataFrame) -> DataFrame:
 
     The row for a fold leaves out that fold's matches, so no ball helps to predict itself.
     """
-    kinds = range(len(OUTCOMES))
-    in_roles = F.posexplode(F.array(*(f"{role}_id" for role in ROLES))).alias("role_no", "player_id")
-    counts = training.select("fold", "kind", in_roles).groupBy("role_no", "player_id", "fold")
-    counts = materialize(counts.agg(*(F.count_if(F.col("kind") == k).alias(OUTCOMES[k]) for k in kinds)))
-    overall = [(total or 0) + 1 for total in counts.agg(*map(F.sum, OUTCOMES)).first()]
+    players = F.create_map(*(part for role in ROLES for part in (F.lit(role), f"{role}_id")))
+    record = ["role", "player_id", "fold"]
+    tallies = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(OUTCOMES))
+    counts = training.select("fold", "kind", F.explode(players).alias("role", "player_id"))
+    counts = materialize(counts.groupBy(record).agg(*tallies))
+    overall = [(total or 0) + 1 for total in counts.agg(*sums(*OUTCOMES)).first()]
     shares = {name: total / sum(overall) for name, total in zip(OUTCOMES, overall)}
 
-    served = counts.withColumn("served", F.explode(F.lit([ALL_FOLDS, *range(FOLDS)])))
-    records = served.where(F.col("served") != F.col("fold")).groupBy("role_no", "player_id", "served")
+    other_folds = F.array_remove(F.lit([ALL_FOLDS, *range(FOLDS)]), F.col("fold"))
+    records = counts.withColumn("fold", F.explode(other_folds)).groupBy(record)
     balls = sum(map(F.sum, OUTCOMES)) + PRIOR_BALLS
     ratios = (F.log((F.sum(name) / share + PRIOR_BALLS) / balls) for name, share in shares.items())
-    return records.agg(F.array(*ratios).alias("leaning")).select(
-        F.lit(list(ROLES))[F.col("role_no")].alias("role"),
-        "player_id",
-        F.col("served").alias("fold"),
-        "leaning",
-    )
+    return records.agg(F.array(*ratios).alias("leaning"))
 
 
 def _with_leanings(balls: DataFrame, leanings: DataFrame) -> DataFrame:
@@ -92,7 +88,7 @@ def _with_leanings(balls: DataFrame, leanings: DataFrame) -> DataFrame:
     joined = keyed
     for role in ROLES:
         own = leanings.where(F.col("role") == role)
-        own = own.select(F.struct("player_id", "fold").alias(role), F.col("leaning").alias(f"{role}_leaning"))
+        own = own.select(F.struct("player_id", "fold"), "leaning").toDF(role, f"{role}_leaning")
         joined = salted_join(joined, own, role, "left", spread_by="id", sized_by=keyed)
     return joined
 
@@ -100,7 +96,7 @@ def _with_leanings(balls: DataFrame, leanings: DataFrame) -> DataFrame:
 def _features() -> list[Column]:
     over, overs = F.col("over"), F.col("overs")
     # An unknown over, or an innings without a limit, counts as the middle.
-    progress = F.coalesce(F.when(over.between(0, overs), F.try_divide(over, overs)), F.lit(0.5)) - 0.5
+    progress = or_zero(F.when(over.between(0, overs), F.try_divide(over, overs) - 0.5))
     situation = [
         progress,
         progress < -0.2,

@@ -29,7 +29,9 @@ def nearest_neighbours(points: DataFrame, count: int, grid_dimensions: int) -> D
     """
     # Equal points are searched once, and only their lowest ids can be anyone's neighbours.
     eligible = top_per_group(points, ["point"], ["id"], count + 1)
-    sites = eligible.groupBy("point").agg(F.min("id").alias("site"), F.collect_list("id").alias("ids"))
+    sites = eligible.groupBy("point").agg(
+        F.min("id").alias("site"), F.collect_list("id").alias("ids")
+    )
     sites = materialize(sites)
 
     found = _within_radius(sites, _search_radii(sites, count, grid_dimensions), grid_dimensions)
@@ -48,7 +50,8 @@ def nearest_neighbours(points: DataFrame, count: int, grid_dimensions: int) -> D
 
 def _search_radii(sites: DataFrame, count: int, dimensions: int) -> DataFrame:
     """For each site, a `radius` that holds at least `count` other sites, or else all of them."""
-    curves = sites.select("site", "point", F.posexplode(F.lit(list(CURVE_SHIFTS))).alias("curve", "by"))
+    shifts = F.posexplode(F.lit(list(CURVE_SHIFTS))).alias("curve", "by")
+    curves = sites.select("site", "point", shifts)
     curves = curves.withColumn("key", _curve_key(F.col("point"), F.col("by"), dimensions))
     placed = in_order(curves, [], ["curve", "key", "site"]).numbered("position").rows
     nearby = F.explode(F.sequence(F.col("position") - count, F.col("position") + count))
@@ -82,7 +85,7 @@ def _within_radius(sites: DataFrame, searches: DataFrame, dimensions: int) -> Da
     levels = F.lit(list(measured["levels"])).cast("array<bigint>")
     home = (cell(F.col("other")[axis]).alias(name) for axis, name in enumerate(axes))
     grid = sites.repartition(shuffle_width(sites.sparkSession), "site")
-    grid = grid.select("site", "ids", F.col("point").alias("other"), F.explode(levels).alias("level"))
+    grid = grid.withColumnRenamed("point", "other").withColumn("level", F.explode(levels))
     grid = grid.withColumn("cell", F.struct("level", *home))
 
     pairs = salted_join(grid, probes, "cell", spread_by="site")

@@ -15,6 +15,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.functions.values import named
 from scorebook.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -94,7 +95,7 @@ def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
 
 def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    return rows.observe(observation, *(m.alias(name) for name, m in measures.items())), observation
+    return rows.observe(observation, *named(measures)), observation
 
 
 @cache

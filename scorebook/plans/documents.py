@@ -15,7 +15,9 @@ def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_members(open_tables(spark, data_dir).match_archives)
 
 
-def document_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def document_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Sort match files into accepted and rejected ones, and give each file's status."""
     files = open_tables(spark, data_dir).match_files
     return validate_files(output_store(spark, out_dir), files).read("verdicts")
@@ -38,7 +40,7 @@ def innings_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliveries_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each ball of each match file, with names resolved through the files' registries."""
+    """One row for each ball of each match file, with names resolved through their registries."""
     staged = stage_files(open_tables(spark, data_dir).match_files, "people", "innings", "balls")
     return unnest.delivery_rows(registry.resolve(staged).with_identifiers)
 
@@ -69,7 +71,7 @@ def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misattributed_balls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balls and runs that a load of the match files credits to the wrong person or to nobody."""
+    """The balls and runs that a load of the match files gives to the wrong person or to nobody."""
     files = open_tables(spark, data_dir).match_files
     return quality.misattributed_balls(stage_files(files, "people", "balls"))
 
@@ -86,7 +88,9 @@ def player_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.look_up(lookup.feed_names(tables.ball_feed), tables.players)
 
 
-def file_edition_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def file_edition_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write which edition of each match file was valid when."""
     history = editions.edition_history(open_tables(spark, data_dir).match_files)
     return output_store(spark, out_dir).publish(edition_history=history).read("edition_history")

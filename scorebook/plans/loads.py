@@ -20,7 +20,16 @@ from scorebook.plans.defaults import (
 from scorebook.reports.batting import top_strike_rates
 from scorebook.reports.matchups import strike_rates_against
 from scorebook.reports.teams import best_team_by_gender
-from scorebook.warehouse import append, duplicates, exchange, export, refresh, sample, seasons, upsert
+from scorebook.warehouse import (
+    append,
+    duplicates,
+    exchange,
+    export,
+    refresh,
+    sample,
+    seasons,
+    upsert,
+)
 from scorebook.warehouse.audit import audit, audit_play
 from scorebook.warehouse.store import open_tables
 
@@ -61,13 +70,18 @@ def archive_to_reports(
     batting_season: str = BATTING_SEASON,
     limit: int = LEADERBOARD_SIZE,
 ) -> DataFrame:
-    """Load the archives, then write the bowler, strike-rate and best-team reports beside the tables."""
+    """Load the archives, then write the bowler, strike-rate and best-team reports."""
     store = output_store(spark, out_dir)
     tables = refresh.refresh(store, open_tables(spark, data_dir).match_archives)
     reports = store.publish(
         vs_bowler=strike_rates_against(tables.players, tables.deliveries, bowler),
         top_strike_rate=top_strike_rates(
-            tables.players, tables.match_info, tables.innings, tables.deliveries, batting_season, limit
+            tables.players,
+            tables.match_info,
+            tables.innings,
+            tables.deliveries,
+            batting_season,
+            limit,
         ),
         best_team=best_team_by_gender(tables.match_info, tables.innings, team_season),
     )
@@ -126,7 +140,7 @@ def play_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_ball_folders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, season: str = BATTING_SEASON
 ) -> DataFrame:
-    """Publish the wide ball table by season unless it exists, rewrite one season, and total each."""
+    """Publish the wide ball table by season if it is new, rewrite one season, and total each."""
     tables, store = open_tables(spark, data_dir), output_store(spark, out_dir)
     if seasons.TABLE not in store.latest().names:
         seasons.publish_seasons(tables, store)

@@ -203,7 +203,7 @@ def official_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_matchups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write a sketch per season, and estimate distinct batters, bowlers and pairs from those alone."""
+    """Write a sketch per season, and estimate distinct batters, bowlers and pairs from those."""
     tables = open_tables(spark, data_dir)
     sketches = approximate.season_sketches(tables.deliveries, tables.match_info)
     written = output_store(spark, out_dir).publish(season_sketches=sketches)

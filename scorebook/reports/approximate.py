@@ -20,7 +20,8 @@ RANK_ACCURACY = 2_000
 def season_sketches(deliveries: DataFrame, match_info: DataFrame) -> DataFrame:
     """Per season, the number of balls and HyperLogLog sketches of batters, bowlers and pairs."""
     meetings = deliveries.groupBy("match_id", "batter_id", "bowler_id").count()
-    meetings = meetings.join(by_match(match_info).select("match_id", or_blank("season")), "match_id")
+    seasons = by_match(match_info).select("match_id", or_blank("season"))
+    meetings = meetings.join(seasons, "match_id")
     # Sketches skip empty text, so identifiers go in as hashes.
     members = {
         "batters": F.when(F.col("batter_id").isNotNull(), F.xxhash64("batter_id")),

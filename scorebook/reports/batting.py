@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import bat_runs, is_dismissal, is_wicket, match_day, strike_rate
-from scorebook.functions.values import or_blank, or_zero
+from scorebook.functions.values import or_blank, or_zero, sums
 from scorebook.ingest.lookup import names_by
 from scorebook.operators.ordering import in_order, top_per_group
 from scorebook.operators.scratch import materialize
@@ -38,8 +38,8 @@ def top_strike_rates(
     faced = deliveries.join(in_season, "inning_id").groupBy("batter_id")
     rates = faced.agg(strike_rate(F.sum("runs_batter"), F.count("*")).alias("strike_rate"))
     named = rates.join(names_by(players, "batter_id", "player_name"), "batter_id")
-    ranked = named.select("player_name", "strike_rate").orderBy(F.desc("strike_rate"), "player_name")
-    return ranked.limit(limit)
+    leaders = named.orderBy(F.desc("strike_rate"), "player_name").limit(limit)
+    return leaders.select("player_name", "strike_rate")
 
 
 def season_leaders(
@@ -53,9 +53,7 @@ def season_leaders(
     board = ["season", "gender"]
     matches = by_match(match_info).select("match_id", *map(or_blank, board))
     knocks = batting_totals(deliveries, "match_id").join(matches, "match_id")
-    totals = knocks.groupBy(*board, "batter_id").agg(
-        F.sum("balls").alias("balls"), F.sum("runs").alias("runs")
-    )
+    totals = knocks.groupBy(*board, "batter_id").agg(*sums("balls", "runs"))
     qualified = totals.where(F.col("balls") >= min_balls).withColumn("strike_rate", strike_rate())
     named = qualified.join(names_by(players, "batter_id", "player_name"), "batter_id")
     leaders = top_per_group(named, board, [F.desc("strike_rate"), "player_name"], limit, "place")

@@ -10,6 +10,7 @@ from scorebook.functions.scoring import (
     is_legal_ball,
     run_rate,
 )
+from scorebook.functions.values import sums
 from scorebook.operators.ordering import in_order
 
 HAT_TRICK = 3
@@ -28,7 +29,7 @@ def bowling_scorecards(deliveries: DataFrame) -> DataFrame:
     )
     is_whole_over = F.col("over").isNotNull() & (F.col("legal_balls") >= BALLS_PER_OVER)
     cards = overs.groupBy("inning_id", "bowler_id").agg(
-        *(F.sum(measure).alias(measure) for measure in ("legal_balls", "conceded", "wickets")),
+        *sums("legal_balls", "conceded", "wickets"),
         F.count_if(is_whole_over & (F.col("conceded") == 0)).alias("maidens"),
     )
     return cards.withColumn("economy", run_rate("conceded", "legal_balls"))

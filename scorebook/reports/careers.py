@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import is_bowler_wicket, is_dismissal, is_wicket
-from scorebook.functions.values import is_filled, or_zero
+from scorebook.functions.values import is_filled, or_zero, sums
 from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize
 from scorebook.reports.batting import batting_totals
 from scorebook.reports.fixtures import by_innings, by_match
 
+DISMISSAL_CREDITS = ("outs", "wickets", "catches")
+
 
 def player_careers(players: DataFrame, deliveries: DataFrame, match_info: DataFrame) -> DataFrame:
     """One line per player with batting, bowling, catches and awards; zeros if they never played.
@@ -22,7 +24,7 @@ def player_careers(players: DataFrame, deliveries: DataFrame, match_info: DataFr
 
     knocks = batting_totals(deliveries, "inning_id").withColumnRenamed("batter_id", "registry")
     batting = knocks.groupBy("registry").agg(
-        F.sum("balls").alias("balls"), F.sum("runs").alias("runs"), F.max("runs").alias("best_score")
+        *sums("balls", "runs"), F.max("runs").alias("best_score")
     )
     awards = match_info.groupBy(F.col("player_of_match").alias("name"))
     awards = awards.agg(F.count("*").alias("awards"))
@@ -51,7 +53,8 @@ def team_spells(deliveries: DataFrame, innings: DataFrame, match_info: DataFrame
     sides = by_innings(innings).where(is_filled("team"))
     sides = sides.join(by_match(match_info).where(is_filled("date")), "match_id")
     order = ["date", "match_id", "team"]
-    appearances = materialize(batted.join(sides, "inning_id").select("player_id", *order).distinct())
+    appearances = batted.join(sides, "inning_id").select("player_id", *order)
+    appearances = materialize(appearances.distinct())
     marked = (
         in_order(appearances, ["player_id"], order)
         .lag(previous_team="team")
@@ -78,5 +81,5 @@ def _dismissal_credits(deliveries: DataFrame) -> DataFrame:
     )
     earned = deliveries.where(is_wicket()).select(F.inline(credits)).dropna()
     return earned.groupBy("registry").agg(
-        *(F.count_if(F.col("measure") == name).alias(name) for name in ("outs", "wickets", "catches"))
+        *(F.count_if(F.col("measure") == name).alias(name) for name in DISMISSAL_CREDITS)
     )

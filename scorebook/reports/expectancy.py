@@ -58,7 +58,8 @@ def runs_added(tables: Tables) -> DataFrame:
 def _first_innings_balls(
     match_info: DataFrame, innings: DataFrame, deliveries: DataFrame
 ) -> OrderedGroups:
-    totals = decided_first_innings(match_info, innings).join(innings_scores(deliveries), "inning_id")
+    openers = decided_first_innings(match_info, innings)
+    totals = openers.join(innings_scores(deliveries), "inning_id")
     return running_score(deliveries, only=totals.selectExpr("inning_id", "overs", "runs AS total"))
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import balls_in, is_legal_ball, is_wicket, run_rate, team_runs
-from scorebook.functions.values import is_filled, or_zero
-from scorebook.ingest.unnest import EXTRA_KINDS
+from scorebook.functions.values import is_filled, or_zero, sums
 from scorebook.operators.ordering import OrderedGroups, in_order
 from scorebook.operators.scratch import materialize
 from scorebook.reports.fixtures import by_innings, by_match, opening_innings
+from scorebook.schemas import EXTRA_KINDS
 
 RECENT_BALLS = 12
 SCORE_COLUMNS = ("runs", "wickets", *EXTRA_KINDS, "legal_balls")
@@ -19,7 +19,7 @@ def innings_scores(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("inning_id").agg(
         F.sum(team_runs()).alias("runs"),
         F.sum("wicket").alias("wickets"),
-        *(F.sum(kind).alias(kind) for kind in EXTRA_KINDS),
+        *sums(*EXTRA_KINDS),
         F.count_if(is_legal_ball()).alias("legal_balls"),
     )
 
@@ -68,12 +68,14 @@ def chases(innings: DataFrame) -> DataFrame:
 
 
 def with_chase_state(balls: DataFrame) -> DataFrame:
-    """Add `runs_needed` and `balls_left` to balls that have their running score and their target."""
+    """Add `runs_needed` and `balls_left` to balls that have their running score and a target."""
     shortfalls = {
         "runs_needed": F.col("target_runs") - F.col("score"),
         "balls_left": F.col("allotment") - F.col("legal_balls"),
     }
-    return balls.withColumns({n: F.when(gap < 0, 0).otherwise(gap) for n, gap in shortfalls.items()})
+    return balls.withColumns(
+        {name: F.when(gap < 0, 0).otherwise(gap) for name, gap in shortfalls.items()}
+    )
 
 
 def scoreboard(deliveries: DataFrame, innings: DataFrame) -> DataFrame:

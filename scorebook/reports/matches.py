@@ -48,8 +48,9 @@ def toss_advantage(match_info: DataFrame) -> DataFrame:
     2 for gender and 1 for the decision.
     """
     dimensions = ["season", "gender", "toss_decision"]
-    decided = match_info.where(is_filled("winner") & is_filled("toss_winner")).fillna("", dimensions)
-    counts = decided.cube(dimensions).agg(
+    decided = match_info.where(is_filled("winner") & is_filled("toss_winner"))
+    cube = decided.fillna("", dimensions).cube(dimensions)
+    counts = cube.agg(
         F.grouping_id().cast("int").alias("grain"),
         F.count("*").alias("decided"),
         F.count_if(F.col("winner") == F.col("toss_winner")).alias("toss_winner_won"),
@@ -64,7 +65,7 @@ def toss_advantage(match_info: DataFrame) -> DataFrame:
 
 
 def venue_par_scores(match_info: DataFrame, innings: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The mean, spread, exact quartiles and highest of first-innings totals per venue and format."""
+    """The mean, spread, exact quartiles and highest first-innings total per venue and format."""
     totals = opening_innings(innings).join(innings_scores(deliveries), "inning_id")
     totals = totals.join(by_match(match_info).where(is_filled("venue")), "match_id")
     # The exact percentile keeps one count per distinct total, so its size is set by the range of

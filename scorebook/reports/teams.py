@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import BALLS_PER_OVER, is_legal_ball, run_rate, team_runs
-from scorebook.functions.values import is_filled, or_blank, percentage
+from scorebook.functions.values import is_filled, named, or_blank, percentage
 from scorebook.operators.ordering import in_order, top_per_group
 from scorebook.operators.scratch import materialize
 from scorebook.reports.fixtures import by_innings, by_match, two_team_matches
@@ -56,7 +56,8 @@ def event_standings(match_info: DataFrame, innings: DataFrame, deliveries: DataF
     first, second = F.col("first"), F.col("second")
     matches = by_match(match_info).where(is_filled("event_name"))
     matches = matches.join(first_two_innings(innings, deliveries), "match_id")
-    matches = matches.where(is_filled(first.team) & is_filled(second.team) & (first.team != second.team))
+    both_named = is_filled(first.team) & is_filled(second.team)
+    matches = matches.where(both_named & (first.team != second.team))
     both_views = F.array(
         F.struct(first.alias("own"), second.alias("other")),
         F.struct(second.alias("own"), first.alias("other")),
@@ -122,8 +123,7 @@ def phase_rates(match_info: DataFrame, innings: DataFrame, deliveries: DataFrame
     for phase, condition in within.items():
         totals[f"{phase}_runs"] = F.sum(F.when(condition, team_runs()))
         totals[f"{phase}_balls"] = F.count_if(condition & is_legal_ball())
-    scores = deliveries.where(within["overall"]).groupBy("inning_id")
-    scores = scores.agg(*(total.alias(name) for name, total in totals.items()))
+    scores = deliveries.where(within["overall"]).groupBy("inning_id").agg(*named(totals))
 
     matches = by_match(match_info).where((F.col("overs") == 20) & is_filled("season"))
     sides = by_innings(innings).where(is_filled("team")).join(matches, "match_id")
@@ -148,6 +148,7 @@ def _win_percentages(match_info: DataFrame, innings: DataFrame) -> DataFrame:
     batted = innings.select("match_id", "team").distinct().join(matches, "match_id")
     events = wins.union(batted.select(*record, F.lit(False))).dropna(subset=record)
     totals = events.groupBy(record).agg(
-        F.count_if("is_win").alias("total_wins"), F.count_if(~F.col("is_win")).alias("total_matches")
+        F.count_if("is_win").alias("total_wins"),
+        F.count_if(~F.col("is_win")).alias("total_matches"),
     )
     return with_win_percentage(totals)

@@ -142,6 +142,10 @@ PLAYER_ROLES = {
     "fielder": "fielder",
 }
 
+# The kinds of extra: their column in `deliveries`, and their key in a document or a message.
+# Penalty runs are not among them and show only in `runs_total`.
+EXTRA_KINDS = {"wides": "wides", "no_balls": "noballs", "byes": "byes", "leg_byes": "legbyes"}
+
 
 def columns_of(table: str) -> list[str]:
     """The column names of a table, in order. An unknown table is a `ValueError`."""

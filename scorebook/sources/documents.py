@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.json import count_in, name_of, text_field
 from scorebook.functions.values import computed_once, or_blank, or_empty, or_zero
-from scorebook.schemas import DOCUMENT_FIELDS
+from scorebook.schemas import DOCUMENT_FIELDS, EXTRA_KINDS
 
 DOCUMENT_SUFFIX = ".json"
 DOCUMENT_PARTS = ("heading", "people", "innings", "balls")
@@ -192,9 +192,6 @@ def _ball_fields(ball: Column) -> list[Column]:
         text_field(F.get(first_wicket.fielders, 0)["name"]).alias("fielder"),
         or_zero(ball.runs.batter).alias("runs_batter"),
         or_zero(ball.runs.total).alias("runs_total"),
-        count_in(ball.extras, "wides").alias("wides"),
-        count_in(ball.extras, "noballs").alias("no_balls"),
-        count_in(ball.extras, "byes").alias("byes"),
-        count_in(ball.extras, "legbyes").alias("leg_byes"),
+        *(count_in(ball.extras, key).alias(column) for column, key in EXTRA_KINDS.items()),
         or_empty(ball.wickets).alias("wickets"),
     ]

@@ -15,7 +15,9 @@ PAIRS = KeyedTable("correction_pairs", ("correction_id",))
 MICROS_PER_SECOND = 1_000_000
 
 
-def track_corrections(feed: DataFrame, store: TableStore, within_minutes: int = 60) -> DataStreamWriter:
+def track_corrections(
+    feed: DataFrame, store: TableStore, within_minutes: int = 60
+) -> DataStreamWriter:
     """Keep `PAIRS`: every correction, with the first reports of its ball sent near it in time.
 
     An outer join of two streams would need a watermark and would drop what comes later. Instead the
@@ -51,21 +53,25 @@ def _pair_up(messages: DataFrame, reach: int) -> DataFrame:
     period = F.call_function("div", sent - F.pmod(sent, F.lit(reach)), F.lit(reach))
 
     def stop(periods_away: int, direction: int, moment: Column) -> Column:
-        sweep = F.struct((period + periods_away).alias("period"), F.lit(direction).alias("direction"))
+        sweep = F.array(period + periods_away, F.lit(direction))
         return F.struct(sweep.alias("sweep"), (moment * direction).alias("at"))
 
     is_report = F.col("revision") == 0
     as_report = F.array(stop(0, 1, sent), stop(0, -1, sent))
-    as_correction = F.array(stop(-1, -1, sent - reach), stop(0, 1, sent + reach), stop(1, 1, sent + reach))
+    earliest, latest = sent - reach, sent + reach
+    as_correction = F.array(stop(-1, -1, earliest), stop(0, 1, latest), stop(1, 1, latest))
     stops = F.when(is_report, as_report).when(F.col("revision") > 0, as_correction)
+    events = messages.select("*", F.inline(stops))
     # At equal moments reports come first, which makes both ends of the reach inclusive.
     swept = (
-        in_order(messages.select("*", F.inline(stops)), [*BALL_KEY, "sweep"], ["at", "revision", "message_id"])
+        in_order(events, [*BALL_KEY, "sweep"], ["at", "revision", "message_id"])
         .running_sum(reports=is_report)
         .running_max(report=F.when(is_report, F.struct("message_id", "sent", "runs")))
     )
-    corrections = swept.rows.where(~is_report).groupBy("message_id", "match_ref", "withdrawn", "sent", "runs")
-    corrections = corrections.agg(F.sum("reports").alias("reports"), F.max("report").alias("report"))
+    answers = swept.rows.where(~is_report)
+    corrections = answers.groupBy("message_id", "match_ref", "withdrawn", "sent", "runs").agg(
+        F.sum("reports").alias("reports"), F.max("report").alias("report")
+    )
     return corrections.select(
         F.col("message_id").alias("correction_id"),
         "match_ref",

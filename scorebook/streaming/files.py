@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scorebook.functions.scoring import team_runs
+from scorebook.functions.values import named, sums
 from scorebook.ingest.registry import identify, names_on_balls
 from scorebook.ingest.staging import stage_files
 from scorebook.ingest.unnest import listed_innings, scored_balls
@@ -48,7 +49,7 @@ def ingested_innings(version: Version) -> DataFrame:
         "wickets": F.sum("wicket"),
         "unresolved_batters": F.count_if(F.col("batter_id").isNull()),
     }
-    balls = version.deliveries.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    balls = version.deliveries.groupBy(key).agg(*named(totals))
     innings = version.innings.join(version.read("matches"), "file_id").join(balls, key, "left")
     return innings.select(*key, "season", "team", *totals).fillna(0, list(totals))
 
@@ -77,8 +78,8 @@ def track_win_records(files: DataFrame, store: TableStore) -> DataStreamWriter:
         if EDITIONS.name in before.names:
             terms = terms.union(_contributions(EDITIONS.read(before, changed.select("path")), -1))
             terms = terms.union(WIN_TOTALS.read(before, terms.select(*WIN_TOTALS.key)))
-        sums = (F.sum(total).alias(total) for total in ("total_wins", "total_matches"))
-        WIN_TOTALS.upsert(draft, terms.groupBy(*WIN_TOTALS.key).agg(*sums))
+        totals = terms.groupBy(*WIN_TOTALS.key).agg(*sums("total_wins", "total_matches"))
+        WIN_TOTALS.upsert(draft, totals)
 
     return commit_each_batch(latest, store, apply)
 

@@ -12,6 +12,7 @@ from scorebook.functions.values import or_empty, or_zero
 from scorebook.ingest.lookup import names_by
 from scorebook.operators.scratch import materialize
 from scorebook.operators.skew import salted_join
+from scorebook.schemas import EXTRA_KINDS
 from scorebook.streaming.sink import KeyedTable, commit_each_batch
 from scorebook.warehouse.store import Draft, TableStore, Version
 
@@ -30,7 +31,9 @@ def track_balls(feed: DataFrame, store: TableStore, players: DataFrame) -> DataS
         resolved = changed = materialize(batch)
         for role in ("batter", "bowler"):
             names = names_by(players, f"{role}_id", role)
-            resolved = salted_join(resolved, names, role, "left", spread_by="message_id", sized_by=changed)
+            resolved = salted_join(
+                resolved, names, role, "left", spread_by="message_id", sized_by=changed
+            )
         BALLS.upsert(draft, resolved, delete_if=F.col("withdrawn"))
 
     return commit_each_batch(_holding_messages(feed), store, apply)
@@ -70,7 +73,7 @@ def track_scores(feed: DataFrame, store: TableStore) -> DataStreamWriter:
 def flat_messages(feed: DataFrame) -> DataFrame:
     """Add a message's numbers as plain columns, with nulls as 0. Extras leave out penalty runs."""
     wides, no_balls, byes, leg_byes = (
-        or_zero(F.col("extras")[kind]).cast("bigint") for kind in ("wides", "noballs", "byes", "legbyes")
+        or_zero(F.col("extras")[kind]).cast("bigint") for kind in EXTRA_KINDS.values()
     )
     numbers = {
         "runs_batter": or_zero(F.col("runs.batter")),

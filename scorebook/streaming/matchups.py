@@ -17,9 +17,12 @@ def track_matchups(deliveries: DataFrame, store: TableStore) -> DataStreamWriter
     """Keep the balls, runs and strike rate of every pair; a batch writes only the pairs in it."""
     pairs = deliveries.where(has_both_players()).groupBy(*MATCHUPS.key)
     totals = pairs.agg(
-        F.count("*").alias("balls"), F.sum(bat_runs()).alias("runs"), F.max("id").alias("last_ball_id")
+        F.count("*").alias("balls"),
+        F.sum(bat_runs()).alias("runs"),
+        F.max("id").alias("last_ball_id"),
     )
-    return commit_each_batch(totals.withColumn("strike_rate", strike_rate()), store, MATCHUPS.upsert)
+    rated = totals.withColumn("strike_rate", strike_rate())
+    return commit_each_batch(rated, store, MATCHUPS.upsert)
 
 
 def current_matchups(version: Version, players: DataFrame) -> DataFrame:
@@ -27,5 +30,9 @@ def current_matchups(version: Version, players: DataFrame) -> DataFrame:
     pairs, changes = MATCHUPS.read(version), version.read(MATCHUPS.name)
     for role, opponent in (("batter", "bowler_id"), ("bowler", "batter_id")):
         names = names_by(players, f"{role}_id", role)
-        pairs = salted_join(pairs, names, f"{role}_id", "left", spread_by=opponent, sized_by=changes)
-    return pairs.select(*MATCHUPS.key, "batter", "bowler", "balls", "runs", "strike_rate", "last_ball_id")
+        pairs = salted_join(
+            pairs, names, f"{role}_id", "left", spread_by=opponent, sized_by=changes
+        )
+    return pairs.select(
+        *MATCHUPS.key, "batter", "bowler", "balls", "runs", "strike_rate", "last_ball_id"
+    )

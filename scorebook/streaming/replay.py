@@ -28,7 +28,7 @@ def catch_up(writer: DataStreamWriter) -> None:
 def replay(
     rows: DataFrame, arrival: str, job: StreamingJob, store: TableStore, batches: int = 3
 ) -> Version:
-    """Deliver the rows, unchanged, to a job in batches of about equal size, by the column `arrival`.
+    """Deliver the rows unchanged to a job, in batches of similar size by the column `arrival`.
 
     The job is stopped after each batch and restarted from its checkpoint for the next. A replay
     that was interrupted continues with the batches that it had not delivered.

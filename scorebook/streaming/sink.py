@@ -51,10 +51,11 @@ class KeyedTable:
     key: tuple[str, ...]
 
     def upsert(self, draft: Draft, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
-        """Store `rows`, or remove their keys where `delete_if` holds. Returns all rows, read back."""
+        """Store `rows`, or remove their keys where `delete_if` holds. Returns them, read back."""
         if self.name in draft.names and len(draft.parts(self.name)) >= MAX_CHANGE_SETS:
             draft.replace(**{self.name: self._newest(draft.read(self.name))})
-        marks = {VERSION: F.lit(draft.number), DELETED: F.lit(False) if delete_if is None else delete_if}
+        deleted = F.lit(False) if delete_if is None else delete_if
+        marks = {VERSION: F.lit(draft.number), DELETED: deleted}
         return draft.append(**{self.name: rows.withColumns(marks)})[self.name].drop(*marks)
 
     def read(self, version: Version, only: DataFrame | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from scorebook.functions.values import named
 from scorebook.operators.scratch import materialize
 from scorebook.streaming.live import flat_messages
 from scorebook.streaming.sink import KeyedTable, commit_each_batch
@@ -25,7 +26,8 @@ def track_scoring_windows(
     A report that was sent long after its ball counts only in `late_reports`. Unlike a watermark,
     that test depends on the message alone and not on what arrived before it.
     """
-    late = F.col("sent_at") > F.col("bowled_at") + F.make_dt_interval(mins=F.lit(late_after_minutes))
+    due = F.col("bowled_at") + F.make_dt_interval(mins=F.lit(late_after_minutes))
+    late = F.col("sent_at") > due
     window = F.window("bowled_at", f"{window_minutes} minutes", f"{slide_minutes} minutes")
     totals = {
         "balls": F.count_if(~late),
@@ -33,13 +35,14 @@ def track_scoring_windows(
         "wickets": F.sum(F.when(late, 0).otherwise(F.col("wicket"))),
         "late_reports": F.count_if(late),
     }
-    windows = _first_reports(feed).groupBy("match_ref", window)
-    windows = windows.agg(*(total.alias(name) for name, total in totals.items()))
+    windows = _first_reports(feed).groupBy("match_ref", window).agg(*named(totals))
     windows = windows.select("match_ref", F.col("window.start").alias("window_start"), *totals)
     return commit_each_batch(windows, store, WINDOWS.upsert)
 
 
-def track_play_sessions(feed: DataFrame, store: TableStore, break_minutes: int = 10) -> DataStreamWriter:
+def track_play_sessions(
+    feed: DataFrame, store: TableStore, break_minutes: int = 10
+) -> DataStreamWriter:
     """Keep `SESSIONS`: periods of a match with no more than `break_minutes` between two balls.
 
     Spark's own session windows cannot be updated in a stream, only emitted once a watermark has
@@ -68,7 +71,9 @@ def track_play_sessions(feed: DataFrame, store: TableStore, break_minutes: int =
 def _first_reports(feed: DataFrame) -> DataFrame:
     timed = (F.col("revision") == 0) & ~F.col("withdrawn") & F.col("bowled_at").isNotNull()
     reports = flat_messages(feed.where(timed))
-    reports = reports.select("message_id", "match_ref", "bowled_at", "sent_at", "runs_total", "wicket")
+    reports = reports.select(
+        "message_id", "match_ref", "bowled_at", "sent_at", "runs_total", "wicket"
+    )
     return reports.dropDuplicates(["message_id"])
 
 

@@ -87,7 +87,8 @@ def audit_play(deliveries: DataFrame, innings: DataFrame) -> DataFrame:
     legal_before = F.col("legal_balls") - is_legal_ball().cast("int")
     starts_over = ~over.eqNullSafe(F.col("previous_over"))
     balls = balls.running_max(before_over=F.when(starts_over, legal_before)).rows
-    in_over = F.when(over.isNotNull() & is_legal_ball(), F.col("legal_balls") - F.col("before_over"))
+    counted = over.isNotNull() & is_legal_ball()
+    in_over = F.when(counted, F.col("legal_balls") - F.col("before_over"))
     batter, bowler, non_striker = map(F.col, ON_THE_PITCH)
     return _failed_conditions(
         balls.join(chases(innings).select("inning_id", "target_runs"), "inning_id", "left"),

@@ -28,16 +28,19 @@ def repeated_matches(tables: Tables) -> DataFrame:
     innings and balls in the same order, and `removed` says that it is another match's.
     """
     headings = tables.match_info.select("id", _digest(*_values_of("match_info")).alias("heading"))
-    repeats = headings.groupBy("heading").agg(F.min("id").alias("heading_id"), F.count("*").alias("n"))
-    repeats = repeats.where(F.col("n") > 1).drop("n")
-    suspects = materialize(salted_join(headings, repeats, "heading", spread_by="id").drop("heading"))
+    repeats = headings.groupBy("heading").agg(
+        F.min("id").alias("heading_id"), (F.count("*") > 1).alias("repeated")
+    )
+    suspects = salted_join(headings, repeats.where("repeated"), "heading", spread_by="id")
+    suspects = materialize(suspects.select("id", "heading_id"))
 
     innings = tables.innings.join(suspects.selectExpr("id AS match_id"), "match_id", "left_semi")
     innings = materialize(innings.withColumn("inning_id", F.col("id")))
     balls = tables.deliveries.join(innings.select("inning_id"), "inning_id", "left_semi")
     by_innings = _list_fingerprints(balls, "inning_id", _values_of("deliveries"))
     with_balls = innings.join(by_innings, "inning_id", "left")
-    by_match = _list_fingerprints(with_balls, "match_id", [*_values_of("innings"), "listed"], innings)
+    values = [*_values_of("innings"), "listed"]
+    by_match = _list_fingerprints(with_balls, "match_id", values, sized_by=innings)
 
     contents = suspects.join(by_match.withColumnRenamed("match_id", "id"), "id", "left")
     contents = materialize(

@@ -7,10 +7,10 @@ breaks inside values are escaped, so that large files can still be read by many
 from collections.abc import Iterable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.values import or_zero
+from scorebook.functions.values import named, or_zero
 from scorebook.operators.parallel import side_by_side
 from scorebook.schemas import STORED_TABLES, schema_of
 from scorebook.sources.filesystem import Location
@@ -19,6 +19,8 @@ from scorebook.sources.tables import Tables
 # Written beside the rows, so that even an empty table carries its column names and types.
 COLUMNS_FILE = "_columns.txt"
 
+CELL_SLOTS = {"text": ("string",), "whole": ("bigint", "int"), "fraction": ("double",)}
+
 
 class ExportFolder(Tables):
     """Tables that `export_tables` wrote, read back with their declared types."""
@@ -50,19 +52,15 @@ def column_profile(tables: Tables, names: Iterable[str] = STORED_TABLES) -> Data
     return reduce(DataFrame.unionByName, (_profile(name, tables.read(name)) for name in names))
 
 
+def _cell(column_no: int, name: str, kind: str) -> Column:
+    """A value in the slot for its type, so that one aggregation can count all columns."""
+    slots = {slot: F.lit(None).cast(kinds[0]) for slot, kinds in CELL_SLOTS.items()}
+    own = {slot: F.col(name).cast(kinds[0]) for slot, kinds in CELL_SLOTS.items() if kind in kinds}
+    return F.struct(F.lit(column_no).alias("column_no"), *named(slots | own))
+
+
 def _profile(table: str, rows: DataFrame) -> DataFrame:
-    # One row per cell, with a slot for each type, lets one aggregation count all the columns.
-    slots = {"string": "text", "bigint": "whole", "int": "whole", "double": "fraction"}
-    cells = [
-        F.struct(
-            F.lit(column_no).alias("column_no"),
-            *(
-                (F.col(name) if slots[kind] == slot else F.lit(None)).cast(slot_kind).alias(slot)
-                for slot, slot_kind in (("text", "string"), ("whole", "bigint"), ("fraction", "double"))
-            ),
-        )
-        for column_no, (name, kind) in enumerate(rows.dtypes, 1)
-    ]
+    cells = (_cell(column_no, *column) for column_no, column in enumerate(rows.dtypes, 1))
     values = rows.select(F.inline(F.array(*cells)))
     values = values.groupBy(values.columns).agg(F.count("*").alias("times"))
 
@@ -75,9 +73,9 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
         "distinct_count": F.count_if(~is_null),
         "total_chars": F.sum(F.length(text) * times),
     }
-    counts = values.groupBy("column_no").agg(*(m.alias(name) for name, m in measures.items()))
+    counts = values.groupBy("column_no").agg(*named(measures))
     listed = rows.sparkSession.range(1).select(F.posexplode(F.lit(rows.columns)))
-    columns = listed.select(F.col("col").alias("column_name"), (F.col("pos") + 1).alias("column_no"))
+    columns = listed.selectExpr("col AS column_name", "pos + 1 AS column_no")
     return columns.join(counts, "column_no", "left").select(
         F.lit(table).alias("table_name"), "column_name", "column_no", *map(or_zero, measures)
     )

@@ -9,6 +9,15 @@ from tests.support import invented
 from tests.support.tables import write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also run the tests marked thorough")
+
+
+def pytest_runtest_setup(item):
+    if item.get_closest_marker("thorough") and not item.config.getoption("--thorough"):
+        pytest.skip("runs with --thorough")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

@@ -178,7 +178,7 @@ def _document(rng: random.Random) -> dict:
             "non_striker": mostly(rng.choice(names)),
             "runs": mostly({"batter": mostly(rng.randrange(7)), "total": rng.randrange(7)}),
             "extras": rng.choice([None, None, *extras, 3, [], '{"wides": 1}', {"wides": "1"}]),
-            "wickets": rng.choice([None, None, None, [], [{}], [wicket], [wicket, {"kind": "lbw"}]]),
+            "wickets": rng.choice([None] * 3 + [[], [{}], [wicket], [wicket, {"kind": "lbw"}]]),
         }
 
     def innings() -> dict:
@@ -218,13 +218,15 @@ def _bodies(rng: random.Random, count: int) -> list[str]:
 def _files(rng: random.Random) -> list[dict]:
     bodies = _bodies(rng, 30)
     # Each of these pairs clashes with the one before it, on the name or on the identifier.
-    chain = [{"info": {"registry": {"people": {f"C{n // 2}": f"c{(n + 1) // 2}"}}}} for n in range(20)]
+    pairs = [{f"C{n // 2}": f"c{(n + 1) // 2}"} for n in range(20)]
+    chain = [{"info": {"registry": {"people": pair}}} for pair in pairs]
     arrivals = [(body, "") for body in [*bodies[:12], *chain]]
     editions = bodies[12:] + bodies[12:14] * 4 + UNREADABLE_BODIES
     arrivals += [(body, rng.choice(["busy.json"] * 3 + ["é/other.json"])) for body in editions]
     arrivals += [(bodies[0], "upper.JSON"), ("notes", "notes.txt")]
     files = [
-        file_row(1000 * n - 3, body, path, rng.randrange(6)) for n, (body, path) in enumerate(arrivals)
+        file_row(1000 * n - 3, body, path, rng.randrange(6))
+        for n, (body, path) in enumerate(arrivals)
     ]
     return files + [files[2]] * 15 + files[-5:]
 

@@ -71,7 +71,7 @@ def grouped(rows: list[dict], *columns: str) -> dict:
 
 
 def assert_same_rows(frame, expected: list) -> None:
-    """Compare in any order. Expected rows are tuples, or dicts with at least the frame's columns."""
+    """Compare in any order. Expected rows are tuples, or dicts that have the frame's columns."""
     wanted = [r if isinstance(r, tuple) else tuple(r[c] for c in frame.columns) for r in expected]
     found, wanted = _in_fixed_order(tuples_of(frame)), _in_fixed_order(wanted)
     for got, want in zip(found, wanted):
@@ -87,7 +87,10 @@ def assert_stored(tables, load) -> None:
 
 
 def _in_fixed_order(rows: list[tuple]) -> list[tuple]:
-    rows = [tuple(v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in r) for r in rows]
+    def naive(value):
+        return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+
+    rows = [tuple(map(naive, row)) for row in rows]
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
 
 

@@ -28,7 +28,8 @@ BODIES_BY_STATUS = {
     "ok": [
         "{}",
         ' \n{"info": null, "innings": [null]}\r\n',
-        '{"info": {"season": 2019, "city": {"any": "shape"}}, "mark": 1, "items": [], "unparsed": 2}',
+        '{"info": {"season": 2019, "city": {"any": "shape"}}}',
+        '{"mark": 1, "items": [], "unparsed": 2}',
         '{"info": {"overs": 1, "overs": 2147483647}}',
         '{"innings": [{"overs": [{"deliveries": [{"batter": [1], "extras": "x"}]}]}]}',
         '{"innings": [{"overs": [{"deliveries": [{"extras": {"wides": 1, "wides": 2}}]}]}]}',

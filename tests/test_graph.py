@@ -124,7 +124,8 @@ def test_embeddings_predict_matchups_that_they_have_not_seen(spark, small_dir):
     learned = rows_of(embeddings(MatchupGraph(deliveries.where(f"NOT {hidden}"))))
     vectors = {row["id"]: np.array(row["embedding"]) for row in learned}
     met = rows_of(MatchupGraph(deliveries.where(hidden)).links)
-    real = [vectors[m["src"]] @ vectors[m["dst"]] for m in met if {m["src"], m["dst"]} <= set(vectors)]
+    met = [(link["src"], link["dst"]) for link in met]
+    real = [vectors[a] @ vectors[b] for a, b in met if a in vectors and b in vectors]
 
     rng, neighbours = random.Random(0), neighbours_of(links_in(small_dir))
     pairs = (rng.sample(sorted(vectors), 2) for _ in range(2000))

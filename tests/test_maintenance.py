@@ -20,7 +20,6 @@ from tests.support.tables import (
     assert_same_rows,
     assert_stored,
     grouped,
-    read_table,
     rows_of,
     tuples_of,
     write_tables,
@@ -175,14 +174,16 @@ def test_exported_documents_load_as_the_stored_values(spark, data_dir, tmp_path)
 
     stored = Load.onto(data_dir)
     known = {player["registry"] for player in stored.table("players")}
-    innings_of, balls_of = grouped(stored.innings, "match_id"), grouped(stored.deliveries, "inning_id")
+    innings_of = grouped(stored.innings, "match_id")
+    balls_of = grouped(stored.deliveries, "inning_id")
 
     def values(table, row):
         if table == "deliveries":
             row = row | {c: row[c] if row[c] in known else None for c in PLAYER_ROLES.values()}
             if row["wicket"] != 1:
                 row = row | dict.fromkeys(["wicket_kind", "player_out", "fielder"])
-        return [row[c] or None for c in STORED_TABLES[table] if c not in ("id", "inning_id", "match_id")]
+        keys = ("id", "inning_id", "match_id")
+        return [row[column] or None for column in STORED_TABLES[table] if column not in keys]
 
     assert [row["match_id"] for row in exported] == [match["id"] for match in stored.match_info]
     for match, row in zip(stored.match_info, exported):
@@ -191,14 +192,16 @@ def test_exported_documents_load_as_the_stored_values(spark, data_dir, tmp_path)
         innings = innings_of[match["id"]]
         balls = [ball for one in innings for ball in balls_of[one["id"]]]
         for table, rows in (("match_info", [match]), ("innings", innings), ("deliveries", balls)):
-            assert [values(table, r) for r in again.table(table)] == [values(table, r) for r in rows]
+            for reloaded, original in zip(again.table(table), rows, strict=True):
+                assert values(table, reloaded) == values(table, original)
 
         named = {name for ball in again.deliveries for name in ball["names"].values()} - {None}
         assert named == set(people_of(document))
         overs = [(ball["inning_id"], ball["over"] or 0) for ball in balls]
         over_count = sum(over != before for before, over in zip([None, *overs], overs))
-        assert over_count == row["over_count"] == len(grouped(again.deliveries, "inning_id", "over_pos"))
-        assert (row["innings_count"], row["balls"], row["people"]) == (len(innings), len(balls), len(named))
+        assert over_count == len(grouped(again.deliveries, "inning_id", "over_pos"))
+        assert (row["innings_count"], row["over_count"]) == (len(innings), over_count)
+        assert (row["balls"], row["people"]) == (len(balls), len(named))
         assert row["runs"] == sum(ball["runs_total"] for ball in again.deliveries)
 
 
@@ -216,7 +219,8 @@ def test_sample_is_exact_and_self_contained(spark, data_dir, store):
     load.players = {name: row for name, row in load.players.items() if row["registry"] in people}
     assert_stored(store.latest(), load)
     for match_id, (_, innings_count, balls, _) in sizes_by_match(load).items():
-        assert (drawn[match_id]["innings_count"], drawn[match_id]["balls"]) == (innings_count, balls)
+        assert drawn[match_id]["innings_count"] == innings_count
+        assert drawn[match_id]["balls"] == balls
 
 
 def test_draw_is_even_and_depends_only_on_the_seed(spark):

@@ -62,7 +62,7 @@ def test_elo(spark, data_dir):
 
 
 def test_adjusted_rates_solve_the_ridge_regression(spark, data_dir):
-    balls = [b for b in read_table(data_dir, "deliveries") if None not in (b["batter_id"], b["bowler_id"])]
+    balls = query(data_dir, "FROM deliveries WHERE batter_id IS NOT NULL AND bowler_id IS NOT NULL")
     pairs = [[(ball[f"{role}_id"], role) for role in ("batter", "bowler")] for ball in balls]
     place = {key: n for n, key in enumerate({key for pair in pairs for key in pair})}
     mean = np.mean([ball["runs_batter"] or 0 for ball in balls])
@@ -88,7 +88,7 @@ def test_intervals_match_a_larger_bootstrap_and_repeat(spark, data_dir):
         FROM deliveries WHERE batter_id IS NOT NULL GROUP BY batter_id, inning_id ORDER BY ALL
         """,
     )
-    careers = {batter: rows for batter, rows in grouped(knocks, "batter_id").items() if len(rows) >= 5}
+    careers = {who: rows for who, rows in grouped(knocks, "batter_id").items() if len(rows) >= 5}
     intervals = rows_of(models.strike_rate_intervals(spark, data_dir).orderBy("batter_id"))
     assert [row["batter_id"] for row in intervals] == sorted(careers)
 
@@ -119,8 +119,8 @@ def profiles_in(folder):
 def test_similar_batters_are_the_true_nearest(spark, data_dir):
     profiles, expected = profiles_in(data_dir), []
     for batter, own in profiles.items():
-        others = sorted((math.dist(own, p), other) for other, p in profiles.items() if other != batter)
-        expected += [(batter, place, other, gap) for place, (gap, other) in enumerate(others[:5], 1)]
+        others = sorted((math.dist(own, p), who) for who, p in profiles.items() if who != batter)
+        expected += [(batter, place, who, gap) for place, (gap, who) in enumerate(others[:5], 1)]
     assert_same_rows(models.similar_batters(spark, data_dir), expected)
 
 
@@ -129,7 +129,8 @@ def test_styles_are_tight_ordered_and_repeatable(spark, small_dir, store):
     batters = rows_of(styled)
     assert {row["batter_id"]: [row[s] for s in SHARES] for row in batters} == profiles_in(small_dir)
 
-    points, styles = np.array([[row[s] for s in SHARES] for row in batters]), column(batters, "style")
+    points = np.array([[row[share] for share in SHARES] for row in batters])
+    styles = column(batters, "style")
     centres = np.array([points[styles == style].mean(axis=0) for style in (1, 2, 3, 4)])
     written = store.latest().read("style_centres").select("style", *SHARES)
     assert_same_rows(written, [(n, *centre) for n, centre in enumerate(centres.tolist(), 1)])
@@ -162,7 +163,8 @@ def test_namesakes_are_split_and_transfers_are_not(spark, tmp_path):
         for inning_id, name in enumerate([team, f"Visitors {n}"], 2 * n):
             tables["innings"].append({"id": inning_id, "match_id": n, "team": name})
         for ball_id, batter in enumerate(batters, 10 * n):
-            tables["deliveries"].append(ball_row(ball_id, batter, f"v{n}", inning_id=2 * n, match_id=n))
+            ball = ball_row(ball_id, batter, f"v{n}", inning_id=2 * n, match_id=n)
+            tables["deliveries"].append(ball)
 
     stints = models.namesake_split(spark, write_tables(tmp_path, **tables))
     stints = stints.where("player_id IN ('smith', 'mover', 'v0')")
@@ -236,7 +238,8 @@ def test_total_forecast_beats_the_mean_of_the_format(spark, small_dir):
     split = grouped(innings, "held_out")
     scored = models.innings_total_forecast(spark, small_dir)
     assert_same_rows(scored.drop("forecast"), split[True])
-    par = {o: column(rows, "final_runs").mean() for o, rows in grouped(split[False], "overs").items()}
+    formats = grouped(split[False], "overs")
+    par = {overs: column(rows, "final_runs").mean() for overs, rows in formats.items()}
     naive_error = np.mean([abs(par[row["overs"]] - row["final_runs"]) for row in split[True]])
     rows = rows_of(scored)
     assert (column(rows, "forecast") >= column(rows, "halfway_runs")).all()
@@ -274,7 +277,8 @@ def test_new_matchups_beat_the_overall_rate(spark, small_dir):
     def error(forecast):
         return column(rows, "balls") @ (forecast - column(rows, "strike_rate")) ** 2
 
-    assert error(column(rows, "forecast")) <= 0.98 * error(100 * column(split[False], "runs").mean())
+    overall_rate = 100 * column(split[False], "runs").mean()
+    assert error(column(rows, "forecast")) <= 0.98 * error(overall_rate)
 
 
 @pytest.mark.parametrize(
@@ -305,5 +309,5 @@ def test_forecasts_do_not_see_what_happens_later(spark, tiny_dir, tmp_path, job,
         rows = rows_of(job(spark, folder).orderBy(key))
         return [row[prediction] for row in rows if row.get("id") not in rewritten]
 
-    before = predictions(tiny_dir)
-    assert before and predictions(write_tables(tmp_path, **tables)) == pytest.approx(before, abs=1e-6)
+    before, after = predictions(tiny_dir), predictions(write_tables(tmp_path, **tables))
+    assert before and after == pytest.approx(before, abs=1e-6)

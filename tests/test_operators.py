@@ -46,7 +46,8 @@ def test_first_wins(spark, as_if_huge, pairs):
 @example([(n, n + 1) for n in range(300)] + [(500, 500)] + [(600, 601 + n) for n in range(50)])
 def test_connected_components(spark, as_if_huge, links):
     expected = [(v, min(members), len(members)) for v, members in components_of(links).items()]
-    assert_same_rows(connected_components(spark.createDataFrame(links, "src INT, dst INT")), expected)
+    found = connected_components(spark.createDataFrame(links, "src INT, dst INT"))
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("limit", [5, 1000])
@@ -58,18 +59,24 @@ def test_running_values_are_the_same_whole_or_in_slices(spark, as_if_huge, confi
     for key in ("a", "b", "c", None):
         group = [row for row in reversed(rows) if row[0] == key]
         values = [value for _, _, value in group]
-        added = accumulate(values), accumulate(values, max), [None] * 20 + values, [*values[1:], None]
+        earlier, later = [None] * 20 + values, [*values[1:], None]
+        added = accumulate(values), accumulate(values, max), earlier, later
         expected += [(*row, *more) for row, *more in zip(group, *added)]
 
-    ordered = in_order(spark.createDataFrame(rows, "key STRING, n INT, v INT"), ["key"], [F.desc("n")])
-    result = ordered.running_sum(total="v").running_max(best="v").lag(20, back="v").lag(-1, next="v")
+    result = (
+        in_order(spark.createDataFrame(rows, "key STRING, n INT, v INT"), ["key"], [F.desc("n")])
+        .running_sum(total="v")
+        .running_max(best="v")
+        .lag(20, back="v")
+        .lag(-1, next="v")
+    )
     assert_same_rows(result.rows, expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, as_if_huge, how):
-    rows = spark.range(400).selectExpr("id", "CASE WHEN id < 200 THEN 1 WHEN id < 300 THEN id END AS k")
-    table = spark.createDataFrame([(1, "x"), (1, "y"), (250, "z"), (999, "w")], "k BIGINT, v STRING")
+    rows = spark.range(400).selectExpr("id", "if(id < 200, 1, if(id < 300, id, NULL)) AS k")
+    table = spark.createDataFrame([(1, "x"), (1, "y"), (250, "z"), (999, "w")], ["k", "v"])
     salted = salted_join(rows, table, "k", how, spread_by="id")
     assert_same_rows(salted, tuples_of(rows.join(table, "k", how)))
     placed = tuples_of(salted.select("k", F.spark_partition_id()))
@@ -94,7 +101,8 @@ def test_near_spellings_misses_no_pair(spark):
 
     known = {"".join(rng.choices(letters, k=length)) for length in [*range(26), 40] * 2}
     queries = {edited(edited(edited(text))) for text in sorted(known) for _ in range(12)}
-    distances = [(q, k, edit_distance(q, k)) for q in queries for k in known if abs(len(q) - len(k)) < 3]
+    pairs = [(q, k) for q in queries for k in known if abs(len(q) - len(k)) <= 2]
+    distances = [(*pair, edit_distance(*pair)) for pair in pairs]
     found = near_spellings(
         spark.createDataFrame(zip(queries), "query STRING"),
         spark.createDataFrame(zip(known), "known STRING"),
@@ -109,7 +117,8 @@ def test_nearest_neighbours_are_exact(spark, as_if_huge, size):
     points = np.concatenate([spread, tight, equal])[:size]
     expected = []
     for n, point in enumerate(points):
-        others = sorted((float(np.linalg.norm(point - p)), m) for m, p in enumerate(points) if m != n)
+        gaps = np.linalg.norm(points - point, axis=1).tolist()
+        others = sorted((gap, m) for m, gap in enumerate(gaps) if m != n)
         expected += [(n, place, m, distance) for place, (distance, m) in enumerate(others[:5], 1)]
     rows = spark.createDataFrame(enumerate(points.tolist()), "id INT, point ARRAY<DOUBLE>")
     assert_same_rows(nearest_neighbours(rows, 5, grid_dimensions=3), expected)

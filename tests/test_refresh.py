@@ -139,7 +139,8 @@ def test_the_whole_run_reports_on_what_it_loaded(spark, small_dir, store, tmp_pa
     loaded = write_tables(tmp_path / "loaded", **{name: load.table(name) for name in STORED_TABLES})
 
     def report(name):
-        return [tuple(row.values()) for row in run_duckdb(loaded, statement("reports", name)).to_pylist()]
+        rows = run_duckdb(loaded, statement("reports", name)).to_pylist()
+        return [tuple(row.values()) for row in rows]
 
     expected = [
         *(("vs_bowler", "", row[0], row[-1]) for row in report("strike_rates_vs_bowler")),

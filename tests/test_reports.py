@@ -20,7 +20,8 @@ def test_rows_come_in_order(spark, awkward_dir, name):
 
 def test_halves_of_a_percentage_go_up(spark):
     counts = spark.createDataFrame([(1, 32), (23, 4000), (2, 3), (2, 1)], "part INT, whole INT")
-    assert tuples_of(counts.select(percentage("part", "whole"))) == [(3.13,), (0.58,), (66.67,), (200,)]
+    rounded = tuples_of(counts.select(percentage("part", "whole")))
+    assert rounded == [(3.13,), (0.58,), (66.67,), (200,)]
 
 
 def test_overs_and_dates_as_scorers_write_them(spark):
@@ -75,7 +76,8 @@ def test_distinct_estimates_are_close(spark, data_dir):
         GROUP BY ROLLUP (s) ORDER BY 1, 2
         """,
     ).to_pylist()
-    estimates = rows_of(reports.approx_distinct_matchups(spark, data_dir).orderBy("level", "season"))
+    estimates = reports.approx_distinct_matchups(spark, data_dir)
+    estimates = rows_of(estimates.orderBy("level", "season"))
     for estimate, truth in zip(estimates, exact, strict=True):
         close = {n: pytest.approx(truth[n], rel=0.03) for n in ("batters", "bowlers", "matchups")}
         assert estimate == truth | close

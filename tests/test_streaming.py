@@ -20,7 +20,8 @@ from tests.support.tables import assert_same_rows, grouped, read_table, run_duck
 
 def in_any_order(spark, folder, table):
     """The awkward tables are shuffled, so by position copies of a row fall in different batches."""
-    return TableFolder(spark, folder).read(table).withColumn("arrival", F.col("_metadata.row_index"))
+    rows = TableFolder(spark, folder).read(table)
+    return rows.withColumn("arrival", F.col("_metadata.row_index"))
 
 
 @pytest.mark.parametrize(
@@ -33,7 +34,8 @@ def in_any_order(spark, folder, table):
     ],
 )
 def test_order_of_arrival_makes_no_difference(spark, awkward_dir, store, name, job, table):
-    version = replay(in_any_order(spark, awkward_dir, "ball_feed"), "arrival", job, store, batches=4)
+    feed = in_any_order(spark, awkward_dir, "ball_feed")
+    version = replay(feed, "arrival", job, store, batches=4)
     assert version.notes[sink.LAST_BATCH] == 3
     expected = run_duckdb(awkward_dir, statement("streaming", name)).to_pylist()
     assert_same_rows(table.read(version), expected)
@@ -74,7 +76,7 @@ def test_ingest_takes_each_file_once_in_any_order(spark, awkward_dir, store):
     job = partial(files.ingest_matches, players=TableFolder(spark, awkward_dir).players)
     version = replay(in_any_order(spark, awkward_dir, "match_files"), "arrival", job, store)
     assert_same_rows(files.ingested_innings(version), ingested_innings(awkward_dir))
-    reasons = Counter(status for (status,) in tuples_of(version.read("rejected_files").select("status")))
+    reasons = dict(tuples_of(version.read("rejected_files").groupBy("status").count()))
     assert reasons == {"empty": 2, "malformed": 3, "not_object": 1, "mistyped": 1}
 
 
