@@ -26,11 +26,12 @@ def registry_conflicts(staged: DataFrame) -> DataFrame:
     that owns its identifier.
     """
     players, pair = accept_players(staged), ["name", "registry"]
-    dropped = registry_entries(staged).join(players, pair, "left_anti").groupBy(pair)
-    dropped = dropped.agg(
+    claims = registry_entries(staged).groupBy(pair)
+    claims = claims.agg(
         F.min("entry.load_order.file_id").alias("first_file_id"),
         F.count_distinct("entry.load_order").alias("document_count"),
     )
+    dropped = claims.join(players, pair, "left_anti")
     name_owners = players.select("name", F.col("registry").alias("name_held_by"))
     registry_owners = players.select("registry", F.col("name").alias("registry_held_by"))
     blocked = dropped.join(name_owners, "name", "left").join(registry_owners, "registry", "left")

@@ -11,26 +11,27 @@ falls into its stints, and two of them are joined again only if
 Namesakes in the same side cannot be told apart.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.values import is_filled
 from scorebook.ingest.lookup import names_by
 from scorebook.operators.components import connected_components
-from scorebook.operators.ordering import in_order, top_per_group
+from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize
 from scorebook.reports.fixtures import by_innings, two_team_matches
 from scorebook.sources.tables import Tables
 
 CAREER = ["player_id", "gender"]
+DEBUT_ORDER = ["first_date", "team"]
 
 
 def split_namesakes(tables: Tables, min_fellows: int = 2) -> DataFrame:
-    """One row per stint, with the `person_no` (from 1, by debut) that it most likely belongs to.
+    """One row per stint, with the `person_no` that it most likely belongs to.
 
-    `people` is the number of persons found under the identifier. `min_fellows` is how many other
-    players must have moved between two sides for that move to be plausible. Matches without a
-    date, a gender or two named teams give no evidence and are left out.
+    The `people` found under an identifier are numbered from 1 by the date, then the team, of their
+    debut. `min_fellows` is how many other players must have moved between two sides for that move
+    to be plausible. Matches without a date, a gender or two named teams are left out.
     """
     appearances = materialize(_appearances(tables))
     stints = appearances.groupBy("stint", *CAREER, "team").agg(
@@ -38,18 +39,18 @@ def split_namesakes(tables: Tables, min_fellows: int = 2) -> DataFrame:
         F.max("date").alias("last_date"),
         F.count("*").alias("match_count"),
     )
-    shared = _double_booked(appearances, CAREER).withColumn("shared", F.lit(True))
+    shared = materialize(_double_booked(appearances, CAREER).withColumn("shared", F.lit(True)))
     stints = materialize(stints.join(shared, CAREER, "left").fillna(False, "shared"))
 
-    chains = connected_components(_plausible_moves(stints, min_fellows))
-    chains = materialize(chains.selectExpr("id AS stint", "component AS chain"))
+    chains = materialize(_chains_of_moves(stints, _routes(stints, min_fellows)))
     impossible = _double_booked(appearances.join(chains, "stint"), ["chain"])
     stints = stints.join(chains.join(impossible, "chain", "left_anti"), "stint", "left")
     person = F.when(F.col("shared"), F.coalesce("chain", "stint")).otherwise(F.col("gender"))
     stints = materialize(stints.withColumn("person", person))
 
-    persons = stints.groupBy("player_id", "person").agg(F.min("first_date").alias("debut"))
-    by_debut = in_order(persons, ["player_id"], ["debut", "person"], sized_by=stints)
+    debut = F.min(F.struct(*DEBUT_ORDER, "gender")).alias("debut")
+    persons = stints.groupBy("player_id", "person").agg(debut)
+    by_debut = in_order(persons, ["player_id"], ["debut"], sized_by=stints)
     persons = by_debut.numbered("person_no").rows
     people = persons.groupBy("player_id").agg(F.count("*").alias("people"))
     people = people.join(names_by(tables.players, "player_id", "name"), "player_id", "left")
@@ -88,19 +89,27 @@ def _double_booked(appearances: DataFrame, who: list[str]) -> DataFrame:
     return days.where("clash").select(who).distinct()
 
 
-def _plausible_moves(stints: DataFrame, min_fellows: int) -> DataFrame:
-    """Links between stints of a shared identifier: each has at most one before and one after it."""
-    careers = in_order(stints.where(~F.col("shared")), CAREER, ["first_date", "team"])
-    moves = careers.lag(former_team="team").where(F.col("former_team").isNotNull()).rows
-    routes = moves.groupBy("gender", "former_team", "team").agg(F.count("*").alias("fellows"))
-    routes = routes.where(F.col("fellows") >= min_fellows)
+def _side() -> Column:
+    return F.to_json(F.array("gender", "team"))
 
-    suspects = stints.where("shared")
-    former = suspects.selectExpr(
-        *CAREER, "team AS former_team", "stint AS src", "first_date AS since"
-    )
-    links = suspects.join(routes, ["gender", "team"]).join(former, [*CAREER, "former_team"])
-    links = links.where(F.col("since") < F.col("first_date")).withColumnRenamed("stint", "dst")
-    for end, other in (("dst", "src"), ("src", "dst")):
-        links = top_per_group(links, [end], [F.desc("fellows"), other])
-    return links
+
+def _routes(stints: DataFrame, min_fellows: int) -> DataFrame:
+    """The moves from one side (`src`) to another (`dst`) that enough single people have made."""
+    careers = in_order(stints.where(~F.col("shared")), CAREER, DEBUT_ORDER).lag(src=_side())
+    moves = careers.rows.select("src", _side().alias("dst")).dropna()
+    return materialize(moves.groupBy("src", "dst").count().where(F.col("count") >= min_fellows))
+
+
+def _chains_of_moves(stints: DataFrame, routes: DataFrame) -> DataFrame:
+    """A `chain` for stints of a shared identifier that follow one another along routes.
+
+    Stints are put in order per circuit, a group of sides that routes connect, so that namesakes
+    elsewhere do not come between them.
+    """
+    circuits = connected_components(routes).selectExpr("id AS dst", "component AS circuit")
+    suspects = stints.where("shared").withColumn("dst", _side()).join(circuits, "dst")
+    track = ["player_id", "circuit"]
+    moves = in_order(suspects, track, DEBUT_ORDER).lag(src="dst").rows
+    moves = moves.join(routes, ["src", "dst"], "left")
+    linked = in_order(moves, track, DEBUT_ORDER, suspects).running_sum(breaks=F.isnull("count"))
+    return linked.rows.select("stint", F.to_json(F.struct(*track, "breaks")).alias("chain"))

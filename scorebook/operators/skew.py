@@ -9,8 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 TASK_ROWS_SETTING = "spark.scorebook.maxRowsPerTask"
 DEFAULT_TASK_ROWS = 1_000_000
+SMALL_PARTITION_ROWS = 50_000
 
 # Any key beyond the hottest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -25,10 +27,28 @@ def task_row_limit(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions for a shuffle whose result is costly to process."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(PARTITIONS_SETTING))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Within the block, use fewer shuffle partitions than configured if `rows` cannot fill them.
+
+    Adaptive execution merges small partitions itself, but not those of a cache or of a stream.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get(PARTITIONS_SETTING))
+    cores = spark.sparkContext.defaultParallelism
+    if configured > cores:
+        filled = rows.count() // SMALL_PARTITION_ROWS
+        spark.conf.set(PARTITIONS_SETTING, min(max(filled, cores), configured))
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS_SETTING, configured)
+
+
 def hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     """The row counts of the keys that exceed the task limit, by the hash of the key."""
     counts = rows.groupBy(F.xxhash64(*keys)).count()
@@ -69,15 +89,16 @@ class SaltedRows:
     def pinned(self) -> Iterator["SaltedRows"]:
         """Cache the rows in join order, so that a loop shuffles only the other side."""
         loose = self._rows
-        partitioned = loose.repartition(shuffle_width(loose.sparkSession), *self._on)
-        self._rows = partitioned.sortWithinPartitions(*self._on).persist()
-        try:
-            # Only a filled cache tells the optimizer its partitioning and its true size.
-            self._rows.count()
-            yield self
-        finally:
-            self._rows.unpersist()
-            self._rows = loose
+        with shuffles_sized_for(loose):
+            partitioned = loose.repartition(shuffle_width(loose.sparkSession), *self._on)
+            self._rows = partitioned.sortWithinPartitions(*self._on).persist()
+            try:
+                # Only a filled cache tells the optimizer its partitioning and its true size.
+                self._rows.count()
+                yield self
+            finally:
+                self._rows.unpersist()
+                self._rows = loose
 
     def _salt_count(self) -> Column:
         return F.when(F.xxhash64(self._key).isin(self._hot), self._salts).otherwise(1)

@@ -35,8 +35,11 @@ def top_strike_rates(
     """
     matches = by_match(match_info).where(F.col("season") == str(season))
     in_season = by_innings(innings).join(matches, "match_id", "left_semi").select("inning_id")
-    faced = deliveries.join(in_season, "inning_id").groupBy("batter_id")
-    rates = faced.agg(strike_rate(F.sum("runs_batter"), F.count("*")).alias("strike_rate"))
+    knocks = deliveries.groupBy("inning_id", "batter_id").agg(
+        F.count("*").alias("balls"), F.sum("runs_batter").alias("runs")
+    )
+    faced = knocks.join(in_season, "inning_id").groupBy("batter_id")
+    rates = faced.agg(strike_rate(F.sum("runs"), F.sum("balls")).alias("strike_rate"))
     named = rates.join(names_by(players, "batter_id", "player_name"), "batter_id")
     leaders = named.orderBy(F.desc("strike_rate"), "player_name").limit(limit)
     return leaders.select("player_name", "strike_rate")

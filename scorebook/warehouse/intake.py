@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.scratch import materialize
+from scorebook.operators.scratch import materialize, scratch_scope
 from scorebook.sources.documents import DOCUMENT_PARTS, is_readable, is_rejected, parse_documents
 from scorebook.warehouse.store import TableStore, Version
 
@@ -13,9 +13,11 @@ def validate_files(store: TableStore, files: DataFrame) -> Version:
 
     The table `verdicts` gives every file's status (see `parse_documents`) and how often it arrived.
     """
-    judged = materialize(parse_documents(files).drop(*DOCUMENT_PARTS))
-    return store.publish(
-        verdicts=judged.groupBy("file_id", "path", "status").agg(F.count("*").alias("arrivals")),
-        accepted_files=judged.where(is_readable()).drop("status").dropDuplicates(["file_id"]),
-        rejected_files=judged.where(is_rejected()).dropDuplicates(["file_id"]),
-    )
+    with scratch_scope(store.spark):
+        judged = materialize(parse_documents(files).drop(*DOCUMENT_PARTS))
+        arrivals = F.count("*").alias("arrivals")
+        return store.publish(
+            verdicts=judged.groupBy("file_id", "path", "status").agg(arrivals),
+            accepted_files=judged.where(is_readable()).drop("status").dropDuplicates(["file_id"]),
+            rejected_files=judged.where(is_rejected()).dropDuplicates(["file_id"]),
+        )

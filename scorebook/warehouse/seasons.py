@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import team_runs
+from scorebook.functions.values import or_blank
 from scorebook.ingest.lookup import names_by
 from scorebook.operators.skew import salted_join
 from scorebook.schemas import columns_of
@@ -23,7 +24,7 @@ def wide_balls(tables: Tables, season: str | None = None) -> DataFrame:
     the folder for the ball.
     """
     matches = tables.match_info.select(F.col("id").alias("match_id"), *MATCH_DETAILS)
-    matches = matches.withColumn(FOLDER_COLUMN, _folder_name(F.col("season")))
+    matches = matches.withColumn(FOLDER_COLUMN, _folder_name(or_blank("season")))
     balls = tables.deliveries
     if season == "":
         balls = balls.join(matches.where(F.col("season") != ""), "match_id", "left_anti")

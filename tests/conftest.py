@@ -85,7 +85,7 @@ def as_if_huge(configure):
     )
 
 
-@pytest.fixture(params=["realistic", "awkward"])
+@pytest.fixture(params=[pytest.param("realistic", marks=pytest.mark.thorough), "awkward"])
 def data_dir(request):
     """Realistic tables as they would run, then awkward ones as if they were huge."""
     if request.param == "realistic":

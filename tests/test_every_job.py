@@ -1,5 +1,7 @@
 """What holds for all jobs."""
 
+from pathlib import Path
+
 import pytest
 
 from scorebook.plans.catalogue import JOBS
@@ -8,6 +10,13 @@ from scorebook.plans.catalogue import JOBS
 ROWS_WITHOUT_INPUT = {"table_export": 47, "approx_distinct_matchups": 1}
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_are_no_error(spark, empty_dir, name):
     assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def test_every_job_is_described_and_listed():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    for name, job in JOBS.items():
+        assert job.__doc__ and f"`{name}`" in readme, name

@@ -38,7 +38,7 @@ def shapes_dir(tmp_path_factory):
     )
 
 
-@pytest.fixture(params=["realistic", "shapes"])
+@pytest.fixture(params=[pytest.param("realistic", marks=pytest.mark.thorough), "shapes"])
 def graph_dir(request):
     if request.param == "realistic":
         return request.getfixturevalue("small_dir")

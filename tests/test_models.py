@@ -171,9 +171,9 @@ def test_namesakes_are_split_and_transfers_are_not(spark, tmp_path):
     assert_same_rows(
         stints.select("player_id", "people", "person_no", "gender", "team", "match_count"),
         [
-            ("smith", 3, 1, "male", "Reds", 1),
-            ("smith", 3, 1, "male", "Blues", 1),
-            ("smith", 3, 2, "male", "Golds", 2),
+            ("smith", 3, 1, "male", "Golds", 2),
+            ("smith", 3, 2, "male", "Reds", 1),
+            ("smith", 3, 2, "male", "Blues", 1),
             ("smith", 3, 3, "female", "Reds", 1),
             ("mover", 1, 1, "male", "Reds", 1),
             ("mover", 1, 1, "male", "Blues", 1),
@@ -281,6 +281,7 @@ def test_new_matchups_beat_the_overall_rate(spark, small_dir):
     assert error(column(rows, "forecast")) <= 0.98 * error(overall_rate)
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize(
     "job, key, prediction",
     [

@@ -51,4 +51,5 @@ def test_edges_read_two_columns_and_shuffle_once_after_counting(spark, tiny_dir,
 
 
 def test_leaders_are_cut_before_they_are_shuffled(spark, tiny_dir, plan_of):
-    assert "row_number(), 10, Partial" in plan_of(reports.season_strike_rate_leaders(spark, tiny_dir))
+    plan = plan_of(reports.season_strike_rate_leaders(spark, tiny_dir))
+    assert "row_number(), 10, Partial" in plan

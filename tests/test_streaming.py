@@ -24,6 +24,7 @@ def in_any_order(spark, folder, table):
     return rows.withColumn("arrival", F.col("_metadata.row_index"))
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize(
     "name, job, table",
     [
@@ -68,6 +69,7 @@ def win_records(folder):
     return records
 
 
+@pytest.mark.thorough
 def test_ingest(spark, small_dir):
     assert_same_rows(streams.stream_match_ingest(spark, small_dir), ingested_innings(small_dir))
 
@@ -80,6 +82,7 @@ def test_ingest_takes_each_file_once_in_any_order(spark, awkward_dir, store):
     assert reasons == {"empty": 2, "malformed": 3, "not_object": 1, "mistyped": 1}
 
 
+@pytest.mark.thorough
 def test_win_records(spark, small_dir):
     assert_same_rows(streams.stream_team_win_records(spark, small_dir), win_records(small_dir))
 
