@@ -4,12 +4,12 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.plans.catalogue import JOBS
 from scorebook.reports.adhoc import run_sql
 from scorebook.session import create_session
-from scorebook.sources.files import list_archive_folder
 from scorebook.warehouse.refresh import loaded_archives, refresh
 from scorebook.warehouse.store import TableStore, open_tables
 
@@ -20,7 +20,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:28}{inspect.getdoc(job)}")
         return
-    result = options.command(create_session(options.master), options)
+    try:
+        result = options.command(create_session(options.master), options)
+    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+        raise SystemExit(f"scorebook: {mistake}") from mistake
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -28,9 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    archives = list_archive_folder(spark, options.archives)
-    if archives.isEmpty():
-        raise SystemExit(f"no .zip file at {options.archives}; the tables were left as they are")
+    archives = open_tables(spark, options.archives).match_archives
     return loaded_archives(refresh(TableStore(spark, options.tables), archives, options.strict))
 
 

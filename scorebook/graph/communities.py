@@ -23,8 +23,10 @@ from scorebook.reports.fixtures import by_match
 # A hub has more than this many times the mean link weight.
 HUB_FACTOR = 15
 MAX_SWEEPS = 4
-# Sweeps end when all the moves that are still wanted would add less than this to modularity.
+# Sweeps end when the moves that are still wanted would add little to modularity, and few want to
+# move. The second test matters in a dense graph, where even the first moves gain little.
 SMALL_GAIN = 0.02
+RESTLESS_SHARE = 0.5
 
 
 def communities(graph: MatchupGraph) -> DataFrame:
@@ -50,8 +52,8 @@ def communities(graph: MatchupGraph) -> DataFrame:
 
 def _group(vertices: DataFrame, links: DataFrame, total: int, level: int) -> DataFrame:
     """Add a `label` to vertices: group them, then group the groups for as long as that helps."""
-    members, gain = _settle(vertices.withColumn("label", F.col("id")), links, total, level)
-    if gain < SMALL_GAIN:
+    members, sweeps = _settle(vertices.withColumn("label", F.col("id")), links, total, level)
+    if sweeps == 1:
         return members
     groups = members.groupBy(F.col("label").alias("id")).agg(*sums("link_weight"))
     between = relabel_ends(links, members).where("src != dst").groupBy("src", "dst")
@@ -60,26 +62,26 @@ def _group(vertices: DataFrame, links: DataFrame, total: int, level: int) -> Dat
     return members.selectExpr("id", "link_weight", "merged AS label")
 
 
-def _settle(
-    members: DataFrame, links: DataFrame, total: int, level: int
-) -> tuple[DataFrame, float]:
-    """Let vertices move to better groups. Also returns the modularity on offer at the start."""
+def _settle(members: DataFrame, links: DataFrame, total: int, level: int) -> tuple[DataFrame, int]:
+    """Let vertices move to better groups. Also returns the number of sweeps that it took."""
     arcs = both_directions(links.select("src", "dst", "weight"))
     # A loop without weight offers each vertex its own group.
     offers = arcs.union(members.selectExpr("id", "id", "0L"))
     offers = offers.join(members.selectExpr("id AS dst", "link_weight"), "dst")
-    gains = []
+    gain = F.round(2 * F.sum("gain") / total, 9)
+    restless = F.sum(F.when(F.col("gain") > 0, F.col("link_weight"))) / total
+    unsettled = (gain >= SMALL_GAIN) | (restless > RESTLESS_SHARE)
+
     with SaltedRows(offers, "src", spread_by="dst", sized_by=arcs).pinned() as pinned:
-        for sweep in range(MAX_SWEEPS):
+        for sweep in range(1, MAX_SWEEPS + 1):
             # If all moved at once, neighbours would keep trading places.
             has_turn = F.pmod(F.xxhash64("id", F.lit(f"{level}.{sweep}")), F.lit(4)) != 0
             label = F.when(has_turn, F.col("best")).otherwise(F.col("label"))
             moved = _best_labels(members, pinned, total).withColumn("label", label)
-            members, measured = checkpoint_measured(moved, gain=F.sum("gain"))
-            gains.append(round(2 * (measured["gain"] or 0) / total, 9))
-            if gains[-1] < SMALL_GAIN:
+            members, measured = checkpoint_measured(moved, unsettled=unsettled)
+            if not measured["unsettled"]:
                 break
-    return materialize(members.select("id", "link_weight", "label")), gains[0]
+    return materialize(members.select("id", "link_weight", "label")), sweep
 
 
 def _best_labels(members: DataFrame, arcs: SaltedRows, total: int) -> DataFrame:

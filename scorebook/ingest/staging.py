@@ -33,8 +33,8 @@ def stage_files(files: DataFrame, *parts: str) -> DataFrame:
 
     The `body` is kept for rejected files only.
     """
-    parsed = parse_documents(files).withColumn("body", F.when(is_rejected(), F.col("body")))
-    return _stage(parsed.select(*files.columns, "status", *(parts or DOCUMENT_PARTS)), "file_id")
+    parsed = parse_documents(files, parts or DOCUMENT_PARTS)
+    return _stage(parsed.withColumn("body", F.when(is_rejected(), F.col("body"))), "file_id")
 
 
 def stage_archives(archives: DataFrame) -> DataFrame:

@@ -1,7 +1,17 @@
 """Declared schemas of the match document, the raw inputs and the four stored tables."""
 
-# `batter` is a name or an object with a name, and `extras` is not always an object, so both are
-# read as variants. Keys that are not listed here are ignored.
+# The fields of a ball that must have the right shape for its document to be readable.
+CHECKED_BALL_FIELDS = """
+    runs STRUCT<batter INT, total INT>,
+    wickets ARRAY<STRUCT<kind STRING, player_out STRING, fielders ARRAY<STRUCT<name STRING>>>>
+"""
+
+# `batter` is a name or an object with a name, and `extras` is not always an object.
+BALL_FIELDS = f"""
+    batter VARIANT, bowler STRING, non_striker STRING, extras VARIANT, {CHECKED_BALL_FIELDS}
+"""
+
+# A match document, with a place for one of the two lists above. Other keys are ignored.
 DOCUMENT_FIELDS = """
     info STRUCT<
         city STRING,
@@ -26,18 +36,7 @@ DOCUMENT_FIELDS = """
     innings ARRAY<STRUCT<
         team STRING,
         target STRUCT<overs DOUBLE, runs INT>,
-        overs ARRAY<STRUCT<
-            `over` DOUBLE,
-            deliveries ARRAY<STRUCT<
-                batter VARIANT,
-                bowler STRING,
-                non_striker STRING,
-                runs STRUCT<batter INT, total INT>,
-                extras VARIANT,
-                wickets ARRAY<STRUCT<
-                    kind STRING,
-                    player_out STRING,
-                    fielders ARRAY<STRUCT<name STRING>>>>>>>>>>
+        overs ARRAY<STRUCT<`over` DOUBLE, deliveries ARRAY<STRUCT<{ball_fields}>>>>>>
 """
 
 # Column name to type, in table order.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.json import count_in, name_of, text_field
 from scorebook.functions.values import computed_once, or_blank, or_empty, or_zero
-from scorebook.schemas import DOCUMENT_FIELDS, EXTRA_KINDS
+from scorebook.schemas import BALL_FIELDS, CHECKED_BALL_FIELDS, DOCUMENT_FIELDS, EXTRA_KINDS
 
 DOCUMENT_SUFFIX = ".json"
 DOCUMENT_PARTS = ("heading", "people", "innings", "balls")
@@ -22,8 +22,8 @@ STRICT_JSON = {
 }
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
-    """Add a `status` and the parts of the document to rows with a `path` and a `body`.
+def parse_documents(files: DataFrame, parts: tuple[str, ...] = DOCUMENT_PARTS) -> DataFrame:
+    """Add a `status` and the named parts of the document to rows with a `path` and a `body`.
 
     The status is the first of these that applies:
 
@@ -40,9 +40,9 @@ def parse_documents(files: DataFrame) -> DataFrame:
     """
     # A repeated key counts with its last value everywhere else; this extends that to variants.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed, status, document, parts = _parsing_steps()
+    parsed, status, document, *columns = _parsing_steps(parts)
     judged = files.select("*", parsed).select("*", status).select("*", document)
-    return judged.select(*files.columns, "status", *parts)
+    return judged.select(*files.columns, "status", *columns)
 
 
 def is_readable() -> Column:
@@ -55,19 +55,20 @@ def is_rejected() -> Column:
 
 
 @cache
-def _parsing_steps() -> tuple[Column, Column, Column, list[Column]]:
+def _parsing_steps(parts: tuple[str, ...]) -> list[Column]:
     """The expressions are large and always the same, so they are built once."""
-    parsed = computed_once(_parse()).alias("_parsed")
+    ball_fields = BALL_FIELDS if "balls" in parts else CHECKED_BALL_FIELDS
+    parsed = computed_once(_parse(DOCUMENT_FIELDS.format(ball_fields=ball_fields))).alias("_parsed")
     status = _status(F.col("path"), F.col("_parsed")).alias("status")
     document = F.when(is_readable(), F.get("_parsed.items", 1)).alias("_document")
     info, innings = F.col("_document.info"), or_empty("_document.innings")
-    parts = [
-        _heading(info).alias("heading"),
-        _people(info.registry.people).alias("people"),
-        F.transform(innings, _innings).alias("innings"),
-        F.flatten(F.transform(innings, _balls_of_innings)).alias("balls"),
-    ]
-    return parsed, status, document, parts
+    builders = {
+        "heading": lambda: _heading(info),
+        "people": lambda: _people(info.registry.people),
+        "innings": lambda: F.transform(innings, _innings),
+        "balls": lambda: F.flatten(F.transform(innings, _balls_of_innings)),
+    }
+    return [parsed, status, document, *(builders[part]().alias(part) for part in parts)]
 
 
 def _enclosed_body() -> Column:
@@ -84,9 +85,9 @@ def _mark() -> Column:
     return F.xxhash64("body").cast("string")
 
 
-def _parse() -> Column:
+def _parse(fields: str) -> Column:
     wrapped = F.concat(F.lit('{"items":'), _enclosed_body(), F.lit("}"))
-    schema = f"items ARRAY<STRUCT<mark STRING, {DOCUMENT_FIELDS}>>, unparsed STRING"
+    schema = f"items ARRAY<STRUCT<mark STRING, {fields}>>, unparsed STRING"
     return F.from_json(wrapped, schema, STRICT_JSON)
 
 

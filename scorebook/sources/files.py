@@ -30,4 +30,8 @@ def list_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     reader = spark.read.format("binaryFile")
-    return reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    # A mistyped folder must not be taken for an order to empty the tables.
+    if files.select("path").isEmpty():
+        raise FileNotFoundError(f"no {pattern} file at or below {folder}")
+    return files

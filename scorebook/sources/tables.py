@@ -5,6 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.schemas import schema_of
+from scorebook.sources.files import list_archive_folder, read_file_folder
+from scorebook.sources.filesystem import Location
+
+LOOSE_READERS = {"match_archives": list_archive_folder, "match_files": read_file_folder}
 
 
 class Tables(ABC):
@@ -50,11 +54,17 @@ class Tables(ABC):
 
 
 class TableFolder(Tables):
-    """A folder that holds each table, stored or raw, as `<name>.parquet`."""
+    """A folder that holds each table, stored or raw, as `<name>.parquet`.
+
+    In place of `match_archives` or `match_files` it may hold plain `.zip` or `.json` files.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = folder
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schema_of(name)).parquet(f"{self._folder}/{name}.parquet")
+        path = f"{self._folder}/{name}.parquet"
+        if name in LOOSE_READERS and not Location(self.spark, path).exists():
+            return LOOSE_READERS[name](self.spark, self._folder)
+        return self.spark.read.schema(schema_of(name)).parquet(path)

@@ -68,7 +68,7 @@ def track_win_records(files: DataFrame, store: TableStore) -> DataStreamWriter:
         "heading.winner",
         F.array_distinct("innings.team").alias("teams"),
     )
-    documents = parse_documents(files).where(is_readable())
+    documents = parse_documents(files, ("heading", "innings")).where(is_readable())
     latest = documents.groupBy("path").agg(F.max(result).alias("result")).select("path", "result.*")
 
     def apply(draft: Draft, batch: DataFrame) -> None:

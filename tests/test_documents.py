@@ -5,12 +5,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from scorebook.ingest.staging import numbered_files
-from scorebook.ingest.unnest import match_rows
 from scorebook.plans import documents
 from scorebook.schemas import STORED_TABLES
-from scorebook.sources.documents import parse_documents
-from scorebook.sources.files import read_file_folder
+from scorebook.sources.documents import DOCUMENT_PARTS, parse_documents
 from scorebook.warehouse.store import TableStore
 from tests.support.brute_force import (
     Load,
@@ -72,11 +69,12 @@ def load(data_dir):
     return Load().add(file_documents(data_dir))
 
 
-def test_each_body_gets_the_first_status_that_applies(spark):
+@pytest.mark.parametrize("parts", [(), DOCUMENT_PARTS])
+def test_each_body_gets_the_first_status_that_applies(spark, parts):
     cases = [("m.json", body, s) for s, bodies in BODIES_BY_STATUS.items() for body in bodies]
     cases += [("m.JSON", "{}", "skipped"), ("m.json.txt", None, "skipped")]
     files = spark.createDataFrame([case[:2] for case in cases], "path STRING, body STRING")
-    assert_same_rows(parse_documents(files).select("path", "body", "status"), cases)
+    assert_same_rows(parse_documents(files, parts).select("path", "body", "status"), cases)
 
 
 def test_validation_sorts_every_file_and_keeps_its_body(spark, data_dir, tmp_path):
@@ -239,5 +237,5 @@ def test_a_folder_of_files_loads_in_path_order(spark, tmp_path):
         (tmp_path / name).write_text(json.dumps({"info": {"city": city}}, indent=2))
     # Made up, and not UTF-8 on purpose.
     (tmp_path / "c.json").write_bytes(b'{"info": {"city": "\xff"}}')
-    matches = match_rows(numbered_files(read_file_folder(spark, str(tmp_path)), "heading"))
+    matches = documents.matches_flatten(spark, str(tmp_path))
     assert sorted(tuples_of(matches.select("id", "city"))) == [(1, "Fírst"), (2, "Last")]

@@ -118,6 +118,17 @@ def test_a_hub_does_not_merge_leagues_however_rows_are_split(spark, shapes_dir):
     assert_same_rows(communities(MatchupGraph(deliveries.repartition(5))), members)
 
 
+@pytest.mark.thorough
+def test_large_dense_leagues_are_found(spark):
+    meetings = spark.range(2 * 200 * 200).selectExpr(
+        "concat(id % 2, '-', id DIV 2 % 200) AS batter_id",
+        "concat(id % 2, '-', id DIV 400) AS bowler_id",
+    )
+    bridged = meetings.union(spark.createDataFrame([("0-7", "1-7")]))
+    sizes = communities(MatchupGraph(bridged)).select("community", "community_size").distinct()
+    assert_same_rows(sizes, [("0-0", 200), ("1-0", 200)])
+
+
 def test_embeddings_predict_matchups_that_they_have_not_seen(spark, small_dir):
     deliveries = TableFolder(spark, small_dir).deliveries
     hidden = "pmod(hash(least(batter_id, bowler_id), greatest(batter_id, bowler_id)), 5) = 0"
