@@ -3,16 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scorebook.functions.values import ColumnOrName, as_column
+from scorebook.functions.values import ColumnOrName, as_column, named, or_zero
 from scorebook.operators.scratch import materialize
-from scorebook.operators.skew import hot_keys
+from scorebook.operators.skew import MAX_HOT_KEYS, hot_keys
 
 SLICE = "_slice"
+ROW = "_row"
 POSITION = "_position"
 
 
@@ -34,33 +34,34 @@ def in_order(
 ) -> "OrderedGroups":
     """Arrange each group of `rows` by `order`, which must tell the rows of a group apart.
 
-    A window function needs a whole group in one task. If some group is too large for that, or
-    the whole table is one group, the rows are cut into consecutive slices instead.
+    A window function needs a whole group in one task. Groups that are too large for that are cut
+    into consecutive slices instead, and so is the whole table if `by` is empty.
 
     `sized_by` can name rows that are cheaper to count and whose groups are no smaller, such as
     the table from which `rows` was filtered or aggregated.
     """
-    if by and not hot_keys(rows if sized_by is None else sized_by, by):
-        return OrderedGroups(rows, by, order)
-    # Range boundaries come from a sample. Writing the slices fixes them for every later step.
-    sliced = rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
-    return OrderedGroups(materialize(sliced), by, order)
+    hot = list(hot_keys(rows if sized_by is None else sized_by, by)) if by else []
+    if not by or len(hot) == MAX_HOT_KEYS:
+        return OrderedGroups([_SlicedGroups.cut(rows, by, order)])
+    if not hot:
+        return OrderedGroups([_WholeGroups(rows, by, order)])
+    is_hot = F.xxhash64(*by).isin(hot)
+    whole = _WholeGroups(rows.where(~is_hot), by, order)
+    return OrderedGroups([whole, _SlicedGroups.cut(rows.where(is_hot), by, order)])
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within groups. Each method adds columns; `rows` is the result."""
 
-    _rows: DataFrame
-    _by: list[str]
-    _order: list[ColumnOrName]
+    _parts: "list[_WholeGroups | _SlicedGroups]"
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(SLICE)
+        return reduce(DataFrame.unionByName, (part.rows.drop(SLICE, ROW) for part in self._parts))
 
     def where(self, condition: Column) -> "OrderedGroups":
-        return replace(self, _rows=self._rows.where(condition))
+        return OrderedGroups([replace(p, rows=p.rows.where(condition)) for p in self._parts])
 
     def numbered(self, name: str) -> "OrderedGroups":
         """Add each row's position in its group, from 1."""
@@ -68,62 +69,97 @@ class OrderedGroups:
 
     def running_sum(self, **values: ColumnOrName) -> "OrderedGroups":
         """Add the sums of whole numbers or conditions up to and including each row."""
-        numbers = {
-            name: F.coalesce(as_column(value).cast("bigint"), F.lit(0))
-            for name, value in values.items()
-        }
-        return self._running(numbers, F.sum, lambda own, earlier: F.coalesce(own + earlier, own))
+        numbers = {name: or_zero(as_column(value).cast("bigint")) for name, value in values.items()}
+        return OrderedGroups([part.running(numbers, F.sum, _plus) for part in self._parts])
 
     def running_max(self, **values: ColumnOrName) -> "OrderedGroups":
         """Add the greatest non-null values up to and including each row."""
-        return self._running(values, F.max, F.greatest)
+        return OrderedGroups([part.running(values, F.max, F.greatest) for part in self._parts])
 
     def lag(self, distance: int = 1, **values: ColumnOrName) -> "OrderedGroups":
         """Add values of the row `distance` places earlier (later if negative), else null."""
-        if SLICE not in self._rows.columns:
-            group = Window.partitionBy(self._by).orderBy(self._order)
-            lagged = {name: F.lag(value, distance).over(group) for name, value in values.items()}
-            return replace(self, _rows=self._rows.withColumns(lagged))
-        numbered = self.numbered(POSITION)._rows
-        moved = numbered.select(
-            *self._by,
-            (F.col(POSITION) + distance).alias(POSITION),
-            *(as_column(value).alias(name) for name, value in values.items()),
+        return OrderedGroups([part.lag(values, distance) for part in self._parts])
+
+
+@dataclass(frozen=True)
+class _WholeGroups:
+    """Groups that fit a task: plain window functions."""
+
+    rows: DataFrame
+    by: list[str]
+    order: list[ColumnOrName]
+
+    def running(self, values: dict, aggregate: Callable, combine: Callable) -> "_WholeGroups":
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        added = {name: aggregate(value).over(so_far) for name, value in values.items()}
+        return replace(self, rows=self.rows.withColumns(added))
+
+    def lag(self, values: dict, distance: int) -> "_WholeGroups":
+        window = self._window()
+        added = {name: F.lag(value, distance).over(window) for name, value in values.items()}
+        return replace(self, rows=self.rows.withColumns(added))
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(self.by).orderBy(self.order)
+
+
+@dataclass(frozen=True)
+class _SlicedGroups:
+    """Groups in slices: window functions within each, corrected by what crosses their borders.
+
+    The corrections have a few rows per slice, however large the table is, and are broadcast.
+    """
+
+    rows: DataFrame
+    by: list[str]
+    is_written: bool = False
+
+    @classmethod
+    def cut(cls, rows: DataFrame, by: list[str], order: list[ColumnOrName]) -> "_SlicedGroups":
+        ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+        places = {SLICE: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}
+        # The borders come from a sample. Writing the slices fixes them for every later step.
+        return cls(materialize(ordered.withColumns(places)), by, is_written=True)
+
+    def running(self, values: dict, aggregate: Callable, combine: Callable) -> "_SlicedGroups":
+        pieces = self._pieces()
+        totals = pieces.rows.groupBy(pieces.by).agg(
+            F.max(ROW).alias("_last"), *named({n: aggregate(value) for n, value in values.items()})
         )
-        return replace(self, _rows=_attach(numbered, moved, [*self._by, POSITION]).drop(POSITION))
-
-    def _running(
-        self,
-        values: dict[str, ColumnOrName],
-        aggregate: Callable[[ColumnOrName], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> "OrderedGroups":
-        sliced = SLICE in self._rows.columns
-        parts = [*self._by, SLICE] if sliced else self._by
-        so_far = Window.partitionBy(parts).orderBy(self._order)
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self._rows.withColumns({n: aggregate(v).over(so_far) for n, v in values.items()})
-        if not sliced:
-            return replace(self, _rows=rows)
-
-        # Only the first group in a slice can have begun earlier, so there is at most one carry
-        # per slice, however large the table is.
-        totals = self._rows.groupBy(parts).agg(*(aggregate(v).alias(n) for n, v in values.items()))
-        earlier = Window.partitionBy(self._by).orderBy(SLICE)
+        earlier = Window.partitionBy(self.by).orderBy(SLICE)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        carries = totals.select(
-            *parts,
-            F.count("*").over(earlier).alias("_slices_before"),
-            F.struct(*(aggregate(n).over(earlier).alias(n) for n in values)).alias("_carry"),
+        carried = F.struct(*named({name: aggregate(name).over(earlier) for name in values}))
+        # Only the first group in a slice can have begun earlier.
+        carry = F.when(F.count("*").over(earlier) > 0, carried).alias("_carry")
+        carries = totals.select(SLICE, "_last", carry).dropna()
+
+        rows = pieces.running(values, aggregate, combine).rows
+        rows = rows.join(F.broadcast(carries), SLICE, "left")
+        due = F.when(F.col(ROW) <= F.col("_last"), F.col("_carry"))
+        rows = rows.withColumns({name: combine(F.col(name), due[name]) for name in values})
+        return _SlicedGroups(rows.drop("_last", "_carry"), self.by)
+
+    def lag(self, values: dict, distance: int) -> "_SlicedGroups":
+        pieces = self._pieces()
+        heads, tails = (
+            top_per_group(pieces.rows, [SLICE], [direction(ROW)], abs(distance))
+            for direction in (F.asc, F.desc)
         )
-        carries = carries.where(F.col("_slices_before") > 0).drop("_slices_before")
-        rows = _attach(rows, F.broadcast(carries), parts)
-        rows = rows.withColumns({n: combine(F.col(n), F.col("_carry")[n]) for n in values})
-        return replace(self, _rows=rows.drop("_carry"))
+        # A row that looks across a border finds its neighbour among the rows near the borders.
+        borders = _WholeGroups(heads.union(tails).dropDuplicates([ROW]), self.by, [ROW])
+        looking_across = (heads if distance > 0 else tails).select(ROW)
+        found = borders.lag(values, distance).rows.join(looking_across, ROW, "left_semi")
+        found = found.select(ROW, F.struct(*values).alias("_found"))
+
+        rows = pieces.lag(values, distance).rows.join(F.broadcast(found), ROW, "left")
+        rows = rows.withColumns({name: F.coalesce(name, F.col("_found")[name]) for name in values})
+        return _SlicedGroups(rows.drop("_found"), self.by)
+
+    def _pieces(self) -> _WholeGroups:
+        # Every step reads its input more than once, so it must not repeat the steps before it.
+        rows = self.rows if self.is_written else materialize(self.rows)
+        return _WholeGroups(rows, [*self.by, SLICE], [ROW])
 
 
-def _attach(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    """A left join in which null keys match each other, as they do in a group."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    same = reduce(and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()))
-    return rows.join(other.withColumnsRenamed(renamed), same, "left").drop(*renamed.values())
+def _plus(own: Column, earlier: Column) -> Column:
+    return own + or_zero(earlier)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 TASK_ROWS_SETTING = "spark.scorebook.maxRowsPerTask"
-DEFAULT_TASK_ROWS = 1_000_000
+DEFAULT_TASK_ROWS = 200_000
 SMALL_PARTITION_ROWS = 50_000
 
 # Any key beyond the hottest thousand holds less than a thousandth of the rows.

@@ -42,11 +42,12 @@ class Tables(ABC):
 
     @property
     def match_files(self) -> DataFrame:
-        """JSON compresses so well that a scan may have fewer splits than there are cores to parse
-        it. Such a scan is spread out; a larger one is left as it is."""
+        # JSON compresses so well that a scan may have fewer splits than there are cores to parse
+        # it. Such a scan is spread out; a larger one is left as it is.
         files = self.read("match_files")
         cores = self.spark.sparkContext.defaultParallelism
-        return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
+        is_narrow = len(files.inputFiles()) < cores and files.rdd.getNumPartitions() < cores
+        return files.repartition(cores) if is_narrow else files
 
     @property
     def ball_feed(self) -> DataFrame:

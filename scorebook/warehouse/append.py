@@ -10,16 +10,17 @@ from scorebook.warehouse.load import last_ids, match_origins, table_rows
 from scorebook.warehouse.store import TableStore, Version
 
 
-def append_files(store: TableStore, files: DataFrame) -> Version:
+def append_files(store: TableStore, files: DataFrame, seen_by: str = "file_id") -> Version:
     """Load the files that the store has not seen, each document as a new match.
 
     Ids continue from the highest stored ones. The same commit records the files in `seen_files`,
     so offering them again adds nothing; `file_matches` says which match a file became, and
-    `rejected_files` holds the unreadable ones.
+    `rejected_files` holds the unreadable ones. For a folder that is listed anew each time, pass
+    `seen_by="path"`, since its numbers shift when files are added.
     """
     with scratch_scope(store.spark), store.commit() as draft:
         if "seen_files" in draft.names:
-            files = files.join(draft.read("seen_files"), "file_id", "left_anti")
+            files = files.join(draft.read("seen_files"), seen_by, "left_anti")
         staged = stage_files(files)
         if "seen_files" not in draft.names or not staged.isEmpty():
             documents = resolve(staged, draft.players, last_ids(draft))
@@ -64,5 +65,5 @@ def new_rejects(version: Version, rejected: DataFrame) -> DataFrame:
     """Rows for the table `rejected_files`: one per rejected file that is not in it yet."""
     rejects = rejected.select("file_id", "path", "modified_at", "status", "body")
     if "rejected_files" in version.names:
-        rejects = rejects.join(version.read("rejected_files"), "file_id", "left_anti")
+        rejects = rejects.join(version.read("rejected_files"), ["file_id", "path"], "left_anti")
     return rejects.dropDuplicates(["file_id"])

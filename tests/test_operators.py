@@ -50,7 +50,7 @@ def test_connected_components(spark, as_if_huge, links):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("limit", [5, 1000])
+@pytest.mark.parametrize("limit", [5, 25, 1000])
 def test_running_values_are_the_same_whole_or_in_slices(spark, as_if_huge, configure, limit):
     configure({TASK_ROWS_SETTING: limit})
     rng = random.Random(0)

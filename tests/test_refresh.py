@@ -1,6 +1,7 @@
 """Reading archives and rebuilding the stored tables from them."""
 
 import hashlib
+import json
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -134,6 +135,17 @@ def test_a_restarted_load_ends_like_an_unbroken_one(spark, awkward_dir, store):
     assert load_in_steps(store, TableFolder(spark, awkward_dir).match_archives, 2).number == 3
 
 
+@pytest.mark.thorough
+def test_an_archive_added_to_a_folder_is_the_only_one_loaded_next(spark, store, tmp_path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    for city in ("b", "a"):
+        member = ("m.json", json.dumps({"info": {"city": city}}))
+        (downloads / f"{city}.zip").write_bytes(zip_of([member]))
+        version = load_in_steps(store, list_archive_folder(spark, str(downloads)))
+    assert_same_rows(version.match_info.select("id", "city"), [(1, "b"), (2, "a")])
+
+
 def test_the_whole_run_reports_on_what_it_loaded(spark, small_dir, store, tmp_path):
     load = Load().add(archive_documents(archive_members(small_dir)))
     loaded = write_tables(tmp_path / "loaded", **{name: load.table(name) for name in STORED_TABLES})
