@@ -87,8 +87,8 @@ def _settle(members: DataFrame, links: DataFrame, total: int, level: int) -> tup
 def _best_labels(members: DataFrame, arcs: SaltedRows, total: int) -> DataFrame:
     """Add the `best` group for each vertex if all others stay, and the `gain` of moving there."""
     volumes = members.groupBy("label").agg(F.expr("sum(link_weight) AS volume"))
-    members = salted_join(members, volumes, "label", spread_by="id")
-    offers = arcs.join(members.selectExpr("id AS src", "label", "volume"))
+    members = salted_join(members, volumes.hint("shuffle_hash"), "label", spread_by="id")
+    offers = arcs.join(members.selectExpr("id AS src", "label", "volume").hint("shuffle_hash"))
     options = offers.groupBy("dst", "link_weight", "label", "volume").agg(
         F.expr("sum(weight) AS weight"), F.expr("bool_or(src = dst) AS is_home")
     )

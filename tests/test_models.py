@@ -281,6 +281,26 @@ def test_new_matchups_beat_the_overall_rate(spark, small_dir):
     assert error(column(rows, "forecast")) <= 0.98 * error(overall_rate)
 
 
+@pytest.mark.parametrize("cutoff", ["2021", pytest.param("1900", marks=pytest.mark.thorough)])
+@pytest.mark.parametrize(
+    "job, is_sound",
+    [
+        (models.chase_win_probability, "win_probability BETWEEN 0 AND 1"),
+        (models.match_winner_forecast, "a_probability BETWEEN 0 AND 1"),
+        (models.innings_total_forecast, "forecast BETWEEN halfway_runs AND 10000"),
+        (models.unseen_matchup_forecast, "forecast BETWEEN 0 AND 600"),
+        (models.ball_outcome_model, "abs(p_dot + p_runs + p_boundary + p_wicket - 1) < 1e-9"),
+    ],
+)
+def test_forecasts_stay_in_range_on_awkward_or_no_training_data(
+    spark, awkward_dir, job, is_sound, cutoff
+):
+    verdicts = job(spark, awkward_dir, cutoff=cutoff).selectExpr(is_sound).distinct()
+    # A matchup is forecast only if both of its players occur in training.
+    nobody_known = job is models.unseen_matchup_forecast and cutoff == "1900"
+    assert_same_rows(verdicts, [] if nobody_known else [(True,)])
+
+
 @pytest.mark.thorough
 @pytest.mark.parametrize(
     "job, key, prediction",
