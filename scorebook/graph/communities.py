@@ -68,24 +68,29 @@ def _settle(members: DataFrame, links: DataFrame, total: int, level: int) -> tup
     # A loop without weight offers each vertex its own group.
     offers = arcs.union(members.selectExpr("id", "id", "0L"))
     offers = offers.join(members.selectExpr("id AS dst", "link_weight"), "dst")
+    home, best = F.col("home"), F.col("best")
     gain = F.round(2 * F.sum("gain") / total, 9)
     restless = F.sum(F.when(F.col("gain") > 0, F.col("link_weight"))) / total
     unsettled = (gain >= SMALL_GAIN) | (restless > RESTLESS_SHARE)
 
     with SaltedRows(offers, "src", spread_by="dst", sized_by=arcs).pinned() as pinned:
         for sweep in range(1, MAX_SWEEPS + 1):
-            # If all moved at once, neighbours would keep trading places.
-            has_turn = F.pmod(F.xxhash64("id", F.lit(f"{level}.{sweep}")), F.lit(4)) != 0
-            label = F.when(has_turn, F.col("best")).otherwise(F.col("label"))
-            moved = _best_labels(members, pinned, total).withColumn("label", label)
+            # If all moved at once, neighbours would keep trading places. So a move to a larger
+            # group is always made, and one to a smaller group only now and then.
+            has_turn = F.pmod(F.xxhash64("id", F.lit(f"{level}.{sweep}")), F.lit(4)) == 0
+            chosen = F.when((best > home) | has_turn, best).otherwise(home)
+            moved = _best_groups(members, pinned, total).withColumn("label", chosen.label)
             members, measured = checkpoint_measured(moved, unsettled=unsettled)
             if not measured["unsettled"]:
                 break
     return materialize(members.select("id", "link_weight", "label")), sweep
 
 
-def _best_labels(members: DataFrame, arcs: SaltedRows, total: int) -> DataFrame:
-    """Add the `best` group for each vertex if all others stay, and the `gain` of moving there."""
+def _best_groups(members: DataFrame, arcs: SaltedRows, total: int) -> DataFrame:
+    """Each vertex's `home` group, the `best` one if all others stay, and the `gain` of moving.
+
+    A group is given as its `volume`, the summed link weight of its members, and its `label`.
+    """
     volumes = members.groupBy("label").agg(F.expr("sum(link_weight) AS volume"))
     members = salted_join(members, volumes.hint("shuffle_hash"), "label", spread_by="id")
     offers = arcs.join(members.selectExpr("id AS src", "label", "volume").hint("shuffle_hash"))
@@ -94,14 +99,12 @@ def _best_labels(members: DataFrame, arcs: SaltedRows, total: int) -> DataFrame:
     )
     # The weight of a vertex's links into a group, less what chance alone would give it.
     merit = f"weight - link_weight * ((volume - if(is_home, link_weight, 0)) / {total}) AS merit"
-    return (
-        options.selectExpr("dst AS id", "link_weight", "label", "is_home", merit)
-        .groupBy("id", "link_weight")
-        .agg(
-            F.expr("max(label) FILTER (WHERE is_home) AS label"),
-            F.expr("max(struct(merit, is_home, label)).label AS best"),
-            F.expr("max(merit) - max(merit) FILTER (WHERE is_home) AS gain"),
-        )
+    option = "struct(volume, label) AS option"
+    rated = options.selectExpr("dst AS id", "link_weight", "is_home", option, merit)
+    return rated.groupBy("id", "link_weight").agg(
+        F.expr("max(option) FILTER (WHERE is_home) AS home"),
+        F.expr("max(struct(merit, is_home, option)).option AS best"),
+        F.expr("max(merit) - max(merit) FILTER (WHERE is_home) AS gain"),
     )
 
 
