@@ -1,6 +1,6 @@
 """Small helpers for columns of any table."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +59,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once even if `body` uses it for each list element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def _with_default(value: ColumnOrName, default: str | int) -> Column:
     filled = F.coalesce(value, F.lit(default))
     return filled.alias(value) if isinstance(value, str) else filled

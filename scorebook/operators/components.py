@@ -6,18 +6,13 @@ chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-datab
 component analysis", ICDE 2020).
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.scratch import materialize, materialize_counted
-from scorebook.operators.shipping import ship_with_tasks
-from scorebook.operators.skew import salted_join, task_row_limit
-
-ship_with_tasks(__name__)
+from scorebook.operators.scratch import materialize, materialize_counted, materialize_measured
+from scorebook.operators.skew import HotKeys, salted_join, task_row_limit
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -28,12 +23,17 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(forth, back)), *others)
 
 
-def relabel_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of each link by their labels, given as `id, label`."""
-    for end in ("src", "dst"):
-        labelled = links.join(labels.select(F.col("id").alias(end), "label"), end)
-        links = labelled.withColumn(end, F.col("label")).drop("label")
-    return links
+def relabel_ends(links: DataFrame, labels: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
+    """Replace both ends of each link by their labels, given as `id, label`.
+
+    The links of a hub are divided between tasks. The hubs are counted unless they are given.
+    """
+    if hubs is None:
+        hubs = HotKeys.of(both_directions(links), ["src"])
+    for end, other in (("src", "dst"), ("dst", "src")):
+        of_end = labels.select(F.col("id").alias(end), F.col("label").alias(f"_new_{end}"))
+        links = salted_join(links, of_end, end, spread_by=other, sized_by=hubs)
+    return links.drop("src", "dst").withColumnsRenamed({"_new_src": "src", "_new_dst": "dst"})
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,45 +41,42 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after its lowest id. A link from a vertex to itself adds just the vertex.
     """
+    labels = materialize(component_labels(materialize(links.select("src", "dst"))))
+    names = labels.groupBy("label").agg(
+        F.min("id").alias("component"), F.count("*").alias("component_size")
+    )
+    return salted_join(labels, names, "label", spread_by="id").drop("label")
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """`id, label` for every end of the links, the label being one vertex of the same component.
+
+    `links` is read twice. The graph is contracted until no link is left.
+    """
     limit = task_row_limit(links.sparkSession)
-    links = materialize(links.select("src", "dst"))
-    merges = []
+    steps = []
     for step in count():
         choices = both_directions(links).select(
             F.col("src").alias("id"), F.explode(F.array("src", "dst")).alias("label")
         )
-        lowest = F.min_by("label", F.xxhash64("label", F.lit(step))).alias("label")
-        merges.append(materialize(choices.groupBy("id").agg(lowest)))
-        between = relabel_ends(links, merges[-1]).where(F.col("src") != F.col("dst"))
+        # Many graphs are stars around their lowest id, which the first step then contracts whole.
+        order = F.xxhash64("label", F.lit(step)) if step else F.col("label")
+        chosen = choices.groupBy("id").agg(
+            F.min_by("label", order).alias("label"), (F.count("*") / 2).alias("degree")
+        )
+        merges, measured = materialize_measured(chosen, hubs=F.count_if(F.col("degree") > limit))
+        hubs = HotKeys.among(merges, "id", "degree", measured["hubs"])
+        steps.append((merges.select("id", "label"), hubs))
+
+        between = relabel_ends(links, merges, hubs).where(F.col("src") != F.col("dst"))
         ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         links, remaining = materialize_counted(between.select(*ends).distinct())
-        if remaining <= limit:
+        if not remaining:
             break
 
-    # What is left of the graph now fits one task.
-    labels = links.coalesce(1).mapInArrow(_join_up, links.schema).toDF("id", "label")
-    for merge in reversed(merges):
-        onward = merge.join(labels.toDF("label", "root"), "label", "left")
-        labels = materialize(onward.select("id", F.coalesce("root", "label").alias("label")))
-    names = labels.groupBy("label").agg(
-        F.min("id").alias("component"), F.count("*").alias("component_size")
-    )
-    return salted_join(labels, names, "label", spread_by="id").drop("label")
-
-
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over links; gives a link from each vertex to the root of its component."""
-    parents = {}
-
-    def root(vertex):
-        while (parent := parents.setdefault(vertex, vertex)) != vertex:
-            parents[vertex] = parents[parent]
-            vertex = parents[vertex]
-        return vertex
-
-    for batch in batches:
-        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-            parents[root(src)] = root(dst)
-    if parents:
-        roots = {"src": list(parents), "dst": [root(vertex) for vertex in parents]}
-        yield pa.RecordBatch.from_pydict(roots, batch.schema)
+    labels, _ = steps.pop()
+    for merges, hubs in reversed(steps):
+        roots = labels.toDF("label", "root")
+        onward = salted_join(merges, roots, "label", "left", spread_by="id", sized_by=hubs)
+        labels = onward.select("id", F.coalesce("root", "label").alias("label"))
+    return labels

@@ -6,14 +6,16 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from scorebook.functions.values import ColumnOrName, as_column, named, or_zero
 from scorebook.operators.scratch import materialize
-from scorebook.operators.skew import MAX_HOT_KEYS, hot_keys
+from scorebook.operators.skew import SALTS, HotKeys
 
 SLICE = "_slice"
 ROW = "_row"
 POSITION = "_position"
+SPREADABLE = (NumericType, StringType)
 
 
 def top_per_group(
@@ -40,14 +42,15 @@ def in_order(
     `sized_by` can name rows that are cheaper to count and whose groups are no smaller, such as
     the table from which `rows` was filtered or aggregated.
     """
-    hot = list(hot_keys(rows if sized_by is None else sized_by, by)) if by else []
-    if not by or len(hot) == MAX_HOT_KEYS:
+    if not by:
         return OrderedGroups([_SlicedGroups.cut(rows, by, order)])
+    hot = HotKeys.of(rows if sized_by is None else sized_by, by)
     if not hot:
         return OrderedGroups([_WholeGroups(rows, by, order)])
-    is_hot = F.xxhash64(*by).isin(hot)
-    whole = _WholeGroups(rows.where(~is_hot), by, order)
-    return OrderedGroups([whole, _SlicedGroups.cut(rows.where(is_hot), by, order)])
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, SPREADABLE)]
+    marked = hot.mark(rows.withColumn(ROW, F.xxhash64(*by, *plain)), by, ROW).drop(ROW)
+    small, large = (marked.where(size).drop(SALTS) for size in (f"{SALTS} = 1", f"{SALTS} > 1"))
+    return OrderedGroups([_WholeGroups(small, by, order), _SlicedGroups.cut(large, by, order)])
 
 
 @dataclass(frozen=True)

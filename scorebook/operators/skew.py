@@ -5,19 +5,23 @@ Players who share a name share an identifier, so one key can own a large part of
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.operators.scratch import materialize_counted
+
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 TASK_ROWS_SETTING = "spark.scorebook.maxRowsPerTask"
+BROADCAST_ROWS_SETTING = "spark.scorebook.maxBroadcastRows"
 DEFAULT_TASK_ROWS = 200_000
+DEFAULT_BROADCAST_ROWS = 500_000
 SMALL_PARTITION_ROWS = 50_000
 
-# Any key beyond the hottest thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 1_024
+KEY_HASH = "_key_hash"
 SALT = "_salt"
+SALTS = "_salts"
 
 
 def task_row_limit(spark: SparkSession) -> int:
@@ -31,77 +35,111 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-@contextmanager
-def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
-    """Within the block, use fewer shuffle partitions than configured if `rows` cannot fill them.
+def spread_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join `rows` to `table` on `key`, with the rows of every key spread over all partitions.
 
-    Adaptive execution merges small partitions itself, but not those of a cache or of a stream.
+    Nothing is counted first. `table` is joined to the distinct pairs of key and salt, of which a
+    key has a few per partition at most. It suits keys that are mostly unique but may be hot, and
+    reads `rows` twice.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get(PARTITIONS_SETTING))
-    cores = spark.sparkContext.defaultParallelism
-    if configured > cores:
-        filled = rows.count() // SMALL_PARTITION_ROWS
-        spark.conf.set(PARTITIONS_SETTING, min(max(filled, cores), configured))
-    try:
-        yield
-    finally:
-        spark.conf.set(PARTITIONS_SETTING, configured)
+    salts = 4 * shuffle_width(rows.sparkSession)
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    wanted = salted.select(key, SALT).distinct().join(table, key)
+    return salted.join(wanted, [key, SALT], how).drop(SALT)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, table_rows: int, *, spread_by: str
+) -> DataFrame:
+    """Left-join a narrow table of `table_rows` rows: by broadcast if they are few, else spread."""
+    most = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    if table_rows <= most:
+        return rows.join(F.broadcast(table), key, "left")
+    return spread_join(rows, table, key, "left", spread_by=spread_by)
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """All keys that exceed the task limit, each with the number of tasks that its rows need."""
 
+    salts: DataFrame
+    count: int
 
-def hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """The row counts of the keys that exceed the task limit, by the hash of the key."""
-    counts = rows.groupBy(F.xxhash64(*keys)).count()
-    too_large = counts.where(F.col("count") > task_row_limit(rows.sparkSession))
-    return dict(too_large.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    def __bool__(self) -> bool:
+        return self.count > 0
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: list[str]) -> "HotKeys":
+        sizes = rows.groupBy(F.xxhash64(*keys).alias(KEY_HASH)).count()
+        return cls(*materialize_counted(_salts(sizes)))
+
+    @classmethod
+    def among(cls, sizes: DataFrame, key: str, size: str, count: int) -> "HotKeys":
+        """From a table that already has each key's size, `count` of them over the limit."""
+        hashed = sizes.select(F.xxhash64(key).alias(KEY_HASH), F.col(size).alias("count"))
+        return cls(_salts(hashed), count)
+
+    def mark(self, rows: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+        """Add the column `SALTS`: the number of tasks for each row's key, 1 unless it is hot."""
+        hashed = rows.withColumn(KEY_HASH, F.xxhash64(*keys))
+        marked = lookup_join(hashed, self.salts, KEY_HASH, self.count, spread_by=spread_by)
+        return marked.drop(KEY_HASH).withColumn(SALTS, F.coalesce(SALTS, F.lit(1)))
 
 
 class SaltedRows:
-    """The large side of a join, with each hot key spread over many tasks.
+    """The large side of a join, with each hot key spread over as many tasks as it needs.
 
     Rows of a hot key get a salt that depends only on their own values, so a retried task gives
     the same result. The other side repeats its rows for those keys once per salt. Without hot
     keys this is an ordinary join. Either way Spark broadcasts the other side if it is small.
 
-    `sized_by` can name rows that are cheaper to count and have each key at least as often.
+    `sized_by` can give the hot keys, or rows that are cheaper to count and have each key at least
+    as often.
     """
 
     def __init__(
-        self, rows: DataFrame, key: str, spread_by: str, sized_by: DataFrame | None = None
+        self, rows: DataFrame, key: str, spread_by: str, sized_by: DataFrame | HotKeys | None = None
     ):
-        counts = hot_keys(rows if sized_by is None else sized_by, [key])
+        if not isinstance(sized_by, HotKeys):
+            sized_by = HotKeys.of(rows if sized_by is None else sized_by, [key])
         self._key = key
-        self._hot = list(counts)
-        largest = max(counts.values(), default=0)
-        self._salts = min(largest // task_row_limit(rows.sparkSession) + 1, MAX_SALTS)
-        self._on = [key, SALT] if counts else [key]
+        self._hot = sized_by
+        self._on = [key, SALT] if self._hot else [key]
+        self._pinned_width = None
         self._rows = rows
-        if counts:
-            self._rows = rows.withColumn(SALT, F.pmod(F.hash(spread_by), self._salt_count()))
+        if self._hot:
+            salt = F.pmod(F.xxhash64(spread_by), F.col(SALTS))
+            self._rows = self._hot.mark(rows, [key], spread_by).withColumn(SALT, salt).drop(SALTS)
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join `table` on the key; `how` is inner, left, left_semi or left_anti."""
         if self._hot:
-            table = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+            each_salt = F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1))
+            marked = self._hot.mark(table, [self._key], self._key)
+            table = marked.withColumn(SALT, each_salt).drop(SALTS)
+        if self._pinned_width:
+            table = table.repartition(self._pinned_width, *self._on)
         return self._rows.join(table, self._on, how).drop(SALT)
 
     @contextmanager
     def pinned(self) -> Iterator["SaltedRows"]:
         """Cache the rows in join order, so that a loop shuffles only the other side."""
         loose = self._rows
-        with shuffles_sized_for(loose):
-            partitioned = loose.repartition(shuffle_width(loose.sparkSession), *self._on)
-            self._rows = partitioned.sortWithinPartitions(*self._on).persist()
-            try:
-                # Only a filled cache tells the optimizer its partitioning and its true size.
-                self._rows.count()
-                yield self
-            finally:
-                self._rows.unpersist()
-                self._rows = loose
-
-    def _salt_count(self) -> Column:
-        return F.when(F.xxhash64(self._key).isin(self._hot), self._salts).otherwise(1)
+        spark = loose.sparkSession
+        # Adaptive execution merges small partitions itself, but not those of a cache.
+        filled = max(loose.count() // SMALL_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
+        self._pinned_width = min(filled, shuffle_width(spark))
+        partitioned = loose.repartition(self._pinned_width, *self._on)
+        self._rows = partitioned.sortWithinPartitions(*self._on).persist()
+        try:
+            # Only a filled cache tells the optimizer its partitioning and its true size.
+            self._rows.count()
+            yield self
+        finally:
+            self._rows.unpersist()
+            self._rows, self._pinned_width = loose, None
 
 
 def salted_join(
@@ -111,7 +149,13 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: str,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` on `key`, dividing the rows of a hot key by the column `spread_by`."""
     return SaltedRows(rows, key, spread_by, sized_by).join(table, how)
+
+
+def _salts(sizes: DataFrame) -> DataFrame:
+    limit = task_row_limit(sizes.sparkSession)
+    too_large = sizes.where(F.col("count") > limit)
+    return too_large.select(KEY_HASH, F.ceil(F.col("count") / limit).alias(SALTS))

@@ -16,6 +16,10 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def qualified(self) -> str:
+        """The location with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from scorebook.operators.skew import shuffles_sized_for
 from scorebook.sources.filesystem import Location
 from scorebook.warehouse.store import TableStore, Version
 
@@ -44,12 +43,11 @@ def replay(
     Location(spark, inbox).make_folder()
     writer = job(read_inbox(spark, inbox, rows.schema), store)
     undelivered = Location(spark, waiting).names()
-    with shuffles_sized_for(rows):
-        for name in undelivered:
-            Location(spark, f"{waiting}/{name}").move_to(Location(spark, f"{inbox}/{name}"))
-            catch_up(writer)
-        if not undelivered:
-            catch_up(writer)
+    for name in undelivered:
+        Location(spark, f"{waiting}/{name}").move_to(Location(spark, f"{inbox}/{name}"))
+        catch_up(writer)
+    if not undelivered:
+        catch_up(writer)
     return store.latest()
 
 
