@@ -9,7 +9,7 @@ The functions take staged documents.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.ingest.staging import LastIds, document_keys
@@ -40,20 +40,25 @@ def resolve(
 
     A document sees the known players and those accepted up to and including itself.
     """
-    keys, new_players, names = side_by_side(
-        staged.sparkSession,
-        [
-            lambda: document_keys(staged, after),
-            lambda: accept_players(staged, known_players),
-            lambda: names_on_balls(staged),
-        ],
-    )
+    keys, new_players, names = keys_players_and_names(staged, known_players, after)
     players = new_players
     if known_players is not None:
         players = players.unionByName(known_players, allowMissingColumns=True)
     return ResolvedDocuments(staged.join(keys, "doc_key"), identify(names, players), new_players)
 
 
+def keys_players_and_names(
+    staged: DataFrame, known_players: DataFrame | None = None, after: LastIds = LastIds()
+) -> tuple[DataFrame, DataFrame, SaltedRows]:
+    """`document_keys`, `accept_players` and `names_on_balls`, which can run side by side."""
+    steps = [
+        lambda: document_keys(staged, after),
+        lambda: accept_players(staged, known_players),
+        lambda: names_on_balls(staged),
+    ]
+    return tuple(side_by_side(staged.sparkSession, steps))
+
+
 def registry_entries(staged: DataFrame) -> DataFrame:
     """Every `name, registry` pair of every document; `entry` sorts them in written order."""
     listed = staged.select("load_order", F.posexplode("people").alias("position", "pair"))
@@ -64,8 +69,8 @@ def accept_players(staged: DataFrame, known_players: DataFrame | None = None) ->
     """The registry entries that become new players. A dropped pair reserves nothing."""
     pairs = registry_entries(staged).groupBy("name", "registry").agg(F.min("entry").alias("entry"))
     if known_players is not None:
-        pairs = still_free(pairs, known_players, "name", "registry")
-    return first_wins(materialize(pairs), "name", "registry", "entry")
+        pairs = still_free(materialize(pairs), known_players, "name", "registry")
+    return first_wins(pairs, "name", "registry", "entry")
 
 
 def names_on_balls(staged: DataFrame) -> SaltedRows:
@@ -82,12 +87,15 @@ def names_on_balls(staged: DataFrame) -> SaltedRows:
 
 
 def identify(names: SaltedRows, players: DataFrame) -> DataFrame:
-    """Per `doc_key`, `identifiers`: a map from the names on its balls to their players.
-
-    A player who has an `entry` is unknown to the documents before that entry's.
-    """
+    """Per `doc_key`, `identifiers`: a map from the names on its balls to their players."""
     found = names.join(players)
     if "entry" in players.columns:
-        found = found.where("entry IS NULL OR entry.load_order <= load_order")
+        found = found.where(is_known())
     identifiers = F.map_from_entries(F.collect_list(F.struct("name", "registry")))
     return materialize(found.groupBy("doc_key").agg(identifiers.alias("identifiers")))
+
+
+def is_known() -> Column:
+    """Whether a name's player, if any, had been accepted when the name's document was loaded."""
+    in_time = F.isnull("entry") | (F.col("entry.load_order") <= F.col("load_order"))
+    return F.isnotnull("registry") & in_time

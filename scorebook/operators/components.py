@@ -11,8 +11,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.scratch import materialize, materialize_counted, materialize_measured
-from scorebook.operators.skew import HotKeys, salted_join, task_row_limit
+from scorebook.operators.scratch import materialize, materialize_counted
+from scorebook.operators.skew import HotKeys, salted_join
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -53,7 +53,6 @@ def component_labels(links: DataFrame) -> DataFrame:
 
     `links` is read twice. The graph is contracted until no link is left.
     """
-    limit = task_row_limit(links.sparkSession)
     steps = []
     for step in count():
         choices = both_directions(links).select(
@@ -64,8 +63,7 @@ def component_labels(links: DataFrame) -> DataFrame:
         chosen = choices.groupBy("id").agg(
             F.min_by("label", order).alias("label"), (F.count("*") / 2).alias("degree")
         )
-        merges, measured = materialize_measured(chosen, hubs=F.count_if(F.col("degree") > limit))
-        hubs = HotKeys.among(merges, "id", "degree", measured["hubs"])
+        merges, hubs = HotKeys.written_with(chosen, "id", "degree")
         steps.append((merges.select("id", "label"), hubs))
 
         between = relabel_ends(links, merges, hubs).where(F.col("src") != F.col("dst"))

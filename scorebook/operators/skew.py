@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.scratch import materialize_counted
+from scorebook.operators.scratch import materialize_counted, materialize_measured
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 TASK_ROWS_SETTING = "spark.scorebook.maxRowsPerTask"
@@ -76,10 +76,12 @@ class HotKeys:
         return cls(*materialize_counted(_salts(sizes)))
 
     @classmethod
-    def among(cls, sizes: DataFrame, key: str, size: str, count: int) -> "HotKeys":
-        """From a table that already has each key's size, `count` of them over the limit."""
+    def written_with(cls, sizes: DataFrame, key: str, size: str) -> tuple[DataFrame, "HotKeys"]:
+        """Write a table that has each key's size, and find the hot keys in the same pass."""
+        is_hot = F.col(size) > task_row_limit(sizes.sparkSession)
+        sizes, measured = materialize_measured(sizes, hot=F.count_if(is_hot))
         hashed = sizes.select(F.xxhash64(key).alias(KEY_HASH), F.col(size).alias("count"))
-        return cls(_salts(hashed), count)
+        return sizes, cls(_salts(hashed), measured["hot"])
 
     def mark(self, rows: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
         """Add the column `SALTS`: the number of tasks for each row's key, 1 unless it is hot."""
@@ -100,24 +102,28 @@ class SaltedRows:
     """
 
     def __init__(
-        self, rows: DataFrame, key: str, spread_by: str, sized_by: DataFrame | HotKeys | None = None
+        self,
+        rows: DataFrame,
+        key: str | list[str],
+        spread_by: str,
+        sized_by: DataFrame | HotKeys | None = None,
     ):
+        self._keys = keys = [key] if isinstance(key, str) else key
         if not isinstance(sized_by, HotKeys):
-            sized_by = HotKeys.of(rows if sized_by is None else sized_by, [key])
-        self._key = key
+            sized_by = HotKeys.of(rows if sized_by is None else sized_by, keys)
         self._hot = sized_by
-        self._on = [key, SALT] if self._hot else [key]
+        self._on = [*keys, SALT] if self._hot else keys
         self._pinned_width = None
         self._rows = rows
         if self._hot:
             salt = F.pmod(F.xxhash64(spread_by), F.col(SALTS))
-            self._rows = self._hot.mark(rows, [key], spread_by).withColumn(SALT, salt).drop(SALTS)
+            self._rows = self._hot.mark(rows, keys, spread_by).withColumn(SALT, salt).drop(SALTS)
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join `table` on the key; `how` is inner, left, left_semi or left_anti."""
         if self._hot:
             each_salt = F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1))
-            marked = self._hot.mark(table, [self._key], self._key)
+            marked = self._hot.mark(table, self._keys, KEY_HASH)
             table = marked.withColumn(SALT, each_salt).drop(SALTS)
         if self._pinned_width:
             table = table.repartition(self._pinned_width, *self._on)
@@ -145,7 +151,7 @@ class SaltedRows:
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "inner",
     *,
     spread_by: str,

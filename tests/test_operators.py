@@ -9,14 +9,20 @@ from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scorebook.operators.components import connected_components
+from scorebook.operators.components import connected_components, relabel_ends
 from scorebook.operators.matching import first_wins
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.ordering import in_order
-from scorebook.operators.skew import TASK_ROWS_SETTING, salted_join
+from scorebook.operators.skew import (
+    BROADCAST_ROWS_SETTING,
+    SALTS,
+    TASK_ROWS_SETTING,
+    HotKeys,
+    salted_join,
+)
 from scorebook.operators.spelling import near_spellings
 from tests.support.graphs import components_of
-from tests.support.tables import assert_same_rows, tuples_of
+from tests.support.tables import assert_same_rows, rows_of, tuples_of
 
 few_examples = settings(
     max_examples=4,
@@ -83,6 +89,27 @@ def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, as_if_huge,
     assert len({task for key, task in placed if key in (1, None)}) > 2
 
 
+@pytest.mark.parametrize("broadcast_rows", [10, 10_000])
+def test_every_hot_key_is_split_by_its_own_size(spark, as_if_huge, configure, broadcast_rows):
+    configure({BROADCAST_ROWS_SETTING: broadcast_rows})
+    rows = spark.range(60_000).selectExpr("id", "if(id < 36000, id % 1500, -1) AS k")
+    hot = HotKeys.of(rows, ["k"])
+    assert_same_rows(hot.salts.groupBy(SALTS).count(), [(2, 1_500), (2_000, 1)])
+
+    joined = salted_join(rows, spark.range(-1, 1_000).toDF("k"), "k", spread_by="id", sized_by=hot)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert ("Broadcast" in plan) == (broadcast_rows > hot.count)
+    assert_same_rows(joined, rows_of(rows.where("k < 1000")))
+
+
+def test_the_links_of_a_hub_are_relabelled_by_many_tasks(spark, as_if_huge):
+    links = spark.range(1, 200).selectExpr("id AS src", "0L AS dst")
+    relabelled = relabel_ends(links, spark.range(200).selectExpr("id", "id + 1 AS label"))
+    placed = tuples_of(relabelled.select("src", "dst", F.spark_partition_id()))
+    assert sorted(row[:2] for row in placed) == [(n + 1, 1) for n in range(1, 200)]
+    assert len({task for *_, task in placed}) > 4
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
