@@ -19,6 +19,7 @@ from scorebook.functions.values import named
 from scorebook.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        return _single_machine_folder()
+        return _single_machine_folder().name
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
@@ -93,6 +94,21 @@ def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
     return observed.checkpoint(), observation.get
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, and free the disk that its shuffles took as soon as it is written.
+
+    Spark would keep them until a garbage collection, which may be half an hour away. The setting
+    that says otherwise holds only during the write, and cannot change any result.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark free the shuffle files behind tables that have been written.
 
@@ -108,5 +124,6 @@ def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, O
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="scorebook-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A new folder that lasts until this process ends."""
+    return tempfile.TemporaryDirectory(prefix="scorebook-", ignore_cleanup_errors=True)
