@@ -4,11 +4,15 @@ Groups are chosen to raise modularity, in the manner of the Louvain method (Blon
 Lambiotte and Lefebvre, 2008): vertices move to better groups, groups become the vertices of a
 smaller graph, and so on.
 
-An identifier that many namesakes share is a hub with links into every league. Early on, while all
-groups are small, it would attract a few players from each and tie their leagues together. So hubs
-are left out until the groups have formed.
+An identifier that many namesakes share is a hub with links into every league. By plain gain it
+would attract a few players from each while all groups are still small, and tie their leagues
+together. So among the moves that raise modularity, a vertex prefers the most significant: its merit
+is divided by the root of the group's volume (Noack and Rotta, "Multi-level algorithms for
+modularity clustering", 2009). All links count in every step.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +21,11 @@ from scorebook.graph.matchups import MatchupGraph
 from scorebook.operators.components import both_directions, relabel_ends
 from scorebook.operators.ordering import top_per_group
 from scorebook.operators.scratch import checkpoint_measured, materialize, materialize_measured
-from scorebook.operators.skew import SaltedRows, salted_join
+from scorebook.operators.skew import HotKeys, SaltedRows, salted_join, spread_join
 from scorebook.reports.fixtures import by_match
 
-# A hub has more than this many times the mean link weight.
-HUB_FACTOR = 15
-MAX_SWEEPS = 4
-# Sweeps end when the moves that are still wanted would add little to modularity, and few want to
-# move. The second test matters in a dense graph, where even the first moves gain little.
-SMALL_GAIN = 0.02
-RESTLESS_SHARE = 0.5
+# Modularity has stopped rising if a sweep adds less. What is left to gain passes to the next level.
+TOLERANCE = 1e-3
 
 
 def communities(graph: MatchupGraph) -> DataFrame:
@@ -34,16 +33,12 @@ def communities(graph: MatchupGraph) -> DataFrame:
 
     No choice depends on chance or on the order of a sum, so the same graph gives the same groups.
     """
-    weight = F.col("link_weight")
-    linked = graph.vertices.where(weight > 0).select("id", weight)
-    linked, measured = materialize_measured(linked, total=F.sum(weight), mean=F.avg(weight))
+    linked = graph.vertices.where(F.col("link_weight") > 0).select("id", "link_weight")
+    linked, measured = materialize_measured(linked, total=F.sum("link_weight"))
     total = measured["total"] or 1
-    hubs = linked.where(weight > HUB_FACTOR * (measured["mean"] or 0)).select("id")
-    ordinary = graph.links
-    for end in ("src", "dst"):
-        ordinary = ordinary.join(hubs.toDF(end), end, "left_anti")
 
-    members, _ = _settle(_group(linked, ordinary, total, level=1), graph.links, total, level=0)
+    grouped = materialize(_group(linked, graph.links, total, level=1))
+    members, _ = _settle(grouped, graph.links, HotKeys.of(graph.arcs, ["src"]), total, level=0)
     names = members.groupBy("label").agg(
         F.min("id").alias("community"), F.count("*").alias("community_size")
     )
@@ -51,61 +46,90 @@ def communities(graph: MatchupGraph) -> DataFrame:
 
 
 def _group(vertices: DataFrame, links: DataFrame, total: int, level: int) -> DataFrame:
-    """Add a `label` to vertices: group them, then group the groups for as long as that helps."""
-    members, sweeps = _settle(vertices.withColumn("label", F.col("id")), links, total, level)
-    if sweeps == 1:
+    """Add a `label` to vertices: group them, then group the groups while modularity rises."""
+    hubs = HotKeys.of(both_directions(links), ["src"])
+    members, rose = _settle(vertices.withColumn("label", F.col("id")), links, hubs, total, level)
+    if not rose:
         return members
-    groups = members.groupBy(F.col("label").alias("id")).agg(*sums("link_weight"))
-    between = relabel_ends(links, members).where("src != dst").groupBy("src", "dst")
-    merged = _group(groups, materialize(between.agg(*sums("weight"))), total, level + 1)
-    members = members.join(merged.selectExpr("id AS label", "label AS merged"), "label")
+    groups = members.groupBy(F.col("label").alias("id"))
+    groups = groups.agg(*sums("link_weight"), F.count("*").alias("size"))
+    groups, crowded = HotKeys.written_with(groups, "id", "size")
+    between = relabel_ends(links, members, hubs).where("src != dst").groupBy("src", "dst")
+    between = materialize(between.agg(*sums("weight")))
+
+    merged = _group(groups.drop("size"), between, total, level + 1)
+    merged = merged.selectExpr("id AS label", "label AS merged")
+    members = salted_join(members, merged, "label", spread_by="id", sized_by=crowded)
     return members.selectExpr("id", "link_weight", "merged AS label")
 
 
-def _settle(members: DataFrame, links: DataFrame, total: int, level: int) -> tuple[DataFrame, int]:
-    """Let vertices move to better groups. Also returns the number of sweeps that it took."""
-    arcs = both_directions(links.select("src", "dst", "weight"))
+def _settle(
+    members: DataFrame, links: DataFrame, hubs: HotKeys, total: int, level: int
+) -> tuple[DataFrame, bool]:
+    """Let vertices move until modularity stops rising, and say whether it rose at all.
+
+    Modularity is at most 1 and must rise for the sweeps to go on, so they need no other limit.
+    """
     # A loop without weight offers each vertex its own group.
-    offers = arcs.union(members.selectExpr("id", "id", "0L"))
-    offers = offers.join(members.selectExpr("id AS dst", "link_weight"), "dst")
+    offers = both_directions(links.select("src", "dst", "weight"))
+    offers = offers.union(members.selectExpr("id", "id", "0L"))
+    weights = members.selectExpr("id AS dst", "link_weight")
+    offers = salted_join(offers, weights, "dst", spread_by="src", sized_by=hubs)
     home, best = F.col("home"), F.col("best")
-    gain = F.round(2 * F.sum("gain") / total, 9)
-    restless = F.sum(F.when(F.col("gain") > 0, F.col("link_weight"))) / total
-    unsettled = (gain >= SMALL_GAIN) | (restless > RESTLESS_SHARE)
+    # Decimals add up to the same in any order.
+    modularity = F.sum((F.col("merit_at_home") / total).cast("decimal(28, 24)"))
 
-    with SaltedRows(offers, "src", spread_by="dst", sized_by=arcs).pinned() as pinned:
-        for sweep in range(1, MAX_SWEEPS + 1):
+    with SaltedRows(offers, "src", spread_by="dst", sized_by=hubs).pinned() as pinned:
+        highest, settled, rose = -1, members, False
+        for sweep in count():
             # If all moved at once, neighbours would keep trading places. So a move to a larger
             # group is always made, and one to a smaller group only now and then.
             has_turn = F.pmod(F.xxhash64("id", F.lit(f"{level}.{sweep}")), F.lit(4)) == 0
-            chosen = F.when((best > home) | has_turn, best).otherwise(home)
-            moved = _best_groups(members, pinned, total).withColumn("label", chosen.label)
-            members, measured = checkpoint_measured(moved, unsettled=unsettled)
-            if not measured["unsettled"]:
-                break
-    return materialize(members.select("id", "link_weight", "label")), sweep
+            chosen = F.when((best > home) | (has_turn & (sweep > 0)), best).otherwise(home)
+            moved, before = checkpoint_measured(
+                _best_groups(members, pinned, total).withColumn("label", chosen.label),
+                modularity=modularity,
+                restless=F.count_if(best != home),
+            )
+            rise = (before["modularity"] or 0) - highest
+            if rise > 0:
+                highest, settled, rose = highest + rise, members, sweep > 0
+            if rise < TOLERANCE or not before["restless"]:
+                return materialize(settled), rose
+            members = moved.select("id", "link_weight", "label")
 
 
 def _best_groups(members: DataFrame, arcs: SaltedRows, total: int) -> DataFrame:
-    """Each vertex's `home` group, the `best` one if all others stay, and the `gain` of moving.
+    """Each vertex's `home` group with its `merit_at_home`, and the `best` one if all others stay.
 
     A group is given as its `volume`, the summed link weight of its members, and its `label`.
     """
     volumes = members.groupBy("label").agg(F.expr("sum(link_weight) AS volume"))
-    members = salted_join(members, volumes.hint("shuffle_hash"), "label", spread_by="id")
+    members = spread_join(members.select("id", "label"), volumes, "label", spread_by="id")
     offers = arcs.join(members.selectExpr("id AS src", "label", "volume").hint("shuffle_hash"))
     options = offers.groupBy("dst", "link_weight", "label", "volume").agg(
         F.expr("sum(weight) AS weight"), F.expr("bool_or(src = dst) AS is_home")
     )
     # The weight of a vertex's links into a group, less what chance alone would give it.
-    merit = f"weight - link_weight * ((volume - if(is_home, link_weight, 0)) / {total}) AS merit"
-    option = "struct(volume, label) AS option"
-    rated = options.selectExpr("dst AS id", "link_weight", "is_home", option, merit)
-    return rated.groupBy("id", "link_weight").agg(
+    others = "(volume - if(is_home, link_weight, 0))"
+    merit = f"(weight - link_weight * ({others} / {total}))"
+    rated = options.selectExpr(
+        "dst AS id",
+        "link_weight",
+        "is_home",
+        "struct(volume, label) AS option",
+        f"{merit} AS merit",
+        f"{merit} / sqrt({others} + link_weight) AS significance",
+    )
+    rated = rated.groupBy("id", "link_weight").agg(
         F.expr("max(option) FILTER (WHERE is_home) AS home"),
-        F.expr("max(struct(merit, is_home, option)).option AS best"),
-        F.expr("max(merit) - max(merit) FILTER (WHERE is_home) AS gain"),
+        F.expr("max(merit) FILTER (WHERE is_home) AS merit_at_home"),
+        F.expr("max(struct(significance, merit, option)) AS most_significant"),
+        F.expr("max(struct(merit, is_home, option)).option AS most_gainful"),
     )
+    gains = F.col("most_significant.merit") > F.col("merit_at_home")
+    best = F.when(gains, F.col("most_significant.option")).otherwise(F.col("most_gainful"))
+    return rated.select("id", "link_weight", "home", "merit_at_home", best.alias("best"))
 
 
 def home_events(deliveries: DataFrame, match_info: DataFrame) -> DataFrame:

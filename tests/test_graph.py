@@ -38,7 +38,7 @@ def shapes_dir(tmp_path_factory):
     )
 
 
-@pytest.fixture(params=[pytest.param("realistic", marks=pytest.mark.thorough), "shapes"])
+@pytest.fixture(params=["realistic", "shapes"])
 def graph_dir(request):
     if request.param == "realistic":
         return request.getfixturevalue("small_dir")
@@ -118,7 +118,6 @@ def test_a_hub_does_not_merge_leagues_however_rows_are_split(spark, shapes_dir):
     assert_same_rows(communities(MatchupGraph(deliveries.repartition(5))), members)
 
 
-@pytest.mark.thorough
 def test_large_dense_leagues_are_found(spark):
     meetings = spark.range(2 * 200 * 200).selectExpr(
         "concat(id % 2, '-', id DIV 2 % 200) AS batter_id",
@@ -129,6 +128,16 @@ def test_large_dense_leagues_are_found(spark):
     assert_same_rows(sizes, [("0-0", 200), ("1-0", 200)])
 
 
+def test_busy_leagues_among_many_occasional_players_are_found(spark):
+    rings = [(f"{e}-{n}", f"{e}-{(n + d) % 40}") for e in "abcd" for n in range(40) for d in (1, 2)]
+    links = rings * 200 + [(f"{n}-0", f"{n}-1") for n in range(2_000)]
+    found = communities(MatchupGraph(spark.createDataFrame(links, ["batter_id", "bowler_id"])))
+    community_of = {row["id"]: row["community"] for row in rows_of(found)}
+    event_of = {player: player.partition("-")[0] for player in community_of}
+    neighbours = neighbours_of(links)
+    assert modularity(neighbours, community_of) >= modularity(neighbours, event_of) > 0.76
+
+
 def test_embeddings_predict_matchups_that_they_have_not_seen(spark, small_dir):
     deliveries = TableFolder(spark, small_dir).deliveries
     hidden = "pmod(hash(least(batter_id, bowler_id), greatest(batter_id, bowler_id)), 5) = 0"
