@@ -1,33 +1,25 @@
 """Monthly Elo ratings of teams.
 
-Months must be taken in order, but teams that no chain of matches connects cannot affect each other.
-So each such pool is rated on its own, all pools at once. Pools that are too large for one task are
-rated by joins instead, one month after another.
+Months must be taken in order, but within a month all teams move at once: each tells its opponents
+its rating, and works out its own change from what it hears. That is one shuffle for each month.
 """
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import match_day
-from scorebook.functions.values import or_blank, sums
-from scorebook.operators.components import both_directions, connected_components
-from scorebook.operators.scratch import materialize
-from scorebook.operators.shipping import ship_with_tasks
-from scorebook.operators.skew import task_row_limit
+from scorebook.functions.values import or_blank, or_empty, or_zero, sums
+from scorebook.operators.components import both_directions
+from scorebook.operators.scratch import materialize, materialize_measured
 from scorebook.reports.fixtures import decided_matches
 
-ship_with_tasks(__name__)
-
 START_RATING = 1500.0
 POINTS_AT_STAKE = 20.0
 # A lead of this many points makes a win ten times as likely as a loss.
 TENFOLD_LEAD = 400.0
-
-RATINGS_DDL = "src STRING, rating_month STRING, played BIGINT, won BIGINT, rating DOUBLE"
+MONTHS_PER_JOB = 6
 
 
 def elo_ratings(match_info: DataFrame, innings: DataFrame) -> DataFrame:
@@ -36,22 +28,32 @@ def elo_ratings(match_info: DataFrame, innings: DataFrame) -> DataFrame:
     A team is a gender and a name. All matches of a month are judged by the ratings at its start,
     so their order does not matter and the changes add up to zero.
     """
-    meetings = materialize(_monthly_meetings(match_info, innings))
-    pools = connected_components(meetings).selectExpr("id AS src", "component AS pool")
-    meetings = materialize(meetings.join(pools, "src"))
-
-    sizes = meetings.groupBy("pool").count()
-    large = materialize(sizes.where(F.col("count") > task_row_limit(meetings.sparkSession)))
-    in_small = meetings.join(large, "pool", "left_anti")
-    parts = [in_small.groupBy("pool").applyInPandas(_rate_pool, RATINGS_DDL)]
-    parts += _rate_by_joins(meetings.join(large, "pool", "left_semi"))
+    fixtures = _monthly_meetings(match_info, innings).groupBy("src", "rating_month")
+    opponents = F.collect_list(F.struct("dst", "played")).alias("opponents")
+    fixtures, found = materialize_measured(
+        fixtures.agg(opponents, *sums("played", "won")), months=F.collect_set("rating_month")
+    )
+    months = sorted(found["months"])
+
+    # `ratings` lists a team's rating before the months of a job, and after each of them.
+    teams = fixtures.select("src").distinct().withColumn("ratings", F.lit([START_RATING]))
+    results = [fixtures.withColumn("rating", F.lit(START_RATING)).limit(0)]
+    for first in range(0, len(months), MONTHS_PER_JOB):
+        span = months[first : first + MONTHS_PER_JOB]
+        teams = teams.withColumn("ratings", F.slice("ratings", -1, 1))
+        for month in span:
+            teams = _after_month(teams, fixtures.where(F.col("rating_month") == month))
+        teams = materialize(teams)
+        rating = F.get("ratings", F.array_position(F.lit(span), F.col("rating_month")).cast("int"))
+        rated = fixtures.where(F.col("rating_month").isin(span)).join(teams, "src")
+        results.append(rated.select(*fixtures.columns, rating.alias("rating")))
 
     side = F.from_json("src", "gender STRING, team STRING").alias("side")
-    ratings = reduce(DataFrame.unionByName, parts).select(side, "*")
+    ratings = reduce(DataFrame.unionByName, results).select(side, "*")
     return ratings.select("side.*", "rating_month", "played", "won", "rating")
 
 
-def expected_share(own: Column | np.ndarray, other: Column | np.ndarray) -> Column | np.ndarray:
+def expected_share(own: Column, other: Column) -> Column:
     """The share of its matches that a team rated `own` should win against one rated `other`."""
     return 1 / (1 + 10 ** ((other - own) / TENFOLD_LEAD))
 
@@ -75,33 +77,28 @@ def _monthly_meetings(match_info: DataFrame, innings: DataFrame) -> DataFrame:
     )
 
 
-def _rate_pool(meetings: pd.DataFrame) -> pd.DataFrame:
-    own, teams = pd.factorize(meetings["src"])
-    other = teams.get_indexer(meetings["dst"])
-    played, won = meetings["played"].to_numpy(), meetings["won"].to_numpy()
-    ratings, after_month = np.full(len(teams), START_RATING), np.empty(len(meetings))
-    for _, rows in sorted(meetings.groupby("rating_month").indices.items()):
-        expected = played[rows] * expected_share(ratings[own[rows]], ratings[other[rows]])
-        np.add.at(ratings, own[rows], POINTS_AT_STAKE * (won[rows] - expected))
-        after_month[rows] = ratings[own[rows]]
-    months = meetings.assign(rating=after_month).groupby(["src", "rating_month"], as_index=False)
-    return months.agg({"played": "sum", "won": "sum", "rating": "first"})
-
-
-def _rate_by_joins(meetings: DataFrame) -> list[DataFrame]:
-    months = meetings.agg(F.collect_set("rating_month")).first()[0]
-    ratings = meetings.select("src").distinct().withColumn("rating", F.lit(START_RATING))
-    results = []
-    for month in sorted(months):
-        now = meetings.where(F.col("rating_month") == month)
-        now = now.join(ratings.toDF("src", "own"), "src").join(ratings.toDF("dst", "other"), "dst")
-        surprise = F.col("won") - F.col("played") * expected_share(F.col("own"), F.col("other"))
-        outcomes = now.groupBy("src", "rating_month").agg(
-            *sums("played", "won"), F.sum(surprise).alias("surprise")
-        )
-        change = F.coalesce(POINTS_AT_STAKE * F.col("surprise"), F.lit(0.0))
-        state = ratings.join(outcomes, "src", "left").withColumn("rating", F.col("rating") + change)
-        state = materialize(state.drop("surprise"))
-        results.append(state.where(F.col("played").isNotNull()))
-        ratings = state.select("src", "rating")
-    return results
+def _after_month(teams: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Append each team's next rating. A team hears once from each opponent, however often met."""
+    latest = F.element_at("ratings", -1)
+
+    def message(to: Column, ratings: Column, heard: Column) -> Column:
+        return F.struct(to.alias("src"), ratings.alias("ratings"), heard.alias("heard"))
+
+    def to_opponent(fixture: Column) -> Column:
+        news = F.struct(latest.alias("rating"), fixture.played.alias("played"))
+        return message(fixture.dst, F.lit(None), news.withField("won", F.lit(0)))
+
+    def changed(own: Column) -> Column:
+        def add(surprise: Column, news: Column) -> Column:
+            return surprise + news.won - news.played * expected_share(own, news.rating)
+
+        return own + POINTS_AT_STAKE * F.aggregate(F.sort_array("heard"), F.lit(0.0), add)
+
+    wins = F.struct(latest.alias("rating"), F.lit(0).alias("played"), or_zero("won"))
+    to_itself = message(F.col("src"), F.col("ratings"), wins)
+    messages = F.concat(F.array(to_itself), F.transform(or_empty("opponents"), to_opponent))
+    received = teams.join(fixtures, "src", "left").select(F.inline(messages)).groupBy("src")
+    received = received.agg(
+        F.max("ratings").alias("ratings"), F.collect_list("heard").alias("heard")
+    )
+    return received.select("src", F.array_append("ratings", changed(latest)).alias("ratings"))
