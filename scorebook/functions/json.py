@@ -1,24 +1,65 @@
-"""Reading loosely typed JSON values."""
+"""Reading loosely typed JSON values.
+
+Spark reads any value into a string field as its JSON text, where it looks the same as a string with
+that content. So before a document is parsed, `mark_strings` puts a mark in front of the strings
+that begin like another kind of value. The other functions take values read after that.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scorebook.functions.values import let
+
+MARK = "\0"
+# In valid JSON a quote before these characters opens a string, unless it is escaped.
+AMBIGUOUS_OPENING = r'"(?=[\[{0-9-]|true"|false"|\\u00(?:00|2[dD]|3[0-9]|[57][bB]))(?<!\\")'
+NOT_A_STRING = r"\A(?:[\[{0-9-]|(?:true|false)\z)"
+MARKED_OPENING = r'"(?<!\\")\\u0000'
+
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+# How deeply the values between two occurrences of a key may nest for `hide_overridden` to see them.
+SKIPPED_DEPTH = 24
+
+
+def mark_strings(body: Column) -> Column:
+    """JSON text with the mark before each string that begins like another value, or with it."""
+    return F.regexp_replace(body, AMBIGUOUS_OPENING, r'"\\u0000')
+
+
+def unmarked(text: Column) -> Column:
+    """A string or a key as it was written."""
+    return F.when(text.startswith(MARK), F.substr(text, F.lit(2))).otherwise(text)
+
 
 def text_field(value: Column) -> Column:
-    """A text field in which an empty list, like null, stands for a missing value."""
-    return F.when(value != "[]", value)
+    """A string as written, null for null or an empty list, and the JSON text of any other value."""
+    first = F.ascii(value)
+    return (
+        F.when(~first.isin(*map(ord, (MARK, "[", "{"))), value)
+        .when(first == ord(MARK), F.substr(value, F.lit(2)))
+        .when(~value.rlike(r"\A\[\s*\]\z"), F.regexp_replace(value, MARKED_OPENING, '"'))
+    )
 
 
 def name_of(person: Column) -> Column:
-    """The name in a variant that is either the name itself or an object with a `name`."""
-    is_text = F.schema_of_variant(person) == "STRING"
-    return F.when(is_text, F.try_variant_get(person, "$", "string")).otherwise(
-        text_field(F.try_variant_get(person, "$.name", "string"))
-    )
+    """The name in a value that is either the name itself or an object with a `name`."""
+    name = F.when(person.startswith("{"), F.from_json(person, "name STRING")["name"])
+    return let(name.when(~person.rlike(NOT_A_STRING), person), text_field)
+
+
+def counts_in(counts: Column, keys: Iterable[str]) -> Column:
+    """A struct of the whole numbers under `keys` in an object; null for anything else."""
+    schema = ", ".join(f"{key} INT" for key in keys)
+    return F.when(counts.startswith("{"), F.from_json(counts, schema))
 
 
-def count_in(counts: Column, key: str) -> Column:
-    """The whole number under `key` in a variant object; 0 for any other shape or value."""
-    value = F.try_variant_get(counts, f"$.{key}", "variant")
-    whole = F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
-    return F.coalesce(whole, F.lit(0))
+def hide_overridden(body: Column, keys: Iterable[str]) -> Column:
+    """JSON text in which each of `keys` is renamed to "" wherever its object repeats it later."""
+    plain = inside = rf'[^"\[\]{{}}]++|{STRING}'
+    for _ in range(SKIPPED_DEPTH):
+        inside = rf"{plain}|[\[{{](?:{inside})*+[\]}}]"
+    again = r"\1\s*+:"
+    key = rf'(?<!\\)("(?:{"|".join(keys)})")'
+    return F.regexp_replace(body, rf"{key}(?=\s*+:(?:(?!{again})(?:{inside}))*+{again})", '""')

@@ -1,8 +1,10 @@
 """Schema drift: which JSON paths occur in arriving files, and with which kinds of value."""
 
+import heapq
 import json
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,10 @@ ship_with_tasks(__name__)
 # The keys of this object are people's names, not fields.
 PEOPLE_PATH = "$.info.registry.people"
 
+# A string, a stretch without quotes and brackets, or any other character.
+TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[^"\[\]{}]+|.', re.DOTALL)
+OUTPUT_BATCH_BYTES = 4 << 20
+
 KINDS = {
     dict: "object",
     list: "array",
@@ -54,36 +60,70 @@ def field_census(files: DataFrame) -> DataFrame:
 
 
 def _tally_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tallies, held = [], 0
     for batch in batches:
-        tallies = [
-            (file_id, path.encode(errors="replace").decode(), KINDS[kind], count)
-            for file_id, body in zip(batch["file_id"].to_pylist(), batch["body"])
-            for path, kind, count in _tally(_object_in(body.as_py()))
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(tallies, TALLY_ARROW_TYPE))
+        for file_id, body in zip(batch["file_id"].to_pylist(), batch["body"]):
+            for path, kind, count in _tally(_object_in(body.as_py())):
+                tallies.append((file_id, path.encode(errors="replace"), KINDS[kind], count))
+                if (held := held + len(path)) >= OUTPUT_BATCH_BYTES:
+                    yield pa.RecordBatch.from_struct_array(pa.array(tallies, TALLY_ARROW_TYPE))
+                    tallies, held = [], 0
+    yield pa.RecordBatch.from_struct_array(pa.array(tallies, TALLY_ARROW_TYPE))
 
 
 def _object_in(body: bytes) -> dict:
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
     try:
-        value = json.loads(body.decode(), parse_int=float, parse_constant=refuse)
-    except (ValueError, RecursionError):
+        try:
+            value = _load(body.decode())
+        except RecursionError:
+            value = _load_without_recursion(body.decode())
+    except ValueError:
         return {}
     return value if isinstance(value, dict) else {}
 
 
+def _load(text: str, inner_values: Sequence = ()) -> object:
+    """Parse JSON in which each `NaN` stands for the next of `inner_values`."""
+    waiting = list(reversed(inner_values))
+
+    def inner(constant: str) -> object:
+        if not waiting:
+            raise ValueError(f"{constant} is not JSON")
+        return waiting.pop()
+
+    return json.loads(text, parse_int=float, parse_constant=inner)
+
+
+def _load_without_recursion(text: str) -> object:
+    """Parse every list and object on its own as it closes, with placeholders for those inside."""
+    open_values = [([], [])]
+    for token in TOKEN.findall(text):
+        if token in ("[", "{"):
+            open_values.append(([], []))
+        open_values[-1][0].append(token)
+        if token in ("]", "}") and len(open_values) > 1:
+            tokens, inner_values = open_values.pop()
+            open_values[-1][0].append(" NaN ")
+            open_values[-1][1].append(_load("".join(tokens), inner_values))
+    tokens, inner_values = open_values[-1]
+    return _load("".join(tokens), inner_values)
+
+
 def _tally(document: dict) -> Iterator[tuple[str, type, int]]:
-    """Visit all values at one path together, so that a path is spelled out once, not per value."""
-    counts = Counter()
-    pending = list(_children("$", [document]))
+    """Visit all values at one path together, so that a path is spelled out once, not per value.
+
+    Shorter paths come first, so keys that spell the same path in different ways are found together.
+    """
+    values_at, pending = {"$": [document]}, [(1, "$")]
     while pending:
-        path, values = pending.pop()
-        for kind, count in Counter(map(type, values)).items():
-            counts[path, kind] += count
-        pending.extend(_children(path, values))
-    return ((path, kind, count) for (path, kind), count in counts.items())
+        _, path = heapq.heappop(pending)
+        values = values_at.pop(path)
+        if path != "$":
+            yield from ((path, kind, count) for kind, count in Counter(map(type, values)).items())
+        for child, found in _children(path, values):
+            if child not in values_at:
+                heapq.heappush(pending, (len(child), child))
+            values_at.setdefault(child, []).extend(found)
 
 
 def _children(path: str, values: list) -> Iterator[tuple[str, list]]:

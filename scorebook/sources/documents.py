@@ -5,9 +5,22 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.json import count_in, name_of, text_field
-from scorebook.functions.values import computed_once, or_blank, or_empty, or_zero
-from scorebook.schemas import BALL_FIELDS, CHECKED_BALL_FIELDS, DOCUMENT_FIELDS, EXTRA_KINDS
+from scorebook.functions.json import (
+    counts_in,
+    hide_overridden,
+    mark_strings,
+    name_of,
+    text_field,
+    unmarked,
+)
+from scorebook.functions.values import computed_once, let, or_blank, or_empty, or_zero
+from scorebook.schemas import (
+    BALL_FIELDS,
+    CHECKED_BALL_FIELDS,
+    DOCUMENT_FIELDS,
+    EXTRA_KINDS,
+    TYPED_KEYS,
+)
 
 DOCUMENT_SUFFIX = ".json"
 DOCUMENT_PARTS = ("heading", "people", "innings", "balls")
@@ -19,6 +32,7 @@ STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 
 
@@ -38,8 +52,6 @@ def parse_documents(files: DataFrame, parts: tuple[str, ...] = DOCUMENT_PARTS) -
     lists the registry's name and identifier pairs; `innings` lists teams and targets; `balls` lists
     all balls of the match in playing order, with players by name. Bad input never raises an error.
     """
-    # A repeated key counts with its last value everywhere else; this extends that to variants.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed, status, document, *columns = _parsing_steps(parts)
     judged = files.select("*", parsed).select("*", status).select("*", document)
     return judged.select(*files.columns, "status", *columns)
@@ -86,9 +98,20 @@ def _mark() -> Column:
 
 
 def _parse(fields: str) -> Column:
-    wrapped = F.concat(F.lit('{"items":'), _enclosed_body(), F.lit("}"))
+    """Of a repeated key the last value counts, but Spark rejects an earlier one of the wrong kind.
+
+    So a body that does not fit is parsed once more, without the values that later ones override.
+    """
+    wrapped = F.concat(F.lit('{"items":'), mark_strings(_enclosed_body()), F.lit("}"))
     schema = f"items ARRAY<STRUCT<mark STRING, {fields}>>, unparsed STRING"
-    return F.from_json(wrapped, schema, STRICT_JSON)
+    again = F.from_json(hide_overridden(wrapped, TYPED_KEYS), schema, STRICT_JSON)
+    first = F.from_json(wrapped, schema, STRICT_JSON)
+    return let(first, lambda parsed: F.when(_fits_layout(parsed), parsed).otherwise(again))
+
+
+def _fits_layout(parsed: Column) -> Column:
+    items = parsed["items"]
+    return parsed.unparsed.isNull() & F.get(items, 1).isNotNull() & _between_marks(items.mark)
 
 
 def _between_marks(items: Column) -> Column:
@@ -99,17 +122,12 @@ def _between_marks(items: Column) -> Column:
 
 def _status(path: Column, parsed: Column) -> Column:
     body = F.col("body")
-    fits_layout = (
-        parsed.unparsed.isNull()
-        & F.get(parsed["items"], 1).isNotNull()
-        & _between_marks(parsed["items"].mark)
-    )
-    # Only bodies that failed reach the second, untyped parse.
+    # Only bodies that failed reach this untyped parse.
     is_one_value = _between_marks(F.from_json(_enclosed_body(), "ARRAY<STRING>", STRICT_JSON))
     return (
         F.when(~path.endswith(DOCUMENT_SUFFIX), SKIPPED)
         .when(~F.is_valid_utf8(body), "malformed")
-        .when(fits_layout, OK)
+        .when(_fits_layout(parsed), OK)
         .when(body.isNull() | ~body.rlike(r"[^ \t\r\n]"), "empty")
         .when(~is_one_value, "malformed")
         .when(~body.rlike(r"\A[ \t\r\n]*\{"), "not_object")
@@ -155,8 +173,12 @@ def _people(registry: Column) -> Column:
         names, lambda name: F.element_at(F.filter(entries, lambda entry: entry.key == name), -1)
     )
     once = F.when(F.size(names) == F.size(registry), entries).otherwise(last_entries)
-    pairs = or_empty(F.filter(once, lambda entry: entry.value.isNotNull()))
-    return pairs.cast("ARRAY<STRUCT<name STRING, registry STRING>>")
+    pairs = F.transform(once, _registry_pair)
+    return or_empty(F.filter(pairs, lambda pair: pair.registry.isNotNull()))
+
+
+def _registry_pair(entry: Column) -> Column:
+    return F.struct(unmarked(entry.key).alias("name"), text_field(entry.value).alias("registry"))
 
 
 def _innings(innings: Column) -> Column:
@@ -169,21 +191,22 @@ def _innings(innings: Column) -> Column:
 
 def _balls_of_innings(innings: Column, innings_index: Column) -> Column:
     def balls_of_over(over: Column, over_index: Column) -> Column:
-        return F.transform(
-            or_empty(over.deliveries),
-            lambda ball, ball_index: F.struct(
+        def placed(ball: Column, ball_index: Column) -> Column:
+            place = (
                 (innings_index + 1).alias("innings_no"),
                 (over_index + 1).alias("over_pos"),
                 (ball_index + 1).alias("ball_pos"),
                 or_zero(over["over"]).alias("over"),
-                *_ball_fields(ball),
-            ),
-        )
+            )
+            extras = counts_in(ball.extras, EXTRA_KINDS.values())
+            return let(extras, lambda counts: F.struct(*place, *_ball_fields(ball, counts)))
+
+        return F.transform(or_empty(over.deliveries), placed)
 
     return F.flatten(F.transform(or_empty(innings.overs), balls_of_over))
 
 
-def _ball_fields(ball: Column) -> list[Column]:
+def _ball_fields(ball: Column, extras: Column) -> list[Column]:
     first_wicket = F.get(ball.wickets, 0)
     return [
         name_of(ball.batter).alias("batter"),
@@ -193,6 +216,6 @@ def _ball_fields(ball: Column) -> list[Column]:
         text_field(F.get(first_wicket.fielders, 0)["name"]).alias("fielder"),
         or_zero(ball.runs.batter).alias("runs_batter"),
         or_zero(ball.runs.total).alias("runs_total"),
-        *(count_in(ball.extras, key).alias(column) for column, key in EXTRA_KINDS.items()),
+        *(or_zero(extras[key]).alias(column) for column, key in EXTRA_KINDS.items()),
         or_empty(ball.wickets).alias("wickets"),
     ]
