@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize
-from scorebook.operators.skew import shuffle_width
 from scorebook.sources.archives import unpack_archives
 from scorebook.sources.documents import DOCUMENT_PARTS, is_readable, is_rejected, parse_documents
 
@@ -40,13 +39,12 @@ def stage_files(files: DataFrame, *parts: str) -> DataFrame:
 def stage_archives(archives: DataFrame) -> DataFrame:
     """Stage the entries of `unpack_archives`. The `content` is kept for rejected members only.
 
-    Members are redistributed before they are parsed, so a large archive keeps all tasks busy.
+    A member is parsed by the task that inflates it, so its text is never shuffled.
     """
-    order = ("archive_id", "member_no")
-    entries = unpack_archives(archives).repartition(shuffle_width(archives.sparkSession), *order)
+    entries = unpack_archives(archives)
     parsed = parse_documents(entries.selectExpr("*", "member AS path", "string(content) AS body"))
     parsed = parsed.withColumn("content", F.when(is_rejected(), F.col("content")))
-    return _stage(parsed.drop("path", "body"), *order)
+    return _stage(parsed.drop("path", "body"), "archive_id", "member_no")
 
 
 def distinct_documents(staged: DataFrame) -> DataFrame:

@@ -1,20 +1,51 @@
-"""Folders of loose match files or ZIP archives, numbered in path order."""
+"""Folders of loose match files or ZIP archives, numbered in path order.
 
+Spark's own readers skip empty files and names that start with `_` or `.`. A failed download often
+looks like that and must be reported, so tasks list and read the folders themselves.
+"""
+
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorebook.operators.ordering import in_order
+from scorebook.operators.scratch import materialize, materialize_measured
+from scorebook.operators.shipping import ship_with_tasks
+from scorebook.operators.skew import shuffle_width
+from scorebook.sources.filesystem import Location
+from scorebook.sources.task_files import locate
+
+ship_with_tasks(__name__)
+
+# A table store keeps its listings in this folder. They are JSON files, but not matches.
+VERSIONS_FOLDER = "_versions"
+# Marks a `file_id` that is only the position in a listing.
+POSITIONAL = "positional"
+OUTPUT_BATCH_BYTES = 16 << 20
+
+LISTING = pa.schema(
+    {
+        "path": pa.string(),
+        "is_folder": pa.bool_(),
+        "size": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
+)
 
 
 def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `.json` files below `folder` in the shape of `match_files`, numbered from 1 by path."""
-    files = _scan(spark, folder, "*.json")
-    numbers = in_order(files.select("path"), [], ["path"]).numbered("file_id").rows
-    return files.join(numbers, "path").select(
-        "file_id",
+    files = _numbered(spark, folder, ".json").repartition(shuffle_width(spark), "number")
+    return files.select(
+        F.col("number").alias("file_id", metadata={POSITIONAL: True}),
         "path",
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
+        "modified_at",
+        F.arrow_udf(_contents, "binary")("path").cast("string").alias("body"),
     )
 
 
@@ -23,15 +54,57 @@ def list_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Their content is not read here, so an archive can be of any size.
     """
-    files = _scan(spark, folder, "*.zip").select("path", F.col("length").alias("size"))
-    numbered = in_order(files, [], ["path"]).numbered("archive_id").rows
-    return numbered.select("archive_id", "path", "size")
+    return _numbered(spark, folder, ".zip").selectExpr("number AS archive_id", "path", "size")
+
 
+def has_lasting_ids(files: DataFrame) -> bool:
+    """Whether `file_id` stays with a file. In a folder the numbers shift when one is added."""
+    return POSITIONAL not in files.schema["file_id"].metadata
 
-def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+
+def _numbered(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """List the tree one level at a time, with the folders of a level divided between tasks."""
+    root = F.lit(Location(spark, folder).qualified()).alias("path")
+    folders, levels, file_count = spark.range(0, 1, numPartitions=1).select(root), [], 0
+    while True:
+        level = folders.mapInArrow(partial(_list, suffix), from_arrow_schema(LISTING))
+        level, found = materialize_measured(level, all=F.count("*"), deeper=F.count_if("is_folder"))
+        levels.append(level.where("NOT is_folder"))
+        file_count += found["all"] - found["deeper"]
+        if not found["deeper"]:
+            break
+        folders = level.where("is_folder").repartition(shuffle_width(spark), "path")
     # A mistyped folder must not be taken for an order to empty the tables.
-    if files.select("path").isEmpty():
-        raise FileNotFoundError(f"no {pattern} file at or below {folder}")
-    return files
+    if not file_count:
+        raise FileNotFoundError(f"no *{suffix} file at or below {folder}")
+    files = reduce(DataFrame.unionByName, levels)
+    return materialize(in_order(files, [], ["path"]).numbered("number").rows)
+
+
+def _list(suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+        filesystem, path = locate(uri)
+        entries = [filesystem.get_file_info(path)]
+        if entries[0].type == FileType.Directory:
+            entries = filesystem.get_file_info(FileSelector(path))
+        wanted = [
+            (uri + entry.path.removeprefix(path), not entry.is_file, entry.size, entry.mtime)
+            for entry in entries
+            if (entry.is_file and entry.path.endswith(suffix))
+            or (entry.type == FileType.Directory and entry.base_name != VERSIONS_FOLDER)
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(wanted, pa.struct(LISTING)))
+
+
+def _contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for paths in batches:
+        contents, held = [], 0
+        for uri in paths.to_pylist():
+            if held >= OUTPUT_BATCH_BYTES:
+                yield pa.array(contents, pa.binary())
+                contents, held = [], 0
+            filesystem, path = locate(uri)
+            with filesystem.open_input_file(path) as file:
+                contents.append(file.read())
+            held += len(contents[-1])
+        yield pa.array(contents, pa.binary())

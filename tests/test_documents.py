@@ -18,7 +18,15 @@ from tests.support.brute_force import (
     people_of,
 )
 from tests.support.graphs import components_of
-from tests.support.tables import assert_same_rows, grouped, read_table, rows_of, tuples_of
+from tests.support.invented import file_row
+from tests.support.tables import (
+    assert_same_rows,
+    grouped,
+    read_table,
+    rows_of,
+    tuples_of,
+    write_tables,
+)
 
 # Made-up bodies, many of them corrupted on purpose.
 BODIES_BY_STATUS = {
@@ -28,6 +36,10 @@ BODIES_BY_STATUS = {
         '{"info": {"season": 2019, "city": {"any": "shape"}}}',
         '{"mark": 1, "items": [], "unparsed": 2}',
         '{"info": {"overs": 1, "overs": 2147483647}}',
+        '{"info": {"overs": "x", "overs": 20}}',
+        '{"innings": [7], "info": {"dates": {"a": ["]"]}, "x": {}, "dates": []}, "innings": []}',
+        '{"unknown": ' + "[" * 30_000 + "]" * 30_000 + "}",
+        '{"unknown": ' + "9" * 2_000 + "}",
         '{"innings": [{"overs": [{"deliveries": [{"batter": [1], "extras": "x"}]}]}]}',
         '{"innings": [{"overs": [{"deliveries": [{"extras": {"wides": 1, "wides": 2}}]}]}]}',
     ],
@@ -42,6 +54,8 @@ BODIES_BY_STATUS = {
         '{"a": NaN}',
         '{"a": 01}',
         '{"a": 1,}',
+        '{"a"["b"]}',
+        '{"info": {"overs": tru, "overs": 20}}',
         '{"a": "raw\ttab"}',
         '{"info": {"overs": "twenty"}',
         " ",
@@ -51,6 +65,8 @@ BODIES_BY_STATUS = {
     "mistyped": [
         '{"info": []}',
         '{"info": {"overs": "20"}}',
+        '{"info": {"overs": 20, "overs": "x"}}',
+        '{"info": {"overs": "x", "other": {"overs": 1}, "city": "overs"}, "overs": 1}',
         '{"info": {"overs": ""}}',
         '{"info": {"overs": 20.5}}',
         '{"info": {"overs": true}}',
@@ -77,6 +93,25 @@ def test_each_body_gets_the_first_status_that_applies(spark, parts):
     assert_same_rows(parse_documents(files, parts).select("path", "body", "status"), cases)
 
 
+def test_values_are_told_apart_by_their_kind_and_not_by_their_text(spark):
+    people = {"A": [], "[B]": "[]", "C": None, "\0": "\0", "D": 7}
+    info = {"city": "[]", "venue": [], "season": ["[", 'a"['], "registry": {"people": people}}
+    balls = [
+        {"batter": '{"name": "A"}', "bowler": "[]", "extras": '{"wides": 1}'},
+        {"batter": {"name": "[]"}, "bowler": [], "extras": {"byes": "2", "x": [], "wides": 1}},
+    ]
+    body = json.dumps({"info": info, "innings": [{"overs": [{"deliveries": balls}]}]})
+    bodies = [body, body.replace('"[]"', r'"\u005b]"').replace(": []", ": [ ]")]
+    files = spark.createDataFrame([("m.json", body) for body in bodies], ["path", "body"])
+    for row in rows_of(parse_documents(files)):
+        heading = row["heading"]
+        assert (heading["city"], heading["venue"]) == ("[]", "")
+        assert json.loads(heading["season"]) == info["season"]
+        assert dict(map(dict.values, row["people"])) == {"[B]": "[]", "\0": "\0", "D": "7"}
+        found = [(b["batter"], b["bowler"], b["wides"], b["byes"]) for b in row["balls"]]
+        assert found == [('{"name": "A"}', "[]", 0, 0), ("[]", None, 1, 0)]
+
+
 def test_validation_sorts_every_file_and_keeps_its_body(spark, data_dir, tmp_path):
     verdicts = rows_of(documents.document_validation(spark, data_dir, str(tmp_path)))
     arrivals = Counter(row["file_id"] for row in read_table(data_dir, "match_files"))
@@ -184,6 +219,16 @@ def test_field_census(spark, data_dir):
     assert_same_rows(documents.document_field_census(spark, data_dir), expected)
 
 
+def test_the_census_has_no_limit_of_depth(spark, tmp_path):
+    # Under a key that is then repeated, so that the deep paths are not all spelled out.
+    deep = '{"a": ' + "[" * 200_000 + "%s" + "]" * 200_000 + ', "a": {"b": [1, "]"]}, "a.b": []}'
+    files = [file_row(n, deep % core) for n, core in enumerate(["1", "NaN", "1,", "[}", '"'])]
+    census = documents.document_field_census(spark, write_tables(tmp_path, match_files=files))
+    paths = [("$.a", "object", 1), ("$.a.b", "array", 2)]
+    paths += [("$.a.b[]", "number", 1), ("$.a.b[]", "string", 1)]
+    assert_same_rows(census, [(*path, 1, 0) for path in paths])
+
+
 def test_identity_clusters(spark, data_dir):
     stored = {(row["name"], row["registry"]) for row in read_table(data_dir, "players")}
     pairs = stored.union(*(people_of(f["document"]).items() for f in file_documents(data_dir)))
@@ -239,3 +284,12 @@ def test_a_folder_of_files_loads_in_path_order(spark, tmp_path):
     (tmp_path / "c.json").write_bytes(b'{"info": {"city": "\xff"}}')
     matches = documents.matches_flatten(spark, str(tmp_path))
     assert sorted(tuples_of(matches.select("id", "city"))) == [(1, "Fírst"), (2, "Last")]
+
+
+def test_hidden_and_empty_files_in_a_folder_get_a_verdict(spark, tmp_path):
+    for name, body in [("a.json", "{}"), ("_b.json", "{}"), (".c.json", "[]"), ("empty.json", "")]:
+        (tmp_path / name).write_text(body)
+    expected = [(1, "not_object"), (2, "ok"), (3, "ok"), (4, "empty")]
+    for _ in range(2):
+        verdicts = documents.document_validation(spark, str(tmp_path), str(tmp_path / "sorted"))
+        assert_same_rows(verdicts.select("file_id", "status"), expected)

@@ -4,7 +4,6 @@ import hashlib
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from scorebook.plans import documents, loads
@@ -87,7 +86,7 @@ def test_refresh_sets_bad_input_aside_and_replaces_everything(spark, awkward_dir
             (60, "a.json", "damaged_member", None),
         ],
     )
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         loads.warehouse_refresh_strict(spark, f"{empty_dir}/missing", store.folder)
     assert store.latest().number == first.number
 
@@ -135,7 +134,6 @@ def test_a_restarted_load_ends_like_an_unbroken_one(spark, awkward_dir, store):
     assert load_in_steps(store, TableFolder(spark, awkward_dir).match_archives, 2).number == 3
 
 
-@pytest.mark.thorough
 def test_an_archive_added_to_a_folder_is_the_only_one_loaded_next(spark, store, tmp_path):
     downloads = tmp_path / "downloads"
     downloads.mkdir()
@@ -146,6 +144,16 @@ def test_an_archive_added_to_a_folder_is_the_only_one_loaded_next(spark, store,
     assert_same_rows(version.match_info.select("id", "city"), [(1, "b"), (2, "a")])
 
 
+def test_every_archive_in_a_folder_gets_a_verdict(spark, store, tmp_path):
+    (tmp_path / "_2019").mkdir()
+    for name in ("a.zip", "_b.zip", "_2019/.c.zip"):
+        (tmp_path / name).write_bytes(zip_of([("m.json", "{}")]))
+    (tmp_path / "empty.zip").touch()
+    verdicts = loads.warehouse_refresh_strict(spark, str(tmp_path), store.folder)
+    expected = [(1, "loaded"), (2, "loaded"), (3, "loaded"), (4, "unreadable")]
+    assert_same_rows(verdicts.select("archive_id", "status"), expected)
+
+
 def test_the_whole_run_reports_on_what_it_loaded(spark, small_dir, store, tmp_path):
     load = Load().add(archive_documents(archive_members(small_dir)))
     loaded = write_tables(tmp_path / "loaded", **{name: load.table(name) for name in STORED_TABLES})
