@@ -173,7 +173,7 @@ def run_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_runs_added(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that each batter added and each bowler saved, beyond what was expected."""
+    """The runs that players added or saved in first innings of decided limited-overs matches."""
     return expectancy.runs_added(open_tables(spark, data_dir))
 
 

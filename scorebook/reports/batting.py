@@ -8,6 +8,7 @@ from scorebook.functions.values import or_blank, or_zero, sums
 from scorebook.ingest.lookup import names_by
 from scorebook.operators.ordering import in_order, top_per_group
 from scorebook.operators.scratch import materialize
+from scorebook.operators.skew import salted_join
 from scorebook.reports.fixtures import by_innings, by_match
 
 MILESTONES = (50, 100)
@@ -35,11 +36,8 @@ def top_strike_rates(
     """
     matches = by_match(match_info).where(F.col("season") == str(season))
     in_season = by_innings(innings).join(matches, "match_id", "left_semi").select("inning_id")
-    knocks = deliveries.groupBy("inning_id", "batter_id").agg(
-        F.count("*").alias("balls"), F.sum("runs_batter").alias("runs")
-    )
-    faced = knocks.join(in_season, "inning_id").groupBy("batter_id")
-    rates = faced.agg(strike_rate(F.sum("runs"), F.sum("balls")).alias("strike_rate"))
+    faced = deliveries.join(in_season, "inning_id", "left_semi").groupBy("batter_id")
+    rates = faced.agg(strike_rate(F.sum("runs_batter"), F.count("*")).alias("strike_rate"))
     named = rates.join(names_by(players, "batter_id", "player_name"), "batter_id")
     leaders = named.orderBy(F.desc("strike_rate"), "player_name").limit(limit)
     return leaders.select("player_name", "strike_rate")
@@ -85,8 +83,9 @@ def batting_scorecards(deliveries: DataFrame, players: DataFrame) -> DataFrame:
     dismissals = dismissals.groupBy("inning_id", "player_id").agg(
         F.max_by(or_blank(F.col("wicket_kind")), "id").alias("how_out")
     )
-    cards = lines.rows.join(dismissals, ["inning_id", "player_id"], "left")
-    return cards.join(names_by(players, "player_id", "name"), "player_id", "left").select(
+    cards = materialize(lines.rows.join(dismissals, ["inning_id", "player_id"], "left"))
+    names = names_by(players, "player_id", "name")
+    return salted_join(cards, names, "player_id", "left", spread_by="inning_id").select(
         "inning_id",
         "player_id",
         "name",
@@ -164,7 +163,7 @@ def milestones(deliveries: DataFrame, match_info: DataFrame) -> DataFrame:
     fastest_first = Window.partitionBy("match_type", "milestone").orderBy("balls_taken")
     faster = F.sum("count").over(fastest_first) - F.col("count")
     ranks = reached.groupBy(speed).count().select(*speed, (faster + 1).alias("speed_rank"))
-    return reached.join(ranks, speed).select(
+    return salted_join(reached, ranks, speed, spread_by="ball_id").select(
         *knock, "milestone", "ball_id", "balls_taken", "match_type", "speed_rank"
     )
 
@@ -173,15 +172,21 @@ def survival_curves(deliveries: DataFrame, match_info: DataFrame) -> DataFrame:
     """Per format and gender, the chance that a batter gets past each score on which a knock ended.
 
     This is the Kaplan-Meier estimate. A knock that ended without a dismissal counts as at risk up
-    to its score, but not as a failure, so unfinished innings do not drag the curve down.
+    to its score, but not as a failure, so unfinished innings do not drag the curve down. Everyone
+    who came to the crease has a knock, also without facing a ball.
     """
-    outs = deliveries.where(is_dismissal()).selectExpr("inning_id", "player_out AS batter_id")
-    outs = outs.distinct().withColumn("out", F.lit(True))
+    out = F.when(is_dismissal(), F.col("player_out"))
+    roles = F.posexplode(F.array("batter_id", "non_striker_id", out)).alias("role", "player_id")
+    at_crease = deliveries.select("inning_id", "match_id", bat_runs().alias("scored"), roles)
+    knocks = at_crease.dropna(subset="player_id").groupBy("inning_id", "match_id", "player_id")
+    knocks = knocks.agg(
+        F.sum(F.when(F.col("role") == 0, F.col("scored")).otherwise(0)).alias("runs"),
+        F.bool_or(F.col("role") == 2).alias("out"),
+    )
     curve = ["match_type", "gender"]
     formats = by_match(match_info).select("match_id", *map(or_blank, curve))
-    knocks = batting_totals(deliveries, "inning_id", "match_id").join(formats, "match_id")
-    endings = knocks.join(outs, ["inning_id", "batter_id"], "left").groupBy(*curve, "runs")
-    endings = endings.agg(F.count("*").alias("ended"), F.count("out").alias("dismissed"))
+    endings = knocks.join(formats, "match_id").groupBy(*curve, "runs")
+    endings = endings.agg(F.count("*").alias("ended"), F.count_if("out").alias("dismissed"))
 
     one_row_per_score = Window.partitionBy(curve)
     at_risk = F.sum("ended").over(one_row_per_score.orderBy(F.desc("runs")))

@@ -12,6 +12,7 @@ from scorebook.functions.values import or_zero
 from scorebook.ingest.lookup import names_by
 from scorebook.operators.ordering import OrderedGroups
 from scorebook.operators.scratch import materialize
+from scorebook.operators.skew import HotKeys, salted_join
 from scorebook.reports.innings import decided_first_innings, innings_scores, running_score
 from scorebook.sources.tables import Tables
 
@@ -28,19 +29,25 @@ def run_expectancy(match_info: DataFrame, innings: DataFrame, deliveries: DataFr
 
 
 def runs_added(tables: Tables) -> DataFrame:
-    """The runs that each batter added, and each bowler saved, compared with what was expected.
+    """The runs that each batter added, and each bowler saved, in first innings.
+
+    The balls are those of `run_expectancy`: first innings of limited-overs matches with a winner.
+    A chase ends at its target and other innings can be cut short, so runs to come mean less there.
 
     A ball is worth its runs plus the change in the runs expected to come. Unlike a strike rate,
     that charges for a wicket, and more for an early one than for a late one.
     """
     balls = _first_innings_balls(tables.match_info, tables.innings, tables.deliveries)
-    balls = balls.lag(-1, next_situation=_situation()).rows.select(
-        "batter_id", "bowler_id", "runs_total", _situation(), "next_situation", _runs_to_come()
+    balls = balls.lag(-1, next_situation=_situation()).rows
+    people = "batter_id", "bowler_id"
+    balls = materialize(
+        balls.select("id", *people, "runs_total", _situation(), "next_situation", _runs_to_come())
     )
-    balls = materialize(balls)
-    worth = materialize(balls.groupBy("situation").agg(F.avg("to_come").alias("before")))
-    balls = balls.join(worth, "situation")
-    balls = balls.join(worth.toDF("next_situation", "after"), "next_situation", "left")
+    worth = balls.groupBy("situation").agg(F.avg("to_come"), F.count("*").alias("balls"))
+    worth, common = HotKeys.written_with(worth, "situation", "balls")
+    for key, value in (("situation", "before"), ("next_situation", "after")):
+        valued = worth.drop("balls").toDF(key, value)
+        balls = salted_join(balls, valued, key, "left", spread_by="id", sized_by=common)
 
     gain = team_runs() + or_zero("after") - F.col("before")
     credits = (

@@ -96,15 +96,24 @@ def scoreboard(deliveries: DataFrame, innings: DataFrame) -> DataFrame:
 
 
 def over_summaries(deliveries: DataFrame) -> DataFrame:
-    """Each numbered over of each innings, and the score once it was complete."""
-    overs = deliveries.where(F.col("over").isNotNull()).groupBy("inning_id", "over")
-    overs = overs.agg(
+    """Each over of each innings, and the score once it was complete.
+
+    A ball without a number belongs to the over that began last before it, or else to over 0.
+    """
+    over, totals = F.col("over"), ("legal_balls", "runs", "extras", "wickets")
+    stray = F.when(over.isNull(), F.col("id")).alias("stray")
+    pieces = deliveries.groupBy("inning_id", over, stray).agg(
+        F.min("id").alias("first_id"),
         F.count_if(is_legal_ball()).alias("legal_balls"),
         F.sum(team_runs()).alias("runs"),
         F.sum("runs_extra").alias("extras"),
         F.sum("wicket").alias("wickets"),
     )
-    in_turn = in_order(overs, ["inning_id"], ["over"], sized_by=deliveries)
+    pieces = materialize(pieces)
+    opening = F.when(over.isNotNull(), F.struct("first_id", over))
+    placed = in_order(pieces, ["inning_id"], ["first_id"]).running_max(current=opening).rows
+    overs = placed.groupBy("inning_id", or_zero(F.col("current.over")).alias("over"))
+    in_turn = in_order(overs.agg(*sums(*totals)), ["inning_id"], ["over"], sized_by=pieces)
     return in_turn.running_sum(score="runs", wickets_down="wickets").rows
 
 

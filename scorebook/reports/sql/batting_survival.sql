@@ -1,18 +1,21 @@
 -- The Kaplan-Meier chance of getting past each score, per format and gender.
-WITH knocks AS (
-    SELECT coalesce(match_type, '') AS match_type, coalesce(gender, '') AS gender, inning_id, batter_id,
-           sum(coalesce(runs_batter, 0))::BIGINT AS score
-    FROM deliveries JOIN match_info AS m ON m.id = match_id
-    WHERE batter_id IS NOT NULL
-    GROUP BY 1, 2, inning_id, batter_id, match_id
+WITH at_crease AS (
+    SELECT inning_id, match_id, batter_id AS player_id, runs_batter AS runs, false AS was_out
+    FROM deliveries
+    UNION ALL
+    SELECT inning_id, match_id, non_striker_id, 0, false FROM deliveries
+    UNION ALL
+    SELECT inning_id, match_id, player_out, 0, true FROM deliveries
+    WHERE wicket = 1 AND wicket_kind IS DISTINCT FROM 'retired hurt'
+), knocks AS (
+    SELECT coalesce(match_type, '') AS match_type, coalesce(gender, '') AS gender,
+           sum(coalesce(runs, 0))::BIGINT AS score, bool_or(was_out) AS was_out
+    FROM at_crease JOIN match_info AS m ON m.id = match_id
+    WHERE player_id IS NOT NULL
+    GROUP BY 1, 2, inning_id, match_id, player_id
 ), endings AS (
-    SELECT *, count(*) OVER (PARTITION BY match_type, gender ORDER BY score DESC) AS at_risk,
-           EXISTS (
-               SELECT 1 FROM deliveries AS d
-               WHERE d.inning_id = k.inning_id AND d.player_out = k.batter_id
-                 AND d.wicket = 1 AND d.wicket_kind IS DISTINCT FROM 'retired hurt'
-           ) AS was_out
-    FROM knocks AS k
+    SELECT *, count(*) OVER (PARTITION BY match_type, gender ORDER BY score DESC) AS at_risk
+    FROM knocks
 ), steps AS (
     SELECT match_type, gender, score, at_risk, count(*) FILTER (was_out) AS dismissed
     FROM endings GROUP BY ALL

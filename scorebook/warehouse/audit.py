@@ -18,7 +18,6 @@ from scorebook.functions.values import is_filled
 from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize
 from scorebook.reports.fixtures import by_innings
-from scorebook.reports.innings import chases
 from scorebook.sources.tables import Tables
 
 ON_THE_PITCH = ("batter_id", "bowler_id", "non_striker_id")
@@ -90,8 +89,9 @@ def audit_play(deliveries: DataFrame, innings: DataFrame) -> DataFrame:
     counted = over.isNotNull() & is_legal_ball()
     in_over = F.when(counted, F.col("legal_balls") - F.col("before_over"))
     batter, bowler, non_striker = map(F.col, ON_THE_PITCH)
+    targets = by_innings(innings).where(F.col("target_runs") > 0).select("inning_id", "target_runs")
     return _failed_conditions(
-        balls.join(chases(innings).select("inning_id", "target_runs"), "inning_id", "left"),
+        balls.join(targets, "inning_id", "left"),
         over_too_long=in_over > BALLS_PER_OVER,
         ball_after_all_out=F.col("outs_before") >= WICKETS_PER_INNINGS,
         ball_after_target=F.col("score_before") >= F.col("target_runs"),

@@ -18,7 +18,7 @@ UNION ALL
 SELECT 'ball_after_all_out', id FROM balls WHERE outs >= 10
 UNION ALL
 SELECT 'ball_after_target', b.id FROM balls AS b JOIN innings AS i ON i.id = b.inning_id
-WHERE i.target_runs > 0 AND i.target_overs > 0 AND b.score >= i.target_runs
+WHERE i.target_runs > 0 AND b.score >= i.target_runs
 UNION ALL
 SELECT 'player_in_two_places', id FROM deliveries
 WHERE batter_id = bowler_id OR batter_id = non_striker_id OR bowler_id = non_striker_id

@@ -4,7 +4,7 @@ import pytest
 
 from scorebook.functions.scoring import balls_in, match_day
 from scorebook.functions.values import percentage
-from scorebook.plans import reports
+from scorebook.plans import loads, reports
 from scorebook.reports.adhoc import run_sql
 from scorebook.sources.tables import TableFolder
 from scorebook.statements import statement
@@ -53,6 +53,43 @@ def test_an_unknown_or_idle_bowler_gives_no_rows(spark, awkward_dir, bowler):
     assert records.isEmpty()
 
 
+def test_a_short_chase_worked_out_by_hand(spark, tmp_path):
+    run_out = {"wicket": 1, "wicket_kind": "run out", "player_out": "b"}
+    balls = [(None, 1, {}), (0, 4, {}), (1, 0, run_out), (None, 2, {}), (2, 6, {})]
+    folder = write_tables(
+        tmp_path,
+        match_info=[{"id": 0, "match_type": "T20", "gender": "male"}],
+        innings=[{"id": 0, "match_id": 0, "target_runs": 7}],
+        deliveries=[
+            ball_row(n, "a", "x", over=over, runs_batter=runs, runs_total=runs, **more)
+            | {"non_striker_id": "b" if n < 3 else "c"}
+            for n, (over, runs, more) in enumerate(balls)
+        ],
+    )
+    overs = reports.over_summaries(spark, folder).select("over", "runs", "score", "wickets_down")
+    assert sorted(tuples_of(overs)) == [(0, 5, 5, 0), (1, 2, 7, 1), (2, 6, 13, 1)]
+    assert tuples_of(reports.innings_totals(spark, folder).select("runs", "wickets")) == [(13, 1)]
+    curve = reports.batting_survival(spark, folder).select("score", "at_risk", "dismissed")
+    assert sorted(tuples_of(curve)) == [(0, 3, 1), (13, 1, 0)]
+    assert tuples_of(loads.play_audit(spark, folder)) == [("ball_after_target", 4)]
+
+
+def test_runs_added_covers_first_innings_of_decided_matches(spark, tmp_path):
+    knocks = [("a", 6, 0), ("b", 0, 1), ("b", 4, 1), ("b", 4, 2)]
+    folder = write_tables(
+        tmp_path,
+        players=[{"name": name, "registry": name} for name in "ab"],
+        match_info=[{"id": n, "overs": 20, "winner": won} for n, won in enumerate(["R", "R", ""])],
+        innings=[{"id": n, "match_id": match_id} for n, (_, _, match_id) in enumerate(knocks)],
+        deliveries=[
+            ball_row(n, batter, None, runs_total=runs, inning_id=n, match_id=match_id)
+            for n, (batter, runs, match_id) in enumerate(knocks)
+        ],
+    )
+    added = reports.player_runs_added(spark, folder).select("name", "balls", "runs_added")
+    assert sorted(tuples_of(added)) == [("a", 1, 3), ("b", 1, -3)]
+
+
 def test_sql_parameters_are_values(spark, awkward_dir):
     tables = TableFolder(spark, awkward_dir)
     by_name = "SELECT registry FROM players WHERE name = :name"
