@@ -7,9 +7,10 @@ from scorebook.functions.values import is_filled, or_blank
 from scorebook.ingest.registry import (
     accept_players,
     identify,
+    is_known,
+    keys_players_and_names,
     names_on_balls,
     registry_entries,
-    resolve,
 )
 from scorebook.ingest.staging import distinct_documents
 from scorebook.ingest.unnest import delivery_id, listed_balls
@@ -31,21 +32,31 @@ def registry_conflicts(staged: DataFrame) -> DataFrame:
         F.min("entry.load_order.file_id").alias("first_file_id"),
         F.count_distinct("entry.load_order").alias("document_count"),
     )
-    dropped = claims.join(players, pair, "left_anti")
+    dropped = materialize(claims.join(players, pair, "left_anti"))
     name_owners = players.select("name", F.col("registry").alias("name_held_by"))
     registry_owners = players.select("registry", F.col("name").alias("registry_held_by"))
-    blocked = dropped.join(name_owners, "name", "left").join(registry_owners, "registry", "left")
+    blocked = salted_join(dropped, name_owners, "name", "left", spread_by="registry")
+    blocked = salted_join(
+        blocked, registry_owners, "registry", "left", spread_by="name", sized_by=dropped
+    )
     return blocked.select(
         "name", "registry", "first_file_id", "document_count", "name_held_by", "registry_held_by"
     )
 
 
 def unresolved_names(staged: DataFrame) -> DataFrame:
-    """One row per ball and role whose name belonged to no player when its document was loaded."""
-    documents = resolve(staged).with_identifiers
-    balls = listed_balls(documents, "file_id", "balls_before", "identifiers")
-    mentions = _mentions(balls, list(PLAYER_ROLES))
-    misses = mentions.where(is_filled("name") & F.try_element_at("identifiers", "name").isNull())
+    """One row per ball and role whose name belonged to no player when its document was loaded.
+
+    The names are looked up per document. Only the balls that mention a missed one are unnested.
+    """
+    keys, players, names = keys_players_and_names(staged)
+    missed = names.join(players, "left").where(is_filled("name") & ~is_known())
+    missed = missed.groupBy("doc_key").agg(F.collect_list("name").alias("missed"))
+    documents = staged.join(materialize(missed.join(keys, "doc_key")), "doc_key")
+
+    balls = listed_balls(documents, "file_id", "balls_before", "missed")
+    balls = balls.where(F.arrays_overlap(F.array(*PLAYER_ROLES), "missed"))
+    misses = _mentions(balls, list(PLAYER_ROLES)).where(F.array_contains("missed", F.col("name")))
     return misses.select(delivery_id().alias("delivery_id"), "role", "name", "file_id")
 
 

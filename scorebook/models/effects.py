@@ -9,6 +9,7 @@ from scorebook.models.training import HELD_OUT_FROM, dated_matches
 from scorebook.operators.components import both_directions
 from scorebook.operators.linear import solve_symmetric
 from scorebook.operators.scratch import materialize, materialize_measured
+from scorebook.operators.skew import salted_join
 from scorebook.reports.batting import batting_totals
 from scorebook.warehouse.store import TableStore
 
@@ -89,8 +90,7 @@ def forecast_new_matchups(
     new = pairs.where("held_out").join(earlier, pair, "left_anti")
     expected = (F.col("own") + F.col("effect")) * 100
     forecast = F.least(F.greatest(expected, F.lit(0.0)), F.lit(HIGHEST_STRIKE_RATE))
-    return (
-        new.join(batters, "batter_id")
-        .join(bowlers, "bowler_id")
-        .select(*pair, "balls", strike_rate().alias("strike_rate"), forecast.alias("forecast"))
-    )
+    new = salted_join(new, batters, "batter_id", spread_by="bowler_id", sized_by=pairs)
+    new = salted_join(new, bowlers, "bowler_id", spread_by="batter_id", sized_by=pairs)
+    rates = strike_rate().alias("strike_rate"), forecast.alias("forecast")
+    return new.select(*pair, "balls", *rates)

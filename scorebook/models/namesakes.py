@@ -19,6 +19,7 @@ from scorebook.ingest.lookup import names_by
 from scorebook.operators.components import connected_components
 from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize
+from scorebook.operators.skew import salted_join
 from scorebook.reports.fixtures import by_innings, two_team_matches
 from scorebook.sources.tables import Tables
 
@@ -40,7 +41,8 @@ def split_namesakes(tables: Tables, min_fellows: int = 2) -> DataFrame:
         F.count("*").alias("match_count"),
     )
     shared = materialize(_double_booked(appearances, CAREER).withColumn("shared", F.lit(True)))
-    stints = materialize(stints.join(shared, CAREER, "left").fillna(False, "shared"))
+    stints = salted_join(stints, shared, CAREER, "left", spread_by="team")
+    stints = materialize(stints.fillna(False, "shared"))
 
     chains = materialize(_chains_of_moves(stints, _routes(stints, min_fellows)))
     impossible = _double_booked(appearances.join(chains, "stint"), ["chain"])
@@ -54,7 +56,8 @@ def split_namesakes(tables: Tables, min_fellows: int = 2) -> DataFrame:
     persons = by_debut.numbered("person_no").rows
     people = persons.groupBy("player_id").agg(F.count("*").alias("people"))
     people = people.join(names_by(tables.players, "player_id", "name"), "player_id", "left")
-    split = stints.join(persons, ["player_id", "person"]).join(materialize(people), "player_id")
+    split = stints.join(persons, ["player_id", "person"])
+    split = salted_join(split, materialize(people), "player_id", spread_by="stint", sized_by=stints)
     return split.select(
         "player_id",
         "name",

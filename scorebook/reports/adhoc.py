@@ -10,17 +10,20 @@ from scorebook.sources.tables import Tables
 VIEWS = {**{name: name for name in STORED_TABLES}, "matches": "match_info"}
 
 DISMISSALS_BY_BOWLER = """
-    SELECT coalesce(i.team, '') AS team,
-           p.name AS bowler,
-           coalesce(d.wicket_kind, '') AS wicket_kind,
-           count(*) AS dismissals,
-           count(DISTINCT m.id) AS match_count
-    FROM match_info AS m
-    JOIN innings AS i ON i.match_id = m.id
-    JOIN deliveries AS d ON d.inning_id = i.id
-    JOIN players AS p ON p.registry = d.bowler_id
-    WHERE m.season = :season AND d.wicket = 1
-    GROUP BY ALL
+    WITH counted AS (
+        SELECT coalesce(i.team, '') AS team,
+               d.bowler_id,
+               coalesce(d.wicket_kind, '') AS wicket_kind,
+               count(*) AS dismissals,
+               count(DISTINCT m.id) AS match_count
+        FROM match_info AS m
+        JOIN innings AS i ON i.match_id = m.id
+        JOIN deliveries AS d ON d.inning_id = i.id
+        WHERE m.season = :season AND d.wicket = 1
+        GROUP BY ALL
+    )
+    SELECT team, p.name AS bowler, wicket_kind, dismissals, match_count
+    FROM counted JOIN players AS p ON p.registry = bowler_id
 """
 
 

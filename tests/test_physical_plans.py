@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from scorebook.ingest import staging
+from scorebook.operators.skew import TASK_ROWS_SETTING
 from scorebook.plans import graph, reports
 from scorebook.plans.catalogue import JOBS
 from scorebook.sources.documents import is_readable, parse_documents
@@ -34,7 +36,8 @@ def test_reports_need_no_broadcast_no_python_and_no_single_task(spark, tiny_dir,
 def test_documents_are_parsed_once_and_without_python_or_a_shuffle(spark, tiny_dir, plan_of):
     files = TableFolder(spark, tiny_dir).read("match_files")
     plan = plan_of(parse_documents(files).where(is_readable()))
-    assert plan.count("from_json(StructField(items") == 1
+    # The other mention is the second attempt, which only a body that does not fit reaches.
+    assert plan.count("from_json(StructField(items") - plan.count("ELSE from_json(Struct") == 1
     assert not re.search("Exchange|Python|InArrow", plan)
 
 
@@ -53,3 +56,41 @@ def test_edges_read_two_columns_and_shuffle_once_after_counting(spark, tiny_dir,
 def test_leaders_are_cut_before_they_are_shuffled(spark, tiny_dir, plan_of):
     plan = plan_of(reports.season_strike_rate_leaders(spark, tiny_dir))
     assert "row_number(), 10, Partial" in plan
+
+
+def test_the_season_is_chosen_before_balls_are_counted(spark, tiny_dir, plan_of):
+    tree = plan_of(reports.top_strike_rates(spark, tiny_dir)).partition("\n\n")[0]
+    assert "HashAggregate" not in tree.partition("LeftSemi")[2]
+
+
+def test_dismissals_are_counted_before_they_meet_their_bowler(spark, tiny_dir, plan_of):
+    tree = plan_of(reports.sql_over_tables(spark, tiny_dir))
+    assert tree.index("Join") < tree.index("Aggregate")
+
+
+@pytest.mark.parametrize(
+    "name, key",
+    [
+        ("batting_scorecards", "player_id"),
+        ("batting_milestones", "balls_taken"),
+        ("player_runs_added", "situation"),
+        ("registry_conflicts", "name"),
+        ("namesake_split", "player_id"),
+        ("unseen_matchup_forecast", "bowler_id"),
+    ],
+)
+def test_hot_keys_are_salted(spark, small_dir, configure, plan_of, name, key):
+    configure({TASK_ROWS_SETTING: 2})
+    plan = plan_of(JOBS[name](spark, small_dir))
+    assert re.search(rf"hashpartitioning\(.*{key}#\w+, _salt", plan)
+
+
+def test_archives_are_shuffled_only_while_compressed(spark, tiny_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(staging, "materialize", lambda rows: rows)
+    plan = plan_of(staging.stage_archives(TableFolder(spark, tiny_dir).match_archives))
+    assert plan.index("MapInArrow") < plan.index("Exchange")
+
+
+def test_only_balls_with_a_missed_name_are_split_into_roles(spark, tiny_dir, plan_of):
+    tree = plan_of(JOBS["unresolved_names"](spark, tiny_dir)).partition("\n\n")[0]
+    assert re.search(r"(?s)Generate.*Filter.*Generate.*Join Inner", tree)
