@@ -1,32 +1,42 @@
 """Adding loose match files to stored tables, whose existing rows never change."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorebook.ingest.registry import accept_players, resolve
 from scorebook.ingest.staging import stage_files
 from scorebook.operators.scratch import scratch_scope
 from scorebook.sources.documents import is_rejected
-from scorebook.warehouse.load import last_ids, match_origins, table_rows
+from scorebook.sources.files import has_lasting_ids
+from scorebook.warehouse.load import highest, last_ids, match_origins, table_rows
 from scorebook.warehouse.store import TableStore, Version
 
 
-def append_files(store: TableStore, files: DataFrame, seen_by: str = "file_id") -> Version:
+def append_files(store: TableStore, files: DataFrame) -> Version:
     """Load the files that the store has not seen, each document as a new match.
 
     Ids continue from the highest stored ones. The same commit records the files in `seen_files`,
     so offering them again adds nothing; `file_matches` says which match a file became, and
-    `rejected_files` holds the unreadable ones. For a folder that is listed anew each time, pass
-    `seen_by="path"`, since its numbers shift when files are added.
+    `rejected_files` holds the unreadable ones.
+
+    The numbers of a folder's files shift when one is added. So those are recognized by path and
+    content, and the new ones are numbered above all that the store has seen.
     """
     with scratch_scope(store.spark), store.commit() as draft:
+        offered = files.withColumn("digest", F.xxhash64("body"))
         if "seen_files" in draft.names:
-            files = files.join(draft.read("seen_files"), seen_by, "left_anti")
-        staged = stage_files(files)
+            seen = draft.read("seen_files")
+            if has_lasting_ids(files):
+                offered = offered.join(seen, "file_id", "left_anti")
+            else:
+                offered = offered.join(seen, ["path", "digest"], "left_anti")
+                offered = offered.withColumn("file_id", F.col("file_id") + highest(seen, "file_id"))
+        staged = stage_files(offered)
         if "seen_files" not in draft.names or not staged.isEmpty():
             documents = resolve(staged, draft.players, last_ids(draft))
             draft.append(
-                file_matches=match_origins(documents, "file_id"),
-                seen_files=staged.select("file_id", "path", "status").distinct(),
+                file_matches=match_origins(documents, "file_id", "balls_before"),
+                seen_files=staged.select("file_id", "path", "digest", "status").distinct(),
                 rejected_files=new_rejects(draft, staged.where(is_rejected())),
                 **table_rows(documents),
             )
@@ -35,7 +45,9 @@ def append_files(store: TableStore, files: DataFrame, seen_by: str = "file_id")
 
 def appended_deliveries(version: Version) -> DataFrame:
     """The balls that came from loose files, each with its `file_id`."""
+    # An older ball may refer to a match that was missing, and whose id a file has been given since.
     balls = version.deliveries.join(version.read("file_matches"), "match_id")
+    balls = balls.where(F.col("id") > F.col("balls_before"))
     return balls.select(
         "id", "inning_id", "match_id", "batter_id", "bowler_id", "runs_total", "wicket", "file_id"
     )
