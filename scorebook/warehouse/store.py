@@ -7,24 +7,33 @@ up each table:
     <folder>/deliveries/<unique name>/part-*.parquet
     <folder>/_versions/0000000002.json
 
-A job that fails earlier leaves only files that no version lists.
+A job that fails earlier leaves only files that no version lists; see `vacuum`.
 """
 
 import json
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.operators.parallel import side_by_side
 from scorebook.schemas import STORED_TABLES
+from scorebook.sources.files import VERSIONS_FOLDER
 from scorebook.sources.filesystem import Location
 from scorebook.sources.tables import TableFolder, Tables
 
+PART_NAME = re.compile("[0-9]{10}-[0-9a-f]{12}")
+
+# The parts that this process has made, by the folder of their store.
+_own_parts: dict[str, set[str]] = defaultdict(set)
+
 
 class Version(Tables):
     """The tables of a store as one commit left them. Later commits do not affect it."""
@@ -49,17 +58,20 @@ class Version(Tables):
         return list(self._listing["tables"])
 
     def parts(self, name: str) -> list[str]:
-        """The folders or files that make up a table, relative to the store."""
+        """The folders that make up a table, relative to the store."""
         if name not in self.names:
             raise ValueError(f"no table {name!r} in {self.folder}; it has {self.names}")
         return list(self._listing["tables"][name]["parts"])
 
-    def files(self, name: str) -> list[str]:
-        """The data files of a table without partition folders, relative to the store."""
-        return ["/".join(file.split("/")[-3:]) for file in self.read(name).inputFiles()]
+    def retired_files(self, name: str) -> list[str]:
+        """The files within a table's parts that no longer belong to it, relative to the store."""
+        return list(self._listing["tables"][name].get("retired", []))
 
     def read(self, name: str) -> DataFrame:
-        return self.read_parts(name, self.parts(name))
+        rows = self.read_parts(name, self.parts(name))
+        retired = [file.rpartition("/")[2] for file in self.retired_files(name)]
+        # Spark gives every file a unique name, and applies this filter to the list of files.
+        return rows.where(~F.col("_metadata.file_name").isin(retired)) if retired else rows
 
     def read_parts(self, name: str, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._listing["tables"][name]["schema"])
@@ -83,14 +95,20 @@ class Draft(Version):
         """Add rows to tables, creating them if need be. Returns the added rows, read back."""
         added = {}
         for name, part in self._write(tables).items():
-            earlier = self.parts(name) if name in self.names else []
-            self.set_parts(name, [*earlier, part], tables[name].schema)
+            table = self._listing["tables"].setdefault(name, {"parts": []})
+            table.update(parts=[*table["parts"], part], schema=tables[name].schema.jsonValue())
             added[name] = self.read_parts(name, [part])
         return added
 
     def new_part(self, name: str) -> str:
         """An unused folder for rows of a table, relative to the store."""
-        return f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
+        part = f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
+        _own_parts[self.folder].add(part)
+        return part
+
+    def retire_files(self, name: str, files: list[str]) -> None:
+        """Leave single files out of a table, without listing those that stay."""
+        self._listing["tables"][name]["retired"] = sorted([*self.retired_files(name), *files])
 
     def set_parts(self, name: str, parts: list[str], schema: StructType) -> None:
         self._listing["tables"][name] = {"parts": parts, "schema": schema.jsonValue()}
@@ -136,6 +154,10 @@ class TableStore:
         if self.latest().number == 0:
             self.publish(**{name: source.read(name) for name in names})
 
+    def own_parts(self) -> set[str]:
+        """The parts that this process has made here, published or not."""
+        return set(_own_parts[self.folder])
+
     def _latest_listing(self) -> dict:
         names = self._versions().names()
         if not names:
@@ -143,7 +165,7 @@ class TableStore:
         return json.loads(self._versions(names[-1]).read_text())
 
     def _versions(self, name: str = "") -> Location:
-        return Location(self.spark, f"{self.folder}/_versions/{name}")
+        return Location(self.spark, f"{self.folder}/{VERSIONS_FOLDER}/{name}")
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:

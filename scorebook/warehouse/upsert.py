@@ -107,13 +107,11 @@ def _remove_matches(draft: Draft, match_ids: DataFrame) -> None:
     def remove_from(table: str) -> None:
         rows, key = draft.read(table), MATCH_KEYS[table]
         doomed = match_ids.toDF(key)
-        hits = rows.select(key, "_metadata.file_name").join(doomed, key, "left_semi")
-        touched = {row.file_name for row in hits.select("file_name").distinct().collect()}
-        if touched:
-            files = draft.files(table)
-            stale = [file for file in files if file.rpartition("/")[2] in touched]
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+        hits = rows.select(key, file).join(doomed, key, "left_semi")
+        if stale := [row.file for row in hits.select("file").distinct().collect()]:
             survivors = draft.read_parts(table, stale).join(doomed, key, "left_anti")
-            draft.set_parts(table, sorted(set(files) - set(stale)), rows.schema)
+            draft.retire_files(table, stale)
             draft.append(**{table: survivors.select(rows.columns)})
 
     side_by_side(draft.spark, [lambda table=table: remove_from(table) for table in MATCH_KEYS])
