@@ -12,6 +12,7 @@ from scorebook.reports.adhoc import run_sql
 from scorebook.session import create_session
 from scorebook.warehouse.refresh import loaded_archives, refresh
 from scorebook.warehouse.store import TableStore, open_tables
+from scorebook.warehouse.vacuum import unlisted_parts
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,6 +40,12 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return open_tables(spark, options.tables).read(options.table)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    latest = TableStore(spark, options.tables).latest()
+    folders = [(f"{latest.folder}/{part}",) for part in unlisted_parts(latest)]
+    return spark.createDataFrame(folders, "folder STRING")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_sql(open_tables(spark, options.tables), options.statement, dict(options.parameters))
 
@@ -79,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("archives", help="a .zip file, or a folder of them")
     load.add_argument("--strict", action="store_true", help="skip archives with a bad document")
     add("show", _show, "print a table").add_argument("table")
+    add("unused", _unused, "list the folders of replaced tables and failed loads")
     sql = add("sql", _sql, "run Spark SQL over the tables")
     sql.add_argument("statement", help="with parameters written as :NAME")
     run = add("run", _run, "run a job")

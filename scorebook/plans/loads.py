@@ -20,15 +20,19 @@ from scorebook.plans.defaults import (
 from scorebook.reports.batting import top_strike_rates
 from scorebook.reports.matchups import strike_rates_against
 from scorebook.reports.teams import best_team_by_gender
+from scorebook.schemas import STORED_TABLES
 from scorebook.warehouse import (
     append,
     duplicates,
     exchange,
     export,
+    profile,
     refresh,
+    repair,
     sample,
     seasons,
     upsert,
+    vacuum,
 )
 from scorebook.warehouse.audit import audit, audit_play
 from scorebook.warehouse.store import open_tables
@@ -126,6 +130,25 @@ def duplicate_match_removal(
     return version.read("repeated_matches")
 
 
+def warehouse_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write matches and balls with evident mistakes put right, and give every changed cell."""
+    repaired = repair.repair(open_tables(spark, data_dir), output_store(spark, out_dir))
+    return repaired.read(repair.LOG)
+
+
+def warehouse_vacuum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reload a copy of the stored tables from the archives, and free the storage of the copy."""
+    tables, store = open_tables(spark, data_dir), output_store(spark, out_dir)
+    store.publish(**{name: tables.read(name) for name in STORED_TABLES})
+    reloaded = refresh.refresh(store, tables.match_archives)
+    return vacuum.storage_report(tables, reloaded, vacuum.vacuum(store))
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored column's nulls, defaults, distinct values, commonest value and range."""
+    return profile.table_profile(open_tables(spark, data_dir))
+
+
 def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored rows that have broken links or contradict themselves."""
     return audit(open_tables(spark, data_dir))
@@ -150,7 +173,7 @@ def season_ball_folders(
 def table_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dump the stored tables as text, and describe every column as it reads back."""
     copy = export.export_tables(open_tables(spark, data_dir), output_folder(spark, out_dir))
-    return export.column_profile(copy)
+    return profile.column_profile(copy)
 
 
 def match_documents_export(

@@ -30,6 +30,10 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -58,7 +62,7 @@ class Location:
         draft.move_to(self)
 
     def delete(self) -> None:
-        """Remove a scratch folder that this application has made."""
+        """Remove a file or folder that this application has made."""
         self._fs.delete(self._path, True)
 
     def delete_on_exit(self) -> None:

@@ -51,6 +51,8 @@ STATED = {
     ("streaming", "scoring_windows"): streams.stream_scoring_windows,
     ("warehouse", "column_profile"): loads.table_export,
     ("warehouse", "play_audit"): loads.play_audit,
+    ("warehouse", "repairs"): loads.warehouse_repair,
+    ("warehouse", "table_profile"): loads.table_profile,
     ("warehouse", "repeated_matches"): loads.duplicate_match_removal,
     ("warehouse", "season_totals"): loads.season_ball_folders,
     ("warehouse", "warehouse_audit"): loads.warehouse_audit,

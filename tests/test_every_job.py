@@ -7,10 +7,14 @@ import pytest
 from scorebook.plans.catalogue import JOBS
 
 # These describe the tables as a whole, so they have something to say about empty ones.
-ROWS_WITHOUT_INPUT = {"table_export": 47, "approx_distinct_matchups": 1}
+ROWS_WITHOUT_INPUT = {
+    "table_export": 47,
+    "table_profile": 47,
+    "warehouse_vacuum": 4,
+    "approx_distinct_matchups": 1,
+}
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_are_no_error(spark, empty_dir, name):
     assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

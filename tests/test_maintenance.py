@@ -14,8 +14,9 @@ from scorebook.warehouse.append import append_files, merge_players
 from scorebook.warehouse.export import export_tables
 from scorebook.warehouse.sample import draw_matches
 from scorebook.warehouse.upsert import upsert_matches
+from scorebook.warehouse.vacuum import unlisted_parts, vacuum
 from tests.support.brute_force import Load, document_in, file_documents, heading_of, people_of
-from tests.support.invented import file_row
+from tests.support.invented import ball_row, file_row
 from tests.support.tables import (
     assert_same_rows,
     assert_stored,
@@ -38,6 +39,79 @@ def test_append_continues_the_keys_and_runs_only_once(spark, data_dir, store):
     assert store.latest().number == appended.number
 
 
+def test_append_from_a_growing_folder_beside_a_dangling_ball(spark, store, tmp_path):
+    stored = write_tables(tmp_path / "stored", deliveries=[ball_row(7, None, None, match_id=1)])
+    store.start_from(TableFolder(spark, stored))
+    (folder := tmp_path / "inbox").mkdir()
+    for name, runs in [("m.json", 1), ("a.json", 2), ("m.json", 3)]:
+        innings = {"overs": [{"deliveries": [{"runs": {"total": runs}}]}]}
+        (folder / name).write_text(json.dumps({"innings": [innings]}))
+        added = loads.warehouse_append(spark, str(folder), store.folder)
+    expected = [(8, 1, 1), (9, 2, 2), (10, 3, 3)]
+    assert_same_rows(added.select("id", "match_id", "runs_total"), expected)
+    assert added.select("file_id").distinct().count() == 3
+
+
+def test_repairs_worked_out_by_hand_agree_with_the_written_tables(spark, store, tmp_path):
+    matches = [
+        (1, " reds ", "Oval,\r\n Leeds", "Leeds"),
+        (2, "REDS", "Oval", None),
+        (3, "Reds", "Park, York, York", "York"),
+        (4, "", ", York", "York"),
+        (5, None, "Park, York", "Hull"),
+        (6, "Blues", "Park, York", ""),
+    ]
+    teams = [(1, "Reds"), (1, "Reds"), (2, "Reds"), (2, "reds"), (3, "Reds"), (4, " ")]
+    runs = [(None, 5), (3, None), (None, 0), (None, None), (2**31 - 1, None), (1, 9)]
+    folder = write_tables(
+        tmp_path / "in",
+        match_info=[dict(zip(["id", "winner", "venue", "city"], match)) for match in matches],
+        innings=[{"id": n, "match_id": m, "team": team} for n, (m, team) in enumerate(teams)],
+        deliveries=[
+            ball_row(n, None, None, runs_batter=batter, runs_total=total, runs_extra=1)
+            for n, (batter, total) in enumerate(runs)
+        ],
+    )
+    changes = [
+        ("match_info", 1, "winner", " reds ", "Reds"),
+        ("match_info", 1, "venue", "Oval,\r\n Leeds", "Oval"),
+        ("match_info", 2, "city", None, "Leeds"),
+        ("match_info", 3, "venue", "Park, York, York", "Park, York"),
+        ("deliveries", 0, "runs_batter", None, "4"),
+        ("deliveries", 1, "runs_total", None, "4"),
+    ]
+    assert_same_rows(loads.warehouse_repair(spark, folder, store.folder), changes)
+    stored = Load.onto(folder)
+    for table, row_id, column, _, value in changes:
+        [row] = grouped(stored.table(table), "id")[row_id]
+        row[column] = int(value) if table == "deliveries" else value
+    for table in ("match_info", "deliveries"):
+        assert_same_rows(store.latest().read(table), stored.table(table))
+
+
+def test_repeated_reloads_keep_one_copy(spark, awkward_dir, store):
+    for _ in range(2):
+        report = rows_of(loads.warehouse_vacuum(spark, awkward_dir, store.folder))
+    for row in report:
+        assert row["old_rows"] == len(Load.onto(awkward_dir).table(row["table_name"]))
+        assert row["live_rows"] == row["rows_on_disk"] > 0 and row["bytes_freed"] > 0
+    assert len(report) == len(STORED_TABLES) and not vacuum(store)
+
+
+def test_vacuum_frees_a_failed_load_and_nothing_that_others_wrote(spark, store):
+    store.publish(t=spark.range(3))
+    with pytest.raises(OSError), store.commit() as draft:
+        draft.append(t=spark.range(9))
+        raise OSError("made-up outage")
+    others = ["t/0000000001-0123456789ab", "t/notes"]
+    for folder in others:
+        Path(store.folder, folder).mkdir()
+
+    assert vacuum(store)["t"] > 0 and store.latest().read("t").count() == 3
+    assert all(Path(store.folder, folder).exists() for folder in others)
+    assert unlisted_parts(store.latest()) == others[:1]
+
+
 def test_players_merge_is_the_same_at_once_in_parts_or_twice(spark, awkward_dir, store):
     load = Load.onto(awkward_dir).add(file_documents(awkward_dir))
     expected = [(p["name"], p["registry"], p.get("file_id")) for p in load.table("players")]
@@ -110,7 +184,7 @@ def test_upsert_ignores_known_or_older_editions_and_spares_files(spark, tiny_dir
         return TableFolder(spark, write_tables(tmp_path / name, match_files=list(rows))).match_files
 
     store.start_from(TableFolder(spark, tiny_dir))
-    first_files = set(store.latest().files("deliveries"))
+    [first_part] = store.latest().parts("deliveries")
     append_files(store, files("old", file_row(1, edition("Park", 1, {}))))
     corrections = files(
         "new",
@@ -122,7 +196,9 @@ def test_upsert_ignores_known_or_older_editions_and_spares_files(spark, tiny_dir
     outdated = files("late", file_row(5, edition("Park", 9, {}), minute=4))
     twice = upsert_matches(store, corrections.union(outdated))
 
-    assert first_files < set(twice.files("deliveries"))
+    [retired] = twice.retired_files("deliveries")
+    assert first_part in twice.parts("deliveries") and not retired.startswith(first_part)
+    assert vacuum(store)["deliveries"] > 0 and not Path(store.folder, retired).exists()
     for table in STORED_TABLES:
         assert_same_rows(twice.read(table), rows_of(once.read(table)))
     assert_same_rows(twice.deliveries.where("batter_id = 'new'").select("runs_total"), [(4,), (6,)])
