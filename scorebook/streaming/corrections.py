@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize
 from scorebook.streaming.live import BALL_KEY, flat_messages
-from scorebook.streaming.sink import KeyedTable, commit_each_batch, matching
+from scorebook.streaming.sink import KeyedTable, commit_each_batch, compact_if_due, matching
 from scorebook.warehouse.store import Draft, TableStore
 
 PAIRS = KeyedTable("correction_pairs", ("correction_id",))
@@ -33,6 +33,7 @@ def track_corrections(
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
+        compact_if_due(draft, "messages", [*BALL_KEY, "message_id"])
         arrived = draft.append(messages=batch)["messages"]
         related = matching(draft.read("messages"), arrived.select(*BALL_KEY))
         corrected = related.where(F.col("revision") > 0).select(*BALL_KEY).distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from scorebook.operators.scratch import materialize_counted
 from scorebook.sources.filesystem import Location
 from scorebook.warehouse.store import TableStore, Version
 
@@ -31,23 +32,32 @@ def replay(
     """Deliver the rows unchanged to a job, in batches of similar size by the column `arrival`.
 
     The job is stopped after each batch and restarted from its checkpoint for the next. A replay
-    that was interrupted continues with the batches that it had not delivered.
+    that was interrupted continues with the batches that it had not delivered. After that, and on
+    every later call, the rows that the job has never been given are delivered in the same way.
     """
-    spark = store.spark
-    with store.commit() as draft:
-        if RECORDING not in draft.notes:
-            draft.notes[RECORDING] = draft.new_part(RECORDING)
-            _record(rows, arrival, batches, f"{store.folder}/{draft.notes[RECORDING]}")
-    waiting, inbox = f"{store.folder}/{draft.notes[RECORDING]}", f"{store.folder}/inbox"
-
+    spark, inbox = store.spark, f"{store.folder}/inbox"
     Location(spark, inbox).make_folder()
     writer = job(read_inbox(spark, inbox, rows.schema), store)
-    undelivered = Location(spark, waiting).names()
-    for name in undelivered:
-        Location(spark, f"{waiting}/{name}").move_to(Location(spark, f"{inbox}/{name}"))
-        catch_up(writer)
-    if not undelivered:
+
+    def deliver(recording: str) -> None:
+        waiting = f"{store.folder}/{recording}"
+        for name in Location(spark, waiting).names():
+            arrived = Location(spark, f"{inbox}/{recording.rpartition('/')[2]}-{name}")
+            Location(spark, f"{waiting}/{name}").move_to(arrived)
+            catch_up(writer)
+
+    if earlier := store.latest().notes.get(RECORDING):
         catch_up(writer)
+        deliver(earlier)
+        delivered = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        rows, new_rows = materialize_counted(rows.exceptAll(delivered))
+        if not new_rows:
+            return store.latest()
+
+    with store.commit() as draft:
+        draft.notes[RECORDING] = draft.new_part(RECORDING)
+        _record(rows, arrival, batches, f"{store.folder}/{draft.notes[RECORDING]}")
+    deliver(draft.notes[RECORDING])
     return store.latest()
 
 

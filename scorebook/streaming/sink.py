@@ -1,7 +1,9 @@
 """Writing micro-batches to a store exactly once, and updating rows by key."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +16,9 @@ LAST_BATCH = "last_batch"
 VERSION = "_version"
 DELETED = "_deleted"
 
-# After this many batches of changes, a keyed table is rewritten without its superseded rows.
+# After this many batches, a table is rewritten in key order and without its superseded rows.
 MAX_CHANGE_SETS = 64
+KEY_RANGES = 64
 
 
 def commit_each_batch(
@@ -52,8 +55,7 @@ class KeyedTable:
 
     def upsert(self, draft: Draft, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
         """Store `rows`, or remove their keys where `delete_if` holds. Returns them, read back."""
-        if self.name in draft.names and len(draft.parts(self.name)) >= MAX_CHANGE_SETS:
-            draft.replace(**{self.name: self._newest(draft.read(self.name))})
+        compact_if_due(draft, self.name, self.key, self._newest)
         deleted = F.lit(False) if delete_if is None else delete_if
         marks = {VERSION: F.lit(draft.number), DELETED: deleted}
         return draft.append(**{self.name: rows.withColumns(marks)})[self.name].drop(*marks)
@@ -70,13 +72,30 @@ class KeyedTable:
         return newest.drop("_age").where(~F.col(DELETED))
 
 
+def compact_if_due(
+    draft: Draft,
+    name: str,
+    key: Sequence[str],
+    current: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Rewrite a table of many parts as its `current` rows, so that a file covers few keys."""
+    if name in draft.names and len(draft.parts(name)) >= MAX_CHANGE_SETS:
+        draft.replace(**{name: current(draft.read(name)).orderBy(*key)})
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of `keys` on its columns.
 
-    A batch mostly concerns recent matches, so the range of its first key column is passed to the
-    scan, which then skips the files of older ones.
+    A batch mostly concerns recent matches, so the ranges that its first key column falls into are
+    passed to the scan, which skips all other files. Numbers are put into buckets first, so that one
+    late row adds a narrow range of its own and does not widen the others.
     """
-    first = keys.columns[0]
-    lowest, highest = keys.agg(F.min(first), F.max(first)).first()
-    in_range = rows.where(F.col(first).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+    first = F.col(keys.columns[0])
+    bounds = F.min(first), F.max(first)
+    ranges = keys.agg(*bounds).collect()
+    if isinstance(ranges[0][0], int):
+        bucket = F.width_bucket(first, *map(F.lit, ranges[0]), KEY_RANGES)
+        ranges = [row[1:] for row in keys.groupBy(bucket).agg(*bounds).collect()]
+    in_range = reduce(or_, (first.between(F.lit(low), F.lit(high)) for low, high in ranges))
+    found = rows.where(in_range).join(keys.distinct(), keys.columns, "left_semi")
+    return found.select(rows.columns)

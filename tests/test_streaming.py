@@ -15,7 +15,15 @@ from scorebook.statements import statement
 from scorebook.streaming import corrections, files, live, matchups, sink, timeline
 from scorebook.streaming.replay import replay
 from tests.support.brute_force import Load, file_documents
-from tests.support.tables import assert_same_rows, grouped, read_table, run_duckdb, tuples_of
+from tests.support.invented import ball_row
+from tests.support.tables import (
+    assert_same_rows,
+    grouped,
+    read_table,
+    run_duckdb,
+    tuples_of,
+    write_tables,
+)
 
 
 def in_any_order(spark, folder, table):
@@ -24,7 +32,6 @@ def in_any_order(spark, folder, table):
     return rows.withColumn("arrival", F.col("_metadata.row_index"))
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize(
     "name, job, table",
     [
@@ -69,7 +76,6 @@ def win_records(folder):
     return records
 
 
-@pytest.mark.thorough
 def test_ingest(spark, small_dir):
     assert_same_rows(streams.stream_match_ingest(spark, small_dir), ingested_innings(small_dir))
 
@@ -82,7 +88,6 @@ def test_ingest_takes_each_file_once_in_any_order(spark, awkward_dir, store):
     assert reasons == {"empty": 2, "malformed": 3, "not_object": 1, "mistyped": 1}
 
 
-@pytest.mark.thorough
 def test_win_records(spark, small_dir):
     assert_same_rows(streams.stream_team_win_records(spark, small_dir), win_records(small_dir))
 
@@ -116,6 +121,31 @@ def test_a_batch_that_fails_around_its_commit_counts_once(
     assert len(list(Path(store.folder, "_progress", "commits").glob("[0-9]*"))) == 3
 
 
+def test_a_later_replay_delivers_only_the_new_rows(spark, store, tmp_path):
+    for count in (2, 4, 4):
+        balls = [ball_row(n, "a", "b") for n in range(count)]
+        folder = write_tables(tmp_path / "in", deliveries=balls)
+        totals = streams.stream_matchup_totals(spark, folder, store.folder)
+        expected = run_duckdb(folder, statement("streaming", "matchup_totals")).to_pylist()
+        assert_same_rows(totals, expected)
+
+
+def test_kept_messages_are_compacted(spark, awkward_dir, store, monkeypatch):
+    monkeypatch.setattr(sink, "MAX_CHANGE_SETS", 2)
+    pairs = streams.stream_correction_pairs(spark, awkward_dir, store.folder)
+    expected = run_duckdb(awkward_dir, statement("streaming", "correction_pairs")).to_pylist()
+    assert_same_rows(pairs, expected)
+    assert len(store.latest().parts("messages")) == 2
+
+
+def test_a_late_key_does_not_widen_the_scan(spark, store):
+    rows = store.publish(t=spark.range(10_000)).read("t")
+    found = sink.matching(rows, spark.createDataFrame([(5,), (9_990,), (9_999,)], ["id"]))
+    assert_same_rows(found, [(5,), (9_990,), (9_999,)])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "<= 5)" in plan and ">= 9990)" in plan
+
+
 def test_a_keyed_table_is_compacted_without_changing(spark, store, monkeypatch):
     monkeypatch.setattr(sink, "MAX_CHANGE_SETS", 2)
     table = sink.KeyedTable("t", ("k",))
