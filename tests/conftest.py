@@ -8,19 +8,25 @@ from scorebook.warehouse.store import TableStore
 from tests.support import invented
 from tests.support.tables import write_tables
 
-
-def pytest_addoption(parser):
-    parser.addoption("--thorough", action="store_true", help="also run the tests marked thorough")
-
-
-def pytest_runtest_setup(item):
-    if item.get_closest_marker("thorough") and not item.config.getoption("--thorough"):
-        pytest.skip("runs with --thorough")
+# With tables this small, these fixed costs of a job or a stream would take most of the time.
+LIGHT_SESSION = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **LIGHT_SESSION,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
@@ -85,7 +91,7 @@ def as_if_huge(configure):
     )
 
 
-@pytest.fixture(params=[pytest.param("realistic", marks=pytest.mark.thorough), "awkward"])
+@pytest.fixture(params=["realistic", "awkward"])
 def data_dir(request):
     """Realistic tables as they would run, then awkward ones as if they were huge."""
     if request.param == "realistic":

@@ -281,7 +281,7 @@ def test_new_matchups_beat_the_overall_rate(spark, small_dir):
     assert error(column(rows, "forecast")) <= 0.98 * error(overall_rate)
 
 
-@pytest.mark.parametrize("cutoff", ["2021", pytest.param("1900", marks=pytest.mark.thorough)])
+@pytest.mark.parametrize("cutoff", ["2021", "1900"])
 @pytest.mark.parametrize(
     "job, is_sound",
     [
@@ -301,7 +301,6 @@ def test_forecasts_stay_in_range_on_awkward_or_no_training_data(
     assert_same_rows(verdicts, [] if nobody_known else [(True,)])
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize(
     "job, key, prediction",
     [
