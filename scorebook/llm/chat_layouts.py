@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.values import computed_once, or_blank, or_empty
+from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize_counted
 from scorebook.operators.skew import lookup_join
 
@@ -83,6 +84,32 @@ LAYOUTS: Layouts = {
 }
 
 
+def gather_turns(rows: DataFrame, max_turns: int | None = None) -> DataFrame:
+    """`conv_id, turns` from a table with one `conv_id, turn, role, text` row for each turn.
+
+    Turns go by number with nulls last, then by role and text, in which null is ''. Repeated rows
+    are repeated turns, rows without an id form one conversation, and other columns are ignored.
+
+    A conversation becomes one row. With `max_turns` it is cut into consecutive parts of that many
+    turns, so that no task holds all of it; its `conv_id` is then a struct of `conv_id, part`.
+    """
+    order = [F.isnull("turn"), "turn", "role", "text"]
+    rows = rows.select("conv_id", "turn", or_blank("role"), or_blank("text"))
+    if max_turns:
+        rows = in_order(rows, ["conv_id"], order).numbered("place").rows
+        part = F.floor((F.col("place") - 1) / max_turns).alias("part")
+        rows = rows.withColumn("conv_id", F.struct("conv_id", part))
+    ordered = F.sort_array(F.collect_list(F.struct(*order)))
+    turns = F.transform(ordered, lambda row: _turn(row.role, row.text))
+    return rows.groupBy("conv_id").agg(turns.alias("turns"))
+
+
+def message_record(turns: Column) -> Column:
+    """A list of turns as a record in the layout `messages`."""
+    messages = turns.cast("ARRAY<STRUCT<role: STRING, content: STRING>>")
+    return F.to_json(F.struct(messages.alias("messages")))
+
+
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """`conv_id, fingerprint, layout, turns` for each row of `conv_id` and a JSON text `record`.
 

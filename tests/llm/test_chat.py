@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.llm.chat import Template, format_chats
-from scorebook.llm.chat_layouts import Turn, canonical_turns, field_paths
+from scorebook.llm.chat_layouts import (
+    Turn,
+    canonical_turns,
+    field_paths,
+    gather_turns,
+    message_record,
+)
 from tests.llm.support import runs_python, with_extras
 from tests.support.tables import rows_of
 
@@ -94,6 +100,20 @@ def test_hostile_long_and_repeated_chats_make_the_round_trip(spark, small_batche
             assert row["formatted"].startswith(template.turn_end, span["end"])
 
 
+def test_rows_of_turns_are_gathered_whole_or_in_parts(spark, as_if_huge):
+    odd = [(None, None, "user", "last"), (None, 5, "b", None), *[(None, 5, None, "twice")] * 2]
+    long = [(1, -n, "user", str(n)) for n in range(45)]
+    table = spark.createDataFrame(odd + long, "conv_id INT, turn INT, role STRING, text STRING")
+    rows = with_extras(table, "turns", "place")
+
+    records = gather_turns(rows).withColumn("record", message_record(F.col("turns")))
+    whole = {row["conv_id"]: pairs(row["turns"]) for row in rows_of(format_chats(records))}
+    assert whole[None] == [("", "twice"), ("", "twice"), ("b", ""), ("user", "last")]
+    assert whole[1] == [row[2:] for row in reversed(long)]
+    parts = rows_of(gather_turns(rows, 20).where("conv_id.conv_id = 1").orderBy("conv_id"))
+    assert [pairs(part["turns"]) for part in parts] == [whole[1][n : n + 20] for n in (0, 20, 40)]
+
+
 def test_a_template_that_could_not_be_read_back_is_refused():
     with pytest.raises(ValueError, match="control strings"):
         Template(turn_end="###")
