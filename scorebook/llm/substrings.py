@@ -27,12 +27,7 @@ from scorebook.llm.batches import portions, run_starts, values, whole_groups
 from scorebook.llm.bwt import build_index
 from scorebook.llm.corpus import DOCUMENT, distinct_documents, document_key
 from scorebook.llm.passages import cut_passages
-from scorebook.operators.scratch import (
-    materialize,
-    materialize_counted,
-    release_shuffles,
-    shared_folder,
-)
+from scorebook.operators.scratch import materialize_and_free, materialize_counted, shared_folder
 from scorebook.operators.shipping import ship_with_tasks
 from scorebook.operators.skew import lookup_join, shuffle_width
 from scorebook.sources.filesystem import Location
@@ -106,9 +101,7 @@ def _sift_passages(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFra
     # Ranges of the whole sort key divide even the copies of one passage between tasks.
     order = ["anchor", "content", *PLACE]
     in_order = fingerprints.repartitionByRange(*order).sortWithinPartitions(*order)
-    sifted = materialize(in_order.mapInArrow(_sift, from_arrow_schema(PASSAGE)))
-    release_shuffles(pieces.sparkSession)
-    return sifted
+    return materialize_and_free(in_order.mapInArrow(_sift, from_arrow_schema(PASSAGE)))
 
 
 def _spell_out(passages: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -124,9 +117,7 @@ def _spell_out(passages: DataFrame, pieces: DataFrame) -> DataFrame:
         return passage.withField("bytes", own).dropFields("length")
 
     each = let("bytes", lambda text: F.transform("wanted", lambda passage: spelled(text, passage)))
-    written = materialize(wanted.join(texts, piece).select(*DOCUMENT, F.inline(each)))
-    release_shuffles(pieces.sparkSession)
-    return written
+    return materialize_and_free(wanted.join(texts, piece).select(*DOCUMENT, F.inline(each)))
 
 
 def _set_crowds_aside(passages: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
