@@ -32,9 +32,13 @@ def split_namesakes(tables: Tables, min_fellows: int = 2) -> DataFrame:
 
     The `people` found under an identifier are numbered from 1 by the date, then the team, of their
     debut. `min_fellows` is how many other players must have moved between two sides for that move
-    to be plausible. Matches without a date, a gender or two named teams are left out.
+    to be plausible.
+
+    A match without a date, a gender or two named teams says nothing about who is who. Someone seen
+    only in such matches is one person, in a row without a side or dates.
     """
-    appearances = materialize(_appearances(tables))
+    seen = materialize(_seen_in_innings(tables.deliveries))
+    appearances = materialize(_appearances(tables, seen))
     stints = appearances.groupBy("stint", *CAREER, "team").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -58,7 +62,8 @@ def split_namesakes(tables: Tables, min_fellows: int = 2) -> DataFrame:
     people = people.join(names_by(tables.players, "player_id", "name"), "player_id", "left")
     split = stints.join(persons, ["player_id", "person"])
     split = salted_join(split, materialize(people), "player_id", spread_by="stint", sized_by=stints)
-    return split.select(
+    unplaced = _unplaced(seen, stints, tables.players)
+    return split.unionByName(unplaced, allowMissingColumns=True).select(
         "player_id",
         "name",
         "people",
@@ -71,18 +76,28 @@ def split_namesakes(tables: Tables, min_fellows: int = 2) -> DataFrame:
     )
 
 
-def _appearances(tables: Tables) -> DataFrame:
-    """Who played for which side in which match. Bowlers belong to the side that is not batting."""
+def _seen_in_innings(deliveries: DataFrame) -> DataFrame:
     on_pitch = F.posexplode(F.array("bowler_id", "batter_id", "non_striker_id"))
-    seen = tables.deliveries.select("inning_id", on_pitch.alias("at", "player_id")).dropna()
-    seen = seen.select("inning_id", "player_id", (F.col("at") > 0).alias("batted")).distinct()
+    seen = deliveries.select("inning_id", "match_id", on_pitch.alias("at", "player_id")).dropna()
+    return seen.withColumn("batted", F.col("at") > 0).drop("at").distinct()
+
 
+def _unplaced(seen: DataFrame, stints: DataFrame, players: DataFrame) -> DataFrame:
+    everyone = seen.groupBy("player_id").agg(F.count_distinct("match_id").alias("match_count"))
+    unplaced = everyone.join(stints.select("player_id").distinct(), "player_id", "left_anti")
+    named = unplaced.join(names_by(players, "player_id", "name"), "player_id", "left")
+    return named.withColumns({"people": F.lit(1), "person_no": F.lit(1)})
+
+
+def _appearances(tables: Tables, seen: DataFrame) -> DataFrame:
+    """Who played for which side in which match. Bowlers belong to the side that is not batting."""
     matches = two_team_matches(tables.match_info, tables.innings)
     matches = matches.where(is_filled("date") & is_filled("gender"))
     innings = by_innings(tables.innings).where(is_filled("team")).join(matches, "match_id")
     is_team_a = (F.col("team") == F.col("team_a")) == F.col("batted")
     team = F.when(is_team_a, F.col("team_a")).otherwise(F.col("team_b")).alias("team")
-    sides = seen.join(innings, "inning_id").select(*CAREER, team, "match_id", "date").distinct()
+    sides = seen.drop("match_id").join(innings, "inning_id")
+    sides = sides.select(*CAREER, team, "match_id", "date").distinct()
     return sides.withColumn("stint", F.to_json(F.array(*CAREER, "team")))
 
 

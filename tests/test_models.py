@@ -156,6 +156,7 @@ def test_namesakes_are_split_and_transfers_are_not(spark, tmp_path):
         ("male", "2020-06-01", "Blues", ["smith", "mover", "fellow"]),
         ("male", "2020-06-01", "Golds", ["smith"]),
         ("female", "2021-06-01", "Reds", ["smith"]),
+        ("male", None, "Reds", ["smith", "undated"]),
     ]
     tables = {name: [] for name in STORED_TABLES}
     for n, (gender, date, team, batters) in enumerate(fixtures):
@@ -167,7 +168,7 @@ def test_namesakes_are_split_and_transfers_are_not(spark, tmp_path):
             tables["deliveries"].append(ball)
 
     stints = models.namesake_split(spark, write_tables(tmp_path, **tables))
-    stints = stints.where("player_id IN ('smith', 'mover', 'v0')")
+    stints = stints.where("player_id IN ('smith', 'mover', 'v0', 'undated')")
     assert_same_rows(
         stints.select("player_id", "people", "person_no", "gender", "team", "match_count"),
         [
@@ -178,6 +179,7 @@ def test_namesakes_are_split_and_transfers_are_not(spark, tmp_path):
             ("mover", 1, 1, "male", "Reds", 1),
             ("mover", 1, 1, "male", "Blues", 1),
             ("v0", 1, 1, "male", "Visitors 0", 1),
+            ("undated", 1, 1, None, None, 1),
         ],
     )
 
