@@ -15,7 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,13 +26,14 @@ from scorebook.operators.skew import shuffle_width
 ship_with_tasks(__name__)
 
 NEIGHBOURS = 10
-BLOCK_VALUES = 1 << 18
+BLOCK_VALUES = 1 << 21
 CELLS_AT_ONCE = 1 << 20
 OUTPUT_ROWS = 10_000
 CODE_LIMIT = 127
 # Widens the bounds, relative to the vectors' lengths, by more than rounding can move them.
 ROUNDING = 1e-6
 
+TILE = ["length", "queries_no", "candidates_no"]
 FOUND = pa.schema(
     {"query_id": pa.int64(), "scores": pa.list_(pa.float64()), "vec_ids": pa.list_(pa.int64())}
 )
@@ -55,32 +56,39 @@ def nearest_vectors(
     queries under one id share one list. A query without candidates has no rows. A block holds about
     `block_values` components: larger ones mean fewer copies in the shuffle, and more memory.
     """
-    query_blocks, query_count = _blocks(queries, "queries", block_values)
-    candidate_blocks, candidate_count = _blocks(candidates, "candidates", block_values)
-    tile = ["length", "queries_no", "candidates_no"]
-
-    def dealt(blocks: DataFrame, other: str, count: int) -> DataFrame:
-        copies = blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return copies.repartition(shuffle_width(blocks.sparkSession), *tile)
-
-    rows = dealt(query_blocks, "candidates_no", candidate_count).hint("merge")
-    tiles = rows.join(dealt(candidate_blocks, "queries_no", query_count), tile)
+    width = shuffle_width(candidates.sparkSession)
+    queries, candidates = _usable(queries), _usable(candidates)
+    query_count = _block_count(queries, block_values)
+    candidate_count = max(_block_count(candidates, block_values), math.ceil(width / query_count))
+    # Equal vectors tie, so only those with the lowest ids can be among anyone's nearest.
+    copy_no = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    candidates = candidates.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
+
+    def dealt(vectors: DataFrame, name: str, count: int, other: str, copies: int) -> DataFrame:
+        number = F.pmod(F.hash("vec_id", "embedding"), F.lit(count)).alias(f"{name}_no")
+        blocks = vectors.groupBy(F.size("embedding").alias("length"), number)
+        blocks = blocks.agg(F.collect_set(F.struct("vec_id", "embedding")).alias(name))
+        each_other = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+        return blocks.withColumn(f"{other}_no", each_other).repartition(width, *TILE)
+
+    rows = dealt(queries, "queries", query_count, "candidates", candidate_count)
+    columns = dealt(candidates, "candidates", candidate_count, "queries", query_count)
+    tiles = rows.hint("merge").join(columns, TILE)
     found = tiles.mapInArrow(partial(_search_tiles, k), from_arrow_schema(FOUND))
     by_query = found.repartition("query_id").sortWithinPartitions("query_id")
     return by_query.mapInArrow(partial(_merge, k), from_arrow_schema(NEAREST))
 
 
-def _blocks(vectors: DataFrame, name: str, block_values: int) -> tuple[DataFrame, int]:
-    """The usable vectors as lists under `name`, by `length` and number, and how many numbers."""
+def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0)
-    usable = vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(is_usable)
+    return vectors.select(F.col("vec_id").cast("bigint"), "embedding").where(is_usable)
+
+
+def _block_count(vectors: DataFrame, block_values: int) -> int:
     # A short vector counts as 32 components, which also bounds the rows of a block.
-    values = usable.select(F.sum(F.greatest(F.size("embedding"), F.lit(32)))).first()[0]
-    count = math.ceil((values or 1) / block_values)
-    number = F.pmod(F.hash("vec_id", "embedding"), F.lit(count)).alias(f"{name}_no")
-    blocks = usable.groupBy(F.size("embedding").alias("length"), number)
-    return blocks.agg(F.collect_set(F.struct("vec_id", "embedding")).alias(name)), count
+    values = vectors.select(F.sum(F.greatest(F.size("embedding"), F.lit(32)))).first()[0]
+    return math.ceil((values or 1) / block_values)
 
 
 @dataclass(frozen=True)

@@ -50,4 +50,5 @@ def test_no_vectors(spark):
 
 def test_the_job(spark, small_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in read_table(small_dir, "embeddings")]
-    assert_same_rows(jobs.nearest_embeddings(spark, small_dir), list(nearest(rows, 100)))
+    expected = nearest([row for row in rows if row[1]], 100)
+    assert_same_rows(jobs.nearest_embeddings(spark, small_dir), list(expected))
