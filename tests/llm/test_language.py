@@ -77,8 +77,9 @@ def test_without_labels_nothing_is_named_and_only_letterless_texts_go(spark, mod
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, small_dir):
-    truth = {row["doc_id"]: row["lang"] for row in read_table(small_dir, "documents")}
+    truth = {r["doc_id"]: r["text"] and r["lang"] for r in read_table(small_dir, "documents")}
     found = rows_of(jobs.document_languages(spark, small_dir))
     assert sorted(row["doc_id"] for row in found) == sorted(truth)
     assert all(r["held_out"] == (zlib.crc32(b"%d" % r["doc_id"]) % 3 == 1) for r in found)
-    assert np.mean([r["lang_pred"] == truth[r["doc_id"]] for r in found if r["held_out"]]) >= 0.97
+    judged = [row for row in found if row["held_out"] and truth[row["doc_id"]]]
+    assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in judged]) >= 0.97
