@@ -182,5 +182,6 @@ def _within(places: np.ndarray, start: int, size: int) -> slice:
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    bounds = np.column_stack([starts, ends]).ravel()
-    return np.minimum.reduceat(values, bounds)[::2].astype(np.int64)
+    # Numpy also reduces from each end to the next start. Backwards, those stretches are empty.
+    bounds = np.column_stack([starts, ends])[::-1].ravel()
+    return np.minimum.reduceat(values, bounds)[-2::-2].astype(np.int64)

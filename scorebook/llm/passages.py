@@ -6,7 +6,10 @@ of windows that do is a passage (Roberts and others, "Reducing storage requireme
 sequence comparison", Bioinformatics 2004).
 """
 
+import hashlib
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from scorebook.llm.batches import run_starts
 from scorebook.operators.shipping import ship_with_tasks
@@ -19,7 +22,7 @@ POSITION_BITS = 32
 def cut_passages(
     texts: list[bytes], window: int, anchor_bytes: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per passage its text, its start, its number of windows and the start of its anchor.
+    """Per passage its text, its start, its number of windows and a hash of its anchor.
 
     Every text must hold a window. Each window is in exactly one passage.
     """
@@ -42,8 +45,9 @@ def cut_passages(
 
     inside = starts < window_ends[owners]
     owners, starts, counts = owners[inside], starts[inside], counts[inside]
-    anchors = lowest[starts].astype(np.uint32)
-    return owners, starts - begins[owners], counts, anchors - begins[owners]
+    anchors = sliding_window_view(joined, anchor_bytes)[lowest[starts].astype(np.uint32)]
+    weights = np.frombuffer(hashlib.shake_128().digest(8 * anchor_bytes), "<i8")
+    return owners, starts - begins[owners], counts, anchors @ weights
 
 
 def _doubling_steps(length: int) -> list[int]:

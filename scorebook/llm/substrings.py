@@ -151,7 +151,7 @@ def _fingerprints(
                 "start": origins[rows] + np.array(offsets)[owners] + starts,
                 "length": lengths,
                 "origin": origins[rows],
-                "anchor": _hashes(texts, owners, anchors, anchors + anchor_bytes),
+                "anchor": anchors,
                 "content": _hashes(texts, owners, starts, starts + lengths),
             }
             yield pa.RecordBatch.from_pydict(found, FINGERPRINT)

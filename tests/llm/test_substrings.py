@@ -57,7 +57,7 @@ def test_every_window_is_in_one_passage_and_decides_its_anchor(texts, anchor_byt
     for n, start, count, anchor in zip(*cut_passages(texts, 6, anchor_bytes)):
         for at in range(start, start + count):
             places.append((n, at))
-            assert anchors.setdefault(texts[n][at : at + 6], anchor - at) == anchor - at
+            assert anchors.setdefault(texts[n][at : at + 6], anchor) == anchor
     assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - 5)]
 
 
