@@ -25,7 +25,7 @@ from scorebook.llm.batches import run_starts, whole_groups
 from scorebook.llm.corpus import DOCUMENT, distinct_documents, document_key, mapped, whole_text
 from scorebook.llm.forest import Forest, Leaves, prefix
 from scorebook.operators.components import component_labels
-from scorebook.operators.scratch import materialize, release_shuffles
+from scorebook.operators.scratch import materialize, materialize_and_free
 from scorebook.operators.shipping import ship_with_tasks
 from scorebook.operators.skew import shuffle_width, spread_join
 
@@ -51,6 +51,7 @@ SEAT = pa.schema(
     }
 )
 LINKS = pa.schema({"set_no": pa.int64(), "root": pa.int64(), "links": pa.int64()})
+BLOCK = ["tree", "block"]
 TILE = ["tree", "low_block", "high_block"]
 
 
@@ -103,15 +104,13 @@ def _classify(documents: DataFrame, forest: Forest, words: int, block_sets: int)
     """`DOCUMENT, doc_id, n_links`, and the same three columns of the class's `leader`."""
     sketch = mapped(_word_hashes(), partial(_sketch, forest, words), SKETCH).alias("sketch")
     sketched = documents.select(*document_key(), "doc_id", sketch)
-    sketches = materialize(sketched.select(*DOCUMENT, "doc_id", "sketch.*").distinct())
+    sketches = materialize_and_free(sketched.select(*DOCUMENT, "doc_id", "sketch.*").distinct())
     sets = sketches.dropna(subset="digest").groupBy(SKETCH.names)
     sets = sets.agg(F.min(_identity()).alias("first"), F.count("*").alias("copies"))
-    sets = materialize(sets.withColumn("set_no", F.monotonically_increasing_id()))
+    sets = materialize_and_free(sets.withColumn("set_no", F.monotonically_increasing_id()))
 
-    seats = materialize(_search_forest(sets, forest, block_sets))
-    release_shuffles(documents.sparkSession)
-    links = materialize(_verify_tiles(documents, sets, seats, forest, words))
-    release_shuffles(documents.sparkSession)
+    seats = materialize_and_free(_search_forest(sets, forest, block_sets))
+    links = materialize_and_free(_verify_tiles(documents, sets, seats, forest, words))
 
     labels = component_labels(links.selectExpr("set_no AS src", "root AS dst"))
     counts = links.groupBy("set_no").agg(F.sum("links").alias("links"))
@@ -139,7 +138,9 @@ def _search_forest(sets: DataFrame, forest: Forest, block_sets: int) -> DataFram
     seats = tries.mapInArrow(scan, from_arrow_schema(SEAT))
 
     labelled = seats.join(sets.select("set_no", "labels", "depth"), "set_no")
-    by_block = labelled.repartition("tree", "block").sortWithinPartitions("tree", "block")
+    # Only a block that is a whole node is thinned out, so the seats of others need not meet.
+    scattered = F.when(~F.col("whole"), F.col("set_no"))
+    by_block = labelled.repartition(*BLOCK, scattered).sortWithinPartitions(BLOCK)
     return by_block.mapInArrow(_seats_with_candidates, from_arrow_schema(SEAT))
 
 
@@ -147,17 +148,17 @@ def _verify_tiles(
     documents: DataFrame, sets: DataFrame, seats: DataFrame, forest: Forest, words: int
 ) -> DataFrame:
     """`LINKS`: for each tile and set, its links there and the lowest set that they lead to."""
-    seated = seats.groupBy("set_no").agg(F.collect_list(F.struct("tree", "block")).alias("seats"))
+    seated = seats.groupBy("set_no").agg(F.collect_list(F.struct(*BLOCK)).alias("seats"))
     described = sets.select("set_no", "labels", "depth", "copies", "first.doc_key", "first.edition")
     texts = seated.join(described, "set_no").join(distinct_documents(documents), DOCUMENT)
     shingles = mapped(_word_hashes(), partial(_shingle, words), pa.list_(pa.int64()))
     member = F.struct("set_no", "labels", "depth", "copies", "shingles")
     members = texts.withColumn("shingles", shingles).select(F.inline("seats"), member.alias("set"))
-    blocks = members.groupBy("tree", "block").agg(F.collect_list("set").alias("sets"))
+    blocks = members.groupBy(BLOCK).agg(F.collect_list("set").alias("sets"))
 
     siblings = F.collect_list("block").over(Window.partitionBy("tree", "node")).alias("siblings")
-    layout = seats.select("tree", "node", "block").distinct().select("tree", "block", siblings)
-    halves = blocks.join(layout, ["tree", "block"]).withColumn("other", F.explode("siblings"))
+    layout = seats.select("tree", "node", "block").distinct().select(*BLOCK, siblings)
+    halves = blocks.join(layout, BLOCK).withColumn("other", F.explode("siblings"))
     ends = F.least("block", "other"), F.greatest("block", "other")
     halves = halves.select("tree", *ends, "sets").toDF(*TILE, "sets")
     tiles = halves.repartition(shuffle_width(sets.sparkSession), *TILE).sortWithinPartitions(TILE)
@@ -225,7 +226,7 @@ def _leaves(sets: pa.RecordBatch) -> Leaves:
 
 def _seats_with_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Free the seats of sets that meet all their neighbours earlier in other trees."""
-    for seats in whole_groups(batches, ["tree", "block"], BLOCK_SETS):
+    for seats in whole_groups(batches, BLOCK, BLOCK_SETS):
         leaves, trees = _leaves(seats), seats["tree"].to_numpy()
         is_needed = ~seats["whole"].to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(run_starts(trees, seats["block"].to_numpy())).tolist()
