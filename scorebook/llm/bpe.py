@@ -12,6 +12,7 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, count, islice
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -34,7 +35,7 @@ MAX_VOCABULARY_BYTES = 64 << 20
 TEXT_CHARS_AT_ONCE = 2 << 20
 ROWS_PER_QUERY = 400_000
 REMEMBERED_BYTES = 10 << 20
-# The recursion takes a round per merge, so longer words are encoded in overlapping stretches.
+# The recursion takes a step per merge, so longer words are encoded in overlapping stretches.
 STRETCH_BYTES = 128
 
 NO_TOKEN = -1
@@ -181,7 +182,7 @@ class _Encoder:
         self._ranks = vocabulary.ranks
         self._lengths = {rank: len(token) for token, rank in self._ranks.items()}
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._split = regex.compile(vocabulary.pattern).finditer
         self._forget()
         database.from_arrow(merges).create("merges")
 
@@ -190,7 +191,8 @@ class _Encoder:
             self._forget()
         known, numbers, word_ends = len(self._numbers), [], [0]
         for text in texts:
-            numbers += map(self._numbers.__getitem__, self._split(text, concurrent=False))
+            words = map(itemgetter(0), self._split(text, concurrent=False))
+            numbers += map(self._numbers.__getitem__, words)
             word_ends.append(len(numbers))
         new_words = [word.encode() for word in islice(self._numbers, known, None)]
         self._encodings = pa.concat_arrays([self._encodings, self._encode_words(new_words)])
