@@ -14,10 +14,11 @@ from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from scorebook.functions.values import let
 from scorebook.llm.batches import values
 from scorebook.llm.corpus import mapped, whole_text
 from scorebook.operators.scratch import materialize
@@ -28,6 +29,7 @@ ship_with_tasks(__name__)
 WINDOW_WORDS = 10
 # An automaton takes about 500 times the bytes of the text that it is built from.
 AUTOMATON_TEXT_BYTES = 512 << 10
+PIECE_WINDOWS = 1_000
 
 # A word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
@@ -88,6 +90,7 @@ def _scanned(
 ) -> DataFrame:
     item_text = F.explode(F.array(*map(F.make_valid_utf8, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), item_text).dropna(subset="text")
+    items = items.withColumn("text", F.explode(_pieces(F.col("text"), window)))
     size = F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))
     parts = math.ceil((items.select(size).first()[0] or 1) / budget)
 
@@ -106,6 +109,18 @@ def _scanned(
     return scanned
 
 
+def _pieces(text: Column, window: int) -> Column:
+    """Overlapping stretches with the same windows as the text, so that any item can be divided."""
+
+    def stretches(words: Column) -> Column:
+        last = F.greatest(F.size(words) - window + 1, F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(PIECE_WINDOWS))
+        length = PIECE_WINDOWS + window - 1
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
+
+    return let(F.regexp_extract_all(text, F.lit(WORD.pattern), 0), stretches)
+
+
 def _scan(items: list[tuple], window: int, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     automaton = _automaton(items, window)
     for batch in batches:
