@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.values import let
 
+# Spark's parser would otherwise give up on deep nesting, long numbers and very long strings.
+UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+
 MARK = "\0"
 # In valid JSON a quote before these characters opens a string, unless it is escaped.
 AMBIGUOUS_OPENING = r'"(?=[\[{0-9-]|true"|false"|\\u00(?:00|2[dD]|3[0-9]|[57][bB]))(?<!\\")'
