@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from functools import reduce
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ class Template:
         openers = {control[:1] for control in self._escaped}
         if "" in openers or openers & set("".join(c[1:] for c in self._escaped) + "0123456789;"):
             raise ValueError("control strings must start with characters that occur only there")
+        if any(a.startswith(b) for a, b in permutations((ESCAPE, *vars(self).values()), 2)):
+            raise ValueError("of two control strings, neither may begin with the other")
 
     def escape(self, text: Column) -> Column:
         return _replaced(text, self._escaped.items())
