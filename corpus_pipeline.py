@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm import bpe, decontamination, jaccard, jobs, language, pii
 from scorebook.llm.corpus import read_table
-from scorebook.operators.scratch import materialize, release_shuffles
+from scorebook.operators.scratch import materialize_and_free
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +52,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, each written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        release_shuffles(spark)
+        docs = materialize_and_free(stage(spark, docs, sf_dir))
     return docs
