@@ -109,15 +109,6 @@ def materialize_and_free(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark free the shuffle files behind tables that have been written.
-
-    Its cleaner notices unused shuffles only after a garbage collection in the coordinating JVM,
-    which an idle one may put off for half an hour.
-    """
-    spark._jvm.System.gc()
-
-
 def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return rows.observe(observation, *named(measures)), observation
