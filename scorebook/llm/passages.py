@@ -1,9 +1,9 @@
 """Cutting texts into passages so that all occurrences of a window have the same anchor.
 
-A window's anchor is the one of its substrings of a set length that has the lowest hash, the
-leftmost in a tie. It depends on the window alone. Neighbouring windows mostly share it, and a run
-of windows that do is a passage (Roberts and others, "Reducing storage requirements for biological
-sequence comparison", Bioinformatics 2004).
+A window's anchor is one of its w substrings of a set length, and depends on the window alone: take
+the position of its short seed with the lowest hash, the leftmost in a tie, modulo w. Neighbouring
+windows mostly share their anchor, and a run of windows that do is a passage (Groot Koerkamp and
+Pibiri, "The mod-minimizer: a simple and efficient sampling algorithm for long k-mers", WABI 2024).
 """
 
 import hashlib
@@ -17,6 +17,7 @@ from scorebook.operators.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 POSITION_BITS = 32
+MIN_SEED_BYTES = 4
 
 
 def cut_passages(
@@ -27,17 +28,11 @@ def cut_passages(
     Every text must hold a window. Each window is in exactly one passage.
     """
     joined = np.frombuffer(b"".join(texts), np.uint8)
-    hashes = joined.astype(np.uint32)
-    for step in _doubling_steps(anchor_bytes):
-        hashes = (hashes[:-step] * np.uint32(0x9E3779B1) + hashes[step:]) * np.uint32(0x85EBCA6B)
-        hashes ^= hashes >> 15
-    lowest = hashes.astype(np.uint64) << POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
-    for step in _doubling_steps(window - anchor_bytes + 1):
-        lowest = np.minimum(lowest[:-step], lowest[step:])
+    anchor_starts = _anchor_starts(joined, window, anchor_bytes)
 
     ends = np.cumsum([len(text) for text in texts])
     begins, window_ends = np.append(0, ends[:-1]), ends - window + 1
-    is_cut = np.append(run_starts(lowest), True)
+    is_cut = np.append(run_starts(anchor_starts), True)
     is_cut[begins] = is_cut[window_ends] = True
     cuts = np.flatnonzero(is_cut)
     starts, counts = cuts[:-1], np.diff(cuts)
@@ -45,11 +40,27 @@ def cut_passages(
 
     inside = starts < window_ends[owners]
     owners, starts, counts = owners[inside], starts[inside], counts[inside]
-    anchors = sliding_window_view(joined, anchor_bytes)[lowest[starts].astype(np.uint32)]
+    anchors = sliding_window_view(joined, anchor_bytes)[anchor_starts[starts]]
     weights = np.frombuffer(hashlib.shake_128().digest(8 * anchor_bytes), "<i8")
     return owners, starts - begins[owners], counts, anchors @ weights
 
 
+def _anchor_starts(text: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
+    choices = window - anchor_bytes + 1
+    seed_bytes = min(MIN_SEED_BYTES + (anchor_bytes - MIN_SEED_BYTES) % choices, anchor_bytes)
+    hashes = text.astype(np.uint32)
+    for step in _doubling_steps(seed_bytes):
+        hashes = (hashes[:-step] * np.uint32(0x9E3779B1) + hashes[step:]) * np.uint32(0x85EBCA6B)
+        hashes ^= hashes >> 15
+
+    lowest = hashes.astype(np.uint64) << POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
+    for step in _doubling_steps(window - seed_bytes + 1):
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+    seed_starts = lowest.astype(np.int32)
+    offsets = seed_starts - np.arange(len(lowest), dtype=np.int32)
+    return seed_starts - offsets // choices * choices
+
+
 def _doubling_steps(length: int) -> list[int]:
     """The shifts that widen a value over one position to a value over `length` of them."""
     steps, covered = [], 1

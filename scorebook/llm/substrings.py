@@ -26,7 +26,7 @@ from scorebook.functions.values import let, or_blank, or_empty
 from scorebook.llm.batches import portions, run_starts, values, whole_groups
 from scorebook.llm.bwt import build_index
 from scorebook.llm.corpus import DOCUMENT, distinct_documents, document_key
-from scorebook.llm.passages import cut_passages
+from scorebook.llm.passages import MIN_SEED_BYTES, cut_passages
 from scorebook.operators.scratch import materialize_and_free, materialize_counted, shared_folder
 from scorebook.operators.shipping import ship_with_tasks
 from scorebook.operators.skew import lookup_join, shuffle_width
@@ -71,7 +71,8 @@ def remove_repeated_strings(
     spark = documents.sparkSession
     whole = F.lit(0).alias("start"), or_blank("text").cast("binary").alias("bytes")
     pieces = documents.select(*document_key(), *whole)
-    anchor_bytes, repeats, rivals = (window + 1) // 2, [], []
+    # An anchor of a little over half the window gives the fewest passages.
+    anchor_bytes, repeats, rivals = min(window // 2 + MIN_SEED_BYTES, window), [], []
     while pieces is not None:
         sifted = _sift_passages(pieces, window, anchor_bytes)
         repeats.append(sifted.where(F.isnull("anchor")).select(REPEAT.names))
