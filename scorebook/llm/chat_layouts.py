@@ -6,11 +6,13 @@ layout once, and a layout is a declaration of where the turns are.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.values import computed_once, or_blank, or_empty
+from scorebook.functions.json import UNLIMITED
+from scorebook.functions.values import computed_once, let, or_blank, or_empty
 from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize_counted
 from scorebook.operators.skew import lookup_join
@@ -61,7 +63,7 @@ class Messages:
             role = F.coalesce(aliases[role], role) if self.aliases else role
             return _turn(role, _text_at(message, self.text))
 
-        return F.transform(F.try_variant_get(record, f"$.{self.path}", "ARRAY<VARIANT>"), converted)
+        return F.transform(_items(_text_at(record, self.path)), converted)
 
 
 Layouts = Mapping[str, Sequence[Turn | Messages]]
@@ -126,9 +128,9 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     telling = sorted({path for paths in required.values() for path in paths})
     depth = max(1 + path.count(".") + path.count("[]") for path in telling)
 
-    parsed = records.select("conv_id", computed_once(F.try_parse_json("record")).alias("record"))
+    record = computed_once(F.ltrim("record", F.lit(" \t\r\n"))).alias("record")
     paths = F.array_intersect(F.lit(telling), field_paths(F.col("record"), depth))
-    shaped = parsed.withColumn("paths", computed_once(paths))
+    shaped = records.select("conv_id", record).withColumn("paths", computed_once(paths))
     shaped = shaped.withColumn("fingerprint", F.xxhash64("paths"))
 
     def fits(name: str) -> Column:
@@ -148,7 +150,7 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
 
 
 def field_paths(record: Column, depth: int) -> Column:
-    """The distinct paths of at most `depth` steps in a variant, such as `messages[].role`."""
+    """The distinct paths of at most `depth` steps in JSON text, such as `messages[].role`."""
 
     def node(path: Column, value: Column) -> Column:
         return F.struct(path.alias("path"), value.alias("value"))
@@ -157,8 +159,8 @@ def field_paths(record: Column, depth: int) -> Column:
         def member(entry: Column) -> Column:
             return node(F.concat_ws(".", parent.path, entry.key), entry.value)
 
-        fields = F.map_entries(F.try_variant_get(parent.value, "$", "MAP<STRING, VARIANT>"))
-        items = F.try_variant_get(parent.value, "$", "ARRAY<VARIANT>")
+        fields = F.map_entries(_members(parent.value, "MAP<STRING, STRING>"))
+        items = _items(parent.value)
         of_object = F.transform(fields, member)
         of_list = F.transform(items, lambda item: node(F.concat(parent.path, F.lit("[]")), item))
         return or_empty(F.coalesce(of_object, F.when(F.isnotnull(parent.path), of_list)))
@@ -174,8 +176,19 @@ def field_paths(record: Column, depth: int) -> Column:
     return F.aggregate(steps, start, descend, lambda end: F.array_union(end.paths, end.nodes.path))
 
 
+def _members(value: Column, schema: str) -> Column:
+    """One level of a JSON object, with the objects and lists inside it left as text."""
+    return F.when(value.startswith("{"), F.from_json(value, schema, UNLIMITED))
+
+
+def _items(value: Column) -> Column:
+    return F.when(value.startswith("["), F.from_json(value, "ARRAY<STRING>", UNLIMITED))
+
+
 def _text_at(value: Column, path: str) -> Column:
-    return or_blank(F.try_variant_get(value, f"$.{path}", "STRING"))
+    for key in path.split("."):
+        value = let(value, partial(_members, schema=f"`{key}` STRING"))[key]
+    return or_blank(value)
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -65,7 +65,7 @@ def test_each_layout_gives_canonical_turns(spark):
 
 def test_field_paths_and_a_layout_of_ones_own(spark):
     records = records_of(spark, [(1, {"a": {"b": [{"c": 1}, {"d": {"e": 2}}], "q": "Q"}})])
-    (paths,) = records.select(field_paths(F.parse_json("record"), 4)).first()
+    (paths,) = records.select(field_paths(F.col("record"), 4)).first()
     assert sorted(paths) == ["a", "a.b", "a.b[]", "a.b[].c", "a.b[].d", "a.q"]
     (row,) = rows_of(canonical_turns(records, {"own": [Turn("user", "a.q")]}))
     assert (row["layout"], pairs(row["turns"])) == ("own", [("user", "Q")])
@@ -100,6 +100,14 @@ def test_hostile_long_and_repeated_chats_make_the_round_trip(spark, small_batche
             assert row["formatted"].startswith(template.turn_end, span["end"])
 
 
+def test_a_text_of_any_length_is_kept(spark):
+    text = F.repeat(F.col("id").cast("string"), 25_000_000)
+    rows = spark.range(1).select("id", "id", F.lit("user"), text)
+    rows = rows.toDF("conv_id", "turn", "role", "text")
+    records = gather_turns(rows).withColumn("record", message_record(F.col("turns")))
+    assert format_chats(records).select(F.length("formatted")).first()[0] > 25_000_000
+
+
 def test_rows_of_turns_are_gathered_whole_or_in_parts(spark, as_if_huge):
     odd = [(None, None, "user", "last"), (None, 5, "b", None), *[(None, 5, None, "twice")] * 2]
     long = [(1, -n, "user", str(n)) for n in range(45)]
@@ -114,9 +122,10 @@ def test_rows_of_turns_are_gathered_whole_or_in_parts(spark, as_if_huge):
     assert [pairs(part["turns"]) for part in parts] == [whole[1][n : n + 20] for n in (0, 20, 40)]
 
 
-def test_a_template_that_could_not_be_read_back_is_refused():
+@pytest.mark.parametrize("turn_end", ["", "###", "<s>", "<s>x"])
+def test_a_template_that_could_not_be_read_back_is_refused(turn_end):
     with pytest.raises(ValueError, match="control strings"):
-        Template(turn_end="###")
+        Template(turn_end=turn_end)
 
 
 def test_no_records_and_no_python(spark):
