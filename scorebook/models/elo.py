@@ -40,13 +40,15 @@ def elo_ratings(match_info: DataFrame, innings: DataFrame) -> DataFrame:
     results = [fixtures.withColumn("rating", F.lit(START_RATING)).limit(0)]
     for first in range(0, len(months), MONTHS_PER_JOB):
         span = months[first : first + MONTHS_PER_JOB]
+        month_no = F.array_position(F.lit(span), F.col("rating_month")).cast("int")
+        due = fixtures.where(F.col("rating_month").isin(span))
+        entries = F.collect_list(F.struct(month_no, F.struct("opponents", "won")))
+        schedules = due.groupBy("src").agg(F.map_from_entries(entries).alias("schedule"))
+
         teams = teams.withColumn("ratings", F.slice("ratings", -1, 1))
-        for month in span:
-            teams = _after_month(teams, fixtures.where(F.col("rating_month") == month))
-        teams = materialize(teams)
-        rating = F.get("ratings", F.array_position(F.lit(span), F.col("rating_month")).cast("int"))
-        rated = fixtures.where(F.col("rating_month").isin(span)).join(teams, "src")
-        results.append(rated.select(*fixtures.columns, rating.alias("rating")))
+        teams = materialize(_play_months(teams.join(schedules, "src", "left"), len(span)))
+        rating = F.get("ratings", month_no).alias("rating")
+        results.append(due.join(teams, "src").select(*fixtures.columns, rating))
 
     side = F.from_json("src", "gender STRING, team STRING").alias("side")
     ratings = reduce(DataFrame.unionByName, results).select(side, "*")
@@ -77,28 +79,29 @@ def _monthly_meetings(match_info: DataFrame, innings: DataFrame) -> DataFrame:
     )
 
 
-def _after_month(teams: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """Append each team's next rating. A team hears once from each opponent, however often met."""
-    latest = F.element_at("ratings", -1)
+def _play_months(teams: DataFrame, months: int) -> DataFrame:
+    """Append a rating for each month. A team hears once from each opponent, however often met."""
+    own = F.element_at("team.ratings", -1)
+    now = F.col("team.schedule")[F.size("team.ratings")]
 
-    def message(to: Column, ratings: Column, heard: Column) -> Column:
-        return F.struct(to.alias("src"), ratings.alias("ratings"), heard.alias("heard"))
+    def message(to: Column, team: Column, played: Column, won: Column) -> Column:
+        news = F.struct(own.alias("rating"), played.alias("played"), won.alias("won"))
+        return F.struct(to.alias("src"), team.alias("team"), news.alias("news"))
 
     def to_opponent(fixture: Column) -> Column:
-        news = F.struct(latest.alias("rating"), fixture.played.alias("played"))
-        return message(fixture.dst, F.lit(None), news.withField("won", F.lit(0)))
-
-    def changed(own: Column) -> Column:
-        def add(surprise: Column, news: Column) -> Column:
-            return surprise + news.won - news.played * expected_share(own, news.rating)
-
-        return own + POINTS_AT_STAKE * F.aggregate(F.sort_array("heard"), F.lit(0.0), add)
-
-    wins = F.struct(latest.alias("rating"), F.lit(0).alias("played"), or_zero("won"))
-    to_itself = message(F.col("src"), F.col("ratings"), wins)
-    messages = F.concat(F.array(to_itself), F.transform(or_empty("opponents"), to_opponent))
-    received = teams.join(fixtures, "src", "left").select(F.inline(messages)).groupBy("src")
-    received = received.agg(
-        F.max("ratings").alias("ratings"), F.collect_list("heard").alias("heard")
-    )
-    return received.select("src", F.array_append("ratings", changed(latest)).alias("ratings"))
+        return message(fixture.dst, F.lit(None), fixture.played, F.lit(0))
+
+    def add_surprise(total: Column, news: Column) -> Column:
+        return total + news.won - news.played * expected_share(own, news.rating)
+
+    # A team passes its own state on as a message too, so each month reads the last one only once.
+    to_itself = message(F.col("src"), F.col("team"), F.lit(0), or_zero(now.won))
+    sent = F.inline(F.concat(F.array(to_itself), F.transform(or_empty(now.opponents), to_opponent)))
+    received = F.first("team", ignorenulls=True).alias("team"), F.collect_list("news").alias("news")
+    change = POINTS_AT_STAKE * F.aggregate(F.sort_array("news"), F.lit(0.0), add_surprise)
+    rated = F.col("team").withField("ratings", F.array_append("team.ratings", own + change))
+
+    teams = teams.select("src", F.struct("ratings", "schedule").alias("team"))
+    for _ in range(months):
+        teams = teams.select(sent).groupBy("src").agg(*received).select("src", rated.alias("team"))
+    return teams.select("src", "team.ratings")
