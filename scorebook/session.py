@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the planning of loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # So does describing each adaptive plan in full, and compiling the same code again in each step.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -11,8 +11,6 @@ from tests.support.tables import write_tables
 # With tables this small, these fixed costs of a job or a stream would take most of the time.
 LIGHT_SESSION = {
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
