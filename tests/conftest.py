@@ -7,6 +7,9 @@ from scorebook.session import create_session
 from scorebook.warehouse.store import TableStore
 from tests.support import invented
 from tests.support.tables import write_tables
+from tests.support.workers import run_in_workers
+
+TESTS_PER_WORKER = 40
 
 # With tables this small, these fixed costs of a job or a stream would take most of the time.
 LIGHT_SESSION = {
@@ -21,6 +24,20 @@ LIGHT_SESSION = {
 }
 
 
+def pytest_addoption(parser):
+    most = min((os.cpu_count() or 1) // 2, 4)
+    parser.addoption("--workers", type=int, default=most, help="the most processes to test in")
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_runtestloop(session):
+    count = min(session.config.getoption("--workers"), len(session.items) // TESTS_PER_WORKER)
+    if count < 2 or session.testsfailed or session.config.option.collectonly:
+        return None
+    run_in_workers(session, count)
+    return True
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
