@@ -1,25 +1,27 @@
 """Finding passages of benchmarks in training text.
 
 Every window of consecutive words of the benchmark's questions and answers goes into one
-Aho-Corasick automaton. Each text is normalised and scanned once, and what is found is mapped back
-to offsets in the original.
+Aho-Corasick automaton (see `automaton`), which is built once and broadcast. Each text is normalised
+and scanned once, and what is found is mapped back to offsets in the original.
 """
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import islice, pairwise
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from scorebook.functions.values import let
-from scorebook.llm.batches import values
+from scorebook.llm.automaton import Automaton
+from scorebook.llm.batches import portions, ramps, values
 from scorebook.llm.corpus import mapped, whole_text
 from scorebook.operators.scratch import materialize
 from scorebook.operators.shipping import ship_with_tasks
@@ -27,13 +29,16 @@ from scorebook.operators.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 WINDOW_WORDS = 10
-# An automaton takes about 500 times the bytes of the text that it is built from.
-AUTOMATON_TEXT_BYTES = 512 << 10
+# An automaton takes about 25 times the bytes of the prose that it is built from.
+AUTOMATON_TEXT_BYTES = 10 << 20
 PIECE_WINDOWS = 1_000
+TEXT_CHARS_AT_ONCE = 2 << 20
 
 # A word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 NORMAL_BYTES = bytes(byte if WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
+# Follows every normalised text. No window holds it, so none is found across two texts.
+END_MARK = b" ."
 
 SPAN = pa.struct(dict.fromkeys(("start", "end", "start_word", "end_word"), pa.int32()))
 OVERLAP = pa.struct(
@@ -65,8 +70,8 @@ def find_benchmark_passages(
     Every row is judged alone, repeated or not. A null text has no words, and an empty benchmark
     hits nothing. Other columns pass through, unless they have the name of an added one.
 
-    The benchmark is measured before it is sent to the tasks. One of more than
-    `automaton_text_bytes` is divided, and takes a pass over the documents for each part.
+    The benchmark is measured before it is collected. One of more than `automaton_text_bytes` is
+    divided, and takes a pass over the documents for each part; the result is the same.
     """
     scanned = _scanned(documents, benchmark, fields, window_words, automaton_text_bytes)
     passed = [F.col("row")[name].alias(name) for name in documents.drop(*OVERLAP.names).columns]
@@ -101,7 +106,11 @@ def _scanned(
             # Written between passes, so that a task never holds two automata.
             scanned = materialize(scanned)
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        scan = partial(_scan, [tuple(item) for item in share.distinct().collect()], window)
+        held = share.distinct().collect()
+        automaton = _automaton([item.text for item in held], window)
+        # Sent as plain arrays, which executors can load without this package.
+        arrays = documents.sparkSession.sparkContext.broadcast(vars(automaton))
+        scan = partial(_scan, arrays, [item.item_id for item in held])
         given = F.struct(whole_text().alias("text"), "overlap")
         scanned = scanned.select("*", "row.text").select(
             "row", mapped(given, scan, OVERLAP).alias("overlap")
@@ -121,49 +130,49 @@ def _pieces(text: Column, window: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(WORD.pattern), 0), stretches)
 
 
-def _scan(items: list[tuple], window: int, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    automaton = _automaton(items, window)
+def _words(texts: Sequence[str]) -> pa.ListArray:
+    """The normalised words of each text, and then the end mark."""
+    normal = [(text.encode().translate(NORMAL_BYTES) + END_MARK).lstrip() for text in texts]
+    return pc.ascii_split_whitespace(pa.array(normal, pa.large_string()))
+
+
+def _automaton(texts: list[str], window: int) -> Automaton:
+    """The automaton of all windows, each labelled with the position of its text."""
+    words = _words(texts)
+    offsets = words.offsets.to_numpy()
+    sizes = np.diff(offsets) - 1
+    windows = np.maximum(sizes - window + 1, sizes > 0)
+    owners = np.repeat(np.arange(len(texts)), windows)
+    starts, lengths = offsets[owners] + ramps(windows), np.minimum(sizes, window)[owners]
+    return Automaton.of(words.flatten(), starts, lengths, owners)
+
+
+def _scan(
+    arrays: Broadcast, item_ids: list[str | None], batches: Iterator[pa.Array]
+) -> Iterator[pa.Array]:
+    automaton = Automaton(**arrays.value)
+
+    def overlaps(rows: list[tuple]) -> Iterator[tuple]:
+        words = _words([text for text, _ in rows])
+        places, states = automaton.occurrences(words.flatten())
+        offsets = words.offsets.to_pylist()
+        cuts = np.searchsorted(places[:, 0], offsets).tolist()
+        for row, (first, end), own in zip(rows, pairwise(offsets), map(slice, cuts, cuts[1:])):
+            hits = (places[own] - first).tolist()
+            items = {item_ids[n] for n in automaton.labels_of(states[own])} if hits else set()
+            yield end - first - 1, *_overlap(*row, hits, items - {None})
+
     for batch in batches:
-        rows = zip(values(batch.field("text")), batch.field("overlap").to_pylist())
-        yield pa.array([_overlap(automaton, text, earlier) for text, earlier in rows], OVERLAP)
-
-
-def _words(text: str) -> list[bytes]:
-    return text.encode().translate(NORMAL_BYTES).split()
-
-
-def _spaced(words: list[bytes]) -> str:
-    """The words with a space around each, so that only whole words match."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _automaton(items: list[tuple], window: int) -> ahocorasick.Automaton:
-    """Each window, with its number of words and the ids of the items that hold it."""
-    holders = defaultdict(set)
-    for item_id, text in items:
-        if words := _words(text):
-            for first in range(max(len(words) - window, 0) + 1):
-                holders[_spaced(words[first : first + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in holders.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, tuple(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _overlap(automaton: ahocorasick.Automaton, text: str, earlier: dict | None) -> tuple:
-    """What the automaton finds in a text, together with what earlier passes found."""
-    words = _words(text)
-    normal = _spaced(words)
-    items = set(earlier["items"]) if earlier else set()
-    hits = [(span["start_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    counted_to = end_word = 0
-    for end, (length, item_ids) in automaton.iter(normal) if len(automaton) else ():
-        end_word += normal.count(" ", counted_to, end)
-        counted_to = end
-        hits.append((end_word - length, end_word))
-        items.update(item_ids)
+        rows = zip(values(batch.field("text")), values(batch.field("overlap")))
+        for some in portions(rows, TEXT_CHARS_AT_ONCE, lambda row: len(row[0])):
+            yield pa.array(list(overlaps(some)), OVERLAP)
+
 
+def _overlap(text: str, earlier: dict | None, hits: list[list[int]], items: set[str]) -> tuple:
+    """`n_hit, items, spans` of a text's hits, together with those of earlier passes."""
+    if earlier:
+        hits = hits + [[span["start_word"], span["end_word"]] for span in earlier["spans"]]
+        items = items.union(earlier["items"])
     runs = []
     for start, end in sorted(hits):
         if runs and start <= runs[-1][1]:
@@ -171,7 +180,7 @@ def _overlap(automaton: ahocorasick.Automaton, text: str, earlier: dict | None)
         else:
             runs.append([start, end])
     hit_words = sum(end - start for start, end in runs)
-    return len(words), hit_words, sorted(items), list(_original_spans(text, runs))
+    return hit_words, sorted(items), list(_original_spans(text, runs))
 
 
 def _original_spans(text: str, runs: list[list[int]]) -> Iterator[tuple[int, int, int, int]]:
