@@ -3,9 +3,11 @@
 1. Documents with the same set of n-grams are collapsed into one set.
 2. The sets' labels are sorted into the tries of an LSH forest (see `forest`). A scan finds the
    nodes that hold several sets, and cuts large ones into blocks.
-3. Each two blocks of a node form a tile. A task verifies a tile's candidates exactly, with a matrix
-   product, and reports per set its number of links and one link that spans the rest.
-4. The classes are the connected components of those links.
+3. Near copies that crowd a node are verified against their centre, which proves all links between
+   them at once (see `cliques`).
+4. Any other two blocks of a node form a tile. A task verifies a tile's candidates exactly, with a
+   matrix product, and reports per set its number of links and one link that spans the rest.
+5. The classes are the connected components of those links.
 
 So no row stands for a pair, and no task holds more than two blocks, however large a group is.
 """
@@ -15,13 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from scorebook.functions.values import or_zero
 from scorebook.llm.batches import run_starts, whole_groups
+from scorebook.llm.cliques import clique_links, rival_blocks, seat_by_clique
 from scorebook.llm.corpus import DOCUMENT, distinct_documents, document_key, mapped, whole_text
 from scorebook.llm.forest import Forest, Leaves, prefix
 from scorebook.operators.components import component_labels
@@ -110,7 +113,12 @@ def _classify(documents: DataFrame, forest: Forest, words: int, block_sets: int)
     sets = materialize_and_free(sets.withColumn("set_no", F.monotonically_increasing_id()))
 
     seats = materialize_and_free(_search_forest(sets, forest, block_sets))
-    links = materialize_and_free(_verify_tiles(documents, sets, seats, forest, words))
+    seated = sets.join(seats, "set_no", "left_semi")
+    members = materialize_and_free(_with_shingles(seated, documents, words))
+    seats, cliques = seat_by_clique(seats, members, forest.threshold, block_sets)
+    verified = _verify_tiles(members.join(cliques, "set_no", "left"), seats, forest)
+    proven = clique_links(members.select("set_no", "copies").join(cliques, "set_no"))
+    links = materialize_and_free(verified.unionByName(proven))
 
     labels = component_labels(links.selectExpr("set_no AS src", "root AS dst"))
     counts = links.groupBy("set_no").agg(F.sum("links").alias("links"))
@@ -123,8 +131,8 @@ def _classify(documents: DataFrame, forest: Forest, words: int, block_sets: int)
     )
     leaders = grouped.groupBy("label").agg(F.min("first").alias("leader"))
     led = spread_join(grouped, leaders, "label", spread_by="digest").drop("first", "label")
-    members = sketches.select(*DOCUMENT, "doc_id", "digest")
-    return spread_join(members, led, "digest", "left", spread_by="doc_key").select(
+    everyone = sketches.select(*DOCUMENT, "doc_id", "digest")
+    return spread_join(everyone, led, "digest", "left", spread_by="doc_key").select(
         *DOCUMENT, "doc_id", or_zero("n_links"), F.coalesce("leader", _identity()).alias("leader")
     )
 
@@ -144,24 +152,28 @@ def _search_forest(sets: DataFrame, forest: Forest, block_sets: int) -> DataFram
     return by_block.mapInArrow(_seats_with_candidates, from_arrow_schema(SEAT))
 
 
-def _verify_tiles(
-    documents: DataFrame, sets: DataFrame, seats: DataFrame, forest: Forest, words: int
-) -> DataFrame:
+def _with_shingles(sets: DataFrame, documents: DataFrame, words: int) -> DataFrame:
+    """The sets with their `shingles`, and the `room` that each takes in a block."""
+    room = F.greatest(F.col("size") / SHINGLES_PER_SET, F.lit(1.0)).alias("room")
+    described = sets.select("set_no", "labels", "depth", "copies", room, "first.*").drop("doc_id")
+    shingles = mapped(_word_hashes(), partial(_shingle, words), pa.list_(pa.int64()))
+    texts = described.join(distinct_documents(documents), DOCUMENT)
+    return texts.withColumn("shingles", shingles).drop(*DOCUMENT, "doc_id", "text")
+
+
+def _verify_tiles(members: DataFrame, seats: DataFrame, forest: Forest) -> DataFrame:
     """`LINKS`: for each tile and set, its links there and the lowest set that they lead to."""
     seated = seats.groupBy("set_no").agg(F.collect_list(F.struct(*BLOCK)).alias("seats"))
-    described = sets.select("set_no", "labels", "depth", "copies", "first.doc_key", "first.edition")
-    texts = seated.join(described, "set_no").join(distinct_documents(documents), DOCUMENT)
-    shingles = mapped(_word_hashes(), partial(_shingle, words), pa.list_(pa.int64()))
-    member = F.struct("set_no", "labels", "depth", "copies", "shingles")
-    members = texts.withColumn("shingles", shingles).select(F.inline("seats"), member.alias("set"))
-    blocks = members.groupBy(BLOCK).agg(F.collect_list("set").alias("sets"))
+    # A set outside all cliques is one of its own.
+    clique = F.coalesce("clique", "set_no").alias("clique")
+    member = F.struct("set_no", "labels", "depth", "copies", "shingles", clique).alias("set")
+    placed = members.join(seated, "set_no").select(F.inline("seats"), member)
+    blocks = placed.groupBy(BLOCK).agg(F.collect_list("set").alias("sets"))
 
-    siblings = F.collect_list("block").over(Window.partitionBy("tree", "node")).alias("siblings")
-    layout = seats.select("tree", "node", "block").distinct().select(*BLOCK, siblings)
-    halves = blocks.join(layout, BLOCK).withColumn("other", F.explode("siblings"))
+    halves = blocks.join(rival_blocks(seats), BLOCK).withColumn("other", F.explode("rivals"))
     ends = F.least("block", "other"), F.greatest("block", "other")
     halves = halves.select("tree", *ends, "sets").toDF(*TILE, "sets")
-    tiles = halves.repartition(shuffle_width(sets.sparkSession), *TILE).sortWithinPartitions(TILE)
+    tiles = halves.repartition(shuffle_width(seats.sparkSession), *TILE).sortWithinPartitions(TILE)
     return tiles.mapInArrow(partial(_verify, forest), from_arrow_schema(LINKS))
 
 
@@ -244,6 +256,7 @@ def _verify(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         blocks = [pa.RecordBatch.from_struct_array(sets.values) for sets in tile["sets"]]
         left, right = blocks[0], blocks[-1]
         candidates = _leaves(left).first_met(_leaves(right), tile["tree"][0].as_py())
+        candidates &= np.not_equal.outer(left["clique"].to_numpy(), right["clique"].to_numpy())
         if left is right:
             candidates = np.triu(candidates, 1)
         if not candidates.any():

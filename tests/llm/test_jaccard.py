@@ -1,17 +1,19 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from scorebook.llm import jobs
+from scorebook.llm.cliques import rival_blocks, seat_by_clique
 from scorebook.llm.forest import Forest, Leaves
 from scorebook.llm.jaccard import drop_near_duplicates, similarity_classes
+from scorebook.operators.scratch import materialize
 from tests.llm.support import documents_of, prose, words
 from tests.support.graphs import components_of
-from tests.support.tables import assert_same_rows, read_table
+from tests.support.tables import assert_same_rows, read_table, rows_of
 
 
 def shingles(text):
@@ -53,6 +55,31 @@ def test_large_groups_chains_ties_and_odd_rows(spark, small_batches, odd_rows):
     assert_same_rows(similarity_classes(documents, block_sets=16), classes(rows))
 
 
+def test_cliques_lose_no_link_to_their_fringes_or_to_each_other(spark):
+    rng, original = random.Random(1), words(30, 200)
+    variant = edited(original, 3, rng)
+    texts = [" ".join(edited(original, rng.choice([1, 1, 2, 2, 3, 5]), rng)) for _ in range(200)]
+    texts += [" ".join(edited(variant, 1, rng)) for _ in range(120)]
+    rows = list(enumerate(texts + texts[::7]))
+    assert_same_rows(similarity_classes(documents_of(spark, rows), block_sets=32), classes(rows))
+
+
+def test_the_blocks_of_a_clique_are_compared_only_with_outsiders(spark):
+    # Set 0 is just too far from the centre, which is 0 to 99, and set 1 just near enough.
+    sets = [range(89), range(90), *([*range(100), -n] for n in range(2, 200))]
+    rows = [(0, 7, n // 10, n, list(shingles), 1.0) for n, shingles in enumerate(sets)]
+    table = spark.createDataFrame(rows, ["tree", "node", "block", "set_no", "shingles", "room"])
+    table = materialize(table)
+    seats, cliques = seat_by_clique(table, table.drop("tree", "node", "block"), 0.8, 10)
+    assert_same_rows(cliques.select("set_no"), [(n,) for n in range(1, 200)])
+
+    block_of = {row["set_no"]: row["block"] for row in rows_of(seats)}
+    pairs = [(r["block"], rival) for r in rows_of(rival_blocks(seats)) for rival in r["rivals"]]
+    blocks = set(block_of.values())
+    assert len(block_of) == 200 and len(blocks) == 21
+    assert sorted(pairs) == sorted(p for p in product(blocks, repeat=2) if block_of[0] in p)
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     text = prose(1, 80)
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, None), (9, None)]
