@@ -1,5 +1,6 @@
 """Small metadata operations on whatever file system Spark is set up to reach."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,14 +53,21 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
-        """Create a file that appears whole or not at all. It must not exist yet."""
+        """Create a file that appears whole or not at all. It must not exist yet.
+
+        Of two writers that race for it one fails, on HDFS and wherever files can have hard links.
+        """
         draft = Location(self._spark, f"{self._path.getParent()}/_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        try:
+            if not draft._link_as(self):
+                draft.move_to(self)
+        finally:
+            draft.delete()
 
     def delete(self) -> None:
         """Remove a file or folder that this application has made."""
@@ -68,3 +76,15 @@ class Location:
     def delete_on_exit(self) -> None:
         """Like `delete`, but only when the application ends."""
         self._fs.deleteOnExit(self._path)
+
+    def _link_as(self, destination: "Location") -> bool:
+        """Add a hard link if the storage has those. Unlike a rename, it never replaces a file."""
+        if self._fs.getUri().getScheme() != "file":
+            return False
+        try:
+            os.link(*(each.qualified().removeprefix("file:") for each in (self, destination)))
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True

@@ -124,7 +124,7 @@ class Draft(Version):
 
 
 class TableStore:
-    """Any number of readers and one writer at a time."""
+    """Any number of readers and one writer at a time. Of two commits at once, the later fails."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

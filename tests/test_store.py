@@ -1,6 +1,7 @@
 """Commits of a table store, and the scratch folder."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,21 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert store.latest().read("a").count() == 2
 
 
+def test_a_file_that_appears_at_the_last_moment_is_not_replaced(spark, tmp_path, monkeypatch):
+    target = Location(spark, str(tmp_path / "100% é" / "1.json"))
+    target.publish_text("first")
+    monkeypatch.setattr(Location, "exists", lambda location: False)
+    with pytest.raises(FileExistsError):
+        target.publish_text("second")
+    assert target.read_text() == "first"
+    assert [file.name for file in (tmp_path / "100% é").iterdir()] == ["1.json"]
+
+
+def test_storage_without_hard_links_still_publishes(spark, store, monkeypatch):
+    monkeypatch.setattr("os.link", Mock(side_effect=PermissionError))
+    assert store.publish(a=spark.range(2)).read("a").count() == 2
+
+
 def test_an_unknown_table_is_an_error(store):
     with pytest.raises(ValueError, match="no table 'players'"):
         store.latest().read("players")
