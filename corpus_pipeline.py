@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate, mask, encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. What a stage does with nulls, repeated
-rows and empty tables is what its operator does.
+All but the last return the columns that they were given, further ones of any name included. Texts
+are judged whole however long they are, and no documents in give none out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +14,44 @@ from scorebook.operators.scratch import materialize_and_free
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts without a letter, and those that no learned language fits."""
+    """Drop the texts without a letter, and those that no learned language fits.
+
+    So null and empty texts go. A row with a null `lang` is judged but not learned from, and if all
+    have one, every text with a letter stays. Repeated rows stay or go together.
+    """
     return language.keep_identified(docs, jobs.language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    A null id counts as the highest, and of repeated rows one stays. Null and blank texts are
+    nobody's copies, so they stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the table `benchmark`."""
+    """Drop the documents that hold a passage of the table `benchmark`.
+
+    Null and empty texts stay, as do all under an empty benchmark. Repeated rows share their fate.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and count the characters anew."""
+    """Replace personal data by tags, and count the characters anew.
+
+    Every row stays, repeated or not. A null text stays null, and so is its `n_chars`.
+    """
     return pii.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids and their number, with digests of them and of their decoding."""
+    """Each document's token ids and their number, with digests of them and of their decoding.
+
+    Every row is encoded, whether its id is null or repeated. A null or empty text has no tokens.
+    """
     encoded = bpe.encode_and_decode(docs.select("doc_id", "text"), jobs.multilingual_vocabulary())
     return encoded.select("doc_id", *jobs.token_digests(), "token_ids")
 
