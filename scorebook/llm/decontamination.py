@@ -29,7 +29,7 @@ from scorebook.operators.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 WINDOW_WORDS = 10
-# An automaton takes about 25 times the bytes of the prose that it is built from.
+# An automaton takes about 20 times the bytes of the prose that it is built from.
 AUTOMATON_TEXT_BYTES = 10 << 20
 PIECE_WINDOWS = 1_000
 TEXT_CHARS_AT_ONCE = 2 << 20
