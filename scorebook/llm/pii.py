@@ -26,6 +26,16 @@ DOUBT = 0.2
 # Words that suggest a nearby number or address belongs to no person.
 DOUBTING_WORDS = frozenset({"dummy", "example", "invoice", "isbn", "order", "serial", "version"})
 
+# The countries whose account numbers end with a full group of four, by length (ISO 13616). Only the
+# length tells such a number from one that goes on with the next word, such as "BIC" or "EUR".
+FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+
 SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()}
 )
@@ -47,6 +57,15 @@ def passes_mod_97(candidate: str) -> bool:
     return 15 <= len(account) <= 34 and int(number) % 97 == 1
 
 
+def _iban_pattern() -> str:
+    of_known_length = [
+        f"(?<=(?:{countries})..)(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        for length, countries in FULL_GROUP_IBANS.items()
+    ]
+    of_any_length = "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"\b[A-Z]{{2}}[0-9]{{2}}(?:{'|'.join([*of_known_length, of_any_length])})\b"
+
+
 def _digits(candidate: str) -> str:
     return "".join(filter(str.isdigit, candidate))
 
@@ -99,13 +118,7 @@ CERTAIN = (
 # These count only where no span of an earlier kind covers them. A `pan` is a card number that
 # stands among other numbers, and a `localphone` is a phone number without its country code.
 FURTHER = (
-    Recognizer(
-        "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        passes_mod_97,
-        0.8,
-        "account bank iban transfer",
-    ),
+    Recognizer("iban", _iban_pattern(), passes_mod_97, 0.8, "account bank iban transfer"),
     Recognizer(
         "pan",
         r"(?<![0-9])[2-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",

@@ -71,6 +71,19 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
     assert {r["text"]: [(s["kind"], s["score"]) for s in r["spans"]] for r in found} == expected
 
 
+def test_an_account_number_ends_before_the_next_word(spark):
+    masked = {
+        "IBAN AT61 1904 3002 3457 3201 BIC X": "IBAN <IBAN> BIC X",
+        "BE68539007547034 EUR 20": "<IBAN> EUR 20",
+        "ES91 2100 0418 4502 0005 1332 2031": "<IBAN> 2031",
+        "BE68 5390 0754 7034 PL61 1090 1014 0000 0712 1981 2874 ONLY": "<IBAN> <IBAN> ONLY",
+        "DE89 3704 0044 0532 0130 00 EUR": "<IBAN> EUR",
+        "BE69539007547034 EUR": "BE69539007547034 EUR",
+    }
+    found = mask_personal_data(documents_of(spark, list(enumerate(masked))))
+    assert_same_rows(found, list(enumerate(masked.values())))
+
+
 def test_masking_joins_overlaps_and_leaves_other_texts_alone(spark, odd_rows):
     long_runs = "a" * 500_000 + " @ " + "7" * 500_000 + ".1.1.1 " + "1 " * 200_000
     masked = {f"é {CARD}@example.org, 192.0.2.1!": "é <EMAIL>, <IP>!", long_runs: long_runs}
