@@ -6,18 +6,18 @@ leftmost pair of lowest rank until no pair is left. Decoding is an ordered aggre
 """
 
 import base64
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, count, islice
+from itertools import accumulate, islice
 from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +32,10 @@ ship_with_tasks(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_VOCABULARY_BYTES = 64 << 20
-TEXT_CHARS_AT_ONCE = 2 << 20
-ROWS_PER_QUERY = 400_000
-REMEMBERED_BYTES = 10 << 20
+TEXT_CHARS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 200_000
+ROWS_PER_QUERY = 250_000
+REMEMBERED_BYTES = 16 << 20
 # The recursion takes a step per merge, so longer words are encoded in overlapping stretches.
 STRETCH_BYTES = 128
 
@@ -141,9 +142,7 @@ def _encode(
     vocabulary: Vocabulary, merges: pa.Table, batches: Iterator[pa.Array]
 ) -> Iterator[pa.Array]:
     with closing(_connect()) as database:
-        encoder = _Encoder(database, vocabulary, merges)
-        for batch in batches:
-            yield from map(encoder.encode, portions(values(batch), TEXT_CHARS_AT_ONCE))
+        yield from _Encoder(database, vocabulary, merges).encode_batches(batches)
 
 
 def _decode(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -156,7 +155,7 @@ def _round_trip(
 ) -> Iterator[pa.Array]:
     with closing(_connect()) as database:
         decoder = _Decoder(database, vocabulary)
-        for lists in _encode(vocabulary, merges, batches):
+        for lists in _Encoder(database, vocabulary, merges).encode_batches(batches):
             packed = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists])
             columns = lists, packed, decoder.decode(lists)
             yield pa.StructArray.from_arrays(columns, ROUND_TRIP.names)
@@ -167,6 +166,9 @@ def _connect() -> duckdb.DuckDBPyConnection:
     database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
     database.execute("SET disabled_optimizers = 'join_order,build_side_probe_side'")
     database.execute("SET enable_progress_bar = false")
+    # By default it would keep up to hundreds of megabytes that its queries have freed.
+    database.execute("SET allocator_flush_threshold = '1MB'")
+    database.execute("SET allocator_bulk_deallocation_flush_threshold = '1MB'")
     return database
 
 
@@ -182,27 +184,52 @@ class _Encoder:
         self._ranks = vocabulary.ranks
         self._lengths = {rank: len(token) for token, rank in self._ranks.items()}
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._split = regex.compile(vocabulary.pattern).finditer
+        self._pattern = regex.compile(vocabulary.pattern)
         self._forget()
         database.from_arrow(merges).create("merges")
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        if self._encodings.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        known, numbers, word_ends = len(self._numbers), [], [0]
+    def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        for batch in batches:
+            for texts in portions(values(batch), TEXT_CHARS_AT_ONCE):
+                lists = self._encode_texts(texts)
+                # Arrow and DuckDB have separate heaps, so neither can reuse what the other freed.
+                pa.default_memory_pool().release_unused()
+                yield lists
+
+    def _encode_texts(self, texts: list[str]) -> pa.ListArray:
+        parts, word_ends = [pa.array([], pa.binary())], [0]
         for text in texts:
-            words = map(itemgetter(0), self._split(text, concurrent=False))
-            numbers += map(self._numbers.__getitem__, words)
-            word_ends.append(len(numbers))
-        new_words = [word.encode() for word in islice(self._numbers, known, None)]
-        self._encodings = pa.concat_arrays([self._encodings, self._encode_words(new_words)])
-
-        by_word = self._encodings.take(np.array(numbers, np.int64))
+            own = [pa.array(words, pa.binary()) for words in self._split(text)]
+            parts += own
+            word_ends.append(word_ends[-1] + sum(map(len, own)))
+        words = pa.concat_arrays(parts).dictionary_encode()
+        by_word = self._recall(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(word_ends), by_word.values)
 
+    def _split(self, text: str) -> Iterable[list[str]]:
+        """All words in lists of bounded length. Listing them in one call is quicker if they fit."""
+        if len(text) <= WORDS_AT_ONCE and not self._pattern.groups:
+            return [self._pattern.findall(text, concurrent=False)]
+        words = map(itemgetter(0), self._pattern.finditer(text, concurrent=False))
+        return iter(lambda: list(islice(words, WORDS_AT_ONCE)), [])
+
+    def _recall(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The encodings of distinct words. Those not met yet are encoded and remembered."""
+        if self._words.nbytes + self._encodings.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        # The remembered words are looked up among the given ones, whose hash table is smaller.
+        wanted_at = pc.index_in(self._words, words)
+        rows = np.full(len(words), -1)
+        rows[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid())
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        pa.default_memory_pool().release_unused()
+        self._encodings = pa.concat_arrays([self._encodings, self._encode_words(new.to_pylist())])
+        return self._encodings.take(rows)
+
     def _forget(self) -> None:
-        # A word gets the next number when it is first looked up, and its encoding goes to that row.
-        self._numbers = defaultdict(count().__next__)
+        self._words = pa.array([], pa.binary())
         self._encodings = pa.array([], TOKEN_LIST)
 
     def _encode_words(self, words: list[bytes]) -> pa.ListArray:

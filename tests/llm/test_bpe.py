@@ -53,6 +53,22 @@ def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(spark, seed):
     assert_same_rows(found, [(n, text, encode(text)) for n, text in rows])
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 5_000, 1 << 20])
+def test_the_limits_on_memory_change_no_token(spark, monkeypatch, vocabulary, remembered_bytes):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", remembered_bytes)
+    monkeypatch.setattr(bpe, "TEXT_CHARS_AT_ONCE", 500)
+    monkeypatch.setattr(bpe, "WORDS_AT_ONCE", 30)
+    rows, encode = [(n, prose(n % 7, 3 * n)) for n in range(40)], encoder_of(vocabulary)
+    found = bpe.encode(documents_of(spark, rows).repartition(1), vocabulary)
+    assert_same_rows(found, [(n, text, encode(text)) for n, text in rows])
+
+
+def test_a_split_pattern_with_groups(spark):
+    vocabulary = bpe.Vocabulary(BYTE_RANKS | {b"ab": 256, b" a": 257}, r"( ?)(\S+)|\s")
+    found = bpe.encode(documents_of(spark, [(1, "ab  ac")]), vocabulary)
+    assert_same_rows(found, [(1, "ab  ac", [256, 32, 257, 99])])
+
+
 def test_decoding_missing_and_unknown_ids(spark):
     rows = [([104, 105], b"hi"), ([], b""), (None, b""), ([195], b"\xc3"), ([104, 999], None)]
     rows += [([None], None), ([120] * (bpe.ROWS_PER_QUERY + 1), b"x" * (bpe.ROWS_PER_QUERY + 1))]
