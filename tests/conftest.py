@@ -7,12 +7,13 @@ from scorebook.session import create_session
 from scorebook.warehouse.store import TableStore
 from tests.support import invented
 from tests.support.tables import write_tables
-from tests.support.workers import run_in_workers
+from tests.support.workers import Worker, run_in_workers
 
-TESTS_PER_WORKER = 40
+TESTS_PER_WORKER = 8
 
 # With tables this small, these fixed costs of a job or a stream would take most of the time.
 LIGHT_SESSION = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.retainedExecutions": "10",
     "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
@@ -27,6 +28,13 @@ LIGHT_SESSION = {
 def pytest_addoption(parser):
     most = min((os.cpu_count() or 1) // 2, 4)
     parser.addoption("--workers", type=int, default=most, help="the most processes to test in")
+    parser.addoption("--share", help="set by the first process for each of the others")
+
+
+def pytest_configure(config):
+    if share := config.getoption("--share"):
+        config.option.workers = 1
+        config.pluginmanager.register(Worker(config, share))
 
 
 @pytest.hookimpl(tryfirst=True)

@@ -1,42 +1,65 @@
 """Running the tests in several processes, each with a Spark session of its own.
 
-With tables this small a test mostly waits for Spark to plan, which keeps only one core busy.
+With tables this small a test mostly waits for Spark to plan, which keeps only one core busy. A
+worker is the same pytest command run again. It takes its share of the tests, and sends its reports
+through a pipe to the first process, which shows them.
 """
 
-import multiprocessing
-from multiprocessing.connection import wait
-
-from _pytest.runner import runtestprotocol
-
-
-def run_in_workers(session, count: int) -> None:
-    config, context = session.config, multiprocessing.get_context("fork")
-    # Made now, so that the workers share it.
-    config._tmp_path_factory.getbasetemp()
-    workers = {}
-    for number in range(count):
-        reports, sender = context.Pipe(duplex=False)
-        share = session.items[number::count]
-        workers[reports] = context.Process(target=_run, args=(config, share, sender), daemon=True)
-        workers[reports].start()
-        sender.close()
-
-    while workers:
-        for reports in wait(workers):
-            try:
-                data = reports.recv()
-            except EOFError:
-                workers[reports].join()
-                if workers.pop(reports).exitcode:
-                    raise session.Failed("a test process ended early") from None
-            else:
-                report = config.hook.pytest_report_from_serializable(config=config, data=data)
-                config.hook.pytest_runtest_logreport(report=report)
-        if session.shouldfail:
-            raise session.Failed(session.shouldfail)
-
-
-def _run(config, items: list, sender) -> None:
-    for item, following in zip(items, [*items[1:], None]):
-        for report in runtestprotocol(item, log=False, nextitem=following):
-            sender.send(config.hook.pytest_report_to_serializable(config=config, report=report))
+import os
+import subprocess
+import sys
+from multiprocessing.connection import Connection, Pipe, wait
+
+import pytest
+
+
+class Worker:
+    """The plugin of a process that was started with `--share NUMBER/COUNT/PIPE`."""
+
+    def __init__(self, config: pytest.Config, share: str):
+        self._config = config
+        self._number, self._count, pipe = map(int, share.split("/"))
+        os.set_inheritable(pipe, False)
+        self._reports = Connection(pipe, readable=False)
+
+    @pytest.hookimpl(trylast=True)
+    def pytest_collection_modifyitems(self, items: list) -> None:
+        items[:] = items[self._number :: self._count]
+
+    def pytest_runtest_logreport(self, report: pytest.TestReport) -> None:
+        config = self._config
+        self._reports.send(config.hook.pytest_report_to_serializable(config=config, report=report))
+
+
+def run_in_workers(session: pytest.Session, count: int) -> None:
+    config = session.config
+    workers = dict(_start(config, number, count) for number in range(count))
+    try:
+        while workers and not session.shouldfail:
+            for reports in wait(workers):
+                try:
+                    data = reports.recv()
+                except EOFError:
+                    if workers.pop(reports).wait() not in (0, pytest.ExitCode.TESTS_FAILED):
+                        raise session.Failed("a test process ended early") from None
+                else:
+                    report = config.hook.pytest_report_from_serializable(config=config, data=data)
+                    config.hook.pytest_runtest_logreport(report=report)
+    finally:
+        for worker in workers.values():
+            worker.terminate()
+    if session.shouldfail:
+        raise session.Failed(session.shouldfail)
+
+
+def _start(config: pytest.Config, number: int, count: int) -> tuple[Connection, subprocess.Popen]:
+    reports, sender = Pipe(duplex=False)
+    called = config.invocation_params
+    command = [sys.executable, "-m", "pytest", *called.args, "-p", "no:cacheprovider"]
+    command.append(f"--share={number}/{count}/{sender.fileno()}")
+    if config.option.basetemp:
+        command.append(f"--basetemp={config.option.basetemp}-{number}")
+    with sender:
+        quiet = subprocess.DEVNULL
+        worker = subprocess.Popen(command, cwd=called.dir, stdout=quiet, pass_fds=[sender.fileno()])
+    return reports, worker
