@@ -1,29 +1,98 @@
-"""Unpacking made-up archives whose members are too large, or lie about their size."""
+"""Made-up archives whose members are very large, damaged, or lie about their size."""
 
+import hashlib
 import io
+import json
+import tracemalloc
 import zipfile
 
-from scorebook.sources.archives import unpack_archives
-from tests.support.tables import assert_same_rows
+import pytest
 
+from scorebook.plans import documents
+from scorebook.sources import archives
+from scorebook.sources.files import list_archive_folder
+from scorebook.warehouse.refresh import refresh
+from tests.support.brute_force import archive_members
+from tests.support.tables import assert_same_rows, tuples_of
 
-def test_an_oversized_member_is_reported_and_the_others_are_read(spark):
-    sizes = {"fits.json": 10_000, "bomb.json": 10_001, "liar.json": 10**6, "empty.json": 0}
+MEGABYTE = 1 << 20
+
+
+@pytest.fixture(scope="module")
+def large_archive(tmp_path_factory):
+    """An archive with a member of over 257 MB between two small ones, its size and its digest."""
+    balls = [{"overs": [{"deliveries": [{"runs": {"total": 4}}]}]}]
+    opening, closing = '{"info": {"city": "Vast"},', f'"innings": {json.dumps(balls)}}}'
+    pieces = [opening.encode(), *[b" " * MEGABYTE] * 257, closing.encode()]
+    path, digest = tmp_path_factory.mktemp("large") / "a.zip", hashlib.sha256()
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        archive.writestr("first.json", "{}")
+        with archive.open("vast.json", "w") as member:
+            for piece in pieces:
+                member.write(piece)
+                digest.update(piece)
+        archive.writestr("last.json", "{}")
+    return str(path), sum(map(len, pieces)), digest.hexdigest()
+
+
+def archive_with(spark, sizes, stated_sizes):
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, size in sizes.items():
             archive.writestr(name, " " * size)
-        archive.getinfo("liar.json").file_size = 10
+        for name, size in stated_sizes.items():
+            archive.getinfo(name).file_size = size
     schema = "archive_id BIGINT, path STRING, content BINARY"
-    archives = spark.createDataFrame([(1, "a.zip", content.getvalue())], schema)
-
-    members = unpack_archives(archives, max_member_bytes=10_000).where("member_no > 0")
-    assert_same_rows(
-        members.selectExpr("member", "readable", "length(content) AS size"),
-        [
-            ("fits.json", True, 10_000),
-            ("bomb.json", False, None),
-            ("liar.json", False, None),
-            ("empty.json", True, 0),
-        ],
-    )
+    return spark.createDataFrame([(1, "a.zip", content.getvalue())], schema)
+
+
+def test_a_large_member_is_listed_and_loaded(spark, store, large_archive):
+    path, size, digest = large_archive
+    found = list_archive_folder(spark, path)
+    listed = archives.list_members(found).where("doc_seq = 2").select("byte_count", "digest")
+    assert tuples_of(listed) == [(size, digest)]
+
+    loaded = refresh(store, found, whole_archives_only=True)
+    assert_same_rows(loaded.match_info.select("id", "city"), [(1, ""), (2, "Vast"), (3, "")])
+    assert_same_rows(loaded.deliveries.select("match_id", "runs_total"), [(2, 4)])
+
+
+def test_a_member_is_measured_without_being_held(large_archive):
+    path, size, _ = large_archive
+    with zipfile.ZipFile(path) as archive:
+        tracemalloc.start()
+        measured = archives._measures(archive, archive.getinfo("vast.json"))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert measured["byte_count"] == size and peak < 16 * MEGABYTE
+
+
+def test_a_stated_size_is_not_trusted(spark):
+    sizes = {"fits.json": 10, "modest.json": 10**6, "boastful.json": 7, "empty.json": 0}
+    given = archive_with(spark, sizes, {"modest.json": 10, "boastful.json": 1 << 40})
+    members = archives.unpack_archives(given).where("member_no > 0")
+    expected = sizes | {"modest.json": None}
+    assert dict(tuples_of(members.selectExpr("member", "length(content)"))) == expected
+    assert dict(tuples_of(archives.list_members(given).select("member", "byte_count"))) == expected
+
+
+def test_a_member_beyond_any_row_is_listed_but_stops_a_load(spark, store, monkeypatch):
+    monkeypatch.setattr(archives, "LARGEST_VALUE_BYTES", 10_000)
+    given = archive_with(spark, {"fits.json": 10_000, "vast.json": 10_001}, {})
+    assert_same_rows(archives.list_members(given).select("byte_count"), [(10_000,), (10_001,)])
+    with pytest.raises(Exception, match=r"vast\.json in a\.zip has 10,001 bytes"):
+        refresh(store, given)
+    assert store.latest().number == 0
+
+
+def test_the_inventory(spark, data_dir):
+    expected, seen = [], set()
+    for archive_id, members in archive_members(data_dir).items():
+        sound = [member["content"] for member in members or [] if member["content"] is not None]
+        counts = len(members or []), len(members or []) - len(sound)
+        sizes = sum(map(len, sound)), max(map(len, sound), default=0)
+        expected.append((archive_id, members is not None, *counts, *sizes, len(set(sound) - seen)))
+        seen.update(sound)
+    found = documents.archive_inventory(spark, data_dir)
+    assert_same_rows(found.drop("path", "packed_bytes"), expected)
+    assert found.where("unpacked_bytes > 0 AND packed_bytes = 0").isEmpty()
