@@ -21,9 +21,7 @@ AMBIGUOUS_OPENING = r'"(?=[\[{0-9-]|true"|false"|\\u00(?:00|2[dD]|3[0-9]|[57][bB
 NOT_A_STRING = r"\A(?:[\[{0-9-]|(?:true|false)\z)"
 MARKED_OPENING = r'"(?<!\\")\\u0000'
 
-STRING = r'"(?:[^"\\]++|\\.)*+"'
-# How deeply the values between two occurrences of a key may nest for `hide_overridden` to see them.
-SKIPPED_DEPTH = 24
+INT_RANGE = -(2**31), 2**31 - 1
 
 
 def mark_strings(body: Column) -> Column:
@@ -48,21 +46,16 @@ def text_field(value: Column) -> Column:
 
 def name_of(person: Column) -> Column:
     """The name in a value that is either the name itself or an object with a `name`."""
-    name = F.when(person.startswith("{"), F.from_json(person, "name STRING")["name"])
+    name = F.when(person.startswith("{"), F.from_json(person, "name STRING", UNLIMITED)["name"])
     return let(name.when(~person.rlike(NOT_A_STRING), person), text_field)
 
 
-def counts_in(counts: Column, keys: Iterable[str]) -> Column:
-    """A struct of the whole numbers under `keys` in an object; null for anything else."""
-    schema = ", ".join(f"{key} INT" for key in keys)
-    return F.when(counts.startswith("{"), F.from_json(counts, schema))
+def numbers_in(counts: Column, keys: Iterable[str]) -> Column:
+    """A struct of the numbers under `keys` in an object; null for anything else."""
+    schema = ", ".join(f"{key} DOUBLE" for key in keys)
+    return F.when(counts.startswith("{"), F.from_json(counts, schema, UNLIMITED))
 
 
-def hide_overridden(body: Column, keys: Iterable[str]) -> Column:
-    """JSON text in which each of `keys` is renamed to "" wherever its object repeats it later."""
-    plain = inside = rf'[^"\[\]{{}}]++|{STRING}'
-    for _ in range(SKIPPED_DEPTH):
-        inside = rf"{plain}|[\[{{](?:{inside})*+[\]}}]"
-    again = r"\1\s*+:"
-    key = rf'(?<!\\)("(?:{"|".join(keys)})")'
-    return F.regexp_replace(body, rf"{key}(?=\s*+:(?:(?!{again})(?:{inside}))*+{again})", '""')
+def as_int(number: Column) -> Column:
+    """A number that is whole and fits 32 bits, however it was written; else null."""
+    return F.when((number % 1 == 0) & number.between(*INT_RANGE), number.cast("int"))

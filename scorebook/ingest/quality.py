@@ -12,7 +12,7 @@ from scorebook.ingest.registry import (
     names_on_balls,
     registry_entries,
 )
-from scorebook.ingest.staging import distinct_documents
+from scorebook.ingest.staging import attach, distinct_documents
 from scorebook.ingest.unnest import delivery_id, listed_balls
 from scorebook.operators.components import connected_components
 from scorebook.operators.scratch import materialize
@@ -52,7 +52,7 @@ def unresolved_names(staged: DataFrame) -> DataFrame:
     keys, players, names = keys_players_and_names(staged)
     missed = names.join(players, "left").where(is_filled("name") & ~is_known())
     missed = missed.groupBy("doc_key").agg(F.collect_list("name").alias("missed"))
-    documents = staged.join(materialize(missed.join(keys, "doc_key")), "doc_key")
+    documents = attach(staged, materialize(missed.join(keys, "doc_key")))
 
     balls = listed_balls(documents, "file_id", "balls_before", "missed")
     balls = balls.where(F.arrays_overlap(F.array(*PLAYER_ROLES), "missed"))
@@ -66,7 +66,7 @@ def misattributed_balls(staged: DataFrame) -> DataFrame:
     `own_id` is who the document says it was; `loaded_id` is who the load credits, '' for nobody.
     """
     identifiers = identify(names_on_balls(staged), accept_players(staged))
-    documents = distinct_documents(staged).join(identifiers, "doc_key", "left")
+    documents = attach(distinct_documents(staged), identifiers, "left")
     documents = documents.withColumn("own", F.map_from_entries("people"))
     balls = listed_balls(documents, "doc_key", "identifiers", "own")
     credited = _mentions(balls, ["batter", "bowler"]).withColumns(

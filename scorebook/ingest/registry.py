@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.ingest.staging import LastIds, document_keys
+from scorebook.ingest.staging import LastIds, attach, document_keys
 from scorebook.operators.matching import first_wins, still_free
 from scorebook.operators.parallel import side_by_side
 from scorebook.operators.scratch import materialize
@@ -30,7 +30,7 @@ class ResolvedDocuments:
 
     @property
     def with_identifiers(self) -> DataFrame:
-        return self.numbered.join(self.identifiers, "doc_key", "left")
+        return attach(self.numbered, self.identifiers, "left")
 
 
 def resolve(
@@ -44,7 +44,7 @@ def resolve(
     players = new_players
     if known_players is not None:
         players = players.unionByName(known_players, allowMissingColumns=True)
-    return ResolvedDocuments(staged.join(keys, "doc_key"), identify(names, players), new_players)
+    return ResolvedDocuments(attach(staged, keys), identify(names, players), new_players)
 
 
 def keys_players_and_names(

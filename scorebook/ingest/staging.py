@@ -1,8 +1,9 @@
 """Parsing documents once, and giving their rows dense keys in load order.
 
-A *staged* table is the written output of `parse_documents` with two more columns: `load_order`, a
-struct that sorts documents as a load takes them, and `doc_key`, which is unique even among the
-copies of a row that arrived repeatedly.
+A *staged* table is the output of `parse_documents` with one more column: `load_order`, a struct
+that sorts documents as a load takes them. Its `doc_key` is unique even among the copies of a row
+that arrived repeatedly. Whatever is worked out per document comes back through `attach`, so the
+parsed balls are never shuffled.
 """
 
 from dataclasses import dataclass
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize
+from scorebook.operators.shards import join_in_place
 from scorebook.sources.archives import unpack_archives
-from scorebook.sources.documents import DOCUMENT_PARTS, is_readable, is_rejected, parse_documents
-
-NUMBERED_LISTS = ("innings", "balls")
+from scorebook.sources.documents import COUNTED_PARTS, DOCUMENT_PARTS, is_readable, parse_documents
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,8 @@ def stage_files(files: DataFrame, *parts: str) -> DataFrame:
 
     The `body` is kept for rejected files only.
     """
-    parsed = parse_documents(files, parts or DOCUMENT_PARTS)
-    return _stage(parsed.withColumn("body", F.when(is_rejected(), F.col("body"))), "file_id")
+    parsed = parse_documents(files, parts or DOCUMENT_PARTS, keep_bodies=False)
+    return parsed.withColumn("load_order", F.struct("file_id"))
 
 
 def stage_archives(archives: DataFrame) -> DataFrame:
@@ -42,16 +42,20 @@ def stage_archives(archives: DataFrame) -> DataFrame:
     A member is parsed by the task that inflates it, so its text is never shuffled.
     """
     entries = unpack_archives(archives)
-    parsed = parse_documents(entries.selectExpr("*", "member AS path", "string(content) AS body"))
-    parsed = parsed.withColumn("content", F.when(is_rejected(), F.col("content")))
-    return _stage(parsed.drop("path", "body"), "archive_id", "member_no")
+    parsed = parse_documents(entries, keep_bodies=False, columns=("member", "content"))
+    return parsed.withColumn("load_order", F.struct("archive_id", "member_no"))
+
+
+def attach(staged: DataFrame, per_document: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows with a `doc_key` to staged documents, which stay where they are."""
+    return join_in_place(staged, per_document, "doc_key", how)
 
 
 def distinct_documents(staged: DataFrame) -> DataFrame:
     """The readable rows of a staged table, with a single copy of any that arrived repeatedly."""
     readable = staged.where(is_readable())
     first_copies = readable.groupBy("load_order").agg(F.min("doc_key").alias("doc_key"))
-    return readable.join(first_copies.select("doc_key"), "doc_key", "left_semi")
+    return attach(readable, first_copies.select("doc_key"), "left_semi")
 
 
 def document_keys(staged: DataFrame, after: LastIds = LastIds()) -> DataFrame:
@@ -61,7 +65,7 @@ def document_keys(staged: DataFrame, after: LastIds = LastIds()) -> DataFrame:
     documents, so that a row's id is that count plus its position in its own document. Only these
     counts are put in global order; the balls themselves are never sorted.
     """
-    lists = [name for name in NUMBERED_LISTS if name in staged.columns]
+    lists = [name for name in COUNTED_PARTS if name in staged.columns]
     sizes = staged.where(is_readable()).groupBy("load_order")
     sizes = sizes.agg(
         F.min("doc_key").alias("doc_key"), *(F.min(f"{name}_count").alias(name) for name in lists)
@@ -83,11 +87,4 @@ def document_keys(staged: DataFrame, after: LastIds = LastIds()) -> DataFrame:
 def numbered_files(files: DataFrame, *parts: str) -> DataFrame:
     """The documents among rows of `match_files` with their keys, from 1 in `file_id` order."""
     staged = stage_files(files, *parts)
-    return staged.join(document_keys(staged), "doc_key")
-
-
-def _stage(parsed: DataFrame, *order: str) -> DataFrame:
-    # With the sizes in columns of their own, numbering does not have to read the lists.
-    sizes = {f"{name}_count": F.size(name) for name in NUMBERED_LISTS if name in parsed.columns}
-    keys = {"load_order": F.struct(*order), "doc_key": F.monotonically_increasing_id()}
-    return materialize(parsed.withColumns(sizes | keys))
+    return attach(staged, document_keys(staged))

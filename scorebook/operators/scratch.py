@@ -7,7 +7,7 @@ need, and gives the optimizer a measured size when it chooses between broadcast
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -54,19 +54,37 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Location(spark, folder).delete()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path that lasts until the enclosing `scratch_scope` ends, or else the application."""
+    if scope := _scope_folder.get():
+        return f"{scope}/{uuid.uuid4().hex}"
+    folder = new_folder(spark, "step")
+    Location(spark, folder).delete_on_exit()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return the written copy.
+    """Compute `rows` once and return the copy that is written to a `scratch_folder`."""
+    return _written(rows, scratch_folder(rows.sparkSession))
+
 
-    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+def relay(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps one after another, each to the written result of the one before.
+
+    As soon as a step's result is written, its shuffles, its intermediate tables and the result
+    before it are freed. So storage holds two results at most, however many steps there are.
     """
-    spark = rows.sparkSession
-    if scope := _scope_folder.get():
-        folder = f"{scope}/{uuid.uuid4().hex}"
-    else:
-        folder = new_folder(spark, "step")
-        Location(spark, folder).delete_on_exit()
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    spark, spent = rows.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            result = step(rows)
+            with freeing_shuffles(spark):
+                rows = _written(result, folder)
+        if spent:
+            Location(spark, spent).delete()
+        spent = folder
+    return rows
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -95,18 +113,30 @@ def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
 
 
 def materialize_and_free(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, and free the disk that its shuffles took as soon as it is written.
+    """Like `materialize`, and free the disk that its shuffles took as soon as it is written."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each query of the `with` block free its shuffle files when it ends.
 
     Spark would keep them until a garbage collection, which may be half an hour away. The setting
-    that says otherwise holds only during the write, and cannot change any result.
+    that says otherwise belongs to the session, so it also frees the files of any query that another
+    thread ends meanwhile. That cannot change a result.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:

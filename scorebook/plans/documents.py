@@ -5,14 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.ingest import census, editions, lookup, quality, registry, unnest
 from scorebook.ingest.staging import distinct_documents, numbered_files, stage_files
 from scorebook.plans.defaults import output_store
-from scorebook.sources.archives import list_members
+from scorebook.sources import archives
+from scorebook.sources.documents import explain_rejects
 from scorebook.warehouse.intake import validate_files
 from scorebook.warehouse.store import open_tables
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the JSON members of all archives in load order, with size and digest."""
-    return list_members(open_tables(spark, data_dir).match_archives)
+    return archives.list_members(open_tables(spark, data_dir).match_archives)
+
+
+def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each archive would bring to a load: members, damage, sizes and content that is new."""
+    return archives.archive_inventory(open_tables(spark, data_dir).match_archives)
 
 
 def document_validation(
@@ -23,6 +29,11 @@ def document_validation(
     return validate_files(output_store(spark, out_dir), files).read("verdicts")
 
 
+def document_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and how each rejected match file goes wrong, for whoever has to mend it."""
+    return explain_rejects(open_tables(spark, data_dir).match_files)
+
+
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the JSON paths and kinds of value in match files, to notice schema drift."""
     return census.field_census(open_tables(spark, data_dir).match_files)

@@ -1,7 +1,5 @@
 """Declared schemas of the match document, the raw inputs and the four stored tables."""
 
-import re
-
 # The fields of a ball that must have the right shape for its document to be readable.
 CHECKED_BALL_FIELDS = """
     runs STRUCT<batter INT, total INT>,
@@ -41,11 +39,6 @@ DOCUMENT_FIELDS = """
         overs ARRAY<STRUCT<`over` DOUBLE, deliveries ARRAY<STRUCT<{ball_fields}>>>>>>
 """
 
-# The keys above whose value must be a number, a list or an object.
-TYPED_KEYS = sorted(
-    set(re.findall(r"(\w+)`? (?:INT|DOUBLE|ARRAY|STRUCT|MAP)", DOCUMENT_FIELDS + BALL_FIELDS))
-)
-
 # Column name to type, in table order.
 STORED_TABLES = {
     "players": {"name": "STRING", "registry": "STRING"},

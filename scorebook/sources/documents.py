@@ -1,4 +1,10 @@
-"""Checking and parsing match documents, inside the JVM and in one pass over the text."""
+"""Checking and parsing match documents.
+
+Spark's parser reads each body once, inside the JVM. It settles every ordinary document and every
+ordinary fault, but refuses some valid JSON: a repeated key whose earlier value has the wrong kind,
+an int written as `20.0`, nesting a thousand deep, a very long key. Bodies that may be of that sort
+get a second reading, token by token and without limits (see `tokens` and `layout`).
+"""
 
 from functools import cache
 
@@ -7,27 +13,26 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.json import (
     UNLIMITED,
-    counts_in,
-    hide_overridden,
+    as_int,
     mark_strings,
     name_of,
+    numbers_in,
     text_field,
     unmarked,
 )
-from scorebook.functions.values import computed_once, let, or_blank, or_empty, or_zero
-from scorebook.schemas import (
-    BALL_FIELDS,
-    CHECKED_BALL_FIELDS,
-    DOCUMENT_FIELDS,
-    EXTRA_KINDS,
-    TYPED_KEYS,
-)
+from scorebook.functions.values import ColumnOrName, as_column, let, or_blank, or_empty, or_zero
+from scorebook.operators.shards import new_row_key, sharded_table
+from scorebook.schemas import BALL_FIELDS, CHECKED_BALL_FIELDS, DOCUMENT_FIELDS, EXTRA_KINDS
+from scorebook.sources.layout import read_by_tokens
 
 DOCUMENT_SUFFIX = ".json"
 DOCUMENT_PARTS = ("heading", "people", "innings", "balls")
+COUNTED_PARTS = ("innings", "balls")
+FILE_COLUMNS = ("path", "body")
 
 OK = "ok"
 SKIPPED = "skipped"
+UNSETTLED = "unsettled"
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -35,10 +40,18 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
     **UNLIMITED,
 }
+# The one limit of Spark's parser that no option lifts.
+LONGEST_KEY = 50_000
+FRACTION_OR_EXPONENT = r":\s*+-?[0-9]++[.eE]"
 
 
-def parse_documents(files: DataFrame, parts: tuple[str, ...] = DOCUMENT_PARTS) -> DataFrame:
-    """Add a `status` and the named parts of the document to rows with a `path` and a `body`.
+def parse_documents(
+    files: DataFrame,
+    parts: tuple[str, ...] = DOCUMENT_PARTS,
+    keep_bodies: bool = True,
+    columns: tuple[str, str] = FILE_COLUMNS,
+) -> DataFrame:
+    """Add a `status` and the named parts of the document to rows with `columns` of path and body.
 
     The status is the first of these that applies:
 
@@ -46,34 +59,105 @@ def parse_documents(files: DataFrame, parts: tuple[str, ...] = DOCUMENT_PARTS) -
     - `empty`: the body is null or blank;
     - `malformed`: it is not exactly one complete JSON value in UTF-8;
     - `not_object`: that value is not an object;
-    - `mistyped`: a number, list or object field holds another kind of value;
+    - `mistyped`: an int, number, list or object field holds another kind of value;
     - `ok`.
 
     The parts are filled for `ok` rows only. `heading` has the columns of `match_info`; `people`
     lists the registry's name and identifier pairs; `innings` lists teams and targets; `balls` lists
-    all balls of the match in playing order, with players by name. Bad input never raises an error.
+    all balls of the match in playing order, with players by name. Of a repeated key the last value
+    counts. Bad input never raises an error.
+
+    The result is a sharded table (see `shards`) with the key `doc_key`. The lengths of `innings`
+    and `balls` have columns of their own. Without `keep_bodies`, only rejected rows keep theirs.
+    """
+    given, is_unsettled = [*files.columns, "doc_key"], F.col("status") == UNSETTLED
+
+    def with_parts(judged: DataFrame) -> DataFrame:
+        counts = {f"{part}_count": F.size(part) for part in COUNTED_PARTS if part in parts}
+        return judged.select(*given, "status", *_part_columns(parts)).withColumns(counts)
+
+    first = read_in_jvm(files, parts, keep_bodies, columns).withColumn("doc_key", new_row_key())
+    with sharded_table(files.sparkSession, "doc_key") as table:
+        if table.append_counting(with_parts(first), is_unsettled):
+            unsettled = table.read().where(is_unsettled).select(given)
+            table.append(with_parts(_read_by_tokens(unsettled, parts, keep_bodies, columns[1])))
+        return table.read().where(~is_unsettled)
+
+
+def read_in_jvm(
+    files: DataFrame,
+    parts: tuple[str, ...] = DOCUMENT_PARTS,
+    keep_bodies: bool = True,
+    columns: tuple[str, str] = FILE_COLUMNS,
+) -> DataFrame:
+    """The first reading: a `status` that may be `UNSETTLED`, and the typed `_document`."""
+    read = files.select("*", _first_reading(parts, keep_bodies, *columns))
+    return read.withColumn(columns[1], F.col("_kept")).drop("_kept")
+
+
+def explain_rejects(files: DataFrame) -> DataFrame:
+    """`file_id, path, status, place, problem`: where each rejected file first goes wrong, and how.
+
+    The place is a line and column for broken JSON, and a path such as `$.innings[1].target.runs`
+    for a value of the wrong kind. An empty file has neither place nor problem.
     """
-    parsed, status, document, *columns = _parsing_steps(parts)
-    judged = files.select("*", parsed).select("*", status).select("*", document)
-    return judged.select(*files.columns, "status", *columns)
+    rejects = parse_documents(files, (), keep_bodies=False).where(is_rejected())
+    fault = read_by_tokens(or_blank(F.col("body")), _fields(())).alias("fault")
+    explained = rejects.select("file_id", "path", "status", fault)
+    details = (
+        F.when(F.col("status") != "empty", F.col("fault")[name]).alias(name)
+        for name in ("place", "problem")
+    )
+    return explained.select("file_id", "path", "status", *details).distinct()
 
 
 def is_readable() -> Column:
     return F.col("status") == OK
 
 
-def is_rejected() -> Column:
+def is_rejected(status: ColumnOrName = "status") -> Column:
     """Whether a file is named like a document but cannot be loaded."""
-    return ~F.col("status").isin(OK, SKIPPED)
+    return ~as_column(status).isin(OK, SKIPPED)
 
 
-@cache
-def _parsing_steps(parts: tuple[str, ...]) -> list[Column]:
-    """The expressions are large and always the same, so they are built once."""
+def _read_by_tokens(
+    files: DataFrame, parts: tuple[str, ...], keep_bodies: bool, body: str
+) -> DataFrame:
+    read = files.withColumn("_read", read_by_tokens(F.col(body), _fields(parts)))
+    judged = read.select("*", "_read.status", F.col("_read.document").alias("_document"))
+    return judged.withColumn(body, F.when(is_rejected() | keep_bodies, F.col(body)))
+
+
+def _fields(parts: tuple[str, ...]) -> str:
     ball_fields = BALL_FIELDS if "balls" in parts else CHECKED_BALL_FIELDS
-    parsed = computed_once(_parse(DOCUMENT_FIELDS.format(ball_fields=ball_fields))).alias("_parsed")
-    status = _status(F.col("path"), F.col("_parsed")).alias("status")
-    document = F.when(is_readable(), F.get("_parsed.items", 1)).alias("_document")
+    return DOCUMENT_FIELDS.format(ball_fields=ball_fields)
+
+
+@cache
+def _first_reading(parts: tuple[str, ...], keep_bodies: bool, path: str, body: str) -> Column:
+    """`status, _document, _kept` in one step, since each further step would copy the body.
+
+    The expressions are large and always the same, so they are built once.
+    """
+    text = F.col(body).cast("string")
+    wrapped = F.concat(F.lit('{"items":'), _enclosed(text, mark_strings(text)), F.lit("}"))
+    schema = f"items ARRAY<STRUCT<mark STRING, {_fields(parts)}>>, unparsed STRING"
+
+    def judged(parsed: Column) -> Column:
+        def result(status: Column) -> Column:
+            return F.struct(
+                status.alias("status"),
+                F.when(status == OK, F.get(parsed["items"], 1)).alias("_document"),
+                F.when(is_rejected(status) | keep_bodies, F.col(body)).alias("_kept"),
+            )
+
+        return let(_status(F.col(path), text, parsed), result)
+
+    return F.inline(F.transform(F.array(F.from_json(wrapped, schema, STRICT_JSON)), judged))
+
+
+@cache
+def _part_columns(parts: tuple[str, ...]) -> list[Column]:
     info, innings = F.col("_document.info"), or_empty("_document.innings")
     builders = {
         "heading": lambda: _heading(info),
@@ -81,61 +165,61 @@ def _parsing_steps(parts: tuple[str, ...]) -> list[Column]:
         "innings": lambda: F.transform(innings, _innings),
         "balls": lambda: F.flatten(F.transform(innings, _balls_of_innings)),
     }
-    return [parsed, status, document, *(builders[part]().alias(part) for part in parts)]
+    return [builders[part]().alias(part) for part in parts]
 
 
-def _enclosed_body() -> Column:
-    """The body as the middle one of three list items.
+def _enclosed(body: Column, value: Column) -> Column:
+    """A value made from a body as the middle one of three list items.
 
     Spark's parser stops after the first value and ignores whatever follows. Between two marks
     that the body cannot know, it parses only if it is exactly one value.
     """
-    mark = F.concat(F.lit('{"mark":"'), _mark(), F.lit('"}'))
-    return F.concat(F.lit("["), mark, F.lit(","), F.col("body"), F.lit(","), mark, F.lit("]"))
+    mark = F.concat(F.lit('{"mark":"'), _mark(body), F.lit('"}'))
+    return F.concat(F.lit("["), mark, F.lit(","), value, F.lit(","), mark, F.lit("]"))
 
 
-def _mark() -> Column:
-    return F.xxhash64("body").cast("string")
+def _mark(body: Column) -> Column:
+    return F.xxhash64(body).cast("string")
 
 
-def _parse(fields: str) -> Column:
-    """Of a repeated key the last value counts, but Spark rejects an earlier one of the wrong kind.
+def _between_marks(body: Column, items: Column) -> Column:
+    def are_enclosed(marks: Column) -> Column:
+        first, last = F.get(marks, 0), F.get(marks, 2)
+        return (F.size(marks) == 3) & (first == last) & first.contains(_mark(body))
 
-    So a body that does not fit is parsed once more, without the values that later ones override.
-    """
-    wrapped = F.concat(F.lit('{"items":'), mark_strings(_enclosed_body()), F.lit("}"))
-    schema = f"items ARRAY<STRUCT<mark STRING, {fields}>>, unparsed STRING"
-    again = F.from_json(hide_overridden(wrapped, TYPED_KEYS), schema, STRICT_JSON)
-    first = F.from_json(wrapped, schema, STRICT_JSON)
-    return let(first, lambda parsed: F.when(_fits_layout(parsed), parsed).otherwise(again))
+    return F.coalesce(let(items, are_enclosed), F.lit(False))
 
 
-def _fits_layout(parsed: Column) -> Column:
+def _status(path: Column, body: Column, parsed: Column) -> Column:
     items = parsed["items"]
-    return parsed.unparsed.isNull() & F.get(items, 1).isNotNull() & _between_marks(items.mark)
-
-
-def _between_marks(items: Column) -> Column:
-    first, last = F.get(items, 0), F.get(items, 2)
-    enclosed = (F.size(items) == 3) & (first == last) & first.contains(_mark())
-    return F.coalesce(enclosed, F.lit(False))
-
-
-def _status(path: Column, parsed: Column) -> Column:
-    body = F.col("body")
-    # Only bodies that failed reach this untyped parse.
-    is_one_value = _between_marks(F.from_json(_enclosed_body(), "ARRAY<STRING>", STRICT_JSON))
+    fits = parsed.unparsed.isNull() & F.get(items, 1).isNotNull() & _between_marks(body, items.mark)
+    # Only bodies that do not fit reach the two further parses.
     return (
         F.when(~path.endswith(DOCUMENT_SUFFIX), SKIPPED)
         .when(~F.is_valid_utf8(body), "malformed")
-        .when(_fits_layout(parsed), OK)
+        .when(fits, OK)
         .when(body.isNull() | ~body.rlike(r"[^ \t\r\n]"), "empty")
-        .when(~is_one_value, "malformed")
+        .when(_is_broken(body), "malformed")
+        .when(~_is_plain(body), UNSETTLED)
         .when(~body.rlike(r"\A[ \t\r\n]*\{"), "not_object")
         .otherwise("mistyped")
     )
 
 
+def _is_broken(body: Column) -> Column:
+    """Whether the parser cannot even skip a body, which it does at any depth."""
+    unread = _enclosed(body, F.concat(F.lit('{"unread":'), body, F.lit("}")))
+    skipped = F.from_json(unread, "ARRAY<STRUCT<mark STRING>>", STRICT_JSON)
+    return (F.octet_length(body) <= LONGEST_KEY) & ~_between_marks(body, skipped.mark)
+
+
+def _is_plain(body: Column) -> Column:
+    """Whether a body is one value that the parser refuses only if it has the wrong kind."""
+    # A variant can be built neither with a repeated key nor beyond the parser's default limits.
+    items = F.try_parse_json(_enclosed(body, body)).try_cast("ARRAY<STRING>")
+    return ~body.rlike(FRACTION_OR_EXPONENT) & _between_marks(body, items)
+
+
 def _text(value: Column) -> Column:
     return or_blank(text_field(value))
 
@@ -199,7 +283,7 @@ def _balls_of_innings(innings: Column, innings_index: Column) -> Column:
                 (ball_index + 1).alias("ball_pos"),
                 or_zero(over["over"]).alias("over"),
             )
-            extras = counts_in(ball.extras, EXTRA_KINDS.values())
+            extras = numbers_in(ball.extras, EXTRA_KINDS.values())
             return let(extras, lambda counts: F.struct(*place, *_ball_fields(ball, counts)))
 
         return F.transform(or_empty(over.deliveries), placed)
@@ -217,6 +301,6 @@ def _ball_fields(ball: Column, extras: Column) -> list[Column]:
         text_field(F.get(first_wicket.fielders, 0)["name"]).alias("fielder"),
         or_zero(ball.runs.batter).alias("runs_batter"),
         or_zero(ball.runs.total).alias("runs_total"),
-        *(or_zero(extras[key]).alias(column) for column, key in EXTRA_KINDS.items()),
+        *(or_zero(as_int(extras[key])).alias(column) for column, key in EXTRA_KINDS.items()),
         or_empty(ball.wickets).alias("wickets"),
     ]

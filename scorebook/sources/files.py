@@ -4,8 +4,10 @@ Spark's own readers skip empty files and names that start with `_` or `.`. A fai
 looks like that and must be reported, so tasks list and read the folders themselves.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
@@ -24,9 +26,11 @@ ship_with_tasks(__name__)
 
 # A table store keeps its listings in this folder. They are JSON files, but not matches.
 VERSIONS_FOLDER = "_versions"
+STORE_LISTING = re.compile(rf"/{VERSIONS_FOLDER}/[0-9]{{10}}\.json\Z")
 # Marks a `file_id` that is only the position in a listing.
 POSITIONAL = "positional"
 OUTPUT_BATCH_BYTES = 16 << 20
+OUTPUT_BATCH_ENTRIES = 50_000
 
 LISTING = pa.schema(
     {
@@ -87,13 +91,14 @@ def _list(suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         entries = [filesystem.get_file_info(path)]
         if entries[0].type == FileType.Directory:
             entries = filesystem.get_file_info(FileSelector(path))
-        wanted = [
+        wanted = (
             (uri + entry.path.removeprefix(path), not entry.is_file, entry.size, entry.mtime)
             for entry in entries
-            if (entry.is_file and entry.path.endswith(suffix))
-            or (entry.type == FileType.Directory and entry.base_name != VERSIONS_FOLDER)
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(wanted, pa.struct(LISTING)))
+            if entry.type == FileType.Directory or (entry.is_file and entry.path.endswith(suffix))
+            if not STORE_LISTING.search(entry.path)
+        )
+        while some := list(islice(wanted, OUTPUT_BATCH_ENTRIES)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(LISTING)))
 
 
 def _contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

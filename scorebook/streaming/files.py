@@ -6,11 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scorebook.functions.scoring import team_runs
 from scorebook.functions.values import named, sums
+from scorebook.ingest.editions import EDITION_ORDER
 from scorebook.ingest.registry import identify, names_on_balls
-from scorebook.ingest.staging import stage_files
+from scorebook.ingest.staging import attach, stage_files
 from scorebook.ingest.unnest import listed_innings, scored_balls
 from scorebook.reports.teams import with_win_percentage
-from scorebook.sources.documents import is_readable, is_rejected, parse_documents
+from scorebook.sources.documents import is_readable, is_rejected
 from scorebook.streaming.sink import KeyedTable, commit_each_batch
 from scorebook.warehouse.store import Draft, TableStore, Version
 
@@ -29,7 +30,7 @@ def ingest_matches(files: DataFrame, store: TableStore, players: DataFrame) -> D
     def apply(draft: Draft, batch: DataFrame) -> None:
         staged = stage_files(batch, "heading", "innings", "balls")
         documents = staged.where(is_readable())
-        resolved = documents.join(identify(names_on_balls(documents), players), "doc_key", "left")
+        resolved = attach(documents, identify(names_on_balls(documents), players), "left")
         draft.append(
             matches=documents.select("file_id", "heading.*"),
             innings=listed_innings(documents, "file_id"),
@@ -61,19 +62,18 @@ def track_win_records(files: DataFrame, store: TableStore) -> DataStreamWriter:
     Only the teams concerned are rewritten.
     """
     result = F.struct(
-        "modified_at",
-        "file_id",
+        *EDITION_ORDER,
         F.col("heading.season").alias("year"),
         "heading.gender",
         "heading.winner",
         F.array_distinct("innings.team").alias("teams"),
     )
-    documents = parse_documents(files, ("heading", "innings")).where(is_readable())
-    latest = documents.groupBy("path").agg(F.max(result).alias("result")).select("path", "result.*")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         before = store.latest()
-        changed = EDITIONS.upsert(draft, batch)
+        documents = stage_files(batch, "heading", "innings").where(is_readable())
+        latest = documents.groupBy("path").agg(F.max(result).alias("result"))
+        changed = EDITIONS.upsert(draft, _newer_editions(latest.select("path", "result.*"), before))
         terms = _contributions(changed, 1)
         if EDITIONS.name in before.names:
             terms = terms.union(_contributions(EDITIONS.read(before, changed.select("path")), -1))
@@ -81,7 +81,7 @@ def track_win_records(files: DataFrame, store: TableStore) -> DataStreamWriter:
         totals = terms.groupBy(*WIN_TOTALS.key).agg(*sums("total_wins", "total_matches"))
         WIN_TOTALS.upsert(draft, totals)
 
-    return commit_each_batch(latest, store, apply)
+    return commit_each_batch(files, store, apply)
 
 
 def current_win_records(version: Version) -> DataFrame:
@@ -89,6 +89,15 @@ def current_win_records(version: Version) -> DataFrame:
     return with_win_percentage(WIN_TOTALS.read(version))
 
 
+def _newer_editions(arrived: DataFrame, stored: Version) -> DataFrame:
+    if EDITIONS.name not in stored.names:
+        return arrived
+    edition = F.struct(*EDITION_ORDER)
+    held = EDITIONS.read(stored, arrived.select("path")).select("path", edition.alias("held"))
+    compared = arrived.join(held, "path", "left")
+    return compared.where(F.isnull("held") | (edition > F.col("held"))).drop("held")
+
+
 def _contributions(editions: DataFrame, sign: int) -> DataFrame:
     involved = editions.withColumn("team", F.explode(F.array_union("teams", F.array("winner"))))
     won, batted = F.col("team") == F.col("winner"), F.array_contains("teams", F.col("team"))

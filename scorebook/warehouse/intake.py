@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.scratch import materialize, scratch_scope
+from scorebook.operators.scratch import scratch_scope
+from scorebook.operators.shards import SHARD
 from scorebook.sources.documents import is_readable, is_rejected, parse_documents
 from scorebook.warehouse.store import TableStore, Version
 
@@ -14,7 +15,7 @@ def validate_files(store: TableStore, files: DataFrame) -> Version:
     The table `verdicts` gives every file's status (see `parse_documents`) and how often it arrived.
     """
     with scratch_scope(store.spark):
-        judged = materialize(parse_documents(files, parts=()))
+        judged = parse_documents(files, parts=()).drop("doc_key", SHARD)
         arrivals = F.count("*").alias("arrivals")
         return store.publish(
             verdicts=judged.groupBy("file_id", "path", "status").agg(arrivals),

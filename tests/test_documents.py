@@ -37,6 +37,7 @@ BODIES_BY_STATUS = {
         '{"mark": 1, "items": [], "unparsed": 2}',
         '{"info": {"overs": 1, "overs": 2147483647}}',
         '{"info": {"overs": "x", "overs": 20}}',
+        '{"info": {"overs": 20.0, "dates": []}}',
         '{"innings": [7], "info": {"dates": {"a": ["]"]}, "x": {}, "dates": []}, "innings": []}',
         '{"unknown": ' + "[" * 30_000 + "]" * 30_000 + "}",
         '{"unknown": ' + "9" * 2_000 + "}",
@@ -52,6 +53,9 @@ BODIES_BY_STATUS = {
         '{}],"items":[{},{}',
         "{'a': 1}",
         '{"a": NaN}',
+        '1, "a": 2',
+        '{"a": "' + "x" * 60_000,
+        '{"a": ' + "[" * 2_000 + "]" * 1_999 + "}",
         '{"a": 01}',
         '{"a": 1,}',
         '{"a"["b"]}',
@@ -61,13 +65,15 @@ BODIES_BY_STATUS = {
         " ",
         "<html></html>",
     ],
-    "not_object": ["[{}]", "[]", "null", "7", '"{}"', "true"],
+    "not_object": ["[{}]", "[]", "null", "7", '"{}"', "true", "[" * 2_000 + "]" * 2_000],
     "mistyped": [
         '{"info": []}',
         '{"info": {"overs": "20"}}',
         '{"info": {"overs": 20, "overs": "x"}}',
         '{"info": {"overs": "x", "other": {"overs": 1}, "city": "overs"}, "overs": 1}',
         '{"info": {"overs": ""}}',
+        '{"info": {"overs": []}}',
+        '{"info": {"overs": 2147483648.0}}',
         '{"info": {"overs": 20.5}}',
         '{"info": {"overs": true}}',
         '{"info": {"overs": 2147483648}}',
@@ -286,6 +292,14 @@ def test_a_folder_of_files_loads_in_path_order(spark, tmp_path):
     assert sorted(tuples_of(matches.select("id", "city"))) == [(1, "Fírst"), (2, "Last")]
 
 
+def test_only_the_listings_of_a_store_are_passed_over(spark, tmp_path):
+    (tmp_path / "_versions").mkdir()
+    for name in ("0000000001.json", "match.json"):
+        (tmp_path / "_versions" / name).write_text(json.dumps({"info": {"city": name}}))
+    matches = documents.matches_flatten(spark, str(tmp_path / "_versions"))
+    assert tuples_of(matches.select("city")) == [("match.json",)]
+
+
 def test_hidden_and_empty_files_in_a_folder_get_a_verdict(spark, tmp_path):
     for name, body in [("a.json", "{}"), ("_b.json", "{}"), (".c.json", "[]"), ("empty.json", "")]:
         (tmp_path / name).write_text(body)

@@ -4,12 +4,16 @@ import re
 
 import pytest
 
-from scorebook.ingest import staging
+from scorebook.operators.shards import join_in_place, materialize_sharded
 from scorebook.operators.skew import TASK_ROWS_SETTING
 from scorebook.plans import graph, reports
 from scorebook.plans.catalogue import JOBS
-from scorebook.sources.documents import is_readable, parse_documents
+from scorebook.sources.archives import unpack_archives
+from scorebook.sources.documents import is_readable, read_in_jvm
 from scorebook.sources.tables import TableFolder
+from scorebook.warehouse.store import Draft
+from tests.support.plans import exchanged_columns
+from tests.support.tables import assert_same_rows
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__ == reports.__name__]
 
@@ -35,9 +39,8 @@ def test_reports_need_no_broadcast_no_python_and_no_single_task(spark, tiny_dir,
 
 def test_documents_are_parsed_once_and_without_python_or_a_shuffle(spark, tiny_dir, plan_of):
     files = TableFolder(spark, tiny_dir).read("match_files")
-    plan = plan_of(parse_documents(files).where(is_readable()))
-    # The other mention is the second attempt, which only a body that does not fit reaches.
-    assert plan.count("from_json(StructField(items") - plan.count("ELSE from_json(Struct") == 1
+    plan = plan_of(read_in_jvm(files).where(is_readable()))
+    assert plan.count("from_json(StructField(items") == 1
     assert not re.search("Exchange|Python|InArrow", plan)
 
 
@@ -85,12 +88,49 @@ def test_hot_keys_are_salted(spark, small_dir, configure, plan_of, name, key):
     assert re.search(rf"hashpartitioning\(.*{key}#\w+, _salt", plan)
 
 
-def test_archives_are_shuffled_only_while_compressed(spark, tiny_dir, plan_of, monkeypatch):
-    monkeypatch.setattr(staging, "materialize", lambda rows: rows)
-    plan = plan_of(staging.stage_archives(TableFolder(spark, tiny_dir).match_archives))
+def test_archives_are_shuffled_only_while_compressed(spark, tiny_dir, plan_of):
+    members = unpack_archives(TableFolder(spark, tiny_dir).match_archives)
+    plan = plan_of(read_in_jvm(members.selectExpr("member AS path", "string(content) AS body")))
     assert plan.index("MapInArrow") < plan.index("Exchange")
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_in_place_moves_only_the_narrow_side(spark, as_if_huge, how):
+    rows = spark.range(0, 7_000, numPartitions=3).selectExpr("id % 6000 AS n", "'wide' AS load")
+    wide = materialize_sharded(rows, "key")
+    narrow = wide.where("n % 3 = 0").selectExpr("key", "explode(array(n, -n)) AS note")
+    joined, plain = join_in_place(wide, narrow, "key", how), wide.join(narrow, "key", how)
+    assert_same_rows(joined, [row.asDict() for row in plain.collect()])
+    assert "load" not in exchanged_columns(joined) and "load" in exchanged_columns(plain)
+    assert len(wide.inputFiles()) <= 9
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+@pytest.mark.parametrize(
+    "name", ["deliveries_unnest", "dismissals_unnest", "unresolved_names", "misattributed_balls"]
+)
+def test_parsed_balls_are_never_shuffled(spark, tiny_dir, as_if_huge, name):
+    result = JOBS[name](spark, tiny_dir)
+    assert "balls" not in exchanged_columns(result)
+    result.collect()
+    assert "balls" not in exchanged_columns(result)
+
+
+@pytest.mark.parametrize("name", ["warehouse_refresh_strict", "warehouse_append", "match_upsert"])
+def test_loads_write_their_balls_without_shuffling_them(
+    spark, tiny_dir, plan_of, monkeypatch, name
+):
+    write, moved = Draft._write, set()
+
+    def watched(draft, tables, options):
+        moved.update(*(exchanged_columns(rows) for rows in tables.values()))
+        return write(draft, tables, options)
+
+    monkeypatch.setattr(Draft, "_write", watched)
+    JOBS[name](spark, tiny_dir)
+    assert "identifiers" in moved and "balls" not in moved
+
+
 def test_only_balls_with_a_missed_name_are_split_into_roles(spark, tiny_dir, plan_of):
     tree = plan_of(JOBS["unresolved_names"](spark, tiny_dir)).partition("\n\n")[0]
     assert re.search(r"(?s)Generate.*Filter.*Generate.*Join Inner", tree)
