@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.plans.catalogue import JOBS
 from scorebook.reports.adhoc import run_sql
 from scorebook.session import create_session
+from scorebook.warehouse.compaction import FILE_ROWS, compact, compaction_report
 from scorebook.warehouse.refresh import loaded_archives, refresh
 from scorebook.warehouse.store import TableStore, open_tables
-from scorebook.warehouse.vacuum import unlisted_parts
+from scorebook.warehouse.vacuum import leftovers
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -40,10 +41,14 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return open_tables(spark, options.tables).read(options.table)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = TableStore(spark, options.tables)
+    scattered = store.latest()
+    return compaction_report(scattered, compact(store, options.file_rows))
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    latest = TableStore(spark, options.tables).latest()
-    folders = [(f"{latest.folder}/{part}",) for part in unlisted_parts(latest)]
-    return spark.createDataFrame(folders, "folder STRING")
+    return leftovers(TableStore(spark, options.tables))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -86,7 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("archives", help="a .zip file, or a folder of them")
     load.add_argument("--strict", action="store_true", help="skip archives with a bad document")
     add("show", _show, "print a table").add_argument("table")
-    add("unused", _unused, "list the folders of replaced tables and failed loads")
+    merge = add("compact", _compact, "rewrite the tables in key order, merging small files")
+    merge.add_argument("--file-rows", type=int, default=FILE_ROWS, help="the most rows in a file")
+    add("unused", _unused, "list what replaced tables and killed loads have left on disk")
     sql = add("sql", _sql, "run Spark SQL over the tables")
     sql.add_argument("statement", help="with parameters written as :NAME")
     run = add("run", _run, "run a job")

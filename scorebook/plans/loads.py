@@ -23,9 +23,11 @@ from scorebook.reports.teams import best_team_by_gender
 from scorebook.schemas import STORED_TABLES
 from scorebook.warehouse import (
     append,
+    compaction,
     duplicates,
     exchange,
     export,
+    feed,
     profile,
     refresh,
     repair,
@@ -122,6 +124,13 @@ def match_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return upsert.upsert_outcomes(upsert.upsert_matches(store, tables.match_files))
 
 
+def feed_to_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the matches of the live feed to the stored tables, and give each added innings."""
+    tables, store = open_tables(spark, data_dir), output_store(spark, out_dir)
+    store.start_from(tables)
+    return feed.appended_innings(feed.append_feed(store, tables.ball_feed))
+
+
 def duplicate_match_removal(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -144,6 +153,20 @@ def warehouse_vacuum(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return vacuum.storage_report(tables, reloaded, vacuum.vacuum(store))
 
 
+def warehouse_compact(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    file_rows: int = compaction.FILE_ROWS,
+    instalments: int = 4,
+) -> DataFrame:
+    """Copy the stored tables in instalments, merge their files in key order, and count both."""
+    store = output_store(spark, out_dir)
+    store.start_from(open_tables(spark, data_dir), instalments=instalments)
+    scattered = store.latest()
+    return compaction.compaction_report(scattered, compaction.compact(store, file_rows))
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored column's nulls, defaults, distinct values, commonest value and range."""
     return profile.table_profile(open_tables(spark, data_dir))

@@ -138,6 +138,12 @@ def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.player_careers(tables.players, tables.deliveries, tables.match_info)
 
 
+def player_match_log(spark: SparkSession, data_dir: str, player: str = BOWLER) -> DataFrame:
+    """One player's batting, bowling and fielding in each of their matches."""
+    tables = open_tables(spark, data_dir)
+    return careers.match_log(tables.players, tables.deliveries, player)
+
+
 def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which team each player batted for, and when."""
     tables = open_tables(spark, data_dir)

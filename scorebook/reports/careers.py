@@ -1,14 +1,25 @@
-"""Players over time: career lines and spells with teams."""
+"""Players over time: career lines, match logs and spells with teams."""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.scoring import is_bowler_wicket, is_dismissal, is_wicket
+from scorebook.functions.scoring import (
+    bat_runs,
+    is_bowler_wicket,
+    is_dismissal,
+    is_legal_ball,
+    is_wicket,
+)
 from scorebook.functions.values import is_filled, or_zero, sums
+from scorebook.ingest.lookup import identifier_of
 from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize
 from scorebook.reports.batting import batting_totals
 from scorebook.reports.fixtures import by_innings, by_match
+from scorebook.schemas import PLAYER_ROLES
 
 DISMISSAL_CREDITS = ("outs", "wickets", "catches")
 
@@ -43,6 +54,25 @@ def player_careers(players: DataFrame, deliveries: DataFrame, match_info: DataFr
     )
 
 
+def match_log(players: DataFrame, deliveries: DataFrame, player: str) -> DataFrame:
+    """What the player with exactly this name did in each match; no rows if there is none.
+
+    A match counts if a ball names the player in any role. That condition reaches the scan, which
+    skips the row groups without the player (see `scorebook.warehouse.skipping`).
+    """
+    identifier = F.lit(identifier_of(players, player))
+    was = {role: F.col(column) == identifier for role, column in PLAYER_ROLES.items()}
+    involved = deliveries.where(reduce(or_, was.values()))
+    return involved.groupBy("match_id").agg(
+        F.count_if(was["batter"]).alias("balls_faced"),
+        F.sum(F.when(was["batter"], bat_runs()).otherwise(0)).alias("runs"),
+        F.count_if(was["player_out"] & is_dismissal()).alias("outs"),
+        F.count_if(was["bowler"] & is_legal_ball()).alias("balls_bowled"),
+        F.count_if(was["bowler"] & is_bowler_wicket()).alias("wickets"),
+        F.count_if(was["fielder"] & is_wicket()).alias("fielded"),
+    )
+
+
 def team_spells(deliveries: DataFrame, innings: DataFrame, match_info: DataFrame) -> DataFrame:
     """Each unbroken run of dated matches in which a player batted for one team.
 

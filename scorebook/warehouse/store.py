@@ -7,14 +7,13 @@ up each table:
     <folder>/deliveries/<unique name>/part-*.parquet
     <folder>/_versions/0000000002.json
 
-A job that fails earlier leaves only files that no version lists; see `vacuum`.
+A job that fails earlier takes its new folders away again. One that is killed leaves files that no
+version lists; see `ledger` and `vacuum`.
 """
 
 import json
-import re
 import uuid
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
@@ -28,11 +27,8 @@ from scorebook.schemas import STORED_TABLES
 from scorebook.sources.files import VERSIONS_FOLDER
 from scorebook.sources.filesystem import Location
 from scorebook.sources.tables import TableFolder, Tables
-
-PART_NAME = re.compile("[0-9]{10}-[0-9a-f]{12}")
-
-# The parts that this process has made, by the folder of their store.
-_own_parts: dict[str, set[str]] = defaultdict(set)
+from scorebook.warehouse.ledger import Ledger
+from scorebook.warehouse.skipping import skipping_options
 
 
 class Version(Tables):
@@ -82,19 +78,23 @@ class Version(Tables):
 class Draft(Version):
     """The next version while a job writes it. The job can read its own writes; nobody else can."""
 
+    def __init__(self, spark: SparkSession, folder: str, listing: dict):
+        super().__init__(spark, folder, listing)
+        self._ledger, self._new_parts = Ledger(spark, folder), []
+
     def clear(self) -> None:
         """Leave all earlier tables out of this version."""
         self._listing["tables"].clear()
 
-    def replace(self, **tables: DataFrame) -> None:
-        """Give tables new contents."""
-        for name, part in self._write(tables).items():
+    def replace(self, options: Mapping | None = None, /, **tables: DataFrame) -> None:
+        """Give tables new contents. `options` go to Spark's Parquet writer."""
+        for name, part in self._write(tables, options or {}).items():
             self.set_parts(name, [part], tables[name].schema)
 
     def append(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Add rows to tables, creating them if need be. Returns the added rows, read back."""
         added = {}
-        for name, part in self._write(tables).items():
+        for name, part in self._write(tables, {}).items():
             table = self._listing["tables"].setdefault(name, {"parts": []})
             table.update(parts=[*table["parts"], part], schema=tables[name].schema.jsonValue())
             added[name] = self.read_parts(name, [part])
@@ -103,23 +103,31 @@ class Draft(Version):
     def new_part(self, name: str) -> str:
         """An unused folder for rows of a table, relative to the store."""
         part = f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
-        _own_parts[self.folder].add(part)
+        self._ledger.enter(part)
+        self._new_parts.append(part)
         return part
 
-    def retire_files(self, name: str, files: list[str]) -> None:
+    def set_retired_files(self, name: str, files: list[str]) -> None:
         """Leave single files out of a table, without listing those that stay."""
-        self._listing["tables"][name]["retired"] = sorted([*self.retired_files(name), *files])
+        self._listing["tables"][name]["retired"] = sorted(files)
 
     def set_parts(self, name: str, parts: list[str], schema: StructType) -> None:
         self._listing["tables"][name] = {"parts": parts, "schema": schema.jsonValue()}
 
-    def _write(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+    def abandon(self) -> None:
+        """Remove what this draft has written. It must not be published."""
+        while self._new_parts:
+            self._ledger.remove(self._new_parts.pop())
+
+    def _write(self, tables: dict[str, DataFrame], options: Mapping) -> dict[str, str]:
         parts = {name: self.new_part(name) for name in tables}
-        writes = [
-            partial(tables[name].write.parquet, f"{self.folder}/{part}")
-            for name, part in parts.items()
-        ]
-        side_by_side(self.spark, writes)
+
+        def write(name: str) -> None:
+            rows = tables[name]
+            writer = rows.write.options(**skipping_options(rows.columns)).options(**options)
+            writer.parquet(f"{self.folder}/{parts[name]}")
+
+        side_by_side(self.spark, [partial(write, name) for name in tables])
         return parts
 
 
@@ -139,7 +147,12 @@ class TableStore:
         published = self._latest_listing()
         unchanged = {**published, "number": published["number"] + 1}
         listing = deepcopy(unchanged)
-        yield Draft(self.spark, self.folder, listing)
+        draft = Draft(self.spark, self.folder, listing)
+        try:
+            yield draft
+        except Exception:
+            draft.abandon()
+            raise
         if listing != unchanged:
             self._versions(f"{listing['number']:010d}.json").publish_text(json.dumps(listing))
 
@@ -149,14 +162,23 @@ class TableStore:
             draft.replace(**tables)
         return self.latest()
 
-    def start_from(self, source: Tables, names: tuple[str, ...] = tuple(STORED_TABLES)) -> None:
-        """Fill a store that is still empty with a copy of stored tables."""
-        if self.latest().number == 0:
-            self.publish(**{name: source.read(name) for name in names})
+    def start_from(
+        self, source: Tables, names: tuple[str, ...] = tuple(STORED_TABLES), instalments: int = 1
+    ) -> None:
+        """Fill a store that is still empty with a copy of stored tables, in one commit.
+
+        Each of the `instalments` appends a share of the rows of every table.
+        """
+        if self.latest().number:
+            return
+        tables = {name: source.read(name) for name in names}
 
-    def own_parts(self) -> set[str]:
-        """The parts that this process has made here, published or not."""
-        return set(_own_parts[self.folder])
+        def share(rows: DataFrame, number: int) -> DataFrame:
+            return rows.where(F.pmod(F.xxhash64(rows.columns[0]), F.lit(instalments)) == number)
+
+        with self.commit() as draft:
+            for number in range(instalments):
+                draft.append(**{name: share(rows, number) for name, rows in tables.items()})
 
     def _latest_listing(self) -> dict:
         names = self._versions().names()

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from scorebook.functions.values import is_filled, or_blank, or_zero
 from scorebook.ingest.editions import EDITION_ORDER
 from scorebook.ingest.registry import ResolvedDocuments, resolve
-from scorebook.ingest.staging import LastIds, stage_files
+from scorebook.ingest.staging import LastIds, attach, stage_files
 from scorebook.operators.ordering import in_order, top_per_group
 from scorebook.operators.parallel import side_by_side
 from scorebook.operators.scratch import materialize, scratch_scope
+from scorebook.operators.shards import materialize_sharded
 from scorebook.sources.documents import is_readable, is_rejected
 from scorebook.warehouse.append import new_rejects
 from scorebook.warehouse.load import highest, last_ids, match_contents, table_rows
@@ -19,6 +20,8 @@ from scorebook.warehouse.store import Draft, TableStore, Version
 
 # The column by which each table refers to a match.
 MATCH_KEYS = {"match_info": "id", "innings": "match_id", "deliveries": "match_id"}
+# Every reader of a table is given the names of its retired files, so that list has to stay short.
+MAX_RETIRED_FILES = 10_000
 
 
 def upsert_matches(store: TableStore, files: DataFrame) -> Version:
@@ -95,23 +98,33 @@ def _targets(staged: DataFrame, stored: Version, last_match_id: int) -> DataFram
 def _one_document_per_target(
     staged: DataFrame, targets: DataFrame, players: DataFrame, used: LastIds
 ) -> ResolvedDocuments:
-    copies = staged.join(targets.select("doc_key", "id"), "doc_key")
-    copies = copies.withColumns({"doc_key": F.col("id"), "load_order": F.struct("file_id", "id")})
-    documents = resolve(copies, players, used)
+    copies = attach(staged, targets.select("doc_key", "id"))
+    copies = copies.withColumn("load_order", F.struct("file_id", "id"))
+    documents = resolve(materialize_sharded(copies, "doc_key"), players, used)
     return replace(documents, numbered=documents.numbered.withColumn("match_id", F.col("id")))
 
 
 def _remove_matches(draft: Draft, match_ids: DataFrame) -> None:
-    """Rewrite only the files that hold rows of these matches; all others stay as they are."""
+    """Rewrite only the files that hold rows of these matches; all others stay as they are.
+
+    When that would retire too many files, the whole table is rewritten, and none is retired.
+    """
 
     def remove_from(table: str) -> None:
-        rows, key = draft.read(table), MATCH_KEYS[table]
+        rows, key, retired = draft.read(table), MATCH_KEYS[table], draft.retired_files(table)
         doomed = match_ids.toDF(key)
+
+        def survivors(of: DataFrame) -> dict[str, DataFrame]:
+            return {table: of.join(doomed, key, "left_anti").select(rows.columns)}
+
         file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
-        hits = rows.select(key, file).join(doomed, key, "left_semi")
-        if stale := [row.file for row in hits.select("file").distinct().collect()]:
-            survivors = draft.read_parts(table, stale).join(doomed, key, "left_anti")
-            draft.retire_files(table, stale)
-            draft.append(**{table: survivors.select(rows.columns)})
+        hits = rows.select(key, file).join(doomed, key, "left_semi").select("file").distinct()
+        room = max(MAX_RETIRED_FILES - len(retired), 0)
+        stale = [row.file for row in hits.take(room + 1)]
+        if len(stale) > room:
+            draft.replace(**survivors(rows))
+        elif stale:
+            draft.set_retired_files(table, retired + stale)
+            draft.append(**survivors(draft.read_parts(table, stale)))
 
     side_by_side(draft.spark, [lambda table=table: remove_from(table) for table in MATCH_KEYS])

@@ -30,6 +30,7 @@ STATED = {
     ("reports", "over_summaries"): reports.over_summaries,
     ("reports", "partnerships"): reports.partnerships,
     ("reports", "player_careers"): reports.player_careers,
+    ("reports", "player_match_log"): reports.player_match_log,
     ("reports", "player_runs_added"): reports.player_runs_added,
     ("reports", "player_team_spells"): reports.player_team_spells,
     ("reports", "run_expectancy"): reports.run_expectancy,
@@ -50,6 +51,7 @@ STATED = {
     ("streaming", "play_sessions"): streams.stream_play_sessions,
     ("streaming", "scoring_windows"): streams.stream_scoring_windows,
     ("warehouse", "column_profile"): loads.table_export,
+    ("warehouse", "feed_innings"): loads.feed_to_warehouse,
     ("warehouse", "play_audit"): loads.play_audit,
     ("warehouse", "repairs"): loads.warehouse_repair,
     ("warehouse", "table_profile"): loads.table_profile,

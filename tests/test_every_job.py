@@ -10,6 +10,7 @@ from scorebook.plans.catalogue import JOBS
 ROWS_WITHOUT_INPUT = {
     "table_export": 47,
     "table_profile": 47,
+    "warehouse_compact": 4,
     "warehouse_vacuum": 4,
     "approx_distinct_matchups": 1,
 }

@@ -14,9 +14,9 @@ from scorebook.warehouse.append import append_files, merge_players
 from scorebook.warehouse.export import export_tables
 from scorebook.warehouse.sample import draw_matches
 from scorebook.warehouse.upsert import upsert_matches
-from scorebook.warehouse.vacuum import unlisted_parts, vacuum
+from scorebook.warehouse.vacuum import vacuum
 from tests.support.brute_force import Load, document_in, file_documents, heading_of, people_of
-from tests.support.invented import ball_row, file_row
+from tests.support.invented import ball_row, file_row, message_row
 from tests.support.tables import (
     assert_same_rows,
     assert_stored,
@@ -98,18 +98,34 @@ def test_repeated_reloads_keep_one_copy(spark, awkward_dir, store):
     assert len(report) == len(STORED_TABLES) and not vacuum(store)
 
 
-def test_vacuum_frees_a_failed_load_and_nothing_that_others_wrote(spark, store):
-    store.publish(t=spark.range(3))
-    with pytest.raises(OSError), store.commit() as draft:
-        draft.append(t=spark.range(9))
-        raise OSError("made-up outage")
-    others = ["t/0000000001-0123456789ab", "t/notes"]
-    for folder in others:
-        Path(store.folder, folder).mkdir()
-
-    assert vacuum(store)["t"] > 0 and store.latest().read("t").count() == 3
-    assert all(Path(store.folder, folder).exists() for folder in others)
-    assert unlisted_parts(store.latest()) == others[:1]
+def test_the_feed_is_stored_as_its_documents_would_be_and_only_once(spark, tmp_path, store):
+    caught = {"kind": "caught", "player_out": "Ash", "fielders": [{"name": "Elm"}, {"name": "Ash"}]}
+    first = {"batter": "Ash", "bowler": "Nobody", "runs": {"total": 3}, "extras": {"byes": 2}}
+    second = {"non_striker": "Elm", "wickets": [caught, {"kind": "run out"}]}
+    feed = [
+        message_row(1, team="Reds", runs={"total": 9}),
+        *[message_row(2, revision=1, team="Reds", **first)] * 2,
+        message_row(3, ball=2, team="Blues", **second),
+        message_row(4, ball=3, team="Reds"),
+        message_row(5, ball=3, team="Reds", withdrawn=True),
+        message_row(6, match_ref=2, bowled_at=None, wickets=[{}]),
+    ]
+    folder = write_tables(
+        tmp_path / "in",
+        ball_feed=feed,
+        players=[{"name": "Ash", "registry": "p1"}, {"name": "Elm", "registry": "p2"}],
+        # A stray ball, which refers to the ids that the feed is about to get.
+        deliveries=[ball_row(7, "p1", "p2", inning_id=1, match_id=1, runs_total=50)],
+    )
+    day = feed[0]["bowled_at"].date().isoformat()
+    played = [{"team": "Blues", "overs": [{"deliveries": [first, second]}]}]
+    unknown = {"innings": [{"overs": [{"deliveries": [{"wickets": [{}]}]}]}]}
+    documents = [{"info": {"dates": [day]}, "innings": played}, unknown]
+    for _ in range(2):
+        added = loads.feed_to_warehouse(spark, folder, store.folder)
+        lines = [(1, 1, 1, day, "Blues", 2, 8, 3, 1, 1), (2, 2, 2, "", "", 1, 10, 0, 1, 1)]
+        assert_same_rows(added, lines)
+    assert_stored(store.latest(), Load.onto(folder).add([{"document": d} for d in documents]))
 
 
 def test_players_merge_is_the_same_at_once_in_parts_or_twice(spark, awkward_dir, store):
@@ -199,6 +215,7 @@ def test_upsert_ignores_known_or_older_editions_and_spares_files(spark, tiny_dir
     [retired] = twice.retired_files("deliveries")
     assert first_part in twice.parts("deliveries") and not retired.startswith(first_part)
     assert vacuum(store)["deliveries"] > 0 and not Path(store.folder, retired).exists()
+    assert not store.latest().retired_files("deliveries")
     for table in STORED_TABLES:
         assert_same_rows(twice.read(table), rows_of(once.read(table)))
     assert_same_rows(twice.deliveries.where("batter_id = 'new'").select("runs_total"), [(4,), (6,)])
