@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.models import effects, elo, forecasts, intervals, namesakes, outcomes, styles
+from scorebook.models import (
+    effects,
+    elo,
+    forecasts,
+    intervals,
+    namesakes,
+    outcomes,
+    resources,
+    simulation,
+    styles,
+)
 from scorebook.models.training import HELD_OUT_FROM
 from scorebook.plans.defaults import output_folder, output_store
 from scorebook.warehouse.store import open_tables
@@ -85,3 +95,17 @@ def unseen_matchup_forecast(
     """Predict the strike rate of batters and bowlers who first met on or after the cutoff."""
     tables, folder = open_tables(spark, data_dir), output_folder(spark, out_dir)
     return effects.forecast_new_matchups(tables.deliveries, tables.match_info, folder, cutoff)
+
+
+def revised_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a table of scoring resources, and revise each chase's target to where play stopped."""
+    tables = open_tables(spark, data_dir)
+    fitted = output_store(spark, out_dir).publish(resources=resources.resource_table(tables))
+    return resources.revised_targets(tables, fitted.read("resources"))
+
+
+def match_simulation(
+    spark: SparkSession, data_dir: str, trials: int = simulation.TRIALS, seed: int = 0
+) -> DataFrame:
+    """Simulate every pairing of teams, for their expected totals and chances of winning."""
+    return simulation.simulate_pairings(open_tables(spark, data_dir), trials, seed)
