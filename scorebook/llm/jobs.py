@@ -3,15 +3,30 @@
 The reports carry counts and digests in place of texts, so that two runs are cheap to compare.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm import bpe, decontamination, jaccard, language, licences, pii, substrings, warc
+from scorebook.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    language,
+    licences,
+    pii,
+    secret_patterns,
+    secret_scan,
+    substrings,
+    warc,
+)
 from scorebook.llm.corpus import read_table
 from scorebook.llm.neighbours import nearest_vectors
-from scorebook.operators.scratch import materialize, new_folder
+from scorebook.llm.prefix_trie import build_prefix_trie, ending_digests
+from scorebook.llm.quantiser import compress_vectors
+from scorebook.operators.scratch import materialize, materialize_counted, new_folder
+from scorebook.operators.skew import lookup_join
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 QUERY_EVERY = 100
@@ -94,22 +109,58 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the certain kinds, and all spans."""
     found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
     certain = [recognizer.kind for recognizer in pii.CERTAIN]
+    spans = F.col("spans")
+    return found.select("doc_id", *_span_digests(spans, certain), _listed(spans).alias("spans"))
 
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(each, ",")
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, with its `source` as their owner and itself as their repository.
+
+    The counts by kind and the digest cover the general kinds, whatever their verdict. `spans` adds
+    the tokens of known issuers that are neither examples nor placeholders.
+    """
+    found = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
+    general = [detector.kind for detector in secret_patterns.GENERAL]
+
+    def is_reported(secret: Column) -> Column:
+        return secret.kind.isin(general) | secret.verdict.isin(secret_scan.LIVE, secret_scan.SHARED)
+
+    def count_of(verdict: str) -> Column:
+        judged_so = F.filter("secrets", lambda secret: secret.verdict == verdict)
+        return F.size(judged_so).cast("bigint").alias(f"n_{verdict}")
 
     return found.select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in certain),
-        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        *_span_digests(F.col("secrets"), general),
+        _listed(F.filter("secrets", is_reported)).alias("spans"),
+        *map(count_of, (secret_scan.LIVE, secret_scan.EXAMPLE)),
     )
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code, its error, its label's total error and the codebooks' digest."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    # Inside a struct, null labels are equal.
+    codes = compressed.codes.withColumn("label", F.struct("label"))
+    totals = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    totals, count = materialize_counted(totals)
+    components = ",".join(map(str, compressed.codebooks.ravel()))
+    return lookup_join(codes, totals, "label", count, spread_by="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of `build_prefix_trie`, each with a digest of the conversations that end there."""
+    trie = build_prefix_trie(turns, conversations)
+    nodes = trie.nodes.drop("turn_id").join(ending_digests(trie.endings), ["conv_id", "depth"], "left")
+    return nodes.fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+
+
 def language_model(documents: DataFrame) -> language.LanguageModel:
     """A model learned from two thirds of the documents; the others are left to judge it by."""
     return language.train_language_model(documents.where(~_is_held_out()))
@@ -132,3 +183,18 @@ def token_digests() -> list[Column]:
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def _span_digests(spans: Column, kinds: list[str]) -> list[Column]:
+    """The number of spans of each of the kinds, and the `base_sha256` of them all."""
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter(spans, lambda span: span.kind.isin(*wanted))
+
+    counts = (F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds)
+    return [*counts, F.sha2(_listed(of_kinds(*kinds)), 256).alias("base_sha256")]
+
+
+def _listed(spans: Column) -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(each, ",")
