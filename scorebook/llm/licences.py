@@ -1,26 +1,67 @@
-"""Recognising licences by the digest of their canonical text, with built-in functions only."""
+"""Recognising licences by the digest of their canonical text, with built-in functions only.
+
+Copies of a licence differ in layout and spelling, in who holds the copyright, and in whether they
+keep or fill in the appendix on how to apply it. The canonical text has none of these, and all of
+the terms: a copy with one condition added or changed has another digest.
+"""
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.values import let
 from scorebook.llm.corpus import whole_text
-from scorebook.llm.licence_texts import known_texts
+from scorebook.llm.licence_catalogue import known_texts
 from scorebook.operators.scratch import materialize_counted
 from scorebook.operators.skew import lookup_join
 
-# A statement of copyright, with the "all rights reserved" that may follow it on the next line.
-COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n(©]*+"
-    r"(?:copyright\h*+(?:\(c\)|©|[0-9]{4}|[\[<{]y)|\(c\)\h*+[0-9]{4}|©).*"
-    r"(?:\R[^\p{L}\p{N}\n]*+all rights reserved)?"
+# The first words of licences and notices. A statement of copyright on the same line ends there.
+OPENINGS = (
+    "permission is|permission to|redistribution and|everyone is permitted|this software is"
+    "|this source code|this (?:work|project) is|(?:licen[cs]ed|released|distributed) under|spdx-"
+).replace(" ", r"\W+")
+# It also ends with its sentence, but not after an initial or an abbreviation.
+SENTENCE_END = r"(?<=[\p{L}\p{N}]{3}\.)(?<!inc\.|ltd\.|corp\.|[0-9]{4}\.)\h+\p{L}"
+# Anywhere, a sign or a year begins a statement. At the start of a line a colon or a name will do.
+COPYRIGHT_SIGN = r"copyright[\h:]*+(?:\(c\)|©|[0-9]{4}|[\[<{]y)|\(c\)\h*+[0-9]{4}|©"
+COPYRIGHT_HEADING = (
+    r"^[^\p{L}\p{N}\n(©]*+copyright"
+    r"(?:\h*+:|\h++(?!notice|holder|owner|and\b|or\b|law|licen|on\b)[^\n0-9]{1,60}+[0-9]{4})"
+)
+COPYRIGHT_STATEMENT = (
+    rf"(?m)(?:{COPYRIGHT_SIGN}|{COPYRIGHT_HEADING}).*?(?={OPENINGS}|{SENTENCE_END}|$)"
+    r"(?:[^\p{L}\p{N}]*+all\s+rights\s+reserved)?"
 )
-# The number or letter of an item in a list, which one copy has and another replaces by a bullet.
-LIST_MARK = r"^[^\p{L}\p{N}]*+(?:[0-9]{1,2}|[a-z])[.)]\h+(?=\p{L})"
+# The number or letter of an item in a list, which one copy has and another replaces by a bullet. It
+# is known by the end of a clause before it, since the start of a line depends on the wrapping.
+LIST_MARK = r"((?:\A|[.:;])[^\p{L}\p{N}.:;]*+)(?<![^\s(])(?:[0-9]{1,2}|[a-z])[.)](?=\s)"
 WORD = r"[\p{L}\p{N}]+|[&©]"
 
+# Stretches of canonical text that vary between copies: the words before, the stretch, those after.
+VARIABLE_PARTS = [
+    # Who holds the copyright, in the BSD and ISC licences.
+    ("neitherthenameof", ".{1,120}?", "northenamesof"),
+    ("softwareisprovidedby", ".{1,120}?", "asisandany"),
+    ("providedasisand", ".{1,120}?", "disclaimsallwarranties"),
+    ("innoeventshall", ".{1,120}?", "beliableforany"),
+    # The publisher's address under the title of a GNU licence.
+    (r"\Agnu[a-z]+license.{1,30}?(?:19[89]|200)[0-9]", ".{1,160}?", "everyoneispermittedtocopy"),
+    # The closing line and the instructions after it, which projects fill in or leave out.
+    ("", "endoftermsandconditions", ""),
+    ("", "appendixhowtoapplytheapachelicense.{1,2000}?limitationsunderthelicense", ""),
+    ("warrantyoradditionalliability", "licensedunderthe.{1,600}?limitationsunderthelicense", ""),
+    ("", "appendix", "howtoapplytheseterms"),
+    (
+        "",
+        "howtoapplytheseterms.{1,4000}?"
+        "(?:thatsallthereistoit|insteadofthislicense(?:butfirstpleaseread.{1,60}?html)?)",
+        "",
+    ),
+    ("", "addendumhowtousethislicense.{1,2000}?topermittheiruseinfreesoftware", ""),
+]
+
 # Spellings that licence matching treats as equal, each with the one that replaces it.
 EQUIVALENT_SPELLINGS = {
     "&": "and",
@@ -66,6 +107,14 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
 
 
+def read_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """`licence, text` for each file `<licence>.txt` below a folder, as SPDX publishes them."""
+    reader = spark.read.options(pathGlobFilter="*.txt", recursiveFileLookup=True)
+    texts = reader.text(folder, wholetext=True)
+    licence = F.regexp_replace("_metadata.file_name", r"\.txt\z", "").alias("licence")
+    return texts.select(licence, F.col("value").alias("text"))
+
+
 def canonical_lines(text: Column) -> Column:
     """Each line as its letters and digits in lower case, with equivalent spellings made equal.
 
@@ -78,26 +127,36 @@ def canonical_lines(text: Column) -> Column:
         return F.when(word.isin(*EQUIVALENT_SPELLINGS), spellings[word]).otherwise(word)
 
     def canonical(line: Column) -> Column:
-        words = F.regexp_extract_all(F.regexp_replace(line, LIST_MARK, ""), F.lit(WORD), 0)
+        words = F.regexp_extract_all(line, F.lit(WORD), 0)
         return F.array_join(F.transform(words, respelled), "")
 
-    lines = F.split(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), "\n")
-    return F.transform(lines, canonical)
+    terms = F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, "")
+    return F.transform(F.split(F.regexp_replace(terms, LIST_MARK, "$1"), "\n"), canonical)
+
+
+def canonical_text(lines: Column) -> Column:
+    """Canonical lines as one text, without its `VARIABLE_PARTS`."""
+
+    def masked(text: Column, part: tuple[str, str, str]) -> Column:
+        return F.regexp_replace(text, "({}){}(?={})".format(*part), "$1")
+
+    return reduce(masked, VARIABLE_PARTS, F.array_join(lines, ""))
 
 
 def scan_licences(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """`doc_id, digest, licence, notices` for every document.
 
-    `digest` is the SHA-256 of the entire canonical text (see `canonical_lines`), and `licence` is
+    `digest` is the SHA-256 of the entire canonical text (see `canonical_text`), and `licence` is
     the known licence with that digest, else null. `notices` lists, sorted, the licences whose
     digest an entire paragraph or line has. `known` has the columns of `known_licences`; where its
     texts tie, the first licence by name counts, and nulls and empty texts are ignored.
 
-    A null text is empty and matches nothing. Rows with the same `doc_id`, null or not, and the
-    same canonical text are one document. Other columns are ignored.
+    A null text is empty and matches nothing. A long one is hashed whole, as long as it and a digest
+    for each of its lines fit Spark's 2 GB for a row. Rows with the same `doc_id`, null or not, and
+    the same canonical text are one document. Other columns are ignored, and no rows give no rows.
     """
     known = known_licences(documents.sparkSession) if known is None else known
-    texts = known.select("licence", F.array_join(canonical_lines(whole_text()), "").alias("text"))
+    texts = known.select("licence", canonical_text(canonical_lines(whole_text())).alias("text"))
     digests = texts.where("text != ''").groupBy(F.sha2("text", 256).alias("digest"))
     digests, count = materialize_counted(digests.agg(F.min("licence").alias("licence")))
 
@@ -123,4 +182,4 @@ def _digests(lines: Column) -> Column:
         of_parts = F.transform(parts, lambda part: entry(F.sha2(part, 256), True))
         return F.array_append(of_parts, entry(text_digest, False))
 
-    return let(F.sha2(F.array_join(lines, ""), 256), entries)
+    return let(F.sha2(canonical_text(lines), 256), entries)

@@ -3,33 +3,107 @@
 import hashlib
 import re
 import textwrap
+from importlib import metadata
+from pathlib import Path
+
+import pytest
 
 from scorebook.llm import jobs
-from scorebook.llm.licence_texts import TEXTS
-from scorebook.llm.licences import scan_licences
+from scorebook.llm.licence_catalogue import published
+from scorebook.llm.licences import read_licences, scan_licences
 from tests.llm.support import documents_of, prose, runs_python
 from tests.support.tables import assert_same_rows, read_table
 
+TEXTS, HEADERS = published("texts"), published("headers")
+
+# Files that the catalogue does not supply: those of an operating system, and of installed packages.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_FILES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")},
+    **{name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+}
+PACKAGES = {"pytest": "MIT", "pluggy": "MIT", "tiktoken": "MIT", "xxhash": "BSD-2-Clause"}
+
+
+def assert_recognised(spark, folder, cases):
+    """Each `licence, text` goes through the job."""
+    documents = documents_of(spark, [(n, text) for n, (_, text) in enumerate(cases)])
+    documents.write.parquet(str(folder / "documents.parquet"))
+    found = dict(jobs.licence_scan(spark, str(folder)).select("doc_id", "licence").collect())
+    assert found == {n: licence for n, (licence, _) in enumerate(cases)}
+
+
+@pytest.mark.skipif(not SYSTEM_FOLDER.is_dir(), reason="this system ships no licence files")
+def test_the_licence_files_of_the_system(spark, tmp_path):
+    files = [(licence, SYSTEM_FOLDER / name) for name, licence in SYSTEM_FILES.items()]
+    assert_recognised(spark, tmp_path, [(name, f.read_text()) for name, f in files if f.exists()])
+
+
+def test_the_licence_files_of_packages_and_statements_on_the_first_line(spark, tmp_path):
+    def licence_file(package):
+        return next(f for f in metadata.files(package) if f.name.startswith("LICENSE")).read_text()
+
+    terms = "Permission" + licence_file("pytest").partition("Permission")[2]
+    statements = [
+        "Copyright Jane Doe 2020\n\n",
+        "Copyright: 2020 Jane\n",
+        "Copyright (c) 2020 Jane Doe ",
+        "Copyright 2020. J. Doe Ltd. and friends. All rights reserved. ",
+    ]
+    cases = [(licence, licence_file(package)) for package, licence in PACKAGES.items()]
+    cases += [("MIT", statement + terms) for statement in statements]
+    cases.append(("MIT", " ".join(licence_file("pytest").split())))
+    cases.append((None, f"Copyright 2020 Jane Doe. Not for commercial use. {terms}"))
+    assert_recognised(spark, tmp_path, cases)
+
+
+def test_holders_addresses_and_appendices_do_not_matter_but_terms_do(spark, tmp_path):
+    apache, gnu, bsd = (TEXTS[name] for name in ("Apache-2.0", "GPL-2.0-only", "BSD-3-Clause"))
+    cases = [
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody, Inc.")),
+        ("Apache-2.0", apache.partition("APPENDIX")[0]),
+        ("Apache-2.0", apache.partition("END OF TERMS")[0]),
+        ("Apache-2.0", f"{apache.partition('APPENDIX')[0]}© Nobody\n{HEADERS['Apache-2.0']}"),
+        ("GPL-2.0-only", gnu.replace("51 Franklin Street, Fifth Floor", "59 Temple Place")),
+        ("GPL-2.0-only", re.sub("<one line.*>", "Nothing, a tool", gnu)),
+        ("GPL-3.0-only", TEXTS["GPL-3.0-only"].partition("END OF TERMS")[0]),
+        ("BSD-3-Clause", re.sub("(?i)the copyright holders?", "Nobody, Inc.", bsd)),
+        (None, f"{apache}\nYou may not sell the Software."),
+        (None, gnu.replace("You may charge a fee", "You may not charge a fee")),
+    ]
+    assert_recognised(spark, tmp_path, cases)
+
+
+def test_a_catalogue_is_read_from_files(spark, tmp_path):
+    (tmp_path / "Own-1.0.txt").write_text("Use it\nfreely.")
+    documents = documents_of(spark, [(1, "© 2031 Nobody. Use it, freely!")])
+    found = scan_licences(documents, read_licences(spark, str(tmp_path)))
+    assert_same_rows(found.select("licence"), [("Own-1.0",)])
+
 
-def test_entire_texts_match_whatever_their_form(spark):
+def test_entire_texts_match_whatever_their_form(spark, tmp_path):
     def forms(text):
         yield text.upper()
         yield f"Copyright (c) 2031 A. Nobody\nAll rights reserved.\n\n© Somebody Else\n{text}"
         yield textwrap.indent(text, " * ").replace("\n", "\r\n").replace('"', "“")
-        yield textwrap.fill(re.sub(r"(?m)^[0-9]\.", "-", text), 50, break_long_words=False)
+        bullets = re.sub(r"(?<=[.:]\n\n)[0-9]\. ", "- ", text)
+        yield textwrap.fill(bullets, 50, break_long_words=False, break_on_hyphens=False)
         yield text.replace("icense", "icence").replace(" and ", " & ").replace("http:", "https:")
 
-    cases = [(licence, form) for licence, text in TEXTS.items() for form in forms(text)]
+    known = [*TEXTS.items(), *HEADERS.items()]
+    cases = [(licence, form) for licence, text in known for form in forms(text)]
     cases.append(("MIT", f"The MIT License (MIT)\n\nCopyright 2031 A. Nobody\n{TEXTS['MIT']}"))
     cases.append((None, TEXTS["MIT"].replace("free of charge", "for a fee")))
     cases.append((None, TEXTS["MIT"] + "Not for commercial use."))
-    cases.append((None, TEXTS["Apache-2.0"].replace("2.0", "1.1")))
-    found = scan_licences(documents_of(spark, [(n, text) for n, (_, text) in enumerate(cases)]))
-    assert_same_rows(found.select("doc_id", "licence"), [(n, c[0]) for n, c in enumerate(cases)])
+    cases.append((None, HEADERS["Apache-2.0"].replace("2.0", "1.1")))
+    assert_recognised(spark, tmp_path, cases)
 
 
 def test_paragraphs_and_lines_are_notices(spark):
-    text = f"{prose(1, 30)}\n{TEXTS['MPL-2.0']}\n{prose(2, 9)}\n// SPDX-License-Identifier: ISC\nx"
+    text = f"{prose(1, 30)}\n\n{HEADERS['MPL-2.0']}\ncode\n// SPDX-License-Identifier: ISC\nx"
     rows = [(1, text), (2, "It is not released under the MIT License.")]
     found = scan_licences(documents_of(spark, rows)).drop("digest")
     assert_same_rows(found, [(1, None, ["ISC", "MPL-2.0"]), (2, None, [])])
