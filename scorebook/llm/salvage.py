@@ -1,16 +1,24 @@
 """Getting every sound record out of one WARC file, whatever lies between them.
 
-A gzip member must inflate and match its CRC and size. A record must have a version line, a
-well-formed header with the mandatory fields, as many bytes as it declares, the closing blank line
-and, if it states one, the right block digest. After a failed check the reader searches for the next
-gzip member or version line at which all checks pass, and reports the bytes in between as one gap.
+A record must have a version line, a well-formed header with the mandatory fields, as many bytes as
+it declares, the closing blank line and, if it states one, the right block digest. A gzip member
+must inflate and match its CRC and size. After a failed check the reader searches for the next gzip
+member or version line at which the checks pass, and reports the bytes in between as one gap.
+
+A damaged member still gives up the records that inflate and pass their own checks, so a file that
+was gzipped whole loses only what the damage hit. If it is corrupt and not just cut off, a record
+needs a block digest to vouch for it, and one that had the member to itself is quarantined.
+
+The search takes linear time on any input: where `MAX_OVERLAPS` failed attempts have already read
+the same bytes, a further one reads only as far as the next place to restart from.
 """
 
 import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import BinaryIO
 
@@ -21,7 +29,7 @@ ship_with_tasks(__name__)
 BLANK_LINE = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 VERSION_LINE = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n")
-HEADER_END = re.compile(BLANK_LINE)
+LINE_END = re.compile(b"\r\n")
 RESTART = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
 FIELD = re.compile(r"([!-9;-~]+):(.*)", re.DOTALL)
 MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -30,19 +38,31 @@ DIGESTS = ("md5", "sha1", "sha256", "sha512")
 CHUNK_BYTES = 1 << 20
 INFLATE_BYTES = 1 << 13
 MARKER_BYTES = 16
-MAX_HEADER_BYTES = 16 << 20
+MAX_OVERLAPS = 8
 # A larger member is not held in memory, but inflated a second time once it has passed its check.
 HELD_MEMBER_BYTES = 8 << 20
+# An inflater may have taken in so many more bytes than its output needed.
+READ_AHEAD_BYTES = 8
+
+TRUNCATED_MEMBER = "truncated gzip member"
+CORRUPT_MEMBER = "corrupt gzip member"
 
 
 @dataclass(frozen=True)
 class Record:
-    """A record that passed all checks, with its header `fields` by lower-case name."""
+    """A record that passed all checks, with its header `fields` by lower-case name.
+
+    `start, end` are bytes of the file. Within a gzip member they are those of the member, as far as
+    it is sound, and `inner_start, inner_end` count the bytes that it inflates to.
+    """
 
     start: int
     end: int
     fields: dict[str, str]
     block: bytes
+    inner_start: int | None = None
+    inner_end: int | None = None
+    in_damaged_member: bool = False
 
     @property
     def payload(self) -> bytes:
@@ -53,11 +73,13 @@ class Record:
 
 @dataclass(frozen=True)
 class Gap:
-    """Bytes that hold no sound record, and the check that failed at their start."""
+    """Bytes without a sound record, placed like one, and the check that failed at their start."""
 
     start: int
     end: int
     reason: str
+    inner_start: int | None = None
+    inner_end: int | None = None
 
 
 def salvage(file: BinaryIO) -> Iterator[Record | Gap]:
@@ -75,7 +97,11 @@ def sha1_base32(data: bytes) -> str:
 
 
 class _Damage(Exception):
-    """A failed check."""
+    """A failed check, the position that it had to `reach`, and what it cost of a gzip member."""
+
+    def __init__(self, reason: str, reach: int, *inner: int):
+        super().__init__(reason)
+        self.reason, self.reach, self.inner = reason, reach, inner
 
 
 class _Bytes:
@@ -94,7 +120,7 @@ class _Bytes:
         """Where the marker next starts, or else `end`."""
         while position < end:
             offset = self._hold(position, 2 * MARKER_BYTES)
-            if found := marker.search(self._held, offset):
+            if found := marker.search(self._held, offset, end - self._start + MARKER_BYTES):
                 return min(self._start + found.start(), end)
             position = max(self._start + len(self._held) - MARKER_BYTES, position + MARKER_BYTES)
         return end
@@ -114,103 +140,184 @@ class _Bytes:
         return position - self._start
 
 
-def _scan(data: _Bytes, restart: re.Pattern) -> Iterator[Record | Gap]:
-    position, gap = 0, None
+class _Member:
+    """A gzip member, inflated once as far as it can be, and then readable from any offset.
+
+    `size` bytes came out of those up to `end`. Its `fault` is None if it passed all checks.
+    """
+
+    def __init__(self, data: _Bytes, start: int, limit: int):
+        self.end, self.size, self.fault = start, 0, None
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        # An offset, the position in the file and the inflater's state there, to start again from.
+        self._data, self._marks, held = data, [(0, start, inflater.copy())], []
+        while not inflater.eof and not self.fault:
+            packed, before = self._packed(self.end, limit), inflater.copy()
+            if self.size >= self._marks[-1][0] + HELD_MEMBER_BYTES:
+                self._marks.append((self.size, self.end, inflater.copy()))
+            try:
+                chunk = inflater.decompress(packed)
+                self.fault = None if packed else TRUNCATED_MEMBER
+            except zlib.error:
+                packed, inflater = packed[: _sound_bytes(before, packed)], before
+                chunk, self.fault = inflater.decompress(packed), CORRUPT_MEMBER
+            self.end += len(packed) - len(inflater.unused_data)
+            self.size += len(chunk)
+            if self.size <= HELD_MEMBER_BYTES:
+                held.append(chunk)
+        self._held = b"".join(held)
+
+    def chunks(self, offset: int) -> Iterator[bytes]:
+        """The inflated bytes from an offset on."""
+        if len(self._held) == self.size:
+            starts = range(offset, self.size, CHUNK_BYTES)
+            yield from (self._held[start : start + CHUNK_BYTES] for start in starts)
+            return
+        size, position, inflater = self._mark_before(offset)
+        while packed := self._packed(position, self.end):
+            chunk = inflater.decompress(packed)
+            yield chunk[max(offset - size, 0) :]
+            size, position = size + len(chunk), position + len(packed)
+
+    def position_of(self, offset: int) -> int:
+        """How far the file has been read when so many bytes are inflated."""
+        size, position, inflater = self._mark_before(offset)
+        while size < offset:
+            packed = self._packed(position, self.end)
+            size += len(inflater.decompress(packed, offset - size))
+            position += len(packed) - len(inflater.unconsumed_tail)
+        return position
+
+    def _mark_before(self, offset: int) -> tuple:
+        last = bisect_right(self._marks, offset, key=lambda mark: mark[0]) - 1
+        size, position, inflater = self._marks[last]
+        return size, position, inflater.copy()
+
+    def _packed(self, position: int, limit: int) -> bytes:
+        return self._data.read(position, min(INFLATE_BYTES, limit - position))
+
+
+# Up to where an attempt found the bytes sound, what they hold, and the check that failed there.
+_Outcome = tuple[int, Iterable[Record | Gap], _Damage | None]
+
+
+def _scan(data: _Bytes, restart: re.Pattern, needs_digest: bool = False) -> Iterator[Record | Gap]:
+    position, gap, reaches = 0, None, []
     while position < data.size:
-        try:
-            if restart is RESTART and data.read(position, len(GZIP_MAGIC)) == GZIP_MAGIC:
-                end, found = _member(data, position)
-            else:
-                record = _record(data, position)
-                end, found = record.end, [record]
-        except _Damage as damage:
-            gap = gap or Gap(position, data.size, str(damage))
+        reaches, limit = [reach for reach in reaches if reach > position], data.size
+        if len(reaches) >= MAX_OVERLAPS:
+            limit = data.find(restart, position + 1, data.size)
+        if restart is RESTART and data.read(position, len(GZIP_MAGIC)) == GZIP_MAGIC:
+            end, found, damage = _try_member(data, position, limit)
+        else:
+            end, found, damage = _try_record(data, position, limit, needs_digest)
+
+        if end > position:
+            if gap:
+                yield replace(gap, end=position)
+            yield from found
+            position, gap = end, None
+        if damage:
+            gap = gap or Gap(position, data.size, damage.reason, *damage.inner)
+            reaches.append(damage.reach)
             position = data.find(restart, position + 1, data.size)
-            continue
-        if gap:
-            yield replace(gap, end=position)
-        yield from found
-        position, gap = end, None
     if gap:
         yield gap
 
 
-def _member(data: _Bytes, start: int) -> tuple[int, Iterator[Record | Gap]]:
-    """The end of a sound gzip member, and what it holds."""
-    held, size = [], 0
-    for end, chunk in _inflate(data, start):
-        size += len(chunk)
-        if size <= HELD_MEMBER_BYTES:
-            held.append(chunk)
+def _try_member(data: _Bytes, start: int, limit: int) -> _Outcome:
+    member = _Member(data, start, limit)
+    size, end, damage = member.size, member.end, None
+    if member.fault:
+        if not (size := _salvageable_bytes(member)):
+            return start, [], _Damage(member.fault, member.end)
+        end = member.position_of(size) - READ_AHEAD_BYTES
+        damage = _Damage(member.fault, member.end, size, member.size)
 
-    def chunks(position: int) -> Iterator[bytes]:
-        again = (chunk for _, chunk in _inflate(data, start))
-        for chunk in held if size <= HELD_MEMBER_BYTES else again:
-            yield chunk[position:]
-            position = max(position - len(chunk), 0)
-
-    inside = _scan(_Bytes(chunks, size), VERSION_LINE)
-    return end, (replace(found, start=start, end=end) for found in inside)
-
-
-def _inflate(data: _Bytes, position: int) -> Iterator[tuple[int, bytes]]:
-    """The pieces of a gzip member, each with the position that the input has reached."""
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
-    while not inflater.eof:
-        packed = data.read(position, INFLATE_BYTES)
-        if not packed:
-            raise _Damage("truncated gzip member")
-        try:
-            chunk = inflater.decompress(packed)
-        except zlib.error as error:
-            raise _Damage("corrupt gzip member") from error
-        position += len(packed) - len(inflater.unused_data)
-        yield position, chunk
-
-
-def _record(data: _Bytes, start: int) -> Record:
-    if not VERSION_LINE.match(data.read(start, MARKER_BYTES)):
-        raise _Damage("no version line")
-    limit = min(start + MAX_HEADER_BYTES, data.size)
-    header_end = data.find(HEADER_END, start, limit)
-    if header_end == limit:
-        raise _Damage("unfinished header")
-    fields = _fields(data.read(start, header_end - start).decode(errors="replace"))
-
-    block_start, length = header_end + len(BLANK_LINE), int(fields["content-length"])
-    end = block_start + length + len(BLANK_LINE)
-    if end > data.size:
-        raise _Damage("truncated record")
-    # The end is looked at first, so that a wrong length never has a large block read.
-    if data.read(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
-        raise _Damage("wrong content length")
-    block = data.read(block_start, length)
-    if not _has_digest(block, fields.get("warc-block-digest", "")):
-        raise _Damage("wrong block digest")
-    return Record(start, end, fields, block)
+    def placed(found: Record | Gap) -> Record | Gap:
+        flag = {"in_damaged_member": bool(damage)} if isinstance(found, Record) else {}
+        inner = {"inner_start": found.start, "inner_end": found.end}
+        return replace(found, start=start, end=end, **inner, **flag)
+
+    inside = _scan(_Bytes(member.chunks, size), VERSION_LINE, member.fault == CORRUPT_MEMBER)
+    return end, map(placed, inside), damage
 
 
-def _fields(header: str) -> dict[str, str]:
-    fields = {}
-    for line in re.sub(r"\r\n[ \t]+", " ", header.partition("\r\n")[2]).split("\r\n"):
+def _salvageable_bytes(member: _Member) -> int:
+    """Where the last record of a damaged member ends that can be trusted; 0 if none can."""
+    inflated, is_corrupt = _Bytes(member.chunks, member.size), member.fault == CORRUPT_MEMBER
+    if is_corrupt and inflated.find(VERSION_LINE, 1, member.size) == member.size:
+        return 0
+    inside = _scan(inflated, VERSION_LINE, is_corrupt)
+    return max((found.end for found in inside if isinstance(found, Record)), default=0)
+
+
+def _sound_bytes(inflater, packed: bytes) -> int:
+    """How many of these bytes an inflater takes before it fails."""
+
+    def fails_at(last: int) -> bool:
+        try:
+            inflater.copy().decompress(packed[: last + 1])
+        except zlib.error:
+            return True
+        return False
+
+    return bisect_left(range(len(packed)), True, key=fails_at)
+
+
+def _try_record(data: _Bytes, start: int, limit: int, needs_digest: bool) -> _Outcome:
+    try:
+        fields, block_start = _header(data, start, limit)
+        block = _block(data, block_start, limit, fields, needs_digest)
+    except _Damage as damage:
+        return start, [], damage
+    end = block_start + len(block) + len(BLANK_LINE)
+    return end, [Record(start, end, fields, block)], None
+
+
+def _header(data: _Bytes, start: int, limit: int) -> tuple[dict[str, str], int]:
+    """The fields of a header of any length, and where it ends. It stops at its first bad line."""
+    if not (version := VERSION_LINE.match(data.read(start, MARKER_BYTES))):
+        raise _Damage("no version line", start)
+    lines_of, name, position = {}, None, start + version.end()
+    while (line_end := data.find(LINE_END, position, limit)) < limit:
+        line = data.read(position, line_end - position).decode(errors="replace")
+        position = line_end + len(LINE_END.pattern)
+        if not line:
+            return {name: " ".join(lines).strip() for name, lines in lines_of.items()}, position
+        if name and line[0] in " \t":
+            lines_of[name].append(line.strip())
+            continue
         field = FIELD.fullmatch(line)
         name = field and field[1].lower()
         # A mandatory field that comes twice shows a header that was cut off by the next record.
-        if not field or (name in fields and name in MANDATORY_FIELDS):
-            raise _Damage("malformed header")
-        fields[name] = field[2].strip()
+        if not field or (name in lines_of and name in MANDATORY_FIELDS):
+            raise _Damage("malformed header", position)
+        lines_of[name] = [field[2]]
+    raise _Damage("unfinished header", limit)
+
+
+def _block(data: _Bytes, start: int, limit: int, fields: dict, needs_digest: bool) -> bytes:
     if not all(map(fields.get, MANDATORY_FIELDS)):
-        raise _Damage("missing mandatory field")
+        raise _Damage("missing mandatory field", start)
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
-        raise _Damage("wrong content length")
-    return fields
-
+        raise _Damage("wrong content length", start)
+    end = start + int(fields["content-length"])
+    if end + len(BLANK_LINE) > limit:
+        raise _Damage("truncated record", start)
+    # The end is looked at first, so that a wrong length never has a large block read.
+    if data.read(end, len(BLANK_LINE)) != BLANK_LINE:
+        raise _Damage("wrong content length", end)
 
-def _has_digest(block: bytes, stated: str) -> bool:
-    """Whether a digest in base32 or hex is right. One of an unknown algorithm cannot be checked."""
-    algorithm, _, value = stated.lower().partition(":")
+    block = data.read(start, end - start)
+    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
     if algorithm not in DIGESTS:
-        return True
-    digest = hashlib.new(algorithm, block).digest()
-    in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
-    return value.rstrip("=") in (digest.hex(), in_base32)
+        if needs_digest:
+            raise _Damage("no block digest", end)
+    elif stated.rstrip("=") not in _spellings(hashlib.new(algorithm, block).digest()):
+        raise _Damage("wrong block digest", end)
+    return block
+
+
+def _spellings(digest: bytes) -> tuple[str, str]:
+    return digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")

@@ -39,13 +39,14 @@ PAGE_FIELD = "Scorebook-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 
+OFFSETS = ("start", "end", "inner_start", "inner_end")
 ARCHIVE = pa.schema({"path": pa.string(), "records": pa.int64(), "size": pa.int64()})
 ENTRY = pa.schema(
     {
         "path": pa.string(),
-        "start": pa.int64(),
-        "end": pa.int64(),
+        **dict.fromkeys(OFFSETS, pa.int64()),
         "damage": pa.string(),
+        "in_damaged_member": pa.bool_(),
         "record_type": pa.string(),
         "record_id": pa.string(),
         "refers_to_id": pa.string(),
@@ -97,12 +98,14 @@ def write_archives(
 def read_archives(archives: DataFrame, keep_payloads: bool = True) -> DataFrame:
     """One row for each sound record, and for each quarantined gap, of the files named by `path`.
 
-    A gap's `damage` says which check failed first, and `start, end` are its bytes in the file; a
-    record has null `damage`, and the bytes of its gzip member if it is in one. `fields` holds its
-    header by lower-case name. See `salvage` for the checks and the search for the next record.
+    A gap's `damage` says which check failed first; that of a record is null. `start, end` are bytes
+    of the file. Within a gzip member they are the member's, and `inner_start, inner_end` count the
+    bytes that it inflates to. `fields` holds a record's header by lower-case name; no checksum has
+    covered it if the record is `in_damaged_member`. See `salvage` for the checks and the search.
 
     Files may be plain, gzipped by record or gzipped whole. A task streams one file at a time and
-    holds one record. A repeated path is read once, a null one never; an empty file has no rows.
+    holds one record, which like any row must stay under 2 GB. A repeated path is read once, a null
+    one never; an empty file has no rows.
     """
     paths = archives.select("path").dropna().distinct()
     spread = paths.repartition(shuffle_width(archives.sparkSession))
@@ -110,8 +113,8 @@ def read_archives(archives: DataFrame, keep_payloads: bool = True) -> DataFrame:
 
 
 def quarantined_gaps(entries: DataFrame) -> DataFrame:
-    """The log of what `read_archives` had to skip: `path, start, end, damage`."""
-    return entries.dropna(subset="damage").select("path", "start", "end", "damage")
+    """The log of what `read_archives` had to skip: `path`, its `OFFSETS` and the `damage`."""
+    return entries.dropna(subset="damage").select("path", *OFFSETS, "damage")
 
 
 def resolve_pages(entries: DataFrame) -> DataFrame:
@@ -195,7 +198,7 @@ def _entries(path: str, keep_payloads: bool) -> Iterator[dict]:
     filesystem, name = locate(path)
     with filesystem.open_input_file(name) as file:
         for found in salvage(file):
-            place = {"path": path, "start": found.start, "end": found.end}
+            place = {"path": path} | {offset: getattr(found, offset) for offset in OFFSETS}
             if isinstance(found, Gap):
                 yield place | {"damage": found.reason}
             else:
@@ -205,6 +208,7 @@ def _entries(path: str, keep_payloads: bool) -> Iterator[dict]:
 def _described(record: Record, keep_payload: bool) -> dict:
     fields = record.fields
     described = {
+        "in_damaged_member": record.in_damaged_member,
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
         "refers_to_id": fields.get("warc-refers-to"),

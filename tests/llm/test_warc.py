@@ -5,6 +5,8 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -93,6 +95,70 @@ def test_a_file_gzipped_whole_and_records_inside_payloads(buffers):
     assert Record(0, 0, {}, b"a\r\n\r\nb").payload == b"a\r\n\r\nb"
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_file_gzipped_whole_and_cut_off_keeps_all_complete_records(buffers, level):
+    records = [record(number) for number in range(1_000)]
+    packed = gzip.compress(b"".join(records), level)
+    for kept in (len(packed) - 4, len(packed) * 9 // 10):
+        inflated = len(zlib.decompressobj(31).decompress(packed[:kept]))
+        ends = [end for end in accumulate(map(len, records)) if end <= inflated]
+        *found, gap = salvaged(packed[:kept])
+        assert found == list(range(len(ends))) and len(ends) >= 898
+        assert gap == Gap(gap.start, kept, "truncated gzip member", ends[-1], inflated)
+        assert kept - gap.start < 2 * len(records[0])
+
+        followed = salvaged(packed[:kept] + gzip.compress(record(5_000)))
+        assert [each for each in followed if not isinstance(each, Gap)] == [*found, 5_000]
+
+
+def test_a_gap_inside_a_member_has_its_offsets_there(buffers):
+    first, damaged = record(1), flipped(record(2), -20)
+    packed = gzip.compress(first + damaged + record(3))
+    inner = len(first), len(first) + len(damaged)
+    assert salvaged(packed) == [1, Gap(0, len(packed), "wrong block digest", *inner), 3]
+
+
+def test_in_a_corrupt_member_only_digests_vouch_for_records(buffers):
+    undigested = record(2).replace(b"WARC-Block-Digest", b"WARC-Other-Digest")
+    packed = flipped(gzip.compress(record(1) + undigested + record(3)), -6)
+    found = [getattr(each, "reason", each) for each in salvaged(packed)]
+    assert found == [1, "no block digest", 3, "corrupt gzip member"]
+    assert next(salvage.salvage(io.BytesIO(packed))).in_damaged_member
+
+
+@pytest.mark.parametrize(
+    "hostile",
+    [
+        lambda n: b"WARC/1.0\r\n" * n,
+        lambda n: b"X: WARC/1.0\r\n" * n,
+        lambda n: b"\x1f\x8b\x08\x08" * n,
+        # Headers of one size whose blocks all end at the same blank line, with a wrong digest.
+        lambda n: b"".join(
+            record(7, b"", f"{rest * len(record(7, b'', '0' * 9)):09d}") for rest in range(n)[::-1]
+        ),
+    ],
+    ids=["version lines", "fields", "gzip names", "blocks"],
+)
+def test_the_search_is_linear(monkeypatch, hostile):
+    read, sizes = salvage._Bytes.read, []
+
+    def counted(data, position, count):
+        sizes[-1] += count
+        return read(data, position, count)
+
+    monkeypatch.setattr(salvage._Bytes, "read", counted)
+    for repeats in (2_000, 4_000):
+        sizes.append(0)
+        assert salvaged(hostile(repeats) + b"\r\n" + record(1))[-1] == 1
+    assert sizes[1] < 2.2 * sizes[0]
+
+
+def test_a_header_of_any_length_is_read_back(spark, tmp_path):
+    pages = spark.range(1).selectExpr("id AS page_id", "repeat(id, 17000000) AS url", "'x' AS html")
+    found = warc.read_archives(warc.write_archives(pages, str(tmp_path)))
+    assert_same_rows(found.selectExpr("length(url) AS length", "payload"), [(17_000_000, b"x")])
+
+
 def test_odd_pages_make_the_round_trip(spark, small_batches, tmp_path):
     tricky, long = "é\r\n\r\n" + record(7).decode(), prose(1, 200_000)
     rows = [(3, "http://a.example/é b\r\nX: y", tricky), (-1, None, tricky), (None, "u", tricky)]
