@@ -45,15 +45,16 @@ def seat_by_clique(
 
 
 def rival_blocks(seats: DataFrame) -> DataFrame:
-    """`tree, block, rivals`: lists of the blocks in its node with which a block must be compared.
+    """`tree, block, rival` for each block in its node with which a block must be compared.
 
     Those are all, itself included, but the blocks of its own clique.
     """
-    blocks = seats.select(*NODE, "block", "clique").distinct()
-    parties = blocks.groupBy(*NODE, F.col("clique").alias("rival_clique"))
-    facing = blocks.join(parties.agg(F.collect_list("block").alias("rivals")), NODE)
-    are_linked = (F.col("clique") == F.col("rival_clique")).eqNullSafe(True)
-    return facing.where(~are_linked).select("tree", "block", "rivals")
+    blocks = seats.select(*NODE, "block", F.struct("clique").alias("party")).distinct()
+    rivals = blocks.withColumnsRenamed({"block": "rival", "party": "rival_party"})
+    facing = blocks.join(rivals.drop("rival").distinct(), NODE)
+    are_linked = (F.col("party.clique") == F.col("rival_party.clique")).eqNullSafe(True)
+    opposed = facing.where(~are_linked).join(rivals, [*NODE, "rival_party"])
+    return opposed.select("tree", "block", "rival")
 
 
 def clique_links(cliques: DataFrame) -> DataFrame:

@@ -5,8 +5,14 @@ MinHash value. Two sets of Jaccard similarity s share a level with probability a
 more alike they are, the deeper they meet (Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning
 Indexes for Similarity Search", WWW 2005). A trie is stored as its sorted labels, in which a node is
 a run.
+
+A search starts with whole labels and shortens them one level at a time, which brings more
+candidates together. It stops when the links that it has verified show the target recall, so a
+corpus of close copies is searched with longer prefixes, and fewer candidates, than one of loose
+copies.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,11 +31,11 @@ TOLERANCE = 1e-12
 
 @dataclass(frozen=True)
 class Forest:
-    """Finds each pair of similarity `threshold` or more with probability at least `recall`."""
+    """Finds the share `recall` of the pairs whose similarity is `threshold` or more."""
 
     threshold: float = 0.8
-    recall: float = 0.9999
-    trees: int = 24
+    recall: float = 0.999_999
+    trees: int = 40
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -52,11 +58,30 @@ class Forest:
         """The chance that two sets share a prefix of `depth` levels in at least one tree."""
         return 1 - (1 - similarity**depth) ** self.trees
 
-    def search_depth(self, size: int | None = None) -> int:
-        """The length to which a set of `size` elements, or of any size, must shorten its prefixes.
+    def measured_recall(self, probes: Sequence[tuple[int, float, int]], depth: int) -> float:
+        """The share of all links that prefixes of `depth` levels find, judged by verified ones.
+
+        `probes` counts links by the most levels that they share in any tree and their similarity.
+        A link that had the chance p to be met stands for 1 / p links, so misses show even where
+        the probes are too few to hold one. One more link is assumed to lie at the threshold.
+        """
+        met = [(similarity, links) for levels, similarity, links in probes if levels >= depth]
+        found = sum(links for _, links in met)
+        unmet = sum(links for *_, links in probes) - found
+        unseen = sum(n / self.recall_at(s, depth) - n for s, n in [*met, (self.threshold, 1)])
+        return found / (found + max(unmet, unseen)) if found else 0.0
+
+    def search_depth(self, probes: Sequence[tuple[int, float, int]]) -> int:
+        """Shorten whole labels level by level, until the measured recall reaches the target."""
+        depth = LEVELS
+        while depth > self.safe_depth() and self.measured_recall(probes, depth) < self.recall:
+            depth -= 1
+        return depth
+
+    def safe_depth(self, size: int | None = None) -> int:
+        """The length below which no set of `size` elements, or of any size, needs its prefixes cut.
 
-        Its search starts with whole labels and gives up one level at a time, until even the least
-        similar partner that it can have has been met with the target recall.
+        There even the least similar partner that it can have is met with the target recall.
         """
         least = self.threshold
         if size is not None:
@@ -67,8 +92,8 @@ class Forest:
             depth -= 1
         return depth
 
-    def are_similar(self, shared: np.ndarray, combined: np.ndarray) -> np.ndarray:
-        """Whether sets with these sizes of intersection and union reach the threshold."""
+    def are_similar(self, shared, combined):
+        """Whether sizes of intersection and union, as arrays or columns, reach the threshold."""
         return shared >= self._floor * combined
 
     @property
@@ -78,7 +103,7 @@ class Forest:
 
 @dataclass(frozen=True)
 class Leaves:
-    """Some sets below one node: each one's labels in all trees, and its search depth."""
+    """Some sets below one node: each one's labels in all trees, and its safe depth."""
 
     labels: np.ndarray
     depths: np.ndarray

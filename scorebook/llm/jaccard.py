@@ -1,17 +1,20 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams.
 
 1. Documents with the same set of n-grams are collapsed into one set.
-2. The sets' labels are sorted into the tries of an LSH forest (see `forest`). A scan finds the
-   nodes that hold several sets, and cuts large ones into blocks.
-3. Near copies that crowd a node are verified against their centre, which proves all links between
-   them at once (see `cliques`).
-4. Any other two blocks of a node form a tile. A task verifies a tile's candidates exactly, with a
+2. The sets' labels are sorted into the tries of an LSH forest (see `forest`). Each set is verified
+   against one of its neighbours there, and these probes decide how far prefixes are shortened.
+3. Sets that differ only where no other set agrees with them are merged (see `twins`).
+4. A scan finds the nodes that still hold several sets, and cuts large ones into blocks. Near copies
+   that crowd a node are verified against their centre, which proves all links between them at once
+   (see `cliques`).
+5. Any other two blocks of a node form a tile. A task verifies a tile's candidates exactly, with a
    matrix product, and reports per set its number of links and one link that spans the rest.
-5. The classes are the connected components of those links.
+6. The classes are the connected components of those links.
 
 So no row stands for a pair, and no task holds more than two blocks, however large a group is.
 """
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from scorebook.functions.values import or_zero
+from scorebook.functions.values import computed_once, or_zero
 from scorebook.llm.batches import run_starts, whole_groups
 from scorebook.llm.cliques import clique_links, rival_blocks, seat_by_clique
 from scorebook.llm.corpus import DOCUMENT, distinct_documents, document_key, mapped, whole_text
-from scorebook.llm.forest import Forest, Leaves, prefix
+from scorebook.llm.forest import LEVEL_BITS, LEVELS, Forest, Leaves, prefix
+from scorebook.llm.twins import find_twins, share_with_twins, stand_ins
 from scorebook.operators.components import component_labels
 from scorebook.operators.scratch import materialize, materialize_and_free
 from scorebook.operators.shipping import ship_with_tasks
@@ -39,10 +43,21 @@ BLOCK_SETS = 1_024
 # A larger set takes the room of several in a block.
 SHINGLES_PER_SET = 1_024
 MATRIX_CELLS = 1 << 22
+SIMILARITY_DIGITS = 3
 
 SKETCH = pa.struct(
     {"digest": pa.binary(), "size": pa.int32(), "depth": pa.int32(), "labels": pa.list_(pa.int64())}
 )
+# `neighbour` is the next set in the trie, if that can be a candidate.
+LEAF = pa.schema(
+    {
+        "tree": pa.int32(),
+        "label": pa.int64(),
+        "set_no": pa.int64(),
+        "size": pa.int32(),
+        "neighbour": pa.int64(),
+    }
+)
 # A block is named after its first set. `whole` says that it is certainly all of its node.
 SEAT = pa.schema(
     {
@@ -69,13 +84,14 @@ def similarity_classes(
     Two documents are linked if the Jaccard similarity of their sets of shingles reaches the
     forest's threshold. `n_links` counts a document's links, those to exact copies included, and
     `class_id` is the lowest `doc_id` that a chain of links leads to. Every link is verified on the
-    whole sets, with shingles as 64-bit hashes; the forest's recall bounds the chance to miss one.
+    whole sets, with shingles as 64-bit hashes; the forest's recall is the share that is found.
 
     Words are separated by white space and compared in lower case. A text with fewer than
-    `shingle_words` is one shingle; a null or blank one has none and is alone in its class. Rows
+    `shingle_words` is one shingle; a null or blank one has none and is alone in its class. A long
+    one is compared whole, so its eight bytes for each word must fit Spark's 2 GB for a row. Rows
     equal in id and text are one document. Different texts under one id, null or not, are separate
-    documents. Other columns are ignored. `block_sets` bounds the memory of a task and does not
-    change the result.
+    documents. Other columns are ignored, and no rows give no rows. `block_sets` bounds the memory
+    of a task and does not change the result.
     """
     classes = _classify(documents, forest, shingle_words, block_sets)
     return classes.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
@@ -112,17 +128,7 @@ def _classify(documents: DataFrame, forest: Forest, words: int, block_sets: int)
     sets = sets.agg(F.min(_identity()).alias("first"), F.count("*").alias("copies"))
     sets = materialize_and_free(sets.withColumn("set_no", F.monotonically_increasing_id()))
 
-    seats = materialize_and_free(_search_forest(sets, forest, block_sets))
-    seated = sets.join(seats, "set_no", "left_semi")
-    members = materialize_and_free(_with_shingles(seated, documents, words))
-    seats, cliques = seat_by_clique(seats, members, forest.threshold, block_sets)
-    verified = _verify_tiles(members.join(cliques, "set_no", "left"), seats, forest)
-    proven = clique_links(members.select("set_no", "copies").join(cliques, "set_no"))
-    links = materialize_and_free(verified.unionByName(proven))
-
-    labels = component_labels(links.selectExpr("set_no AS src", "root AS dst"))
-    counts = links.groupBy("set_no").agg(F.sum("links").alias("links"))
-    linked = counts.join(labels.toDF("set_no", "label"), "set_no")
+    linked = _link(sets, documents, forest, words, block_sets)
     grouped = materialize(
         sets.join(linked, "set_no", "left")
         .withColumn("n_links", F.col("copies") - 1 + or_zero("links"))
@@ -137,13 +143,65 @@ def _classify(documents: DataFrame, forest: Forest, words: int, block_sets: int)
     )
 
 
-def _search_forest(sets: DataFrame, forest: Forest, block_sets: int) -> DataFrame:
-    """A seat in a block for each set and tree in which the set may meet a candidate."""
-    order = ["tree", "label", "set_no"]
+def _link(
+    sets: DataFrame, documents: DataFrame, forest: Forest, words: int, block_sets: int
+) -> DataFrame:
+    """`set_no, links, label` for the sets that are like others: their copies, and the class."""
     leaves = sets.select("set_no", "size", F.posexplode("labels").alias("tree", "label"))
-    tries = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
-    scan = partial(_shared_nodes, forest.search_depth(), block_sets)
-    seats = tries.mapInArrow(scan, from_arrow_schema(SEAT))
+    thin_out = partial(_leaves_in_company, forest.safe_depth())
+    leaves = materialize_and_free(_as_tries(leaves).mapInArrow(thin_out, from_arrow_schema(LEAF)))
+    in_company = sets.join(leaves.select("set_no").distinct(), "set_no")
+    members = materialize_and_free(_with_shingles(in_company, documents, words))
+
+    probes = _probe(leaves, members, forest).collect()
+    depth = forest.search_depth(probes)
+    recall = forest.measured_recall(probes, depth)
+    logging.getLogger(__name__).info("prefixes of %d levels, measured recall %.8f", depth, recall)
+
+    twins = materialize_and_free(find_twins(members, forest))
+    members = members.drop("copies").join(stand_ins(twins), "set_no")
+    leaves = leaves.join(stand_ins(twins), "set_no", "left_semi")
+    seats = materialize_and_free(_seats(leaves, members, depth, block_sets))
+    seats, cliques = seat_by_clique(seats, members, forest.threshold, block_sets)
+    verified = _verify_tiles(members.join(cliques, "set_no", "left"), seats, forest)
+    proven = clique_links(stand_ins(twins).join(cliques, "set_no"))
+    links = materialize_and_free(verified.unionByName(proven))
+
+    labels = component_labels(links.selectExpr("set_no AS src", "root AS dst"))
+    counts = links.groupBy("set_no").agg(F.sum("links").alias("links"))
+    return share_with_twins(twins, counts.join(labels.toDF("set_no", "label"), "set_no"))
+
+
+def _as_tries(leaves: DataFrame) -> DataFrame:
+    order = ["tree", "label", "set_no"]
+    return leaves.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _probe(leaves: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
+    """Verify each set against a random neighbour, and count the links by levels and similarity."""
+    neighbour = F.min_by("neighbour", F.xxhash64("set_no", "tree")).alias("neighbour")
+    pairs = leaves.dropna().groupBy("set_no").agg(neighbour)
+    own = members.select("set_no", "labels", "shingles")
+    both = pairs.join(own, "set_no").join(own.toDF("neighbour", "its_labels", "its"), "neighbour")
+
+    def shared_levels(a: Column, b: Column) -> Column:
+        shifted = (F.shiftrightunsigned(a.bitwiseXOR(b), LEVEL_BITS * cut) for cut in range(LEVELS))
+        return sum((rest == 0).cast("int") for rest in shifted)
+
+    measured = both.select(
+        F.array_max(F.zip_with("labels", "its_labels", shared_levels)).alias("levels"),
+        (F.size("shingles") + F.size("its")).alias("sizes"),
+        computed_once(F.size(F.array_intersect("shingles", "its"))).alias("shared"),
+    )
+    shared, combined = F.col("shared"), F.col("sizes") - F.col("shared")
+    links = measured.where(forest.are_similar(shared, combined))
+    return links.groupBy("levels", F.round(shared / combined, SIMILARITY_DIGITS)).count()
+
+
+def _seats(leaves: DataFrame, sets: DataFrame, depth: int, block_sets: int) -> DataFrame:
+    """A seat in a block for each set and tree in which the set may meet a candidate."""
+    scan = partial(_shared_nodes, depth, block_sets)
+    seats = _as_tries(leaves).mapInArrow(scan, from_arrow_schema(SEAT))
 
     labelled = seats.join(sets.select("set_no", "labels", "depth"), "set_no")
     # Only a block that is a whole node is thinned out, so the seats of others need not meet.
@@ -170,8 +228,8 @@ def _verify_tiles(members: DataFrame, seats: DataFrame, forest: Forest) -> DataF
     placed = members.join(seated, "set_no").select(F.inline("seats"), member)
     blocks = placed.groupBy(BLOCK).agg(F.collect_list("set").alias("sets"))
 
-    halves = blocks.join(rival_blocks(seats), BLOCK).withColumn("other", F.explode("rivals"))
-    ends = F.least("block", "other"), F.greatest("block", "other")
+    ends = F.least("block", "rival"), F.greatest("block", "rival")
+    halves = blocks.join(rival_blocks(seats), BLOCK)
     halves = halves.select("tree", *ends, "sets").toDF(*TILE, "sets")
     tiles = halves.repartition(shuffle_width(seats.sparkSession), *TILE).sortWithinPartitions(TILE)
     return tiles.mapInArrow(partial(_verify, forest), from_arrow_schema(LINKS))
@@ -194,7 +252,7 @@ def _sketch(forest: Forest, words: int, batches: Iterator[pa.Array]) -> Iterator
 
     def sketch(shingles: np.ndarray) -> tuple:
         if (size := len(shingles)) not in depths:
-            depths[size] = forest.search_depth(size)
+            depths[size] = forest.safe_depth(size)
         return xxh3_128_digest(shingles), size, depths[size], forest.labels(shingles)
 
     for batch in batches:
@@ -208,6 +266,18 @@ def _shingle(words: int, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(sets, pa.list_(pa.int64()))
 
 
+def _leaves_in_company(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        opens = run_starts(batch["tree"].to_numpy(), prefix(batch["label"].to_numpy(), depth))
+        closes = np.append(opens[1:], True)
+        neighbours = pa.array(np.roll(batch["set_no"].to_numpy(), -1), mask=closes)
+        # The nodes at both ends of a batch may go on beyond it.
+        is_alone = opens & closes
+        is_alone[[0, -1]] = False
+        columns = [*batch.select(LEAF.names[:-1]).columns, neighbours]
+        yield pa.record_batch(columns, schema=LEAF).filter(~is_alone)
+
+
 def _shared_nodes(
     depth: int, block_sets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from scorebook.llm import jobs
+from scorebook.llm import jaccard, jobs
 from scorebook.llm.cliques import rival_blocks, seat_by_clique
 from scorebook.llm.forest import Forest, Leaves
 from scorebook.llm.jaccard import drop_near_duplicates, similarity_classes
@@ -64,6 +64,24 @@ def test_cliques_lose_no_link_to_their_fringes_or_to_each_other(spark):
     assert_same_rows(similarity_classes(documents_of(spark, rows), block_sets=32), classes(rows))
 
 
+def test_a_filled_in_template_is_verified_once_for_each_place(spark, monkeypatch):
+    verify, verified = jaccard._verify_tiles, []
+
+    def counted(members, seats, forest):
+        verified.append(seats.select("set_no").distinct().count())
+        return verify(members, seats, forest)
+
+    monkeypatch.setattr(jaccard, "_verify_tiles", counted)
+    rng, template, short = random.Random(2), words(40, 80), words(41, 30)
+    texts = [" ".join(edited(template, 1, rng)) for _ in range(700)]
+    # These twins are too far apart to be linked, and those with a new last word are not.
+    texts += [" ".join([*short[:15], str(n), *short[16:]]) for n in range(40)]
+    texts += [f"{prose(42, 30)} {n}" for n in range(40)]
+    rows = list(enumerate(texts + texts[::50]))
+    assert_same_rows(similarity_classes(documents_of(spark, rows)), classes(rows))
+    assert verified[0] <= len(template) + 2
+
+
 def test_the_blocks_of_a_clique_are_compared_only_with_outsiders(spark):
     # Set 0 is just too far from the centre, which is 0 to 99, and set 1 just near enough.
     sets = [range(89), range(90), *([*range(100), -n] for n in range(2, 200))]
@@ -74,7 +92,7 @@ def test_the_blocks_of_a_clique_are_compared_only_with_outsiders(spark):
     assert_same_rows(cliques.select("set_no"), [(n,) for n in range(1, 200)])
 
     block_of = {row["set_no"]: row["block"] for row in rows_of(seats)}
-    pairs = [(r["block"], rival) for r in rows_of(rival_blocks(seats)) for rival in r["rivals"]]
+    pairs = [(row["block"], row["rival"]) for row in rows_of(rival_blocks(seats))]
     blocks = set(block_of.values())
     assert len(block_of) == 200 and len(blocks) == 21
     assert sorted(pairs) == sorted(p for p in product(blocks, repeat=2) if block_of[0] in p)
@@ -97,9 +115,27 @@ def test_the_job(spark, small_dir):
     assert_same_rows(jobs.near_duplicate_classes(spark, small_dir), expected)
 
 
-def test_prefixes_are_shortened_as_far_as_recall_and_size_demand():
-    assert [Forest(recall=recall).search_depth() for recall in (0.9, 0.999, 0.9999)] == [8, 6, 5]
-    assert [Forest().search_depth(size) for size in (3, 7, 6, 4, 500)] == [8, 7, 6, 5, 5]
+def test_close_copies_are_found_without_shortening_their_labels(spark, caplog):
+    caplog.set_level("INFO", jaccard.__name__)
+    rows = [(2 * n + copy, prose(n, 90 + copy)) for n in range(900) for copy in (0, 1)]
+    found = similarity_classes(documents_of(spark, rows))
+    assert_same_rows(found, [(doc_id, doc_id - doc_id % 2, 1) for doc_id, _ in rows])
+    [(depth, recall)] = [entry.args for entry in caplog.records if entry.name == jaccard.__name__]
+    assert depth == 8 and recall >= Forest().recall
+
+
+def test_prefixes_are_shortened_until_the_measured_recall_is_reached():
+    forest = Forest()
+    close, loose = [(8, 0.97, 5_000)], [(8, 0.97, 5_000), (8, 0.8, 100)]
+    assert [*map(forest.search_depth, (close, loose, [*close, (5, 0.9, 1)]))] == [8, 6, 5]
+    assert forest.measured_recall(loose, 7) < forest.recall <= forest.measured_recall(loose, 6)
+    assert forest.search_depth([]) == forest.safe_depth()
+
+
+def test_no_prefix_is_shorter_than_recall_and_size_can_demand():
+    forests = [Forest(recall=recall, trees=24) for recall in (0.9, 0.999, 0.9999)]
+    assert [forest.safe_depth() for forest in forests] == [8, 6, 5]
+    assert [forests[-1].safe_depth(size) for size in (3, 7, 6, 4, 500)] == [8, 7, 6, 5, 5]
     with pytest.raises(ValueError, match="cannot reach"):
         Forest(threshold=0.1, trees=2)
 
@@ -108,7 +144,7 @@ def test_pairs_at_the_threshold_are_met_once_with_the_target_recall():
     forest, rng, met = Forest(recall=0.9, trees=8), np.random.default_rng(0), []
     for _ in range(1_000):
         hashes = rng.integers(2**64, size=100, dtype=np.uint64)
-        depths = np.array([forest.search_depth(90)])
+        depths = np.array([forest.safe_depth(90)])
         a, b = (Leaves(forest.labels(part)[None], depths) for part in (hashes[:90], hashes[10:]))
         met.append(sum(a.first_met(b, tree).item() for tree in range(forest.trees)))
     assert max(met) == 1 and np.mean(met) >= 0.89
