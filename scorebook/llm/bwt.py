@@ -5,84 +5,146 @@ every string, that is, one symbol into the transform, and updates the longest co
 around it. The two arrays stay in a file, which a pass reads and writes once from front to back
 (Bauer, Cox, Rosone and Sciortino, "Lightweight LCP Construction for Next-Generation Sequencing
 Datasets", WABI 2012).
+
+The file is run-length encoded. Neighbouring strings whose symbols have agreed in all columns so far
+have neighbouring entries, and a pass inserts them as one run; the first column in which they differ
+splits it. So a string that repeats its neighbour costs one comparison in each column, and no room.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from scorebook.llm.batches import run_starts
+from scorebook.llm.batches import ramps, run_starts
 from scorebook.operators.shipping import ship_with_tasks
 from scorebook.sources.task_files import locate
 
 ship_with_tasks(__name__)
 
 CHUNK_ENTRIES = 1 << 17
+# The files lie on shared storage, so each pass is traffic on the network.
+CODEC = "zstd"
 
 Chunk = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class CollectionIndex:
-    """One entry per suffix of the strings, in sorted order, starting with the empty suffixes.
+    """The suffixes of the strings in sorted order, as runs of equal ones, the empty ones first.
 
-    `bwt` is the byte before the suffix, and `lcp` the length of the prefix that it shares with the
-    entry before. No prefix runs past the end of a string. `heads` are the entries of the whole
-    strings, which have no byte before them.
+    `bwt` is the byte before a run's suffix, and `lcp` the length of the prefix that it shares with
+    the run before; within a run that is the whole suffix. No prefix runs past the end of a string.
+    `heads` are the runs of whole strings, which have no byte before them. Head n holds the strings
+    from `firsts[n]` up to the next of these, each of `lengths[n]` bytes. `forks` is as in `_place`.
     """
 
     bwt: np.ndarray
     lcp: np.ndarray
+    forks: np.ndarray
     heads: np.ndarray
-
-    def suffix_array(self) -> tuple[np.ndarray, np.ndarray]:
-        """The string and the offset of every entry, found by inverting the transform."""
-        count = len(self.heads)
-        keys = self.bwt.astype(np.int16)
-        keys[self.heads] = -1
-        next_suffix = np.argsort(keys, kind="stable")
-        string_of, offset_of = np.empty((2, len(keys)), np.int32)
-        strings, entries, offset = np.arange(count), self.heads, 0
-        while len(strings):
-            string_of[entries], offset_of[entries] = strings, offset
-            goes_on = entries >= count
-            strings, entries, offset = strings[goes_on], next_suffix[entries[goes_on]], offset + 1
-        return string_of, offset_of
+    firsts: np.ndarray
+    lengths: np.ndarray
+
+    def suffixes(self, min_length: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The head, offset and run of each suffix of some length, by inverting the transform."""
+        is_extended = np.ones(len(self.bwt), bool)
+        is_extended[self.heads] = False
+        by_symbol = np.argsort(self.bwt, kind="stable")
+        shortened = by_symbol[is_extended[by_symbol]]
+        split_off = self.forks + np.arange(1, len(self.forks) + 1)
+        empties = len(self.heads) - len(self.forks)
+
+        found, heads, runs = [], np.arange(len(self.heads)), self.heads
+        for offset in range(max(self.lengths.max() - min_length, 0) + 1):
+            is_long = self.lengths[heads] - offset >= min_length
+            heads, runs = heads[is_long], runs[is_long]
+            if offset:
+                runs = shortened[runs - np.searchsorted(split_off, runs, "right") - empties]
+            found.append((heads, np.full(len(heads), offset), runs))
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def build_index(
-    strings: Sequence[bytes], folder: str, chunk_entries: int = CHUNK_ENTRIES
+    strings: pa.BinaryArray, folder: str, chunk_entries: int = CHUNK_ENTRIES
 ) -> CollectionIndex:
     """Index at least one string, through files in a new folder below `folder` that is removed."""
-    lengths = np.array([len(string) for string in strings])
-    width = int(lengths.max())
-    # Column j holds the byte before each suffix that starts at j.
-    padded = b"".join(b"\0" + string.ljust(width) for string in strings)
-    columns = np.frombuffer(padded, np.uint8).reshape(-1, width + 1).T.copy()
+    lengths = pc.binary_length(strings).to_numpy()
+    columns, runs = _columns(strings, lengths), _Runs(lengths)
 
     filesystem, parent = locate(folder)
     workspace = f"{parent}/{uuid.uuid4().hex}"
     filesystem.create_dir(workspace)
     try:
-        file = _EntryFile(filesystem, workspace, width, chunk_entries)
-        nothing = np.empty(0, np.int64)
-        owners = places = lcp_places = lcps = nothing
-        for column in range(width, -1, -1):
+        file = _EntryFile(filesystem, workspace, len(columns) - 1, chunk_entries)
+        owners = ranks = lcp_ranks = lcps = forks = np.empty(0, np.int64)
+        empties = 0
+        for column, symbols in reversed(list(enumerate(columns))):
             # Strings that end here join with their empty suffix, after those of the longer ones.
-            joining = np.flatnonzero(lengths == column)
-            empties = len(owners) + len(joining)
-            places = np.concatenate([np.arange(len(owners), empties), places + empties])
-            owners = np.concatenate([joining, owners])
-            chunks = file.insert(places, columns[column, owners], lcp_places + empties, lcps)
+            joining = runs.firsts[lengths[runs.firsts] == column]
+            empties += len(joining)
+            ranks = np.concatenate([np.arange(-len(joining), 0), ranks]) + empties
+            differs = run_starts(symbols) & (lengths >= column)
+            owners, pieces = runs.split(np.concatenate([joining, owners]), differs)
+
+            forks += np.searchsorted(ranks - np.arange(len(ranks)), forks, "right")
+            forks = np.sort(np.concatenate([forks, np.repeat(ranks, pieces - 1)]), kind="stable")
+            places = np.repeat(_place(ranks, forks), pieces) + ramps(pieces)
+            # A run that was split off shares its whole suffix with the run before it.
+            entries = (lengths[owners] - column) << 8 | symbols[owners]
+            chunks = file.insert(places, entries, _place(lcp_ranks + empties, forks), lcps)
             if column:
-                order, places, lcp_places, lcps = _extend_suffixes(chunks, places)
+                order, ranks, lcp_ranks, lcps = _extend_suffixes(chunks, places)
                 owners = owners[order]
         bwt, lcp = map(np.concatenate, zip(*chunks))
     finally:
         filesystem.delete_dir(workspace)
-    return CollectionIndex(bwt, lcp, places[np.argsort(owners)])
+    heads = places[np.argsort(owners)]
+    return CollectionIndex(bwt, lcp, forks, heads, runs.firsts, lengths[runs.firsts])
+
+
+def _columns(strings: pa.BinaryArray, lengths: np.ndarray) -> np.ndarray:
+    """Column j holds the byte before each suffix that starts at j, and anything past the end."""
+    whole = pa.ListArray.from_arrays([0, len(strings)], strings.cast(pa.binary()))
+    padded = b"\0" + pc.binary_join(whole, b"")[0].as_py() + bytes(lengths.max())
+    stretches = sliding_window_view(np.frombuffer(padded, np.uint8), lengths.max() + 1)
+    columns = stretches[np.cumsum(lengths) - lengths].T.copy()
+    columns[0] = 0
+    return columns
+
+
+def _place(ranks: np.ndarray, forks: np.ndarray) -> np.ndarray:
+    """Where in the file the runs lie that have these ranks when no split is counted.
+
+    A run is extended as one, and may be split only then. `forks` has its rank once for each split.
+    """
+    return ranks + np.searchsorted(forks, ranks)
+
+
+class _Runs:
+    """Which neighbouring strings have one length and have agreed in all columns so far."""
+
+    def __init__(self, lengths: np.ndarray):
+        self._opens = run_starts(lengths)
+        self._number()
+
+    def split(self, owners: np.ndarray, differs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Split before each string that `differs`. Runs are named by their first strings.
+
+        Returns the pieces of the runs `owners` in their order, and how many each has.
+        """
+        lasts = np.append(self.firsts, len(self._opens))[self._numbers[owners] + 1] - 1
+        self._opens |= differs
+        self._number()
+        pieces = self._numbers[lasts] - self._numbers[owners] + 1
+        return self.firsts[np.repeat(self._numbers[owners], pieces) + ramps(pieces)], pieces
+
+    def _number(self) -> None:
+        self.firsts, self._numbers = np.flatnonzero(self._opens), np.cumsum(self._opens) - 1
 
 
 class _EntryFile:
@@ -94,17 +156,17 @@ class _EntryFile:
         self._type = np.min_scalar_type(longest << 8 | 0x1FF)
         self._chunk_entries = chunk_entries
         self._entries = 0
-        filesystem.open_output_stream(self._path()).close()
+        filesystem.open_output_stream(self._path(), CODEC).close()
 
     def insert(
-        self, places: np.ndarray, symbols: np.ndarray, lcp_places: np.ndarray, lcps: np.ndarray
+        self, places: np.ndarray, entries: np.ndarray, lcp_places: np.ndarray, lcps: np.ndarray
     ) -> Iterator[Chunk]:
         """Copy the file with new entries and prefixes at ascending places, yielding each chunk."""
         old_path = self._path()
         self._entries += len(places)
         with (
-            self._filesystem.open_input_stream(old_path) as old,
-            self._filesystem.open_output_stream(self._path()) as new,
+            self._filesystem.open_input_stream(old_path, CODEC) as old,
+            self._filesystem.open_output_stream(self._path(), CODEC) as new,
         ):
             for start in range(0, self._entries, self._chunk_entries):
                 size = min(self._chunk_entries, self._entries - start)
@@ -115,7 +177,7 @@ class _EntryFile:
 
                 chunk = np.empty(size, self._type)
                 chunk[is_old] = np.frombuffer(old.read(old_bytes), self._type)
-                chunk[places[inserted] - start] = symbols[inserted]
+                chunk[places[inserted] - start] = entries[inserted]
                 bwt, reset = chunk.astype(np.uint8), lcp_places[changed] - start
                 chunk[reset] = lcps[changed] << 8 | bwt[reset]
                 new.write(chunk)

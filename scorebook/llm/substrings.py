@@ -4,30 +4,40 @@ One suffix array of a whole corpus fits no task, and building it column by colum
 for each byte of the longest text. So texts are cut into short passages, and all occurrences of a
 window are brought together by their anchor (see `passages`). Then:
 
-1. One sort of the passages' fingerprints thins them out. Of equal passages the first stands for
-   all, and a passage that is alone with its anchor has nothing to be compared with.
-2. An anchor that still has too many passages for one task is split, by cutting those passages again
-   with a longer anchor.
-3. Tasks index the passages of some anchors at a time (see `bwt`). Neighbouring suffixes with a
-   common prefix of a whole window are its occurrences, and all but the earliest are repeats.
+1. A passage that is alone with its anchor has nothing to be compared with, and stays as it is.
+2. Tasks index all other passages, those of some anchors at a time (see `bwt`). Neighbouring
+   suffixes with a common prefix of a whole window are its occurrences, and all but the earliest are
+   repeats.
+3. An anchor with too many passages is dealt over several tasks. What each of them leaves standing
+   is cut again with a longer anchor, and takes the same steps.
+
+Hashes only choose which passages meet. Every removed byte has been compared in an index.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest
 
 from scorebook.functions.values import let, or_blank, or_empty
 from scorebook.llm.batches import portions, run_starts, values, whole_groups
-from scorebook.llm.bwt import build_index
-from scorebook.llm.corpus import DOCUMENT, distinct_documents, document_key
+from scorebook.llm.bwt import CollectionIndex, build_index
+from scorebook.llm.corpus import DOCUMENT, document_key
 from scorebook.llm.passages import MIN_SEED_BYTES, cut_passages
-from scorebook.operators.scratch import materialize_and_free, materialize_counted, shared_folder
+from scorebook.operators.scratch import (
+    freeing_shuffles,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    shared_folder,
+)
+from scorebook.operators.shards import join_in_place, materialize_sharded
 from scorebook.operators.shipping import ship_with_tasks
 from scorebook.operators.skew import lookup_join, shuffle_width
 from scorebook.sources.filesystem import Location
@@ -35,14 +45,24 @@ from scorebook.sources.filesystem import Location
 ship_with_tasks(__name__)
 
 WINDOW_BYTES = 100
-PASSAGES_PER_INDEX = 16_384
+PASSAGES_PER_ANCHOR = 2_048
+PASSAGES_PER_INDEX = 65_536
+PASSAGES_AT_ONCE = 1 << 18
 BYTES_AT_ONCE = 1 << 16
 
 PLACE = {"doc_key": pa.int64(), "edition": pa.int32(), "start": pa.int32()}
-REPEAT = pa.schema({**PLACE, "length": pa.int32()})
-# `origin` is the start of the piece of text from which the passage was cut.
-PASSAGE = pa.schema([*REPEAT, ("origin", pa.int32()), ("anchor", pa.int64())])
-FINGERPRINT = PASSAGE.append(pa.field("content", pa.int64()))
+# A stretch without `bytes` is a repeat. One with them has yet to meet the rest of its anchor.
+FINDING = pa.schema({**PLACE, "length": pa.int32(), "bytes": pa.binary()})
+# A passage lies at an `offset` in a `piece`, which is a whole text or a passage that is cut again.
+PASSAGE = pa.schema(
+    {
+        "piece": pa.int64(),
+        "offset": pa.int32(),
+        "length": pa.int32(),
+        "anchor": pa.int64(),
+        "has_rival": pa.bool_(),
+    }
+)
 CLEANED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -54,7 +74,10 @@ CLEANED = pa.schema(
 
 
 def remove_repeated_strings(
-    documents: DataFrame, window: int = WINDOW_BYTES, passages_per_index: int = PASSAGES_PER_INDEX
+    documents: DataFrame,
+    window: int = WINDOW_BYTES,
+    passages_per_index: int = PASSAGES_PER_INDEX,
+    passages_per_anchor: int = PASSAGES_PER_ANCHOR,
 ) -> DataFrame:
     """Cut from each text all bytes covered by a string of `window` bytes that also starts earlier.
 
@@ -63,147 +86,161 @@ def remove_repeated_strings(
     document: `doc_id`, `n_bytes`, the maximal `removed` runs as `start, end` in UTF-8 bytes, and
     the `kept` bytes, which may begin or end inside a character.
 
-    A null text is empty. Rows equal in id and text are one document, a null id counts as the
-    highest, and different texts under one id are separate documents in a fixed order. Other columns
-    are ignored. Two passages with one anchor are taken as equal if 64 more bits of hash agree.
-    `passages_per_index` bounds the memory of a task and does not change the result.
+    A null text is empty. A long one is cut piece by piece, so only Spark's 2 GB for a row bounds
+    it. Rows equal in id and text are one document, a null id counts as the highest, and different
+    texts under one id are separate documents in a fixed order. Other columns are ignored, and no
+    rows give no rows. The numbers of passages bound the work of a task and do not change the
+    result.
     """
     spark = documents.sparkSession
+    folder = Location(spark, shared_folder(spark)).qualified()
+    search = partial(_search_suffix_arrays, window, passages_per_index, folder)
     whole = F.lit(0).alias("start"), or_blank("text").cast("binary").alias("bytes")
-    pieces = documents.select(*document_key(), *whole)
     # An anchor of a little over half the window gives the fewest passages.
-    anchor_bytes, repeats, rivals = min(window // 2 + MIN_SEED_BYTES, window), [], []
-    while pieces is not None:
-        sifted = _sift_passages(pieces, window, anchor_bytes)
-        repeats.append(sifted.where(F.isnull("anchor")).select(REPEAT.names))
-        passages = _spell_out(sifted.dropna(subset="anchor"), pieces)
-        pieces = None
-        if anchor_bytes < window:
-            passages, pieces = _set_crowds_aside(passages, passages_per_index)
+    anchor_bytes, repeats = min(window // 2 + MIN_SEED_BYTES, window), []
+
+    with freeing_shuffles(spark):
+        rows = materialize_sharded(documents.select(*document_key(), "doc_id", *whole), "piece")
+        firsts = materialize(rows.groupBy(DOCUMENT).agg(F.min("piece").alias("piece")))
+        pieces = texts = join_in_place(rows, firsts.select("piece"), "piece", "left_semi")
+        while True:
+            waves, has_crowds = _passages(pieces, window, anchor_bytes, passages_per_anchor)
+            searched = (wave.mapInArrow(search, from_arrow_schema(FINDING)) for wave in waves)
+            found = reduce(DataFrame.union, map(materialize, searched))
+            repeats.append(found.where(F.isnull("bytes")))
+            if not has_crowds:
+                break
+            pieces = materialize_sharded(found.dropna().drop("length"), "piece")
+            if anchor_bytes == window:
+                # No anchor is longer, so windows whose hashes collide must be allowed to meet.
+                passages_per_anchor *= 2
             anchor_bytes = min(2 * anchor_bytes, window)
-        rivals.append(passages)
-
-    by_anchor = reduce(DataFrame.unionByName, rivals).repartition(shuffle_width(spark), "anchor")
-    folder = Location(spark, shared_folder(spark)).qualified()
-    search = partial(_search_suffix_arrays, window, passages_per_index, folder)
-    found = by_anchor.sortWithinPartitions("anchor").mapInArrow(search, from_arrow_schema(REPEAT))
 
     stretches = F.collect_list(F.struct("start", "length")).alias("repeats")
-    by_document = reduce(DataFrame.unionByName, repeats, found).groupBy(DOCUMENT).agg(stretches)
-    marked = distinct_documents(documents).join(by_document, DOCUMENT, "left")
-    marked = marked.select(F.col("doc_id").cast("bigint"), whole[1], or_empty("repeats"))
+    by_document = reduce(DataFrame.union, repeats).groupBy(DOCUMENT).agg(stretches)
+    by_piece = by_document.join(firsts, DOCUMENT).drop(*DOCUMENT)
+    marked = join_in_place(texts, by_piece, "piece", "left")
+    marked = marked.select(F.col("doc_id").cast("bigint"), "bytes", or_empty("repeats"))
     return marked.toDF("doc_id", "bytes", "repeats").mapInArrow(_cut, from_arrow_schema(CLEANED))
 
 
-def _sift_passages(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The passages that need an index, and with a null anchor those that repeat an earlier one."""
-    fingerprint = partial(_fingerprints, window, anchor_bytes)
-    fingerprints = pieces.mapInArrow(fingerprint, from_arrow_schema(FINGERPRINT))
-    # Ranges of the whole sort key divide even the copies of one passage between tasks.
-    order = ["anchor", "content", *PLACE]
-    in_order = fingerprints.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize_and_free(in_order.mapInArrow(_sift, from_arrow_schema(PASSAGE)))
+def _passages(
+    pieces: DataFrame, window: int, anchor_bytes: int, per_anchor: int
+) -> tuple[list[DataFrame], bool]:
+    """The passages that share an anchor, by `meeting`, and whether an anchor needs several.
 
-
-def _spell_out(passages: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The passages with their `bytes`."""
-    piece = [*DOCUMENT, "origin"]
-    wanted = passages.groupBy(piece).agg(
-        F.collect_set(F.struct("anchor", "start", "length")).alias("wanted")
+    Passages overlap, so those of a text full of repeats have several times its bytes. They come in
+    as many waves as keep one wave's shuffle below the size of the text.
+    """
+    cut = pieces.select("piece", "bytes").mapInArrow(
+        partial(_cut_into_passages, window, anchor_bytes), from_arrow_schema(PASSAGE)
+    )
+    # A passage that already has a rival need not go to its anchor's task, so none of those is hot.
+    route = F.when(F.col("has_rival"), F.col("piece")).otherwise(F.col("anchor"))
+    marked = cut.repartition(route).sortWithinPartitions("anchor")
+    sifted, sizes = materialize_measured(
+        marked.mapInArrow(_with_rivals, from_arrow_schema(PASSAGE)).drop("has_rival"),
+        passages=F.sum("length"),
     )
-    texts = pieces.withColumnRenamed("start", "origin").dropDuplicates(piece)
+    text_bytes = pieces.agg(F.sum(F.length("bytes"))).first()[0]
+    waves = math.ceil(sizes["passages"] / text_bytes) if sizes["passages"] else 1
+
+    crowds = sifted.groupBy("anchor").count().where(F.col("count") > per_anchor)
+    crowds, count = materialize_counted(crowds)
+    share = F.pmod(F.xxhash64("piece", "offset"), F.ceil(F.col("count") / per_anchor))
+    dealt = lookup_join(sifted, crowds, "anchor", count, spread_by="piece").withColumns(
+        {"meeting": F.xxhash64("anchor", share), "is_crowded": F.isnotnull("count")}
+    )
+    in_waves = (dealt.where(F.pmod("meeting", F.lit(waves)) == wave) for wave in range(waves))
+    return [_spelled_out(wave, pieces) for wave in in_waves], count > 0
 
-    def spelled(text, passage):
-        own = F.substring(text, passage.start - F.col("origin") + 1, passage.length)
-        return passage.withField("bytes", own).dropFields("length")
 
-    each = let("bytes", lambda text: F.transform("wanted", lambda passage: spelled(text, passage)))
-    return materialize_and_free(wanted.join(texts, piece).select(*DOCUMENT, F.inline(each)))
+def _spelled_out(passages: DataFrame, pieces: DataFrame) -> DataFrame:
+    """`PLACE, meeting, is_crowded, bytes, fingerprint`, with the passages of a meeting together."""
+    wanted = F.collect_list(F.struct("meeting", "is_crowded", "offset", "length")).alias("wanted")
+    held = join_in_place(pieces, passages.groupBy("piece").agg(wanted), "piece")
 
+    def spelled(text, passage):
+        own = F.substring(text, passage.offset + 1, passage.length).alias("bytes")
+        start = (F.col("start") + passage.offset).alias("start")
+        return F.struct(start, *(passage[n].alias(n) for n in ("meeting", "is_crowded")), own)
 
-def _set_crowds_aside(passages: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The passages whose anchor has at most `limit`, and the others if there are any."""
-    sizes = passages.groupBy("anchor").count()
-    crowds, count = materialize_counted(sizes.where(F.col("count") > limit))
-    if not count:
-        return passages, None
-    sized = lookup_join(passages, crowds, "anchor", count, spread_by="bytes")
-    crowded = sized.dropna(subset="count").select(*PLACE, "bytes")
-    return sized.where(F.isnull("count")).drop("count"), crowded
+    each = let("bytes", lambda text: F.transform("wanted", lambda passage: spelled(text, passage)))
+    moved = held.select(*DOCUMENT, F.inline(each))
+    moved = moved.repartition(shuffle_width(pieces.sparkSession), "meeting")
+    return moved.sortWithinPartitions("meeting").withColumn("fingerprint", F.xxhash64("bytes"))
 
 
-def _fingerprints(
+def _cut_into_passages(
     window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = (
-            (row, offset, text[offset : offset + BYTES_AT_ONCE + window - 1])
-            for row, text in enumerate(values(batch["bytes"]))
-            for offset in range(0, len(text) - window + 1, BYTES_AT_ONCE)
-        )
-        doc_keys, editions, origins = (batch[name].to_numpy() for name in PLACE)
-        for some in portions(parts, BYTES_AT_ONCE, lambda part: len(part[2])):
-            rows, offsets, texts = zip(*some)
-            owners, starts, counts, anchors = cut_passages(texts, window, anchor_bytes)
-            rows, lengths = np.array(rows)[owners], counts + window - 1
-            found = {
-                "doc_key": doc_keys[rows],
-                "edition": editions[rows],
-                "start": origins[rows] + np.array(offsets)[owners] + starts,
-                "length": lengths,
-                "origin": origins[rows],
-                "anchor": anchors,
-                "content": _hashes(texts, owners, starts, starts + lengths),
-            }
-            yield pa.RecordBatch.from_pydict(found, FINGERPRINT)
-
-
-def _hashes(texts: tuple, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    places = zip(owners.tolist(), starts.tolist(), ends.tolist())
-    hashes = [xxh3_64_intdigest(texts[owner][start:end]) for owner, start, end in places]
-    return np.array(hashes, np.uint64).view(np.int64)
-
-
-def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        anchors = batch["anchor"].to_numpy()
-        is_first = run_starts(anchors, batch["content"].to_numpy())
-        is_later = ~is_first & run_starts(*(batch[name].to_numpy() for name in PLACE))
+    def cut(some: list[tuple]) -> np.ndarray:
+        pieces, offsets, texts = zip(*some)
+        owners, starts, counts, anchors = cut_passages(texts, window, anchor_bytes)
+        starts += np.array(offsets)[owners]
+        return np.column_stack([np.array(pieces)[owners], starts, counts + window - 1, anchors])
+
+    parts = (
+        (piece, offset, text[offset : offset + BYTES_AT_ONCE + window - 1])
+        for batch in batches
+        for piece, text in zip(batch["piece"].to_pylist(), values(batch["bytes"]))
+        for offset in range(0, len(text) - window + 1, BYTES_AT_ONCE)
+    )
+    cuts = map(cut, portions(parts, BYTES_AT_ONCE, lambda part: len(part[2])))
+    for some in portions(cuts, PASSAGES_AT_ONCE):
+        *places, anchors = np.concatenate(some).T
+        order, has_rival = np.argsort(anchors), np.zeros(len(anchors), bool)
+        # Two of an anchor stay unmarked, to find each other and any from elsewhere in its task.
+        has_rival[order[2:]] = anchors[order[2:]] == anchors[order[:-2]]
+        yield pa.record_batch([*places, anchors, has_rival], schema=PASSAGE)
 
-        # The anchors at both ends of a batch may have further passages beyond it.
-        opens = run_starts(anchors[is_first])
-        is_alone = opens & np.append(opens[1:], False)
-        is_alone[0] = False
-        has_rival = is_first.copy()
-        has_rival[is_first] = ~is_alone
 
-        columns = [*batch.select(PASSAGE.names[:-1]).columns, pa.array(anchors, mask=is_later)]
-        yield pa.RecordBatch.from_arrays(columns, schema=PASSAGE).filter(is_later | has_rival)
+def _with_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        # The anchors at both ends of a batch may have further passages beyond it.
+        opens = np.append(run_starts(batch["anchor"].to_numpy()), False)
+        opens[0] = False
+        yield batch.filter(pc.or_(batch["has_rival"], ~(opens[:-1] & opens[1:])))
 
 
 def _search_suffix_arrays(
     window: int, passages_per_index: int, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for passages in whole_groups(batches, ["anchor"], passages_per_index):
-        passages = passages.sort_by([(name, "ascending") for name in PLACE])
-        index = build_index(passages["bytes"].to_pylist(), folder)
-        strings, offsets = index.suffix_array()
-
-        continues = index.lcp >= window
-        entries = np.flatnonzero(continues | np.append(continues[1:], False))
-        # Passages hold disjoint runs of fewer windows than this, so these numbers rise with place.
-        stride = window + 1
-        places = strings[entries].astype(np.int64) * stride + offsets[entries]
-        opens = ~continues[entries]
-        earliest = np.minimum.reduceat(places, np.flatnonzero(opens))[np.cumsum(opens) - 1]
-
-        later = np.sort(places[places != earliest])
-        firsts = np.flatnonzero(run_starts(later - np.arange(len(later))))
-        rows, shifts = np.divmod(later[firsts], stride)
+    for passages in whole_groups(batches, ["meeting"], passages_per_index):
+        # Next to each other, passages that prove equal take the least room in the index.
+        passages = passages.sort_by([(name, "ascending") for name in ("fingerprint", *PLACE)])
+        index = build_index(passages["bytes"], folder)
+        rows, shifts, lengths = _repeats(index, passages, window)
         repeats = {name: passages[name].to_numpy()[rows] for name in PLACE}
-        repeats["start"] = repeats["start"] + shifts
-        repeats["length"] = np.diff(firsts, append=len(later)) + window - 1
-        yield pa.RecordBatch.from_pydict(repeats, REPEAT)
+        repeats |= {"start": repeats["start"] + shifts, "length": lengths}
+        yield pa.RecordBatch.from_pydict(repeats | {"bytes": pa.nulls(len(rows))}, FINDING)
+
+        standing = passages.take(index.firsts)
+        standing = standing.filter(standing["is_crowded"])
+        standing = standing.append_column("length", pc.binary_length(standing["bytes"]))
+        yield standing.select(FINDING.names).cast(FINDING)
+
+
+def _repeats(index: CollectionIndex, passages: pa.RecordBatch, window: int) -> np.ndarray:
+    """The rows, offsets and lengths of the stretches whose every window also occurs earlier."""
+    by_place = np.lexsort([passages[name].to_numpy() for name in reversed(PLACE)])
+    heads, offsets, runs = index.suffixes(window)
+    # Passages hold disjoint runs of fewer windows than this, so these numbers rise with place.
+    stride = window + 1
+    places = np.argsort(by_place)[index.firsts[heads]] * stride + offsets
+
+    contents = np.cumsum(index.lcp < window, dtype=np.int32)[runs]
+    earliest = np.full(contents.max() + 1, places.max())
+    np.minimum.at(earliest, contents, places)
+    later = np.sort(places[places != earliest[contents]])
+    opening = np.flatnonzero(run_starts(later - np.arange(len(later))))
+    ranks, shifts = np.divmod(later[opening], stride)
+    lengths = np.diff(opening, append=len(later)) + window - 1
+
+    # Within a run the common prefix is the whole suffix, and its first string is the earliest.
+    followers = np.delete(np.arange(len(passages)), index.firsts)
+    whole = index.lengths[np.searchsorted(index.firsts, followers) - 1]
+    return np.hstack([[by_place[ranks], shifts, lengths], [followers, 0 * whole, whole]])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,11 +4,14 @@ import hashlib
 import os
 import random
 import re
+from itertools import groupby, pairwise
 
-from hypothesis import given, settings
+import numpy as np
+import pyarrow as pa
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from scorebook.llm import jobs
+from scorebook.llm import jobs, substrings
 from scorebook.llm.bwt import build_index
 from scorebook.llm.passages import cut_passages
 from scorebook.llm.substrings import remove_repeated_strings
@@ -36,17 +39,24 @@ def cleaned(rows, window):
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
 @given(strings=st.lists(few_letters(), min_size=1, max_size=8), chunk=st.sampled_from([3, 16, 999]))
+@example(strings=[b"aaab", b"baab", b"bbab", b"abab", b"ab", b"bb", b"aaab"], chunk=3)
 def test_the_index_is_that_of_the_sorted_suffixes(tmp_path_factory, strings, chunk):
     folder = tmp_path_factory.mktemp("index")
-    index = build_index(strings, str(folder), chunk)
-    places = list(zip(*(column.tolist() for column in index.suffix_array())))
+    strings = [string for string in strings for _ in range(1 + len(string) % 3)]
+    index = build_index(pa.array(strings), str(folder), chunk)
+    held = [range(*ends) for ends in pairwise([*index.firsts, len(strings)])]
+    entries = sorted((run, n, at) for head, at, run in zip(*index.suffixes()) for n in held[head])
+    places = [entry[1:] for entry in entries]
     assert sorted(places) == [(n, at) for n, s in enumerate(strings) for at in range(len(s) + 1)]
 
     suffixes = [strings[n][at:] for n, at in places]
     assert suffixes == sorted(suffixes)
-    shared = [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
-    assert index.lcp.tolist() == shared
-    assert all(byte == strings[n][at - 1] for byte, (n, at) in zip(index.bwt, places) if at)
+    runs = [None, *(run for run, *_ in entries)]
+    for (before, run), pair in zip(pairwise(runs), pairwise([b"", *suffixes])):
+        shared = len(pair[1]) if run == before else index.lcp[run]
+        assert len(os.path.commonprefix(pair)) == shared
+    assert all(index.bwt[run] == strings[n][at - 1] for run, n, at in entries if at)
+    assert len(index.bwt) == len(set(runs)) - 1 <= sum(len(s) + 1 for s, _ in groupby(strings))
     assert not os.listdir(folder)
 
 
@@ -83,10 +93,17 @@ def test_copies_passages_runs_and_odd_rows(spark, small_batches, odd_rows):
 def test_crowded_anchors_are_split_without_changing_the_result(spark, small_batches):
     rng = random.Random(0)
     rows = [(n, "".join(rng.choices("ab", k=rng.randrange(90)))) for n in range(80)]
-    found = remove_repeated_strings(documents_of(spark, rows), window=12, passages_per_index=20)
+    rows += [(100 + n, rows[1][1]) for n in range(30)]
+    found = remove_repeated_strings(documents_of(spark, rows), 12, 60, passages_per_anchor=20)
     assert_same_rows(found, list(cleaned(rows, 12)))
 
 
+def test_without_the_index_nothing_is_removed(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_repeats", lambda *_: np.empty((3, 0), int))
+    copies = documents_of(spark, [(n, prose(1, 50)) for n in range(9)])
+    assert remove_repeated_strings(copies).where("size(removed) > 0").isEmpty()
+
+
 def test_one_of_two_texts_under_one_id_keeps_what_they_share(spark):
     shared = "0123456789abcdefghij"
     documents = documents_of(spark, [(1, f"{shared}x"), (1, f"{shared}y")])
