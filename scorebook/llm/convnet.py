@@ -90,32 +90,26 @@ class ByteConvNet:
         return odds / odds.sum(1, keepdims=True)
 
 
+def as_windows(texts: list[bytes]) -> np.ndarray:
+    """One padded row for each text of at most `WINDOW_BYTES`."""
+    padded = b"".join(text.ljust(WINDOW_BYTES, bytes([PADDING])) for text in texts)
+    return np.frombuffer(padded, np.uint8).reshape(-1, WINDOW_BYTES)
+
+
 def train(
-    texts: list[bytes],
-    classes: list[int],
+    windows: np.ndarray,
+    classes: np.ndarray,
     steps: int = TRAINING_STEPS,
     filters_per_width: int = FILTERS_PER_WIDTH,
 ) -> ByteConvNet:
-    """Fit a network with Adam to random windows of the texts. Equal input gives an equal network.
-
-    Half of the windows are cut short, so that it also learns to judge short texts.
-    """
+    """Fit a network with Adam to random batches of windows. Equal input gives an equal network."""
     random = np.random.default_rng(0)
-    network = ByteConvNet.untrained(max(classes) + 1, filters_per_width, random)
-    lengths, targets = np.array([len(text) for text in texts]), np.array(classes)
-    width = max(lengths.max(), WINDOW_BYTES)
-    padded = np.array([np.frombuffer(text.ljust(width, bytes([PADDING])), "u1") for text in texts])
-
-    offsets = np.arange(WINDOW_BYTES)
+    network = ByteConvNet.untrained(classes.max() + 1, filters_per_width, random)
     moments = [(np.zeros_like(each), np.zeros_like(each)) for each in network.parameters]
     for step in range(1, steps + 1):
-        rows = random.integers(len(texts), size=BATCH_WINDOWS)
-        starts = random.integers(np.maximum(lengths[rows] - WINDOW_BYTES, 0) + 1)
-        windows = padded[rows[:, None], starts[:, None] + offsets]
-        windows[offsets >= random.integers(4, 2 * WINDOW_BYTES, (BATCH_WINDOWS, 1))] = PADDING
-
+        rows = random.integers(len(windows), size=BATCH_WINDOWS)
         rate = LEARNING_RATE * (1 - (step - 1) / steps)
-        gradients = network.gradients(windows, targets[rows])
+        gradients = network.gradients(windows[rows], classes[rows])
         for parameter, gradient, (mean, square) in zip(network.parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)

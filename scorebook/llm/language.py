@@ -1,5 +1,12 @@
-"""Identifying the language of texts with a convolutional network over their bytes."""
+"""Identifying the language of texts with a convolutional network over their bytes.
 
+Besides the labelled languages the network learns a class for everything else (see `background`). A
+text in an unknown language, or in none, therefore has a low score for whichever language it is
+given.
+"""
+
+import math
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -7,14 +14,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.functions.values import let
 from scorebook.llm import convnet
+from scorebook.llm.background import made_foreign
 from scorebook.llm.batches import portions, values
 from scorebook.llm.convnet import PADDING, WINDOW_BYTES, ByteConvNet
 from scorebook.llm.corpus import annotate, mapped, whole_text
 from scorebook.operators.ordering import top_per_group
+from scorebook.operators.scratch import materialize
 from scorebook.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,7 +32,6 @@ ship_with_tasks(__name__)
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 SAMPLE_ROWS = 8_000
-EXCERPT_BYTES = 512
 BYTES_AT_ONCE = 8_192 * WINDOW_BYTES
 # A text in two languages still gives one of them about half.
 MIN_SCORE = 0.4
@@ -35,7 +44,7 @@ PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network and the language of each of its classes. It is empty if nothing was labelled."""
+    """A network whose classes are the background and then the languages; empty without labels."""
 
     languages: list[str]
     network: ByteConvNet | None
@@ -50,26 +59,35 @@ def train_language_model(
     """Learn from the `text` and `lang` of the rows that have a language and a letter.
 
     The network is fitted to a sample of at most `sample_rows` distinct texts, with an equal share
-    for each language. A text's hash decides whether it is taken, and from where in it the
-    `EXCERPT_BYTES` come, so the model depends on neither the order nor the ids of the rows. The
-    defaults suit about a dozen languages; more need more steps and filters.
+    for each language, however rare or repetitive it is. A text's hash decides whether it is taken,
+    and where in all of it its training windows lie, so the model depends on neither the order nor
+    the ids of the rows. The defaults suit about a dozen languages; more need more steps and
+    filters.
     """
-    sample = sorted(_sample(labelled.select("lang", "text").dropna(subset="lang"), sample_rows))
+    rows = labelled.select("lang", "text").dropna(subset="lang")
+    sample = sorted(_sample(rows, sample_rows, steps * convnet.BATCH_WINDOWS))
     languages = sorted({language for language, _ in sample})
     if not languages:
         return LanguageModel([], None)
-    classes = [languages.index(language) for language, _ in sample]
-    network = convnet.train([text for _, text in sample], classes, steps, filters_per_width)
+
+    # Half of the windows are cut short, so that the network also learns to judge short texts.
+    chance = random.Random(0)
+    known = [window[: chance.randrange(4, 2 * WINDOW_BYTES)] for _, window in sample]
+    unknown = [made_foreign(window, chance) for window in known[::2]]
+    classes = [1 + languages.index(language) for language, _ in sample] + [0] * len(unknown)
+    windows = convnet.as_windows(known + unknown)
+    network = convnet.train(windows, np.array(classes), steps, filters_per_width)
     return LanguageModel(languages, network)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, judged by the whole `text` and nothing else.
 
-    The text is cut into windows of fixed length. A language's score is its mean probability over
-    them, weighted by their letters; a tie goes to the first language by name. A text that is null
-    or has no letter gets `und` with score 0, as does every text under an empty model. Every row is
-    judged alone, repeated or not. Other columns pass through, unless they have one of these names.
+    A text of any length is cut into windows of fixed length. A language's score is its mean
+    probability over them, weighted by their letters; a tie goes to the first language by name. A
+    text that is null or has no letter gets `und` with score 0, as does every text under an empty
+    model. Every row is judged alone, repeated or not, and no rows give no rows. Other columns pass
+    through, unless they have one of these names.
     """
     return annotate(documents, partial(_predict, model), PREDICTION)
 
@@ -77,34 +95,49 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, to which `identify_language` gives at least a positive `min_score`.
+    """The rows to which `identify_language` gives at least a positive `min_score`.
 
-    An empty model is no ground for rejecting a text, so then all that have a letter are kept.
+    They are unchanged, except that a null in a column `lang` becomes the predicted language. An
+    empty model is no ground for rejecting a text, so then all that have a letter are kept.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(LETTER))
     prediction = mapped(whole_text(), partial(_predict, model), PREDICTION)
-    return documents.where(prediction["score"] >= min_score)
-
-
-def _sample(labelled: DataFrame, sample_rows: int) -> list[tuple[str, bytes]]:
-    sizes = labelled.groupBy("lang").count().orderBy("lang").take(sample_rows + 1)
+    judged = documents.select(F.struct("*").alias("row"), prediction.alias("found"))
+    row = F.col("row")
+    if "lang" in documents.columns:
+        row = row.withField("lang", F.coalesce("row.lang", "found.lang_pred"))
+    return judged.where(F.col("found.score") >= min_score).select(row.alias("row")).select("row.*")
+
+
+def _sample(labelled: DataFrame, sample_rows: int, windows: int) -> list[tuple[str, bytes]]:
+    """About so many windows, the same number for each language, from anywhere in sampled texts."""
+    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    draws = materialize(drawn.where(F.col("text").rlike(LETTER)).drop("text").distinct())
+    sizes = draws.groupBy("lang").agg(F.count("*"), F.min("draw")).take(sample_rows + 1)
     if len(sizes) > sample_rows:
         raise ValueError(f"a sample of {sample_rows} rows cannot hold all the languages")
     if not sizes:
         return []
-    quota = sample_rows // len(sizes)
-    # Thinning to a few times the quota keeps the shuffle as small as the sample.
-    rates = F.create_map(*(F.lit(x) for lang, size in sizes for x in (lang, 4 * quota / size)))
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**40))
-    thinned = labelled.where((draw / 2**40 < rates[F.col("lang")]) & F.col("text").rlike(LETTER))
 
-    starts = F.greatest(F.octet_length("text") - EXCERPT_BYTES, F.lit(0)) + 1
-    start = F.pmod(F.hash("text"), starts) + 1
-    excerpt = F.substring(F.col("text").cast("binary"), start, EXCERPT_BYTES)
-    drawn = thinned.select("lang", draw.alias("draw"), excerpt.alias("excerpt")).distinct()
-    chosen = top_per_group(drawn, ["lang"], ["draw", "excerpt"], quota)
-    return [(row.lang, bytes(row.excerpt)) for row in chosen.collect()]
+    def by_language(value) -> Column:
+        entries = (F.lit(x) for lang, *size in sizes for x in (lang, value(*size)))
+        return F.create_map(*entries)[F.col("lang")]
+
+    # Only the lowest draws are ranked: a few times the quota, and always the lowest of all.
+    quota, share = sample_rows // len(sizes), windows / len(sizes)
+    reach = by_language(lambda texts, lowest: min(lowest + 2**65 * quota // texts, 2**63 - 1))
+    chosen = top_per_group(draws.where(F.col("draw") <= reach), ["lang"], ["draw"], quota)
+    texts = drawn.join(F.broadcast(chosen), chosen.columns).dropDuplicates(chosen.columns)
+
+    def cut(text: Column) -> Column:
+        places = F.greatest(F.length(text) - WINDOW_BYTES, F.lit(0)) + 1
+        count = by_language(lambda texts, _: math.ceil(share / min(texts, quota)))
+        lots = F.transform(F.sequence(F.lit(1), count), lambda number: F.hash("draw", number))
+        return F.transform(lots, lambda n: F.substring(text, F.pmod(n, places) + 1, WINDOW_BYTES))
+
+    found = texts.select("lang", let(F.col("text").cast("binary"), cut)).collect()
+    return [(lang, bytes(window)) for lang, own in found for window in own]
 
 
 def _predict(model: LanguageModel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -113,8 +146,10 @@ def _predict(model: LanguageModel, batches: Iterator[pa.Array]) -> Iterator[pa.A
         votes = np.zeros((len(texts), len(names)))
         for rows, windows in _windows(texts) if model.languages else ():
             letters = IS_LETTER_BYTE[windows].sum(1, keepdims=True)
-            np.add.at(votes[:, 1:], rows, letters * model.network.probabilities(windows))
+            np.add.at(votes, rows, letters * model.network.probabilities(windows))
+        # The background lowers the scores, but only a text without any vote is undetermined.
         totals = votes.sum(1)
+        votes[:, 0] = np.where(totals > 0, -1, 0)
         scores = votes.max(1) / np.where(totals > 0, totals, 1)
         best = pa.array(names[votes.argmax(1)], pa.string())
         yield pa.StructArray.from_arrays([best, pa.array(scores)], PREDICTION.names)

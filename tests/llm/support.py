@@ -5,6 +5,14 @@ import random
 from pyspark.sql import functions as F
 
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pé qi ro su ta vü wi xo zy".split()
+# Russian, Chinese, Arabic, Finnish and no language at all.
+FOREIGN_TEXTS = [
+    "Это простой русский текст о погоде и о жизни в большом городе.",
+    "今天的天气很好，我们一起去公园散步吧。",
+    "هذا نص عربي بسيط عن الطقس والحياة اليومية في المدينة",
+    "Tämä on yksinkertainen teksti, joka kertoo säästä ja jokapäiväisestä elämästä kaupungissa.",
+    "z" * 500,
+]
 
 
 def words(seed: int, count: int, syllables: list[str] = SYLLABLES) -> list[str]:

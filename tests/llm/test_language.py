@@ -1,5 +1,6 @@
 """The network's gradients, and its accuracy on texts that it has not seen."""
 
+import math
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from scorebook.llm import jobs
 from scorebook.llm.convnet import ByteConvNet
 from scorebook.llm.language import identify_language, keep_identified, train_language_model
-from tests.llm.support import SYLLABLES, documents_of, prose
+from tests.llm.support import FOREIGN_TEXTS, SYLLABLES, documents_of, prose
 from tests.support.tables import assert_same_rows, read_table, rows_of
 
 # Three made-up languages. The last two have the same letters in a different order.
@@ -62,6 +63,47 @@ def test_rejected_documents_go(spark, model):
     assert_same_rows(kept, [(*rows[0], "extra")])
 
 
+def test_predictions_equal_a_forward_pass_in_plain_loops(spark, model):
+    *banks, weights, biases = (parameter.tolist() for parameter in model.network.parameters)
+
+    def probabilities(window):
+        peaks = [
+            max(sum(row[byte][n] for row, byte in zip(bank, window[at:])) for at in places)
+            for bank in banks
+            for places in [range(len(window) - len(bank) + 1)]
+            for n in range(len(bank[0][0]))
+        ]
+        logits = [sum(max(p, 0) * w for p, w in zip(peaks, own)) for own in zip(*weights)]
+        odds = [math.exp(logit + bias) for logit, bias in zip(logits, biases)]
+        return [each / sum(odds) for each in odds]
+
+    def predicted(data):
+        votes = [0] * len(biases)
+        for window in (data[at : at + 128] for at in range(0, len(data), 128)):
+            letters = sum(byte > 127 or chr(byte).isalpha() for byte in window)
+            chances = probabilities(window.ljust(128, b"\xff"))
+            votes = [vote + letters * chance for vote, chance in zip(votes, chances)]
+        return model.languages[votes[1:].index(max(votes[1:]))], max(votes[1:]) / sum(votes)
+
+    mixed = [f"{prose(n, 5 * n)} {prose(n, 30, LANGUAGES['bb'])}" for n in range(0, 12, 3)]
+    rows = list(enumerate([*mixed, "é", "x" * 128, FOREIGN_TEXTS[0]]))
+    for row in rows_of(identify_language(documents_of(spark, rows), model)):
+        language, score = predicted(row["text"].encode())
+        assert (row["lang_pred"], row["score"]) == (language, pytest.approx(score, abs=1e-4))
+
+
+def test_training_sees_whole_texts_and_a_language_of_few_repeated_ones(spark):
+    # One language shows its letters only after a long preamble of digits.
+    late = [("late", f"{n} " * 900 + prose(n, 300, LANGUAGES["bb"])) for n in range(9)]
+    few = [("few", prose(n, 40)) for n in range(4)]
+    many = spark.createDataFrame(few, LABELLED).selectExpr("*", "explode(sequence(1, 50000))")
+    rows = spark.createDataFrame(late, LABELLED).union(many.drop("col"))
+    learned = train_language_model(rows, sample_rows=4, steps=150)
+    texts = [(1, prose(77, 40)), (2, prose(77, 40, LANGUAGES["bb"]))]
+    found = identify_language(documents_of(spark, texts), learned).where("score > 0.9")
+    assert_same_rows(found.select("doc_id", "lang_pred"), [(1, "few"), (2, "late")])
+
+
 def test_the_model_does_not_depend_on_partitions(labelled, model):
     again = train_language_model(labelled.repartition(5), sample_rows=100, steps=200)
     assert all(map(np.array_equal, model.network.parameters, again.network.parameters))
