@@ -105,7 +105,8 @@ def format_chats(
 
     The spans are the `start, end` of every assistant text, in code points of `formatted` from 0
     with exclusive ends; an empty text has an empty span. Both are null for a record without turns.
-    A conversation is one row and stays where it is, so nothing but fingerprints is shuffled.
+    A record is one row, of up to Spark's 2 GB, and stays where it is: only fingerprints are
+    shuffled. No rows give no rows.
     """
     converted = canonical_turns(records, layouts)
     rendered = computed_once(template.render(F.col("turns"))).alias("rendered")

@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.json import UNLIMITED
+from scorebook.functions.json import UNLIMITED, mark_strings, text_field
 from scorebook.functions.values import computed_once, let, or_blank, or_empty
 from scorebook.operators.ordering import in_order
-from scorebook.operators.scratch import materialize_counted
+from scorebook.operators.scratch import materialize_and_free, materialize_counted
 from scorebook.operators.skew import lookup_join
 
 
@@ -35,9 +35,10 @@ class Turn:
         return [] if self.optional else [self.path]
 
     def turns(self, record: Column) -> Column:
-        text = _text_at(record, self.path)
+        text = _content_at(record, self.path)
         if self.addition:
-            text = F.concat_ws("\n\n", text, F.nullif(_text_at(record, self.addition), F.lit("")))
+            addition = F.nullif(_content_at(record, self.addition), F.lit(""))
+            text = F.concat_ws("\n\n", text, addition)
         turns = F.array(_turn(F.lit(self.role), text))
         return F.filter(turns, lambda turn: turn.text != "") if self.optional else turns
 
@@ -61,9 +62,9 @@ class Messages:
         def converted(message: Column) -> Column:
             role = _text_at(message, self.role)
             role = F.coalesce(aliases[role], role) if self.aliases else role
-            return _turn(role, _text_at(message, self.text))
+            return _turn(role, _content_at(message, self.text))
 
-        return F.transform(_items(_text_at(record, self.path)), converted)
+        return F.transform(_items(_value_at(record, self.path)), converted)
 
 
 Layouts = Mapping[str, Sequence[Turn | Messages]]
@@ -115,11 +116,14 @@ def message_record(turns: Column) -> Column:
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """`conv_id, fingerprint, layout, turns` for each row of `conv_id` and a JSON text `record`.
 
-    `turns` is a list of `role, text`, with null as ''; a value that is no string stands for its
-    JSON text. The fingerprint covers the paths that some layout requires, so neither the order of
-    keys nor further fields change it. A record that is null, is not JSON or fits no layout keeps
-    its row, with a null `layout` and null `turns`. Every row is converted alone, whether its id is
-    null or repeated. Other columns are ignored. `records` is read twice.
+    `turns` is a list of `role, text`, with null as ''. Content that is a list of parts gives the
+    strings and `text` fields among them, one on each line; any other value that is no string stands
+    for its JSON text. The fingerprint covers the paths that some layout requires, so neither the
+    order of keys nor further fields change it.
+
+    A record that is null, is not JSON or fits no layout keeps its row, with a null `layout` and
+    null `turns`. Every row is converted alone and whole, whether its id is null or repeated. Other
+    columns are ignored, and no rows give no rows. `records` is computed once.
     """
     required = {
         name: [path for part in parts for path in part.required_paths]
@@ -128,10 +132,10 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     telling = sorted({path for paths in required.values() for path in paths})
     depth = max(1 + path.count(".") + path.count("[]") for path in telling)
 
-    record = computed_once(F.ltrim("record", F.lit(" \t\r\n"))).alias("record")
+    record = computed_once(mark_strings(F.ltrim("record", F.lit(" \t\r\n")))).alias("record")
     paths = F.array_intersect(F.lit(telling), field_paths(F.col("record"), depth))
     shaped = records.select("conv_id", record).withColumn("paths", computed_once(paths))
-    shaped = shaped.withColumn("fingerprint", F.xxhash64("paths"))
+    shaped = materialize_and_free(shaped.withColumn("fingerprint", F.xxhash64("paths")))
 
     def fits(name: str) -> Column:
         return F.size(F.array_except(F.lit(required[name]), "paths")) == 0
@@ -185,10 +189,26 @@ def _items(value: Column) -> Column:
     return F.when(value.startswith("["), F.from_json(value, "ARRAY<STRING>", UNLIMITED))
 
 
-def _text_at(value: Column, path: str) -> Column:
+def _value_at(value: Column, path: str) -> Column:
     for key in path.split("."):
         value = let(value, partial(_members, schema=f"`{key}` STRING"))[key]
-    return or_blank(value)
+    return value
+
+
+def _text_at(value: Column, path: str) -> Column:
+    return or_blank(let(_value_at(value, path), text_field))
+
+
+def _content_at(value: Column, path: str) -> Column:
+    def of_part(part: Column) -> Column:
+        written = F.when(part.startswith("{"), _value_at(part, "text")).otherwise(part)
+        return let(written, text_field)
+
+    def text(content: Column) -> Column:
+        of_parts = F.array_join(F.transform(_items(content), of_part), "\n")
+        return F.coalesce(of_parts, text_field(content), F.lit(""))
+
+    return let(_value_at(value, path), text)
 
 
 def _turn(role: Column, text: Column) -> Column:

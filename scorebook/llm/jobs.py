@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.functions.values import computed_once
 from scorebook.llm import (
     bpe,
     decontamination,
@@ -21,6 +22,7 @@ from scorebook.llm import (
     substrings,
     warc,
 )
+from scorebook.llm.chat import Template, format_chats
 from scorebook.llm.corpus import read_table
 from scorebook.llm.neighbours import nearest_vectors
 from scorebook.llm.prefix_trie import build_prefix_trie, ending_digests
@@ -138,7 +140,7 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's four-byte code, its error, its label's total error and the codebooks' digest."""
+    """Each embedding's code and error, its label's total error, and a digest of the codebooks."""
     compressed = compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])
     # Inside a struct, null labels are equal.
     codes = compressed.codes.withColumn("label", F.struct("label"))
@@ -154,11 +156,28 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_report(records: DataFrame, template: Template = Template()) -> DataFrame:
+    """Format `conv_id, record` rows, and describe what can be read back from the formatted text."""
+    turns = template.parse(F.col("formatted")).alias("turns")
+    loss = template.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")
+    read_back = computed_once(F.struct(turns, loss)).alias("read")
+    chats = format_chats(records, template).select("conv_id", "formatted", read_back)
+    lines = F.transform("read.turns", lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
+    return chats.select(
+        "conv_id",
+        F.size("read.turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("read.loss").cast("bigint").alias("loss_chars"),
+        F.sha2("read.loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
 def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """The nodes of `build_prefix_trie`, each with a digest of the conversations that end there."""
     trie = build_prefix_trie(turns, conversations)
-    nodes = trie.nodes.drop("turn_id").join(ending_digests(trie.endings), ["conv_id", "depth"], "left")
-    return nodes.fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+    nodes = trie.nodes.join(ending_digests(trie.endings), ["conv_id", "depth"], "left")
+    return nodes.drop("turn_id").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
 
 def language_model(documents: DataFrame) -> language.LanguageModel:

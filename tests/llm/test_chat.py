@@ -1,11 +1,13 @@
 """Layouts, and round trips through the template. All chat turns here are made up."""
 
+import hashlib
 import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from scorebook.llm import jobs
 from scorebook.llm.chat import Template, format_chats
 from scorebook.llm.chat_layouts import (
     Turn,
@@ -15,7 +17,8 @@ from scorebook.llm.chat_layouts import (
     message_record,
 )
 from tests.llm.support import runs_python, with_extras
-from tests.support.tables import rows_of
+from tests.support.plans import exchanged_columns
+from tests.support.tables import assert_same_rows, grouped, read_table, rows_of
 
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
@@ -37,11 +40,14 @@ def pairs(turns):
 def test_each_layout_gives_canonical_turns(spark):
     speakers = [{"from": "human", "value": "Q"}, {"value": "A", "from": "gpt", "weight": 1}]
     authors = [{"author": {"role": role}, "text": text} for role, text in EXCHANGE]
+    parts = [{"type": "text", "text": "Q"}, {"type": "image", "url": "x"}, {"text": "[1]"}, "2"]
     cases = [
         ("messages", as_messages(EXCHANGE), EXCHANGE),
         ("messages", {"meta": {"a": [1]}, **as_messages(EXCHANGE)}, EXCHANGE),
         ("messages", {"prompt": "x", **as_messages([("human", 7)])}, [("human", "7")]),
         ("messages", as_messages([(None, None)]), [("", "")]),
+        ("messages", as_messages([("user", parts)]), [("user", "Q\n[1]\n2")]),
+        ("messages", as_messages([("user", json.dumps(parts))]), [("user", json.dumps(parts))]),
         ("speakers", {"conversations": speakers, "system": "S"}, [("system", "S"), *EXCHANGE]),
         ("dialogue", {"dialogue": {"turns": authors}}, EXCHANGE),
         ("instruction", {"instruction": "Q", "input": "", "output": "A"}, EXCHANGE),
@@ -58,7 +64,7 @@ def test_each_layout_gives_canonical_turns(spark):
     found = rows_of(format_chats(records_of(spark, enumerate(case[1] for case in cases))))
     found.sort(key=lambda row: row["conv_id"])
     assert [(r["layout"], pairs(r["turns"])) for r in found] == [(c[0], c[2]) for c in cases]
-    assert found[0]["fingerprint"] == found[1]["fingerprint"] != found[4]["fingerprint"]
+    assert found[0]["fingerprint"] == found[1]["fingerprint"] != found[6]["fingerprint"]
     assert found[0]["formatted"] == "<s>[INST]user[/INST]Q</s>[INST]assistant[/INST]A</s>"
     assert found[-1]["formatted"] is found[-1]["loss_spans"] is None
 
@@ -132,3 +138,18 @@ def test_no_records_and_no_python(spark):
     records = spark.range(3).selectExpr("id AS conv_id", "string(id) AS record")
     assert not format_chats(records.where("conv_id < 0")).collect()
     assert not runs_python(format_chats(records))
+
+
+def test_the_report_reads_back_the_given_conversations(spark, small_dir):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    expected, rows = [], sorted(read_table(small_dir, "conversations"), key=lambda row: row["turn"])
+    for conv_id, turns in grouped(rows, "conv_id").items():
+        lines = "".join(f"{turn['role']}\n{turn['text']}\n" for turn in turns)
+        loss = "".join(turn["text"] for turn in turns if turn["role"] == "assistant")
+        expected.append((conv_id, len(turns), digest(lines), len(loss), digest(loss)))
+    chats = gather_turns(spark.read.parquet(f"{small_dir}/conversations.parquet"))
+    found = jobs.chat_report(chats.withColumn("record", message_record(F.col("turns"))))
+    assert_same_rows(found.drop("formatted_chars"), expected)
+    assert not runs_python(found) and exchanged_columns(found) <= {"fingerprint", "layout"}
