@@ -6,6 +6,7 @@ leftmost pair of lowest rank until no pair is left. Decoding is an ordered aggre
 """
 
 import base64
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
@@ -31,6 +32,21 @@ ship_with_tasks(__name__)
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or numbers after Unicode 16. The `regex` module knows them and
+# tiktoken does not, so a text is split as if they were still unassigned.
+RECENT_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+RECENT = re.compile(
+    re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{RECENT_CHARACTERS}]")
+)
+UNASSIGNED = "\uffff"
+
 MAX_VOCABULARY_BYTES = 64 << 20
 TEXT_CHARS_AT_ONCE = 1 << 20
 WORDS_AT_ONCE = 200_000
@@ -116,8 +132,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`, the encoding of each whole `text`, without special tokens.
 
     Each match of the split pattern is encoded separately, and one that is itself a token stays
-    whole. Every row is encoded, repeated or not; a null or empty text has no tokens. Other columns
-    pass through, except that an existing `token_ids` is replaced.
+    whole. Every row is encoded, repeated or not; a null or empty text has no tokens, and the ids of
+    a long one must fit Spark's 2 GB for a row. Other columns pass through, except that an existing
+    `token_ids` is replaced. No rows give no rows.
     """
     mapper = partial(_encode, vocabulary, vocabulary.merge_table())
     return documents.withColumn("token_ids", mapped(whole_text(), mapper, TOKEN_LIST))
@@ -172,6 +189,11 @@ def _connect() -> duckdb.DuckDBPyConnection:
     return database
 
 
+def _has_recent_characters(text: str) -> bool:
+    """Text within Latin-1, as most is, shows that far more quickly than a search would."""
+    return len(text.encode("latin-1", "ignore")) < len(text) and bool(RECENT.search(text))
+
+
 def _as_lists(lengths: np.ndarray, tokens: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), tokens)
 
@@ -208,9 +230,13 @@ class _Encoder:
 
     def _split(self, text: str) -> Iterable[list[str]]:
         """All words in lists of bounded length. Listing them in one call is quicker if they fit."""
-        if len(text) <= WORDS_AT_ONCE and not self._pattern.groups:
+        if _has_recent_characters(text):
+            matches = self._pattern.finditer(RECENT.sub(UNASSIGNED, text), concurrent=False)
+            words = (text[match.start() : match.end()] for match in matches)
+        elif len(text) <= WORDS_AT_ONCE and not self._pattern.groups:
             return [self._pattern.findall(text, concurrent=False)]
-        words = map(itemgetter(0), self._pattern.finditer(text, concurrent=False))
+        else:
+            words = map(itemgetter(0), self._pattern.finditer(text, concurrent=False))
         return iter(lambda: list(islice(words, WORDS_AT_ONCE)), [])
 
     def _recall(self, words: pa.BinaryArray) -> pa.ListArray:

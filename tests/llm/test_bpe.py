@@ -6,6 +6,7 @@ import struct
 from itertools import product
 
 import pytest
+import regex
 import tiktoken
 
 from scorebook.llm import bpe, jobs
@@ -40,6 +41,17 @@ def test_odd_rows_and_very_long_words(spark, small_batches, vocabulary, odd_rows
     assert_same_rows(found.select("doc_id", "text", "word", "token_ids", "decoded"), expected)
 
 
+def test_letters_and_numbers_are_those_of_tiktoken(spark, vocabulary):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for pattern in (r"\p{L}", r"\p{N}"):
+        known = bytes(encoder_of(bpe.Vocabulary(BYTE_RANKS, pattern))(everything)).decode()
+        assert "".join(regex.findall(pattern, bpe.RECENT.sub(bpe.UNASSIGNED, everything))) == known
+
+    rows, encode = [(1, "a\U00010940's"), (2, "1\U00011de02 é\u088f's")], encoder_of(vocabulary)
+    found = bpe.encode(documents_of(spark, rows), vocabulary)
+    assert_same_rows(found, [(n, text, encode(text)) for n, text in rows])
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(spark, seed):
     rng = random.Random(seed)
