@@ -23,7 +23,7 @@ from scorebook.functions.values import let
 from scorebook.llm.automaton import Automaton
 from scorebook.llm.batches import portions, ramps, values
 from scorebook.llm.corpus import mapped, whole_text
-from scorebook.operators.scratch import materialize
+from scorebook.operators.scratch import relay
 from scorebook.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -67,11 +67,13 @@ def find_benchmark_passages(
     - `items`: the `item_id` of the windows that occur, as sorted strings without nulls or repeats;
     - `spans`: the maximal runs of such words, by code points and by words, with exclusive ends.
 
-    Every row is judged alone, repeated or not. A null text has no words, and an empty benchmark
-    hits nothing. Other columns pass through, unless they have the name of an added one.
+    Every row is judged alone, repeated or not, and no rows give no rows. A null text has no words,
+    and an empty benchmark hits nothing. Other columns pass through, unless they have the name of an
+    added one.
 
     The benchmark is measured before it is collected. One of more than `automaton_text_bytes` is
-    divided, and takes a pass over the documents for each part; the result is the same.
+    divided, and takes a pass over the documents for each part; the result is the same. Each pass
+    frees the copy of the documents that the one before it wrote.
     """
     scanned = _scanned(documents, benchmark, fields, window_words, automaton_text_bytes)
     passed = [F.col("row")[name].alias(name) for name in documents.drop(*OVERLAP.names).columns]
@@ -99,23 +101,20 @@ def _scanned(
     size = F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))
     parts = math.ceil((items.select(size).first()[0] or 1) / budget)
 
-    nothing = F.lit(None).cast(from_arrow_type(OVERLAP)).alias("overlap")
-    scanned = documents.select(F.struct("*").alias("row"), nothing)
-    for part in range(parts):
-        if part:
-            # Written between passes, so that a task never holds two automata.
-            scanned = materialize(scanned)
+    def scan_for(part: int, rows: DataFrame) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         held = share.distinct().collect()
         automaton = _automaton([item.text for item in held], window)
         # Sent as plain arrays, which executors can load without this package.
         arrays = documents.sparkSession.sparkContext.broadcast(vars(automaton))
         scan = partial(_scan, arrays, [item.item_id for item in held])
-        given = F.struct(whole_text().alias("text"), "overlap")
-        scanned = scanned.select("*", "row.text").select(
-            "row", mapped(given, scan, OVERLAP).alias("overlap")
-        )
-    return scanned
+        overlap = mapped(F.struct(whole_text().alias("text"), "overlap"), scan, OVERLAP)
+        return rows.select("*", "row.text").select("row", overlap.alias("overlap"))
+
+    nothing = F.lit(None).cast(from_arrow_type(OVERLAP)).alias("overlap")
+    # Written between passes, so that a task never holds two automata.
+    *earlier, last = (partial(scan_for, part) for part in range(parts))
+    return last(relay(documents.select(F.struct("*").alias("row"), nothing), earlier))
 
 
 def _pieces(text: Column, window: int) -> Column:
