@@ -5,19 +5,22 @@ All but the last return the columns that they were given, further ones of any na
 are judged whole however long they are, and no documents in give none out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm import bpe, decontamination, jaccard, jobs, language, pii
+from scorebook.llm import bpe, decontamination, jaccard, jobs, language, pii, secret_scan
 from scorebook.llm.corpus import read_table
-from scorebook.operators.scratch import materialize_and_free
+from scorebook.operators.scratch import relay
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without a letter, and those that no learned language fits.
 
-    So null and empty texts go. A row with a null `lang` is judged but not learned from, and if all
-    have one, every text with a letter stays. Repeated rows stay or go together.
+    So null and empty texts go, and so do other languages and junk. A row with a null `lang` is not
+    learned from, and is given the predicted one. If all have none, every text with a letter stays.
+    Repeated rows stay or go together.
     """
     return language.keep_identified(docs, jobs.language_model(docs))
 
@@ -40,11 +43,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and count the characters anew.
+    """Replace credentials and personal data by tags, and count the characters anew.
 
     Every row stays, repeated or not. A null text stays null, and so is its `n_chars`.
     """
-    return pii.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    # Credentials go first, or digits within one could be taken for a card number and split it.
+    masked = pii.mask_personal_data(secret_scan.mask_secrets(docs))
+    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +72,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, each written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_and_free(stage(spark, docs, sf_dir))
-    return docs
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return relay(read_table(spark, sf_dir, "documents"), steps)

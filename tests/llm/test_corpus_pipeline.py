@@ -1,12 +1,12 @@
-"""The stages one after another, on planted cases. The address in them is made up."""
+"""The stages one after another, on planted cases. The address and the token are made up."""
 
 import pytest
 
 import corpus_pipeline
 from scorebook.llm import jobs
 from scorebook.operators.scratch import materialize
-from tests.llm.support import documents_of, prose
-from tests.support.tables import rows_of
+from tests.llm.support import FOREIGN_TEXTS, documents_of, prose
+from tests.support.tables import grouped, rows_of
 
 LEAK = prose(50, 14)
 
@@ -24,7 +24,7 @@ def test_each_stage_acts_on_its_cases_and_on_nothing_else(spark, folder, odd_row
         (21, prose(20, 90)),
         (22, prose(20, 92)),
         (23, f"{prose(23, 40)} {LEAK}"),
-        (24, f"{prose(24, 40)} nobody@example.org"),
+        (24, f"{prose(24, 40)} nobody@example.org token = 'f4111111111111111e'"),
     ]
     rows = [row for row in odd_rows if row[0] != -8] + planted
     docs = documents_of(spark, rows, "lang", "source", "n_chars", "score", "row", "token_ids")
@@ -41,7 +41,18 @@ def test_each_stage_acts_on_its_cases_and_on_nothing_else(spark, folder, odd_row
     assert all(row["n_chars"] == len(row["text"]) for row in kept["personal_data"])
     tokens = {rank: token for token, rank in jobs.multilingual_vocabulary().ranks.items()}
     spelled = b"".join(map(tokens.get, kept["byte_bpe"][-1]["token_ids"]))
-    assert spelled.decode() == f"{prose(24, 40)} <EMAIL>"
+    assert spelled.decode() == f"{prose(24, 40)} <EMAIL> token = '<SECRET>'"
+
+
+def test_unknown_languages_and_junk_go_and_the_learned_ones_stay(spark, small_dir):
+    given = spark.read.parquet(f"{small_dir}/documents.parquet")
+    german = given.where("lang = 'de' AND n_chars > 500").first()
+    added = documents_of(spark, [(-1, german.text), *((-2, text) for text in FOREIGN_TEXTS)])
+    docs = given.unionByName(added, allowMissingColumns=True)
+    kept = rows_of(corpus_pipeline.keep_known_languages(spark, docs, small_dir))
+    assert [(row["doc_id"], row["lang"]) for row in kept if row["doc_id"] < 0] == [(-1, "de")]
+    for language, rows in grouped(rows_of(given), "lang").items():
+        assert len(grouped(kept, "lang")[language]) >= 0.98 * len(rows)
 
 
 def test_no_documents(spark, folder):
