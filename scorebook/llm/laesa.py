@@ -3,8 +3,8 @@
 By the triangle inequality a point is at least |d(point, pivot) - d(entry, pivot)| away from an
 entry. With the distances to some fixed pivots at hand, entries are tried in the order of that bound
 until it passes the best distance found (Micó, Oncina and Vidal, "A new version of the
-nearest-neighbour approximating and eliminating search algorithm", Pattern Recognition Letters 1994).
-All points have whole coordinates, so every comparison is exact.
+nearest-neighbour approximating and eliminating search algorithm", Pattern Recognition Letters
+1994). All points have whole coordinates, so every comparison is exact.
 """
 
 from dataclasses import dataclass

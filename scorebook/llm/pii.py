@@ -151,7 +151,8 @@ def find_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> Da
     overlap; a match that fails its validator is dropped and not tried again shorter.
 
     Every row is judged alone, repeated or not, and a null or empty text has no spans. Other
-    columns pass through, null or not, except that an existing `spans` is replaced.
+    columns pass through, null or not, except that an existing `spans` is replaced. No rows give no
+    rows.
     """
     return annotate(documents, partial(_find, min_score), pa.struct({"spans": pa.list_(SPAN)}))
 

@@ -69,10 +69,10 @@ def build_prefix_trie(
     """The trie of a table with one `conv_id, turn, role, text` row for each turn.
 
     Turns go by number with nulls first, then by role and text, in which null is ''. Texts of any
-    length are compared whole, by 128 bits of SHA-256. Repeated rows are repeated turns, rows without
-    an id form the conversation 2^63 - 1, and other columns are ignored. `conversations` can list
-    further ids, which are members of the root if they have no turn. Without any conversation there
-    is no node, not even the root.
+    length are compared whole, by 128 bits of SHA-256. Repeated rows are repeated turns, rows
+    without an id form the conversation 2^63 - 1, and other columns are ignored. `conversations` can
+    list further ids, which are members of the root if they have no turn. Without any conversation
+    there is no node, not even the root.
 
     `segment_turns` and `shard_turns` bound a row and the memory of a task, however long or frequent
     a conversation is. They do not change the result.
@@ -107,13 +107,13 @@ def ending_digests(endings: DataFrame) -> DataFrame:
 
     The lists of a node stream through one running hash, so they are never held together.
     """
+    node = ["conv_id", "depth"]
     lists = endings.select(
-        "conv_id",
-        "depth",
+        *node,
         F.array_min("ending").alias("first"),
         F.array_join(F.col("ending").cast("array<string>"), ",").cast("binary").alias("ids"),
     )
-    in_turn = lists.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "first")
+    in_turn = lists.repartition(*node).sortWithinPartitions(*node, "first")
     return in_turn.drop("first").mapInArrow(_digest_lists, from_arrow_schema(ENDS_DIGEST))
 
 
@@ -132,7 +132,7 @@ def _dictionary(hashed: DataFrame, spelled: DataFrame) -> DataFrame:
     ranked = in_order(materialize(rivals.distinct()), [], ["role", "text"]).numbered("rank").rows
     # Counting up from the lowest negative number keeps clear of all other ids.
     turn_id = F.coalesce(F.col("rank") - HIGHEST_ID, "turn_id").alias("turn_id")
-    return numbered.join(ranked.select("digest", "rank"), "digest", "left").select("digest", turn_id)
+    return numbered.join(ranked, "digest", "left").select("digest", turn_id)
 
 
 def _segments(encoded: DataFrame, sized_by: DataFrame, segment_turns: int) -> DataFrame:

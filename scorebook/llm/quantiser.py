@@ -2,8 +2,8 @@
 
 Each part has a codebook, which rounds of k-means fit to all vectors. The distances from every part
 to some fixed pivots are computed once and kept beside it, and in each round they spare the search
-most exact evaluations that it would otherwise make (see `laesa`). A round is one scan of that table:
-a task adds up what it assigns, so only sums of the size of the codebooks are shuffled.
+most exact evaluations that it would otherwise make (see `laesa`). A round is one scan of that
+table: a task adds up what it assigns, so only sums of the size of the codebooks are shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -76,10 +76,11 @@ def compress_vectors(
     rounded down. The parts are then assigned once more.
 
     A vector that is null or holds a null or non-finite component takes no part. All others are
-    filled with zeros to the longest length, rounded up to whole parts, so an empty one is all zeros.
-    Repeated rows count each time. A null id counts as the highest, and vectors with one id go by
-    their components. No rows give no codes and no entries. Vectors so long that a squared distance
-    could pass 64 bits (over 1.4 million at the default scale) fail the job rather than be wrong.
+    filled with zeros to the longest length, rounded up to whole parts, so an empty one is all
+    zeros. Repeated rows count each time. A null id counts as the highest, and vectors with one id
+    go by their components. No rows give no codes and no entries. Vectors so long that a squared
+    distance could pass 64 bits (over 1.4 million at the default scale) fail the job rather than be
+    wrong.
     """
     # Only a finite number less itself is 0.
     is_usable = F.forall("embedding", lambda x: (x - x).eqNullSafe(0))

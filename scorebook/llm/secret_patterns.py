@@ -15,7 +15,7 @@ ship_with_tasks(__name__)
 
 MIN_BITS_PER_CHARACTER = 2.5
 # Words with which documentation stands in for a real value.
-PLACEHOLDER = re.compile("changeme|dummy|example|password|placeholder|sample|xxxx|your|123456", re.I)
+PLACEHOLDER = re.compile("(?i)changeme|dummy|example|password|placeholder|sample|xxxx|your|123456")
 
 
 @dataclass(frozen=True)

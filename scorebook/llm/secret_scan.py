@@ -125,7 +125,8 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     digits are not. Values that overlap become one tag, and a text without any, null included, stays
     exactly as it is. Every row is judged alone, and other columns pass through.
     """
-    return documents.withColumn("text", F.coalesce(mapped(whole_text(), _mask, pa.string()), "text"))
+    masked = mapped(whole_text(), _mask, pa.string())
+    return documents.withColumn("text", F.coalesce(masked, "text"))
 
 
 def _find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -29,7 +29,7 @@ class TernaryTree:
             self.ends[number] = self._insert(sequences[number], number)
 
     def walk(self) -> Iterator[tuple[int, int, int]]:
-        """Each node but the root, after and with that of the next shorter prefix, and its length."""
+        """Each node but the root, that of the next shorter prefix, and its length, top down."""
         waiting = [(self.equal[ROOT], ROOT, 1)]
         while waiting:
             node, parent, length = waiting.pop()

@@ -55,8 +55,12 @@ def trie_nodes(segments: DataFrame, shard_turns: int) -> tuple[DataFrame, DataFr
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (b[at : at + ROWS_AT_ONCE] for b in batches for at in range(0, len(b), ROWS_AT_ONCE))
-        rows = (row for part in parts for row in part.to_pylist())
+        rows = (
+            row
+            for batch in batches
+            for start in range(0, len(batch), ROWS_AT_ONCE)
+            for row in batch[start : start + ROWS_AT_ONCE].to_pylist()
+        )
         shards = portions(rows, shard_turns, lambda row: len(row["turn_ids"]))
         for number, shard in enumerate(shards, TaskContext.get().partitionId() << 32):
             yield _as_batch(_shard_nodes(shard, number))

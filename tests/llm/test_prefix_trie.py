@@ -54,7 +54,7 @@ def nodes_of(conversations):
 
 
 def test_the_tree_has_one_node_per_prefix_and_is_balanced():
-    sequences = [[first, second] for first in range(1_000) for second in range(3)] + [[1_000] * 9_000]
+    sequences = [[a, b] for a in range(1_000) for b in range(3)] + [[1_000] * 9_000]
     tree, prefixes = TernaryTree(sequences), {ROOT: ()}
     for node, parent, length in tree.walk():
         prefixes[node] = (*prefixes[parent][-1:], tree.symbols[node])
@@ -91,7 +91,7 @@ def test_nulls_ties_repeats_long_texts_and_turnless_conversations(spark):
     rows = [(1, 5, "b", long), (1, 5, "a", "z"), (1, 5, "b", f"{long}!"), (1, None, None, None)]
     rows += [(2, 0, "", ""), (2, 1, "a", "z"), (2, 2, "b", long), *[(3, 0, None, "")] * 2]
     rows += [(None, 0, "a", "z"), (None, 0, "", None)]
-    turns = with_extras(spark.createDataFrame(rows, TURNS), "digest", "size", "depth", "row", "stem")
+    turns = with_extras(spark.createDataFrame(rows, TURNS), "digest", "size", "depth", "row")
     ids = spark.createDataFrame([(1,), (10,), (10,), (9,)], "conv_id INT")
     expected = nodes_of(conversations_of(rows) | {9: [], 10: []})
     assert_same_rows(jobs.trie_report(turns, ids), expected)

@@ -49,11 +49,12 @@ def reported(rows, length):
         errors += squared_distances(parts, codebook).min(1)
         components += codebook.ravel().tolist()
 
-    digest, by_label = hashlib.sha256(",".join(map(str, components)).encode()).hexdigest(), Counter()
+    digest = hashlib.sha256(",".join(map(str, components)).encode()).hexdigest()
+    totals = Counter()
     for row, error in zip(rows, errors.tolist()):
-        by_label[row[3]] += error
+        totals[row[3]] += error
     described = zip(rows, zip(*codes), errors.tolist())
-    return [(r[1], bytes(code).hex(), error, by_label[r[3]], digest) for r, code, error in described]
+    return [(r[1], bytes(code).hex(), error, totals[r[3]], digest) for r, code, error in described]
 
 
 @pytest.mark.parametrize("reach", [2, 100, 40_000, 2**28])
