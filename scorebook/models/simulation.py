@@ -62,7 +62,7 @@ def simulate_pairings(tables: Tables, trials: int = TRIALS, seed: int = 0) -> Da
     kept = [*PAIRING, "pool_a", "pool_b"]
     estimates = (F.lit(None).cast("double").alias(name) for name in ESTIMATES)
     spread = pairings.repartition(shuffle_width(tables.spark), "seed")
-    return spread.mapInArrow(partial(_play, kept, trials), pairings.select(*kept, *estimates).schema)
+    return spread.mapInArrow(partial(_play, kept, trials), spread.select(*kept, *estimates).schema)
 
 
 def play_innings(
@@ -111,7 +111,8 @@ def _sides(tables: Tables) -> DataFrame:
     opposed = is_filled(first.team) & is_filled(second.team) & (first.team != second.team)
     limited = by_match(tables.match_info).where(F.col("overs") > 0)
     both = F.inline(F.array(side(first, second), side(second, first)))
-    return limited.join(openers.where(opposed), "match_id").select(or_blank("gender"), "overs", both)
+    counted = limited.join(openers.where(opposed), "match_id")
+    return counted.select(or_blank("gender"), "overs", both)
 
 
 def _pools(sides: DataFrame, deliveries: DataFrame) -> DataFrame:

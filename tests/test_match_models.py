@@ -63,10 +63,8 @@ def pools_of(folder):
                     (b["runs_total"] or 0, b["wicket"] == 1, b["wides"] == b["no_balls"] == 0)
                     for b in balls[own["id"]]
                 )
-    return {
-        a: sum((met[b] for b in met if a[:2] == b[:2] and (a[2] == b[2] or a[3] == b[3])), Counter())
-        for a in met
-    }
+    drawn_on = {a: [b for b in met if a[:3] == b[:3] or (*a[:2], b[2], a[3]) == b] for a in met}
+    return {side: sum(map(met.get, sides), Counter()) for side, sides in drawn_on.items()}
 
 
 @pytest.mark.parametrize("seed", range(6))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.operators.parallel import side_by_side
-from scorebook.operators.scratch import materialize, scratch_scope, shared_folder
+from scorebook.operators.scratch import materialize, relay, scratch_scope, shared_folder
 from scorebook.sources.filesystem import Location
 from tests.support.tables import tuples_of
 
@@ -70,6 +70,18 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_a_relay_keeps_its_input_and_its_last_result_only(spark):
+    files = []
+
+    def doubled(rows):
+        between = materialize(rows)
+        files.extend([rows.inputFiles()[0], between.inputFiles()[0]])
+        return between.selectExpr("2 * id AS id")
+
+    assert tuples_of(relay(materialize(spark.range(1, 2)), [doubled] * 3)) == [(8,)]
+    assert [Location(spark, file).exists() for file in files] == [True] + [False] * 5
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
