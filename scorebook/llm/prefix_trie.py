@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,6 +38,7 @@ DIGESTS_AT_ONCE = 10_000
 STEM_LANES = 4
 FIRST_STEM = ",".join("0" * STEM_LANES)
 
+SEGMENT = ["depth", "stem", "goes_on", "turn_ids", "sizes"]
 FROM_BELOW = ["n_children", *TOTALS]
 ENDS_DIGEST = pa.schema({"conv_id": pa.int64(), "depth": pa.int64(), "ends_sha256": pa.string()})
 
@@ -136,6 +137,7 @@ def _dictionary(hashed: DataFrame, spelled: DataFrame) -> DataFrame:
 
 
 def _segments(encoded: DataFrame, sized_by: DataFrame, segment_turns: int) -> DataFrame:
+    """A full segment always goes on, if only in an empty one, so a stem has all of its members."""
     lanes = {
         f"lane_{lane}": F.shiftright(F.xxhash64(F.lit(lane), "place", "turn_id"), 32)
         for lane in range(STEM_LANES)
@@ -145,20 +147,27 @@ def _segments(encoded: DataFrame, sized_by: DataFrame, segment_turns: int) -> Da
 
     offset = (F.col("place") - 1) % segment_turns
     before = F.concat_ws(",", *(F.col(name) - own for name, own in lanes.items()))
+    after = F.concat_ws(",", *lanes)
+    is_full = offset == segment_turns - 1
     segments = placed.groupBy("conv_id", (F.col("place") - 1 - offset).alias("depth")).agg(
         F.max(F.when(offset == 0, before)).alias("stem"),
+        F.max(F.when(is_full & F.isnull("next_place"), after)).alias("last_stem"),
         F.sort_array(F.collect_list(F.struct("place", "turn_id", "size"))).alias("turns"),
-        F.bool_and(F.isnotnull("next_place")).alias("goes_on"),
+        F.bool_or(is_full).alias("goes_on"),
     )
-    lists = {"turn_ids": F.col("turns.turn_id"), "sizes": F.col("turns.size")}
-    return segments.withColumns(lists).drop("turns")
+    own = _segment(*map(F.col, ("depth", "stem", "goes_on", "turns.turn_id", "turns.size")))
+    last = _segment(F.col("depth") + segment_turns, F.col("last_stem"), False, [], [])
+    return segments.select("conv_id", F.inline(F.array(own, last))).dropna(subset="stem")
 
 
 def _turnless(conversations: DataFrame, with_turns: DataFrame) -> DataFrame:
     """An empty segment for each conversation that has no turn."""
-    empty = {"depth": 0, "stem": FIRST_STEM, "goes_on": False, "turn_ids": [], "sizes": []}
     others = conversations.distinct().join(with_turns, "conv_id", "left_anti")
-    return others.withColumns({name: F.lit(value) for name, value in empty.items()})
+    return others.select("conv_id", F.inline(F.array(_segment(0, FIRST_STEM, False, [], []))))
+
+
+def _segment(*values) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in zip(SEGMENT, values)))
 
 
 def _with_gains_from_below(segments: DataFrame, shard_turns: int) -> DataFrame:
