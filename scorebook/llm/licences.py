@@ -20,7 +20,7 @@ from scorebook.operators.skew import lookup_join
 # The first words of licences and notices. A statement of copyright on the same line ends there.
 OPENINGS = (
     "permission is|permission to|redistribution and|everyone is permitted|this software is"
-    "|this source code|this (?:work|project) is|(?:licen[cs]ed|released|distributed) under|spdx-"
+    "|this source code|this (?:work|project) is|(?:licensed|released|distributed) under|spdx-"
 ).replace(" ", r"\W+")
 # It also ends with its sentence, but not after an initial or an abbreviation.
 SENTENCE_END = r"(?<=[\p{L}\p{N}]{3}\.)(?<!inc\.|ltd\.|corp\.|[0-9]{4}\.)\h+\p{L}"
@@ -36,7 +36,7 @@ COPYRIGHT_STATEMENT = (
 )
 # The number or letter of an item in a list, which one copy has and another replaces by a bullet. It
 # is known by the end of a clause before it, since the start of a line depends on the wrapping.
-LIST_MARK = r"((?:\A|[.:;])[^\p{L}\p{N}.:;]*+)(?<![^\s(])(?:[0-9]{1,2}|[a-z])[.)](?=\s)"
+LIST_MARK = r"((?:\A|[.:;])[^\p{L}\p{N}&.:;]*+)(?<![^\s(])(?:[0-9]{1,2}|[a-z])[.)](?=\s)"
 WORD = r"[\p{L}\p{N}]+|[&©]"
 
 # Stretches of canonical text that vary between copies: the words before, the stretch, those after.
@@ -82,9 +82,6 @@ EQUIVALENT_SPELLINGS = {
     "judgement": "judgment",
     "labelling": "labeling",
     "labour": "labor",
-    "licence": "license",
-    "licenced": "licensed",
-    "licences": "licenses",
     "merchantibility": "merchantability",
     "offence": "offense",
     "organisation": "organization",
@@ -93,7 +90,6 @@ EQUIVALENT_SPELLINGS = {
     "practise": "practice",
     "programme": "program",
     "recognise": "recognize",
-    "sublicence": "sublicense",
     "utilisation": "utilization",
     "whilst": "while",
     "wilful": "willful",
@@ -130,7 +126,9 @@ def canonical_lines(text: Column) -> Column:
         words = F.regexp_extract_all(line, F.lit(WORD), 0)
         return F.array_join(F.transform(words, respelled), "")
 
-    terms = F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, "")
+    # This one word has too many derivatives to list, such as "sublicenced" and "licencees".
+    lower = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    terms = F.regexp_replace(lower, COPYRIGHT_STATEMENT, "")
     return F.transform(F.split(F.regexp_replace(terms, LIST_MARK, "$1"), "\n"), canonical)
 
 
