@@ -186,7 +186,8 @@ def test_gaps_are_logged_and_a_revisit_outlives_its_response(spark, tmp_path):
     file.write_bytes(flipped(file.read_bytes(), lost["end"] - 6))
 
     entries = warc.read_archives(archives)
-    assert_same_rows(warc.quarantined_gaps(entries), [lost | {"damage": "corrupt gzip member"}])
+    whole_member = {"damage": "corrupt gzip member", "inner_start": None, "inner_end": None}
+    assert_same_rows(warc.quarantined_gaps(entries), [lost | whole_member])
     found = warc.resolve_pages(entries).select("page_id", "payload", "payload_digest")
     assert_same_rows(found, [(2, None, digest_of(b"same")), (3, b"other", digest_of(b"other"))])
 
