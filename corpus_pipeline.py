@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.llm import bpe, decontamination, jaccard, jobs, language, pii, secret_scan
+from scorebook.llm import bpe, decontamination, jaccard, jobs, language, pii
 from scorebook.llm.corpus import read_table
 from scorebook.operators.scratch import relay
 
@@ -47,8 +47,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Every row stays, repeated or not. A null text stays null, and so is its `n_chars`.
     """
-    # Credentials go first, or digits within one could be taken for a card number and split it.
-    masked = pii.mask_personal_data(secret_scan.mask_secrets(docs))
+    masked = pii.mask_personal_data(docs, secrets_too=True)
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.corpus import annotate, mapped, whole_text
+from scorebook.llm.secret_patterns import without_secrets
 from scorebook.operators.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -157,13 +158,16 @@ def find_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> Da
     return annotate(documents, partial(_find, min_score), pa.struct({"spans": pa.list_(SPAN)}))
 
 
-def mask_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def mask_personal_data(
+    documents: DataFrame, min_score: float = MIN_SCORE, secrets_too: bool = False
+) -> DataFrame:
     """The same rows, with each span in `text` replaced by a tag such as `<EMAIL>`.
 
     Spans that overlap become one tag, that of the first. A text without spans, null included,
-    stays exactly as it is.
+    stays exactly as it is. With `secrets_too`, the same pass first does what `mask_secrets` does,
+    so that digits within a credential are not taken for a card number.
     """
-    masked = mapped(whole_text(), partial(_mask, min_score), pa.string())
+    masked = mapped(whole_text(), partial(_mask, min_score, secrets_too), pa.string())
     return documents.withColumn("text", F.coalesce(masked, "text"))
 
 
@@ -173,10 +177,12 @@ def _find(min_score: float, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(spans, pa.list_(SPAN))], ["spans"])
 
 
-def _mask(min_score: float, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _mask(min_score: float, secrets_too: bool, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
-        masked = [text and _masked(text, _spans(text, min_score)) for text in _suspects(texts)]
-        yield pa.array(masked, pa.string())
+        changed = without_secrets(texts) if secrets_too else pa.nulls(len(texts), pa.string())
+        suspects = _suspects(pc.coalesce(changed.cast(texts.type), texts))
+        masked = [text and _masked(text, _spans(text, min_score)) for text in suspects]
+        yield pc.coalesce(pa.array(masked, pa.string()), changed)
 
 
 def _suspects(texts: pa.Array) -> Iterator[str | None]:

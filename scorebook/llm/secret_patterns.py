@@ -61,6 +61,8 @@ SPECIFIC = (
     Detector("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=][\sA-Za-z0-9+/=]*)", 40),
 )
 DETECTORS = (*GENERAL, *SPECIFIC)
+# A run of hex digits that nothing calls a secret is far more often a checksum or a revision.
+MASKED = tuple(detector for detector in DETECTORS if detector != HEX_RUN)
 
 
 def candidates_by_text(
@@ -78,6 +80,11 @@ def candidates_by_text(
         yield text, sorted(found, key=lambda candidate: candidate.start)
 
 
+def without_secrets(texts: pa.Array) -> pa.Array:
+    """Each text with `<SECRET>` for the values that `MASKED` finds, or null if it has none."""
+    return pa.array([_masked(*each) for each in candidates_by_text(texts, MASKED)], pa.string())
+
+
 def looks_live(value: str) -> bool:
     """Whether a value could be a real credential: no placeholder, no plain word, no monotony."""
     is_word = value.isalpha() and (value.islower() or value.istitle())
@@ -91,3 +98,12 @@ def _matches(detector: Detector, text: str) -> Iterator[Candidate]:
         value = match.lastindex or 0
         if len(match[value]) >= detector.min_value_chars:
             yield Candidate(detector.kind, *match.span(), match.start(value), match[value])
+
+
+def _masked(text: str, candidates: list[Candidate]) -> str | None:
+    parts, done = [], 0
+    for start, length in sorted((found.value_start, len(found.value)) for found in candidates):
+        if start >= done:
+            parts += text[done:start], "<SECRET>"
+        done = max(done, start + length)
+    return "".join(parts) + text[done:] if candidates else None

@@ -9,6 +9,7 @@ and owner. Neither a text nor a secret is shuffled or written.
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,10 @@ from scorebook.functions.values import ColumnOrName, as_column, sums
 from scorebook.llm.corpus import mapped, whole_text
 from scorebook.llm.secret_patterns import (
     DETECTORS,
-    HEX_RUN,
     Candidate,
     candidates_by_text,
     looks_live,
+    without_secrets,
 )
 from scorebook.operators.scratch import materialize
 from scorebook.operators.shipping import ship_with_tasks
@@ -30,8 +31,6 @@ from scorebook.operators.skew import spread_join
 ship_with_tasks(__name__)
 
 LIVE, SHARED, EXAMPLE, PLACEHOLDER = "live", "shared", "example", "placeholder"
-# A run of hex digits that nothing calls a secret is far more often a checksum or a revision.
-MASKED = tuple(detector for detector in DETECTORS if detector != HEX_RUN)
 
 CANDIDATE = pa.struct(
     {
@@ -125,7 +124,7 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     digits are not. Values that overlap become one tag, and a text without any, null included, stays
     exactly as it is. Every row is judged alone, and other columns pass through.
     """
-    masked = mapped(whole_text(), _mask, pa.string())
+    masked = mapped(whole_text(), partial(map, without_secrets), pa.string())
     return documents.withColumn("text", F.coalesce(masked, "text"))
 
 
@@ -137,17 +136,3 @@ def _find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         lists = [[*map(described, found)] for _, found in candidates_by_text(texts, DETECTORS)]
         yield pa.array(lists, pa.list_(CANDIDATE))
-
-
-def _mask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        yield pa.array([_masked(*each) for each in candidates_by_text(texts, MASKED)], pa.string())
-
-
-def _masked(text: str, candidates: list[Candidate]) -> str | None:
-    parts, done = [], 0
-    for start, length in sorted((found.value_start, len(found.value)) for found in candidates):
-        if start >= done:
-            parts += text[done:start], "<SECRET>"
-        done = max(done, start + length)
-    return "".join(parts) + text[done:] if candidates else None
