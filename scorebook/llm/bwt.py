@@ -27,10 +27,8 @@ from scorebook.sources.task_files import locate
 ship_with_tasks(__name__)
 
 CHUNK_ENTRIES = 1 << 17
-# The files lie on shared storage, so each pass is traffic on the network.
-CODEC = "zstd"
-
-Chunk = tuple[np.ndarray, np.ndarray]
+# A symbol and its position in a chunk make one 32-bit key, which sorts far quicker than an index.
+POSITION_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -89,10 +87,11 @@ def build_index(
             empties += len(joining)
             ranks = np.concatenate([np.arange(-len(joining), 0), ranks]) + empties
             differs = run_starts(symbols) & (lengths >= column)
-            owners, pieces = runs.split(np.concatenate([joining, owners]), differs)
+            owners, divided = runs.split(np.concatenate([joining, owners]), differs)
 
             forks += np.searchsorted(ranks - np.arange(len(ranks)), forks, "right")
-            forks = np.sort(np.concatenate([forks, np.repeat(ranks, pieces - 1)]), kind="stable")
+            forks = np.sort(np.concatenate([forks, ranks[divided]]), kind="stable")
+            pieces = np.bincount(divided, minlength=len(ranks)) + 1
             places = np.repeat(_place(ranks, forks), pieces) + ramps(pieces)
             # A run that was split off shares its whole suffix with the run before it.
             entries = (lengths[owners] - column) << 8 | symbols[owners]
@@ -100,10 +99,10 @@ def build_index(
             if column:
                 order, ranks, lcp_ranks, lcps = _extend_suffixes(chunks, places)
                 owners = owners[order]
-        bwt, lcp = map(np.concatenate, zip(*chunks))
+        entries = np.concatenate(list(chunks))
     finally:
         filesystem.delete_dir(workspace)
-    heads = places[np.argsort(owners)]
+    bwt, lcp, heads = entries.astype(np.uint8), entries >> 8, places[np.argsort(owners)]
     return CollectionIndex(bwt, lcp, forks, heads, runs.firsts, lengths[runs.firsts])
 
 
@@ -130,21 +129,21 @@ class _Runs:
 
     def __init__(self, lengths: np.ndarray):
         self._opens = run_starts(lengths)
-        self._number()
+        self.firsts = np.flatnonzero(self._opens)
 
     def split(self, owners: np.ndarray, differs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Split before each string that `differs`. Runs are named by their first strings.
 
-        Returns the pieces of the runs `owners` in their order, and how many each has.
+        Returns the pieces of the runs `owners` in their order, and for each split which was split.
         """
-        lasts = np.append(self.firsts, len(self._opens))[self._numbers[owners] + 1] - 1
-        self._opens |= differs
-        self._number()
-        pieces = self._numbers[lasts] - self._numbers[owners] + 1
-        return self.firsts[np.repeat(self._numbers[owners], pieces) + ramps(pieces)], pieces
-
-    def _number(self) -> None:
-        self.firsts, self._numbers = np.flatnonzero(self._opens), np.cumsum(self._opens) - 1
+        cuts = np.flatnonzero(differs > self._opens)
+        following = np.searchsorted(self.firsts, cuts)
+        slots = np.empty(len(self._opens), np.int32)
+        slots[owners] = np.arange(len(owners))
+        divided = slots[self.firsts[following - 1]]
+        self._opens[cuts] = True
+        self.firsts = np.insert(self.firsts, following, cuts)
+        return np.insert(owners, divided + 1, cuts), np.sort(divided)
 
 
 class _EntryFile:
@@ -156,17 +155,17 @@ class _EntryFile:
         self._type = np.min_scalar_type(longest << 8 | 0x1FF)
         self._chunk_entries = chunk_entries
         self._entries = 0
-        filesystem.open_output_stream(self._path(), CODEC).close()
+        filesystem.open_output_stream(self._path()).close()
 
     def insert(
         self, places: np.ndarray, entries: np.ndarray, lcp_places: np.ndarray, lcps: np.ndarray
-    ) -> Iterator[Chunk]:
+    ) -> Iterator[np.ndarray]:
         """Copy the file with new entries and prefixes at ascending places, yielding each chunk."""
         old_path = self._path()
         self._entries += len(places)
         with (
-            self._filesystem.open_input_stream(old_path, CODEC) as old,
-            self._filesystem.open_output_stream(self._path(), CODEC) as new,
+            self._filesystem.open_input_stream(old_path) as old,
+            self._filesystem.open_output_stream(self._path()) as new,
         ):
             for start in range(0, self._entries, self._chunk_entries):
                 size = min(self._chunk_entries, self._entries - start)
@@ -176,19 +175,19 @@ class _EntryFile:
                 old_bytes = (size - len(places[inserted])) * self._type.itemsize
 
                 chunk = np.empty(size, self._type)
-                chunk[is_old] = np.frombuffer(old.read(old_bytes), self._type)
+                chunk[is_old] = np.frombuffer(old.read_buffer(old_bytes), self._type)
                 chunk[places[inserted] - start] = entries[inserted]
-                bwt, reset = chunk.astype(np.uint8), lcp_places[changed] - start
-                chunk[reset] = lcps[changed] << 8 | bwt[reset]
+                reset = lcp_places[changed] - start
+                chunk[reset] = lcps[changed] << 8 | chunk[reset] & 0xFF
                 new.write(chunk)
-                yield bwt, chunk >> 8
+                yield chunk
         self._filesystem.delete_file(old_path)
 
     def _path(self) -> str:
         return f"{self._folder}/entries-{self._entries}"
 
 
-def _extend_suffixes(chunks: Iterator[Chunk], newest: np.ndarray) -> tuple[np.ndarray, ...]:
+def _extend_suffixes(chunks: Iterator[np.ndarray], newest: np.ndarray) -> tuple[np.ndarray, ...]:
     """Where the `newest` entries' suffixes belong once the byte before each is put in front.
 
     A suffix cX ranks among those that start with c as X does among the entries whose symbol is c.
@@ -201,42 +200,52 @@ def _extend_suffixes(chunks: Iterator[Chunk], newest: np.ndarray) -> tuple[np.nd
     seen = np.zeros(256, np.int64)
     # The least common prefix since each symbol last occurred; -1 stands for never.
     least_since = np.full(256, -1)
-    found, start = [], 0
-    for bwt, lcp in chunks:
-        by_symbol = np.argsort(bwt, kind="stable")
-        bounds = np.searchsorted(bwt, np.arange(256, dtype=np.uint8), sorter=by_symbol)
-        counts = np.diff(bounds, append=len(bwt))
+    found, start, positions = [], 0, np.empty(0, np.uint32)
+    for chunk in chunks:
+        if len(positions) < len(chunk):
+            positions, room = np.arange(len(chunk), dtype=np.uint32), np.empty(len(chunk), "u4")
+        keys = np.left_shift(chunk, POSITION_BITS, out=room[: len(chunk)], dtype=np.uint32)
+        keys |= positions[: len(chunk)]
+        own = _within(newest, start, len(chunk))
+        new_keys = keys[newest[own] - start]
+        by_key = np.argsort(new_keys)
+        keys.sort()
+        bounds = np.searchsorted(keys, np.arange(256, dtype=np.uint32) << POSITION_BITS)
+        counts = np.append(bounds[1:], len(chunk)) - bounds
         present = np.flatnonzero(counts)
-        is_newest = np.zeros(len(bwt), bool)
-        is_newest[newest[_within(newest, start, len(bwt))] - start] = True
-        is_newest = is_newest.take(by_symbol)
 
         # A new suffix also changes the prefix of its successor, which may open the next chunk.
-        is_affected = is_newest.copy()
-        is_affected[1:] |= is_newest[:-1]
-        is_affected[bounds[present]] = True
-        affected = np.flatnonzero(is_affected)
-        entries = by_symbol[affected]
-        symbols = bwt[entries]
+        new = np.searchsorted(keys, new_keys[by_key])
+        affected = np.sort(np.concatenate([new, new + 1, bounds[present]]).astype(np.int32))
+        affected = affected[run_starts(affected) & (affected < len(chunk))]
+        origins = np.full(len(affected), -1)
+        origins[np.searchsorted(affected, new)] = by_key + own.start
+        symbols = (keys[affected] >> POSITION_BITS).astype(np.uint8)
         opens = run_starts(symbols)
 
-        ended = np.append(lcp, lcp.dtype.type(np.iinfo(lcp.dtype).max))
-        shared = _range_minima(ended, np.where(opens, 0, by_symbol[affected - 1] + 1), entries + 1)
+        # The common prefix is an entry's higher part, so the least entry has the least of them.
+        since = np.where(opens, 0, _position(keys[affected - 1]) + 1)
+        ended = np.append(chunk, chunk.dtype.type(np.iinfo(chunk.dtype).max))
+        shared = _range_minima(ended, since, _position(keys[affected]) + 1) >> 8
         shared[opens] = np.minimum(shared[opens], least_since[present])
-        ranks = affected + (seen - bounds)[symbols]
-        found.append((symbols, ranks, shared + 1, is_newest[affected], entries + start))
+        found.append((symbols, affected + (seen - bounds)[symbols], shared + 1, origins))
 
-        after_last = by_symbol[(bounds + counts - 1)[present]] + 1
-        np.minimum(least_since, lcp.min(), out=least_since)
-        least_since[present] = _range_minima(ended, after_last, np.full(len(present), len(lcp)))
+        since = _position(keys[(bounds + counts - 1)[present]]) + 1
+        np.minimum(least_since, chunk.min() >> 8, out=least_since)
+        least_since[present] = _range_minima(ended, since, np.full(len(since), len(chunk))) >> 8
         seen += counts
-        start += len(bwt)
+        start += len(chunk)
 
-    symbols, *columns = map(np.concatenate, zip(*found))
+    symbols, ranks, lcps, origins = map(np.concatenate, zip(*found))
+    ranks += (np.cumsum(seen) - seen)[symbols]
     order = np.argsort(symbols, kind="stable")
-    ranks, lcps, is_new, entries = (column[order] for column in columns)
-    ranks += (np.cumsum(seen) - seen)[symbols[order]]
-    return np.searchsorted(newest, entries[is_new]), ranks[is_new], ranks, lcps
+    ranks, origins = ranks[order], origins[order]
+    new = np.flatnonzero(origins >= 0)
+    return origins[new], ranks[new], ranks, lcps[order]
+
+
+def _position(keys: np.ndarray) -> np.ndarray:
+    return (keys & (1 << POSITION_BITS) - 1).astype(np.intp)
 
 
 def _within(places: np.ndarray, start: int, size: int) -> slice:
