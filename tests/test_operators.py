@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from scorebook.operators import matching
 from scorebook.operators.components import connected_components, relabel_ends
 from scorebook.operators.matching import first_wins
 from scorebook.operators.neighbours import nearest_neighbours
@@ -47,6 +48,13 @@ def test_first_wins(spark, as_if_huge, pairs):
     assert_same_rows(first_wins(rows, "a", "b", "rank").select("a", "b", "rank"), kept)
 
 
+def test_uncontested_pairs_are_not_walked(spark, monkeypatch):
+    monkeypatch.setattr(matching, "_walk", lambda *_: iter(()))
+    pairs = [(0, 0, 0), (1, 1, 1), (1, 2, 2), (2, 3, 3), (3, 3, 4), (4, 4, 5)]
+    rows = spark.createDataFrame(pairs, "a INT, b INT, rank INT")
+    assert_same_rows(first_wins(rows, "a", "b", "rank"), [pairs[0], pairs[-1]])
+
+
 @few_examples
 @given(pair_lists)
 @example([(n, n + 1) for n in range(300)] + [(500, 500)] + [(600, 601 + n) for n in range(50)])
