@@ -13,12 +13,14 @@ splits it. So a string that repeats its neighbour costs one comparison in each c
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyarrow.fs import FileSystem
 
 from scorebook.llm.batches import ramps, run_starts
 from scorebook.operators.shipping import ship_with_tasks
@@ -66,6 +68,11 @@ class CollectionIndex:
             found.append((heads, np.full(len(heads), offset), runs))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The string and offset of each window of `firsts`, and a number that equal ones share."""
+        heads, offsets, runs = self.suffixes(size)
+        return self.firsts[heads], offsets, np.cumsum(self.lcp < size, dtype=np.int32)[runs]
+
 
 def build_index(
     strings: pa.BinaryArray, folder: str, chunk_entries: int = CHUNK_ENTRIES
@@ -74,11 +81,8 @@ def build_index(
     lengths = pc.binary_length(strings).to_numpy()
     columns, runs = _columns(strings, lengths), _Runs(lengths)
 
-    filesystem, parent = locate(folder)
-    workspace = f"{parent}/{uuid.uuid4().hex}"
-    filesystem.create_dir(workspace)
-    try:
-        file = _EntryFile(filesystem, workspace, len(columns) - 1, chunk_entries)
+    with workspace(folder) as (filesystem, path):
+        file = _EntryFile(filesystem, path, len(columns) - 1, chunk_entries)
         owners = ranks = lcp_ranks = lcps = forks = np.empty(0, np.int64)
         empties = 0
         for column, symbols in reversed(list(enumerate(columns))):
@@ -100,16 +104,30 @@ def build_index(
                 order, ranks, lcp_ranks, lcps = _extend_suffixes(chunks, places)
                 owners = owners[order]
         entries = np.concatenate(list(chunks))
-    finally:
-        filesystem.delete_dir(workspace)
     bwt, lcp, heads = entries.astype(np.uint8), entries >> 8, places[np.argsort(owners)]
     return CollectionIndex(bwt, lcp, forks, heads, runs.firsts, lengths[runs.firsts])
 
 
+@contextmanager
+def workspace(folder: str) -> Iterator[tuple[FileSystem, str]]:
+    """A new folder below `folder`, which is removed when the block ends."""
+    filesystem, parent = locate(folder)
+    path = f"{parent}/{uuid.uuid4().hex}"
+    filesystem.create_dir(path)
+    try:
+        yield filesystem, path
+    finally:
+        filesystem.delete_dir(path)
+
+
+def joined(strings: pa.BinaryArray) -> bytes:
+    whole = pa.ListArray.from_arrays([0, len(strings)], strings.cast(pa.binary()))
+    return pc.binary_join(whole, b"")[0].as_py()
+
+
 def _columns(strings: pa.BinaryArray, lengths: np.ndarray) -> np.ndarray:
     """Column j holds the byte before each suffix that starts at j, and anything past the end."""
-    whole = pa.ListArray.from_arrays([0, len(strings)], strings.cast(pa.binary()))
-    padded = b"\0" + pc.binary_join(whole, b"")[0].as_py() + bytes(lengths.max())
+    padded = b"\0" + joined(strings) + bytes(lengths.max())
     stretches = sliding_window_view(np.frombuffer(padded, np.uint8), lengths.max() + 1)
     columns = stretches[np.cumsum(lengths) - lengths].T.copy()
     columns[0] = 0

@@ -5,9 +5,9 @@ for each byte of the longest text. So texts are cut into short passages, and all
 window are brought together by their anchor (see `passages`). Then:
 
 1. A passage that is alone with its anchor has nothing to be compared with, and stays as it is.
-2. Tasks index all other passages, those of some anchors at a time (see `bwt`). Neighbouring
-   suffixes with a common prefix of a whole window are its occurrences, and all but the earliest are
-   repeats.
+2. Tasks index all other passages, those of some anchors at a time (see `bwt`, and `bwt_lanes` for
+   anchors with few different ones). Neighbouring suffixes with a common prefix of a whole window
+   are its occurrences, and all but the earliest are repeats.
 3. An anchor with too many passages is dealt over several tasks. What each of them leaves standing
    is cut again with a longer anchor, and takes the same steps.
 
@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from scorebook.functions.values import let, or_blank, or_empty
 from scorebook.llm.batches import portions, run_starts, values, whole_groups
 from scorebook.llm.bwt import CollectionIndex, build_index
+from scorebook.llm.bwt_lanes import LaneIndex, build_lanes, fits_lane
 from scorebook.llm.corpus import DOCUMENT, document_key
 from scorebook.llm.passages import MIN_SEED_BYTES, cut_passages
 from scorebook.operators.scratch import (
@@ -206,10 +207,8 @@ def _with_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _search_suffix_arrays(
     window: int, passages_per_index: int, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for passages in whole_groups(batches, ["meeting"], passages_per_index):
-        # Next to each other, passages that prove equal take the least room in the index.
-        passages = passages.sort_by([(name, "ascending") for name in ("fingerprint", *PLACE)])
-        index = build_index(passages["bytes"], folder)
+    meetings = whole_groups(batches, ["meeting"], passages_per_index)
+    for passages, index in _indexed(meetings, window, folder):
         rows, shifts, lengths = _repeats(index, passages, window)
         repeats = {name: passages[name].to_numpy()[rows] for name in PLACE}
         repeats |= {"start": repeats["start"] + shifts, "length": lengths}
@@ -221,15 +220,36 @@ def _search_suffix_arrays(
         yield standing.select(FINDING.names).cast(FINDING)
 
 
-def _repeats(index: CollectionIndex, passages: pa.RecordBatch, window: int) -> np.ndarray:
+def _indexed(
+    meetings: Iterator[pa.RecordBatch], window: int, folder: str
+) -> Iterator[tuple[pa.RecordBatch, CollectionIndex | LaneIndex]]:
+    """Every passage in one index: small meetings in a lane each, and the others together."""
+    for passages in meetings:
+        # Next to each other, passages that prove equal take the least room in an index.
+        passages = _sorted(passages, "meeting", "fingerprint", *PLACE)
+        is_small = fits_lane(passages["bytes"], passages["meeting"].to_numpy())
+        # In one index, the meetings of a crowded anchor also thin each other out.
+        is_small &= ~passages["is_crowded"].to_numpy(zero_copy_only=False)
+        if len(small := passages.filter(is_small)):
+            yield small, build_lanes(small["bytes"], small["meeting"].to_numpy(), folder, window)
+        if len(large := _sorted(passages.filter(~is_small), "fingerprint", *PLACE)):
+            yield large, build_index(large["bytes"], folder)
+
+
+def _sorted(passages: pa.RecordBatch, *names: str) -> pa.RecordBatch:
+    return passages.sort_by([(name, "ascending") for name in names])
+
+
+def _repeats(
+    index: CollectionIndex | LaneIndex, passages: pa.RecordBatch, window: int
+) -> np.ndarray:
     """The rows, offsets and lengths of the stretches whose every window also occurs earlier."""
     by_place = np.lexsort([passages[name].to_numpy() for name in reversed(PLACE)])
-    heads, offsets, runs = index.suffixes(window)
+    rows, offsets, contents = index.windows(window)
     # Passages hold disjoint runs of fewer windows than this, so these numbers rise with place.
     stride = window + 1
-    places = np.argsort(by_place)[index.firsts[heads]] * stride + offsets
+    places = np.argsort(by_place)[rows] * stride + offsets
 
-    contents = np.cumsum(index.lcp < window, dtype=np.int32)[runs]
     earliest = np.full(contents.max() + 1, places.max())
     np.minimum.at(earliest, contents, places)
     later = np.sort(places[places != earliest[contents]])

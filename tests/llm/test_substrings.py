@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from scorebook.llm import jobs, substrings
 from scorebook.llm.bwt import build_index
+from scorebook.llm.bwt_lanes import LONGEST_STRING, MOST_RUNS, build_lanes, fits_lane
 from scorebook.llm.passages import cut_passages
 from scorebook.llm.substrings import remove_repeated_strings
 from tests.llm.support import documents_of, prose
@@ -60,6 +61,42 @@ def test_the_index_is_that_of_the_sorted_suffixes(tmp_path_factory, strings, chu
     assert not os.listdir(folder)
 
 
+@settings(max_examples=60, deadline=None, derandomize=True, database=None)
+@given(
+    groups=st.lists(st.lists(few_letters(), min_size=1, max_size=3), min_size=1, max_size=6),
+    block=st.sampled_from([1, 200, 9999]),
+    size=st.integers(1, 5),
+)
+@example(groups=[[b"a" * LONGEST_STRING] * 2, [b"ab" * 127, b"", b"ab" * 127]], block=999, size=150)
+def test_each_lane_is_the_index_of_its_collection(tmp_path_factory, groups, block, size):
+    folder = tmp_path_factory.mktemp("lanes")
+    owners, strings = zip(*((n, string) for n, group in enumerate(groups) for string in group))
+    index = build_lanes(pa.array(strings), np.array(owners), str(folder), block_entries=block)
+    for each in index.blocks:
+        for lane, padded in enumerate(each.columns[::-1].T):
+            cuts = [(n, at) for n in range(len(padded)) for at in range(padded.shape[1])]
+            entries = sorted((bytes(padded[n, at + 1 :]), n, padded[n, at]) for n, at in cuts)
+            neighbours = pairwise([b"", *(suffix for suffix, *_ in entries)])
+            assert list(each.bwt[:, lane]) == [symbol for *_, symbol in entries]
+            assert list(each.lcp[:, lane]) == [len(os.path.commonprefix(p)) for p in neighbours]
+
+    found = sorted(zip(*index.windows(size)))
+    members = list(zip(owners, strings))
+    assert [members[n] for n in index.firsts] == [member for member, _ in groupby(members)]
+    places = [(n, at) for n in index.firsts for at in range(len(strings[n]) - size + 1)]
+    assert [window[:2] for window in found] == places
+    named = {((owners[n], strings[n][at : at + size]), content) for n, at, content in found}
+    assert len(named) == len(dict(named)) == len({content for _, content in named})
+    assert not os.listdir(folder)
+
+
+def test_large_collections_and_long_strings_fit_no_lane():
+    different = [bytes([n]) for n in range(MOST_RUNS + 1)]
+    strings = [b"a", b"a", b"a", b"b", b"b", bytes(LONGEST_STRING + 1), *different]
+    fits = fits_lane(pa.array(strings), np.array([7, 7, 7, 7, 3, 3, *[5] * len(different)]))
+    assert np.flatnonzero(fits).tolist() == [0, 1, 2, 3]
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(few_letters(6), min_size=1, max_size=5), st.integers(1, 6))
 def test_every_window_is_in_one_passage_and_decides_its_anchor(texts, anchor_bytes):
