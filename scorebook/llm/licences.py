@@ -6,6 +6,8 @@ the terms: a copy with one condition added or changed has another digest.
 """
 
 import json
+import operator
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,12 +36,15 @@ COPYRIGHT_STATEMENT = (
     rf"(?m)(?:{COPYRIGHT_SIGN}|{COPYRIGHT_HEADING}).*?(?={OPENINGS}|{SENTENCE_END}|$)"
     r"(?:[^\p{L}\p{N}]*+all\s+rights\s+reserved)?"
 )
+# Every statement has one of these.
+COPYRIGHT_CUES = ("copyright", "(c)", "©")
 # The number or letter of an item in a list, which one copy has and another replaces by a bullet. It
 # is known by the end of a clause before it, since the start of a line depends on the wrapping.
 LIST_MARK = r"((?:\A|[.:;])[^\p{L}\p{N}&.:;]*+)(?<![^\s(])(?:[0-9]{1,2}|[a-z])[.)](?=\s)"
 WORD = r"[\p{L}\p{N}]+|[&©]"
 
 # Stretches of canonical text that vary between copies: the words before, the stretch, those after.
+# The letters that a pattern opens with must be in each of its matches.
 VARIABLE_PARTS = [
     # Who holds the copyright, in the BSD and ISC licences.
     ("neitherthenameof", ".{1,120}?", "northenamesof"),
@@ -128,7 +133,7 @@ def canonical_lines(text: Column) -> Column:
 
     # This one word has too many derivatives to list, such as "sublicenced" and "licencees".
     lower = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    terms = F.regexp_replace(lower, COPYRIGHT_STATEMENT, "")
+    terms = _replaced(lower, COPYRIGHT_STATEMENT, "", *COPYRIGHT_CUES)
     return F.transform(F.split(F.regexp_replace(terms, LIST_MARK, "$1"), "\n"), canonical)
 
 
@@ -136,7 +141,8 @@ def canonical_text(lines: Column) -> Column:
     """Canonical lines as one text, without its `VARIABLE_PARTS`."""
 
     def masked(text: Column, part: tuple[str, str, str]) -> Column:
-        return F.regexp_replace(text, "({}){}(?={})".format(*part), "$1")
+        pattern = "({}){}(?={})".format(*part)
+        return _replaced(text, pattern, "$1", re.search("[a-z]+", pattern)[0])
 
     return reduce(masked, VARIABLE_PARTS, F.array_join(lines, ""))
 
@@ -167,6 +173,16 @@ def scan_licences(documents: DataFrame, known: DataFrame | None = None) -> DataF
     )
 
 
+def _replaced(text: Column, pattern: str, replacement: str, *cues: str) -> Column:
+    """Replace a pattern whose every match holds one of `cues`, which are far quicker to find."""
+
+    def if_cued(text: Column) -> Column:
+        has_cue = reduce(operator.or_, map(text.contains, cues))
+        return F.when(has_cue, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+    return let(text, if_cued)
+
+
 def _digests(lines: Column) -> Column:
     """The `digest` of the entire text and of each paragraph and line, all with `text_digest`."""
     paragraphs = F.split(F.array_join(lines, "\n"), "\n\n")
