@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize
 from scorebook.streaming.live import BALL_KEY, flat_messages
-from scorebook.streaming.sink import KeyedTable, commit_each_batch, compact_if_due, matching
+from scorebook.streaming.sink import KeyedTable, commit_first_arrivals, compact_if_due, matching
 from scorebook.warehouse.store import Draft, TableStore
 
 PAIRS = KeyedTable("correction_pairs", ("correction_id",))
@@ -40,7 +40,7 @@ def track_corrections(
         related = materialize(related.join(corrected, list(BALL_KEY), "left_semi"))
         PAIRS.upsert(draft, _pair_up(related, within_minutes * 60 * MICROS_PER_SECOND))
 
-    return commit_each_batch(messages.dropDuplicates(["message_id"]), store, apply)
+    return commit_first_arrivals(messages, "message_id", store, apply)
 
 
 def _pair_up(messages: DataFrame, reach: int) -> DataFrame:

@@ -12,7 +12,7 @@ from scorebook.ingest.staging import attach, stage_files
 from scorebook.ingest.unnest import listed_innings, scored_balls
 from scorebook.reports.teams import with_win_percentage
 from scorebook.sources.documents import is_readable, is_rejected
-from scorebook.streaming.sink import KeyedTable, commit_each_batch
+from scorebook.streaming.sink import KeyedTable, commit_each_batch, commit_first_arrivals
 from scorebook.warehouse.store import Draft, TableStore, Version
 
 EDITIONS = KeyedTable("current_editions", ("path",))
@@ -38,7 +38,7 @@ def ingest_matches(files: DataFrame, store: TableStore, players: DataFrame) -> D
             rejected_files=staged.where(is_rejected()).select(*files.columns, "status"),
         )
 
-    return commit_each_batch(files.dropDuplicates(["file_id"]), store, apply)
+    return commit_first_arrivals(files, "file_id", store, apply)
 
 
 def ingested_innings(version: Version) -> DataFrame:

@@ -15,6 +15,7 @@ from scorebook.warehouse.store import Draft, TableStore, Version
 LAST_BATCH = "last_batch"
 VERSION = "_version"
 DELETED = "_deleted"
+ARRIVED = "arrived_ids"
 
 # After this many batches, a table is rewritten in key order and without its superseded rows.
 MAX_CHANGE_SETS = 64
@@ -43,6 +44,28 @@ def commit_each_batch(
     return writer.option("checkpointLocation", f"{store.folder}/_progress")
 
 
+def commit_first_arrivals(
+    stream: DataFrame, key: str, store: TableStore, apply: Callable[[Draft, DataFrame], None]
+) -> DataStreamWriter:
+    """Like `commit_each_batch`, but `apply` only ever sees one of the copies that share a `key`.
+
+    A stream's own `dropDuplicates` sends all copies to one task, and without a watermark holds
+    every key in its state for good. Here copies are reduced before the shuffle, and the keys go to
+    the table `ARRIVED` in the same commit. A batch reads only the files near its own keys.
+    """
+
+    def apply_to_new(draft: Draft, batch: DataFrame) -> None:
+        compact_if_due(draft, ARRIVED, [key])
+        keys = batch.select(key).distinct()
+        if ARRIVED in draft.names:
+            keys = keys.join(matching(draft.read(ARRIVED), batch.select(key)), key, "left_anti")
+        new_keys = draft.append(**{ARRIVED: keys})[ARRIVED]
+        new_rows = batch.dropDuplicates([key]).join(new_keys, key, "left_semi")
+        apply(draft, new_rows.select(batch.columns))
+
+    return commit_each_batch(stream, store, apply_to_new)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which new rows for a key replace all its earlier rows.

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scorebook.functions.values import named
+from scorebook.functions.values import named, sums
 from scorebook.operators.scratch import materialize
 from scorebook.streaming.live import flat_messages
-from scorebook.streaming.sink import KeyedTable, commit_each_batch
+from scorebook.streaming.sink import KeyedTable, commit_first_arrivals
 from scorebook.warehouse.store import Draft, TableStore
 
 WINDOWS = KeyedTable("scoring_windows", ("match_ref", "window_start"))
@@ -35,9 +35,17 @@ def track_scoring_windows(
         "wickets": F.sum(F.when(late, 0).otherwise(F.col("wicket"))),
         "late_reports": F.count_if(late),
     }
-    windows = _first_reports(feed).groupBy("match_ref", window).agg(*named(totals))
-    windows = windows.select("match_ref", F.col("window.start").alias("window_start"), *totals)
-    return commit_each_batch(windows, store, WINDOWS.upsert)
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        added = batch.groupBy("match_ref", window).agg(*named(totals))
+        added = added.select("match_ref", F.col("window.start").alias("window_start"), *totals)
+        if WINDOWS.name in draft.names:
+            added = materialize(added)
+            terms = added.unionByName(WINDOWS.read(draft, added.select(*WINDOWS.key)))
+            added = terms.groupBy(*WINDOWS.key).agg(*sums(*totals))
+        WINDOWS.upsert(draft, added)
+
+    return commit_first_arrivals(_first_reports(feed), "message_id", store, apply)
 
 
 def track_play_sessions(
@@ -65,16 +73,13 @@ def track_play_sessions(
             spans = SESSIONS.read(draft, spans.select("match_ref")).unionByName(spans)
         SESSIONS.upsert(draft, _merge_spans(spans, break_minutes))
 
-    return commit_each_batch(_first_reports(feed), store, apply)
+    return commit_first_arrivals(_first_reports(feed), "message_id", store, apply)
 
 
 def _first_reports(feed: DataFrame) -> DataFrame:
     timed = (F.col("revision") == 0) & ~F.col("withdrawn") & F.col("bowled_at").isNotNull()
     reports = flat_messages(feed.where(timed))
-    reports = reports.select(
-        "message_id", "match_ref", "bowled_at", "sent_at", "runs_total", "wicket"
-    )
-    return reports.dropDuplicates(["message_id"])
+    return reports.select("message_id", "match_ref", "bowled_at", "sent_at", "runs_total", "wicket")
 
 
 def _merge_spans(spans: DataFrame, break_minutes: int) -> DataFrame:

@@ -138,6 +138,29 @@ def test_kept_messages_are_compacted(spark, awkward_dir, store, monkeypatch):
     assert len(store.latest().parts("messages")) == 2
 
 
+def test_copies_are_reduced_before_the_shuffle_and_applied_once(
+    spark, store, as_if_huge, monkeypatch
+):
+    monkeypatch.setattr(sink, "MAX_CHANGE_SETS", 2)
+    # A third of the rows are copies of one, and the others come again in a later batch.
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 3_000).alias("key")
+    rows = spark.range(9_000).select(F.col("id").alias("arrival"), key)
+    plans = []
+
+    def apply(draft, batch):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        draft.append(applied=batch.select("key"))
+
+    def job(stream, store):
+        return sink.commit_first_arrivals(stream, "key", store, apply)
+
+    version = replay(rows, "arrival", job, store, batches=4)
+    assert_same_rows(version.read("applied"), [(-1,), *((n,) for n in range(3_000) if n % 3)])
+    assert len(plans) == 4 and all("partial_first" in plan for plan in plans)
+    assert len(version.parts(sink.ARRIVED)) == 2
+    assert not Path(store.folder, "_progress", "state").exists()
+
+
 def test_a_late_key_does_not_widen_the_scan(spark, store):
     rows = store.publish(t=spark.range(10_000)).read("t")
     found = sink.matching(rows, spark.createDataFrame([(5,), (9_990,), (9_999,)], ["id"]))
