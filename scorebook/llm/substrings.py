@@ -21,7 +21,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,6 +31,7 @@ from scorebook.llm.bwt import CollectionIndex, build_index
 from scorebook.llm.bwt_lanes import LaneIndex, build_lanes, fits_lane
 from scorebook.llm.corpus import DOCUMENT, document_key
 from scorebook.llm.passages import MIN_SEED_BYTES, cut_passages
+from scorebook.llm.rivals import PARCEL, PASSAGE, PASSAGES_AT_ONCE, pack, with_rivals
 from scorebook.operators.scratch import (
     freeing_shuffles,
     materialize,
@@ -48,22 +49,12 @@ ship_with_tasks(__name__)
 WINDOW_BYTES = 100
 PASSAGES_PER_ANCHOR = 2_048
 PASSAGES_PER_INDEX = 65_536
-PASSAGES_AT_ONCE = 1 << 18
 BYTES_AT_ONCE = 1 << 16
+TEXT_BYTES_PER_BIN = 1 << 21
 
 PLACE = {"doc_key": pa.int64(), "edition": pa.int32(), "start": pa.int32()}
 # A stretch without `bytes` is a repeat. One with them has yet to meet the rest of its anchor.
 FINDING = pa.schema({**PLACE, "length": pa.int32(), "bytes": pa.binary()})
-# A passage lies at an `offset` in a `piece`, which is a whole text or a passage that is cut again.
-PASSAGE = pa.schema(
-    {
-        "piece": pa.int64(),
-        "offset": pa.int32(),
-        "length": pa.int32(),
-        "anchor": pa.int64(),
-        "has_rival": pa.bool_(),
-    }
-)
 CLEANED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -101,17 +92,17 @@ def remove_repeated_strings(
     anchor_bytes, repeats = min(window // 2 + MIN_SEED_BYTES, window), []
 
     with freeing_shuffles(spark):
-        rows = materialize_sharded(documents.select(*document_key(), "doc_id", *whole), "piece")
+        rows, size = _as_pieces(documents.select(*document_key(), "doc_id", *whole))
         firsts = materialize(rows.groupBy(DOCUMENT).agg(F.min("piece").alias("piece")))
         pieces = texts = join_in_place(rows, firsts.select("piece"), "piece", "left_semi")
         while True:
-            waves, has_crowds = _passages(pieces, window, anchor_bytes, passages_per_anchor)
+            waves, has_crowds = _passages(pieces, size, window, anchor_bytes, passages_per_anchor)
             searched = (wave.mapInArrow(search, from_arrow_schema(FINDING)) for wave in waves)
             found = reduce(DataFrame.union, map(materialize, searched))
             repeats.append(found.where(F.isnull("bytes")))
             if not has_crowds:
                 break
-            pieces = materialize_sharded(found.dropna().drop("length"), "piece")
+            pieces, size = _as_pieces(found.where(F.isnotnull("bytes")).drop("length"))
             if anchor_bytes == window:
                 # No anchor is longer, so windows whose hashes collide must be allowed to meet.
                 passages_per_anchor *= 2
@@ -125,25 +116,31 @@ def remove_repeated_strings(
     return marked.toDF("doc_id", "bytes", "repeats").mapInArrow(_cut, from_arrow_schema(CLEANED))
 
 
+def _as_pieces(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The written rows, each with a new key `piece`, and how many `bytes` they have in all."""
+    size = Observation()
+    pieces = materialize_sharded(rows.observe(size, F.sum(F.length("bytes")).alias("sum")), "piece")
+    return pieces, size.get["sum"] or 0
+
+
 def _passages(
-    pieces: DataFrame, window: int, anchor_bytes: int, per_anchor: int
+    pieces: DataFrame, text_bytes: int, window: int, anchor_bytes: int, per_anchor: int
 ) -> tuple[list[DataFrame], bool]:
     """The passages that share an anchor, by `meeting`, and whether an anchor needs several.
 
     Passages overlap, so those of a text full of repeats have several times its bytes. They come in
     as many waves as keep one wave's shuffle below the size of the text.
     """
-    cut = pieces.select("piece", "bytes").mapInArrow(
-        partial(_cut_into_passages, window, anchor_bytes), from_arrow_schema(PASSAGE)
+    width = shuffle_width(pieces.sparkSession)
+    # The low bits of an anchor's hash are its weakest, and an odd divisor takes in all of them.
+    bins = max(text_bytes // TEXT_BYTES_PER_BIN, 16 * width) | 1
+    parcels = pieces.select("piece", "bytes").mapInArrow(
+        partial(_cut_into_parcels, window, anchor_bytes, bins), from_arrow_schema(PARCEL)
     )
-    # A passage that already has a rival need not go to its anchor's task, so none of those is hot.
-    route = F.when(F.col("has_rival"), F.col("piece")).otherwise(F.col("anchor"))
-    marked = cut.repartition(route).sortWithinPartitions("anchor")
+    parcels = parcels.repartition("bin").sortWithinPartitions("bin")
     sifted, sizes = materialize_measured(
-        marked.mapInArrow(_with_rivals, from_arrow_schema(PASSAGE)).drop("has_rival"),
-        passages=F.sum("length"),
+        parcels.mapInArrow(with_rivals, from_arrow_schema(PASSAGE)), passages=F.sum("length")
     )
-    text_bytes = pieces.agg(F.sum(F.length("bytes"))).first()[0]
     waves = math.ceil(sizes["passages"] / text_bytes) if sizes["passages"] else 1
 
     crowds = sifted.groupBy("anchor").count().where(F.col("count") > per_anchor)
@@ -172,8 +169,8 @@ def _spelled_out(passages: DataFrame, pieces: DataFrame) -> DataFrame:
     return moved.sortWithinPartitions("meeting").withColumn("fingerprint", F.xxhash64("bytes"))
 
 
-def _cut_into_passages(
-    window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]
+def _cut_into_parcels(
+    window: int, anchor_bytes: int, bins: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def cut(some: list[tuple]) -> np.ndarray:
         pieces, offsets, texts = zip(*some)
@@ -189,19 +186,7 @@ def _cut_into_passages(
     )
     cuts = map(cut, portions(parts, BYTES_AT_ONCE, lambda part: len(part[2])))
     for some in portions(cuts, PASSAGES_AT_ONCE):
-        *places, anchors = np.concatenate(some).T
-        order, has_rival = np.argsort(anchors), np.zeros(len(anchors), bool)
-        # Two of an anchor stay unmarked, to find each other and any from elsewhere in its task.
-        has_rival[order[2:]] = anchors[order[2:]] == anchors[order[:-2]]
-        yield pa.record_batch([*places, anchors, has_rival], schema=PASSAGE)
-
-
-def _with_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        # The anchors at both ends of a batch may have further passages beyond it.
-        opens = np.append(run_starts(batch["anchor"].to_numpy()), False)
-        opens[0] = False
-        yield batch.filter(pc.or_(batch["has_rival"], ~(opens[:-1] & opens[1:])))
+        yield pack(np.concatenate(some), bins)
 
 
 def _search_suffix_arrays(
