@@ -92,17 +92,19 @@ def remove_repeated_strings(
     anchor_bytes, repeats = min(window // 2 + MIN_SEED_BYTES, window), []
 
     with freeing_shuffles(spark):
-        rows, size = _as_pieces(documents.select(*document_key(), "doc_id", *whole))
+        rows, corpus_bytes = _as_pieces(documents.select(*document_key(), "doc_id", *whole))
         firsts = materialize(rows.groupBy(DOCUMENT).agg(F.min("piece").alias("piece")))
         pieces = texts = join_in_place(rows, firsts.select("piece"), "piece", "left_semi")
         while True:
-            waves, has_crowds = _passages(pieces, size, window, anchor_bytes, passages_per_anchor)
+            waves, has_crowds = _passages(
+                pieces, corpus_bytes, window, anchor_bytes, passages_per_anchor
+            )
             searched = (wave.mapInArrow(search, from_arrow_schema(FINDING)) for wave in waves)
             found = reduce(DataFrame.union, map(materialize, searched))
             repeats.append(found.where(F.isnull("bytes")))
             if not has_crowds:
                 break
-            pieces, size = _as_pieces(found.where(F.isnotnull("bytes")).drop("length"))
+            pieces, _ = _as_pieces(found.where(F.isnotnull("bytes")).drop("length"))
             if anchor_bytes == window:
                 # No anchor is longer, so windows whose hashes collide must be allowed to meet.
                 passages_per_anchor *= 2
@@ -124,16 +126,17 @@ def _as_pieces(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _passages(
-    pieces: DataFrame, text_bytes: int, window: int, anchor_bytes: int, per_anchor: int
+    pieces: DataFrame, corpus_bytes: int, window: int, anchor_bytes: int, per_anchor: int
 ) -> tuple[list[DataFrame], bool]:
     """The passages that share an anchor, by `meeting`, and whether an anchor needs several.
 
     Passages overlap, so those of a text full of repeats have several times its bytes. They come in
-    as many waves as keep one wave's shuffle below the size of the text.
+    as many waves as keep one wave's shuffle below the size of the corpus. Pieces that are cut again
+    get the same allowance: a wave takes several stages, however few its passages are.
     """
     width = shuffle_width(pieces.sparkSession)
     # The low bits of an anchor's hash are its weakest, and an odd divisor takes in all of them.
-    bins = max(text_bytes // TEXT_BYTES_PER_BIN, 16 * width) | 1
+    bins = max(corpus_bytes // TEXT_BYTES_PER_BIN, 16 * width) | 1
     parcels = pieces.select("piece", "bytes").mapInArrow(
         partial(_cut_into_parcels, window, anchor_bytes, bins), from_arrow_schema(PARCEL)
     )
@@ -141,7 +144,7 @@ def _passages(
     sifted, sizes = materialize_measured(
         parcels.mapInArrow(with_rivals, from_arrow_schema(PASSAGE)), passages=F.sum("length")
     )
-    waves = math.ceil(sizes["passages"] / text_bytes) if sizes["passages"] else 1
+    waves = math.ceil(sizes["passages"] / corpus_bytes) if sizes["passages"] else 1
 
     crowds = sifted.groupBy("anchor").count().where(F.col("count") > per_anchor)
     crowds, count = materialize_counted(crowds)

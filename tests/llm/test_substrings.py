@@ -159,3 +159,20 @@ def test_the_job(spark, small_dir):
         for doc_id, size, removed, kept in cleaned(rows, 100)
     ]
     assert_same_rows(jobs.repeated_strings(spark, small_dir), expected)
+
+
+def test_what_is_left_of_a_crowd_takes_one_wave(spark, monkeypatch):
+    passages, wave_counts = substrings._passages, []
+
+    def watched(*arguments):
+        waves, has_crowds = passages(*arguments)
+        wave_counts.append(len(waves))
+        assert len(waves) == 1
+        return waves, has_crowds
+
+    monkeypatch.setattr(substrings, "_passages", watched)
+    rng = random.Random(0)
+    rows = list(enumerate([rng.randbytes(100).hex()] * 60 + [rng.randbytes(60_000).hex()]))
+    found = remove_repeated_strings(documents_of(spark, rows), passages_per_anchor=20)
+    assert_same_rows(found, list(cleaned(rows, 100)))
+    assert len(wave_counts) > 1
