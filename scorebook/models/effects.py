@@ -7,7 +7,7 @@ from scorebook.functions.scoring import has_both_players, strike_rate
 from scorebook.functions.values import sums
 from scorebook.models.training import HELD_OUT_FROM, dated_matches
 from scorebook.operators.components import both_directions
-from scorebook.operators.linear import solve_symmetric
+from scorebook.operators.linear import solve_two_sided
 from scorebook.operators.scratch import materialize, materialize_measured
 from scorebook.operators.skew import salted_join
 from scorebook.reports.batting import batting_totals
@@ -56,8 +56,9 @@ def fit_effects(
         (F.col("runs") - F.col("balls") * mean).alias("target"),
     )
     couplings = meetings.select("src", "dst", F.col("balls").alias("coupling"))
+    effects = solve_two_sided(equations, couplings, tolerance, F.col("id").startswith("batter:"))
     role_and_player = F.split("id", ":", 2)
-    return totals.join(solve_symmetric(equations, couplings, tolerance), "id").select(
+    return totals.join(effects, "id").select(
         role_and_player[1].alias("player_id"),
         role_and_player[0].alias("role"),
         "balls",

@@ -1,10 +1,14 @@
 """Solving a large sparse system of linear equations that is held in two tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.scratch import checkpoint_measured
-from scorebook.operators.skew import SaltedRows
+from scorebook.functions.values import sums
+from scorebook.operators.neighbourhoods import PlacedArcs, placed_arcs
+from scorebook.operators.scratch import checkpoint_measured, materialize
 
 MAX_ITERATIONS = 1_000
 
@@ -16,9 +20,49 @@ def solve_symmetric(equations: DataFrame, couplings: DataFrame, tolerance: float
     entry in both directions. Each diagonal must outweigh the couplings of its equation. The
     solution is returned once no equation is off by more than `tolerance` times its diagonal.
 
-    This is the conjugate gradient method in the form of Chronopoulos and Gear (1989), whose inner
-    products can all be measured while an iteration is checkpointed. Its preconditioner is two
-    Jacobi steps, which halves the number of checkpoints. The couplings are shuffled only once.
+    Conjugate gradients are preconditioned by two Jacobi steps, which halves the number of
+    checkpoints. The couplings stay in place, so an iteration shuffles only a few rows per unknown
+    (see `neighbourhoods`).
+    """
+    diagonal = equations.selectExpr("id", "id", "double(diagonal)")
+    with placed_arcs(couplings.select("src", "dst", "coupling").union(diagonal)) as matrix:
+        return _conjugate_gradients(equations, partial(_with_guess, matrix=matrix), tolerance)
+
+
+def solve_two_sided(
+    equations: DataFrame, couplings: DataFrame, tolerance: float, is_eliminated: Column
+) -> DataFrame:
+    """Like `solve_symmetric`, at half the cost, if each coupling joins two sides of the unknowns.
+
+    The side whose equations meet `is_eliminated`, best the larger, follows from the other. So only
+    the other is iterated on (the Schur complement).
+    """
+    kept, eliminated = equations.where(~is_eliminated), equations.where(is_eliminated)
+
+    def given(side: DataFrame, known: DataFrame, value: str) -> DataFrame:
+        """The equations of one side, less what the `value` of the other contributes."""
+        terms = matrix.join(known.selectExpr("id AS src", f"{value} AS value"))
+        return _added_up(side, terms.selectExpr("dst AS id", "-coupling * value AS target"))
+
+    def with_guess(state: DataFrame) -> DataFrame:
+        own = state.selectExpr("*", "residual / diagonal AS guess", "residual AS guess_image")
+        answers = given(eliminated.select("id", "diagonal"), own, "guess")
+        terms = matrix.join(answers.selectExpr("id AS src", "target / diagonal AS value"))
+        return _added_up(own, terms.selectExpr("dst AS id", "coupling * value AS guess_image"))
+
+    with placed_arcs(couplings) as matrix:
+        reduced = given(kept, eliminated, "target / diagonal")
+        solved = _conjugate_gradients(reduced, with_guess, tolerance)
+        others = given(eliminated, solved, "x").selectExpr("id", "target / diagonal AS x")
+        return materialize(solved.union(others))
+
+
+def _conjugate_gradients(
+    equations: DataFrame, with_guess: Callable[[DataFrame], DataFrame], tolerance: float
+) -> DataFrame:
+    """The method in the form of Chronopoulos and Gear (1989).
+
+    Its inner products can all be measured while an iteration is checkpointed.
     """
     state = equations.selectExpr(
         "id",
@@ -35,37 +79,36 @@ def solve_symmetric(equations: DataFrame, couplings: DataFrame, tolerance: float
     }
     step = energy = None
 
-    entries = couplings.select("src", "dst", "coupling").union(state.select("id", "id", "diagonal"))
-    with SaltedRows(entries, "src", spread_by="dst").pinned() as matrix:
-        for _ in range(MAX_ITERATIONS):
-            # `guess` estimates what x still lacks.
-            state = _with_image(state, matrix, "residual / diagonal").selectExpr(
-                *state.columns, "(2 * residual - image) / diagonal AS guess"
-            )
-            state = _with_image(state, matrix, "guess").withColumnRenamed("image", "guess_image")
-            state, measured = checkpoint_measured(state, **measures)
-            if measured["error"] <= tolerance:
-                return state.select("id", "x")
-
-            carried, curvature = 0.0, measured["curvature"]
-            if step is not None:
-                carried = measured["energy"] / energy
-                curvature -= carried * measured["energy"] / step
-            energy = measured["energy"]
-            step = energy / curvature
-            state = _advance(state, carried, step)
+    for _ in range(MAX_ITERATIONS):
+        state, measured = checkpoint_measured(with_guess(state), **measures)
+        if measured["error"] <= tolerance:
+            return state.select("id", "x")
+
+        carried, curvature = 0.0, measured["curvature"]
+        if step is not None:
+            carried = measured["energy"] / energy
+            curvature -= carried * measured["energy"] / step
+        energy = measured["energy"]
+        step = energy / curvature
+        state = _advance(state, carried, step)
     raise ArithmeticError(f"no solution within {tolerance} after {MAX_ITERATIONS} iterations")
 
 
-def _with_image(state: DataFrame, matrix: SaltedRows, vector: str) -> DataFrame:
-    """Add `image`, the matrix times the expression `vector`.
+def _with_guess(state: DataFrame, matrix: PlacedArcs) -> DataFrame:
+    """Add `guess`, which estimates what x still lacks, and `guess_image`, the matrix times that."""
+    first = matrix.join(state.selectExpr("id AS src", "residual / diagonal AS value"))
+    second = "sum(if(src = dst, coupling, -coupling) * value) / sum(if(src = dst, coupling, 0))"
+    guesses = first.groupBy("dst").agg(F.expr(second)).toDF("src", "value")
+    terms = matrix.join(guesses).selectExpr(
+        "dst AS id", "if(src = dst, value, 0) AS guess", "coupling * value AS guess_image"
+    )
+    return _added_up(state, terms)
+
 
-    The other columns travel along the diagonal entries, which spares a second join.
-    """
-    carried = state.columns[1:]
-    sent = state.selectExpr("id AS src", f"{vector} AS value", *carried).hint("shuffle_hash")
-    sums = [*(f"sum(if(src = dst, {name}, 0))" for name in carried), "sum(coupling * value)"]
-    return matrix.join(sent).groupBy("dst").agg(*map(F.expr, sums)).toDF("id", *carried, "image")
+def _added_up(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add `terms` to the `rows` with their `id`. Summing both tables at once spares a join."""
+    both = rows.unionByName(terms, allowMissingColumns=True)
+    return both.groupBy("id").agg(*sums(*both.drop("id").columns))
 
 
 def _advance(state: DataFrame, carried: float, step: float) -> DataFrame:

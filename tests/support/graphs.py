@@ -40,3 +40,12 @@ def modularity(neighbours: dict, group_of: dict) -> float:
             inner += weight * (group_of[vertex] == group_of[other])
     total = sum(volumes.values())
     return inner / total - sum((volume / total) ** 2 for volume in volumes.values())
+
+
+def league_balls(spark, players: int):
+    """Balls of leagues in which each of 15 batters faces each of 15 bowlers once."""
+    return spark.range(players * 15 // 2).selectExpr(
+        "concat('a', id DIV 15) AS batter_id",
+        "concat('b', id DIV 225, '-', id % 15) AS bowler_id",
+        "pmod(hash(id), 7) AS runs_batter",
+    )

@@ -6,9 +6,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from scorebook.models.effects import adjusted_rates
 from scorebook.models.styles import SHARES, style_clusters
+from scorebook.operators.skew import TASK_ROWS_SETTING
 from scorebook.plans import models
 from scorebook.schemas import STORED_TABLES
+from tests.support.costs import last_shuffles, stage_costs
+from tests.support.graphs import league_balls
 from tests.support.invented import ball_row
 from tests.support.tables import (
     assert_same_rows,
@@ -333,3 +337,10 @@ def test_forecasts_do_not_see_what_happens_later(spark, tiny_dir, tmp_path, job,
 
     before, after = predictions(tiny_dir), predictions(write_tables(tmp_path, **tables))
     assert before and after == pytest.approx(before, abs=1e-6)
+
+
+def test_adjusting_rates_shuffles_players_and_not_matchups(spark, configure):
+    configure({TASK_ROWS_SETTING: 2_000})
+    with stage_costs(spark) as stages:
+        assert len(rows_of(adjusted_rates(league_balls(spark, players=600)))) == 600
+    assert max(last_shuffles(stages, 8)) <= 3 * 600
