@@ -7,27 +7,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.values import named, or_zero
+from scorebook.operators.parts import PART, Parts
 from scorebook.schemas import STORED_TABLES
 from scorebook.sources.tables import Tables
 
 CELL_SLOTS = {"text": ("string",), "whole": ("bigint", "int"), "fraction": ("double",)}
+KEYS_PER_PART = 500_000
 
 
 def table_profile(tables: Tables, names: Iterable[str] = STORED_TABLES) -> DataFrame:
     """Each column's nulls, load defaults ('' or 0), distinct values, commonest value and range."""
     counts = ["row_count", "null_count", "default_count", "distinct_count", "top_count"]
     ranges = ["min_text", "max_text", "min_number", "max_number"]
-    return _statistics(tables, names).select("table_name", "column_name", *counts, *ranges)
+    return _statistics(tables, names, tables).select("table_name", "column_name", *counts, *ranges)
 
 
-def column_profile(tables: Tables, names: Iterable[str] = STORED_TABLES) -> DataFrame:
-    """The counts for every column by which a copy can be compared with its source."""
+def column_profile(
+    tables: Tables, names: Iterable[str] = STORED_TABLES, sized_by: Tables | None = None
+) -> DataFrame:
+    """The counts for every column by which a copy can be compared with its source.
+
+    `sized_by` can name tables of like size that are cheaper to count. It only sizes the tasks.
+    """
     counts = ["row_count", "null_count", "empty_count", "distinct_count", "total_chars"]
-    return _statistics(tables, names).select("table_name", "column_name", "column_no", *counts)
+    statistics = _statistics(tables, names, sized_by or tables)
+    return statistics.select("table_name", "column_name", "column_no", *counts)
 
 
-def _statistics(tables: Tables, names: Iterable[str]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (_of_table(name, tables.read(name)) for name in names))
+def _statistics(tables: Tables, names: Iterable[str], sized_by: Tables) -> DataFrame:
+    parts = {name: Parts.for_rows(sized_by.read(name), KEYS_PER_PART) for name in names}
+    each = (_of_table(name, tables.read(name), parts[name]) for name in parts)
+    return reduce(DataFrame.unionByName, each)
 
 
 def _cell(column_no: int, name: str, kind: str) -> Column:
@@ -37,11 +47,21 @@ def _cell(column_no: int, name: str, kind: str) -> Column:
     return F.struct(F.lit(column_no).alias("column_no"), *named(slots | own))
 
 
-def _of_table(table: str, rows: DataFrame) -> DataFrame:
-    cells = (_cell(column_no, *column) for column_no, column in enumerate(rows.dtypes, 1))
-    values = rows.select(F.inline(F.array(*cells)))
-    values = values.groupBy(values.columns).agg(F.count("*").alias("times"))
+def _value_counts(rows: DataFrame, parts: Parts) -> DataFrame:
+    """Each different cell, and how many `times` it occurs."""
+    key, *others = (_cell(column_no, *column) for column_no, column in enumerate(rows.dtypes, 1))
+    # The first column is the table's key. Counting it before the shuffle would save nothing, and
+    # have a task hold an entry for every row that it reads.
+    keys = parts.deal(rows, rows.columns[0]).select(PART, F.inline(F.array(key)))
+    counts = (
+        cells.groupBy(cells.columns).agg(F.count("*").alias("times")).drop(PART)
+        for cells in (keys, rows.select(F.inline(F.array(*others))))
+    )
+    return reduce(DataFrame.unionByName, counts)
+
 
+def _of_table(table: str, rows: DataFrame, parts: Parts) -> DataFrame:
+    values = _value_counts(rows, parts)
     times, text = F.col("times"), F.col("text")
     number = F.coalesce(F.col("whole").cast("double"), "fraction")
     is_null = text.isNull() & number.isNull()

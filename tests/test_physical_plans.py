@@ -11,9 +11,10 @@ from scorebook.plans.catalogue import JOBS
 from scorebook.sources.archives import unpack_archives
 from scorebook.sources.documents import is_readable, read_in_jvm
 from scorebook.sources.tables import TableFolder
+from scorebook.warehouse.profile import table_profile
 from scorebook.warehouse.store import Draft
 from tests.support.plans import exchanged_columns
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, write_tables
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__ == reports.__name__]
 
@@ -134,3 +135,12 @@ def test_loads_write_their_balls_without_shuffling_them(
 def test_only_balls_with_a_missed_name_are_split_into_roles(spark, tiny_dir, plan_of):
     tree = plan_of(JOBS["unresolved_names"](spark, tiny_dir)).partition("\n\n")[0]
     assert re.search(r"(?s)Generate.*Filter.*Generate.*Join Inner", tree)
+
+
+def test_a_profile_deals_keys_before_it_counts_them(spark, tmp_path):
+    innings = [{"id": key, "match_id": 1} for key in (0, 7, 7, 9, None)]
+    tables = TableFolder(spark, write_tables(tmp_path, innings=innings))
+    profile = table_profile(tables, ["innings"])
+    assert "id" in exchanged_columns(profile) and "match_id" not in exchanged_columns(profile)
+    expected = ("innings", "id", 5, 1, 1, 3, 2, None, None, 0.0, 9.0)
+    assert_same_rows(profile.where("column_name = 'id'"), [expected])
