@@ -1,7 +1,8 @@
 """Dumping the stored tables as text that reads back without loss.
 
 The format is JSON Lines. Every line carries the column names, null stays apart from '', and line
-breaks inside values are escaped, so that large files can still be read by many tasks.
+breaks inside values are escaped. The repeated names are three quarters of the text, so the files
+are gzipped. One task must read such a file whole, so a large table is cut into many.
 """
 
 from collections.abc import Iterable
@@ -16,6 +17,7 @@ from scorebook.sources.tables import Tables
 
 # Written beside the rows, so that even an empty table carries its column names and types.
 COLUMNS_FILE = "_columns.txt"
+ROWS_PER_FILE = 250_000
 
 
 class ExportFolder(Tables):
@@ -30,13 +32,18 @@ class ExportFolder(Tables):
 
 
 def export_tables(
-    source: Tables, folder: str, names: Iterable[str] = STORED_TABLES, compression: str = "none"
+    source: Tables, folder: str, names: Iterable[str] = STORED_TABLES, compression: str = "gzip"
 ) -> ExportFolder:
-    """Write each named table to `<folder>/<name>`, which must not exist yet."""
+    """Write each named table to `<folder>/<name>`, which must not exist yet.
+
+    With `compression="none"` the files are plain text, and over ten times as large.
+    """
     tables = {name: source.read(name) for name in names}
+    options = {"maxRecordsPerFile": ROWS_PER_FILE, "zlib.compress.level": "THREE"}
 
     def write(name: str) -> None:
-        tables[name].write.json(f"{folder}/{name}", compression=compression, ignoreNullFields=False)
+        writer = tables[name].write.options(**options)
+        writer.json(f"{folder}/{name}", compression=compression, ignoreNullFields=False)
         Location(source.spark, f"{folder}/{name}/{COLUMNS_FILE}").publish_text(schema_of(name))
 
     side_by_side(source.spark, [partial(write, name) for name in tables])

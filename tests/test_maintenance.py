@@ -325,3 +325,16 @@ def test_draw_is_even_and_depends_only_on_the_seed(spark):
     drawn = draw(matches, 0)
     assert drawn == draw(matches.repartition(3), 0) != draw(matches, 1)
     assert 0.4 < sum(match_id < 2500 for match_id in drawn) / len(drawn) < 0.6
+
+
+def test_text_export_is_compressed_in_files_of_bounded_size(spark, tiny_dir, tmp_path, monkeypatch):
+    def exported(folder, **options):
+        copy = export_tables(tables, str(tmp_path / folder), ["deliveries"], **options)
+        assert_same_rows(copy.deliveries, balls)
+        return [file.stat().st_size for file in (tmp_path / folder).glob("deliveries/part-*")]
+
+    tables = TableFolder(spark, tiny_dir)
+    balls = rows_of(tables.deliveries)
+    assert sum(exported("packed")) < sum(exported("plain", compression="none")) / 10
+    monkeypatch.setattr("scorebook.warehouse.export.ROWS_PER_FILE", 1_000)
+    assert len(exported("cut")) >= len(balls) / 1_000 > 1
