@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from scorebook.functions.scoring import bat_runs, has_both_players, is_wicket
 from scorebook.functions.values import or_zero, sums
 from scorebook.models.training import HELD_OUT_FROM, dated_matches, fit_classifier, with_chances
+from scorebook.operators.parts import look_up_all
 from scorebook.operators.scratch import materialize
-from scorebook.operators.skew import salted_join
 from scorebook.warehouse.store import TableStore
 
 OUTCOMES = ("dot", "runs", "boundary", "wicket")
@@ -34,7 +34,7 @@ def ball_outcome_chances(
     balls = deliveries.where(has_both_players()).join(matches, "match_id")
     balls = balls.withColumns({"fold": fold, "kind": _outcome()})
     balls = materialize(
-        balls.select("id", "batter_id", "bowler_id", "over", "overs", "fold", "kind")
+        balls.select("id", "match_id", "batter_id", "bowler_id", "over", "overs", "fold", "kind")
     )
     training = balls.where(F.col("fold") != ALL_FOLDS)
     store = TableStore(deliveries.sparkSession, folder)
@@ -82,15 +82,12 @@ def _leanings(training: DataFrame) -> DataFrame:
 
 
 def _with_leanings(balls: DataFrame, leanings: DataFrame) -> DataFrame:
-    keyed = balls.withColumns(
-        {role: F.struct(F.col(f"{role}_id").alias("player_id"), "fold") for role in ROLES}
-    )
-    joined = keyed
-    for role in ROLES:
-        own = leanings.where(F.col("role") == role)
-        own = own.select(F.struct("player_id", "fold"), "leaning").toDF(role, f"{role}_leaning")
-        joined = salted_join(joined, own, role, "left", spread_by="id", sized_by=keyed)
-    return joined
+    def of_role(role: str) -> tuple[DataFrame, list[str]]:
+        keys = [f"{role}_id", "fold"]
+        own = leanings.where(F.col("role") == role).select("player_id", "fold", "leaning")
+        return own.toDF(*keys, f"{role}_leaning"), keys
+
+    return look_up_all(balls, list(map(of_role, ROLES)), together="match_id", spread_by="id")
 
 
 def _features() -> list[Column]:

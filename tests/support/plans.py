@@ -21,6 +21,12 @@ def exchanged_columns(frame) -> set[str]:
     return {name for node in exchanges for name in node.schema().fieldNames()}
 
 
+def times_exchanged(frame, column: str) -> int:
+    """How many shuffles and broadcasts carry a column."""
+    exchanges = (node for node in operators(frame) if "Exchange" in node.nodeName())
+    return sum(column in list(node.schema().fieldNames()) for node in exchanges)
+
+
 def rows_scanned(frame, column: str) -> int:
     """The rows that the scans of a column have given, once the frame has been collected."""
     return sum(

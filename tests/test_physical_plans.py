@@ -13,7 +13,7 @@ from scorebook.sources.documents import is_readable, read_in_jvm
 from scorebook.sources.tables import TableFolder
 from scorebook.warehouse.profile import table_profile
 from scorebook.warehouse.store import Draft
-from tests.support.plans import exchanged_columns
+from tests.support.plans import exchanged_columns, times_exchanged
 from tests.support.tables import assert_same_rows, write_tables
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__ == reports.__name__]
@@ -144,3 +144,7 @@ def test_a_profile_deals_keys_before_it_counts_them(spark, tmp_path):
     assert "id" in exchanged_columns(profile) and "match_id" not in exchanged_columns(profile)
     expected = ("innings", "id", 5, 1, 1, 3, 2, None, None, 0.0, 9.0)
     assert_same_rows(profile.where("column_name = 'id'"), [expected])
+
+
+def test_balls_meet_both_players_leanings_in_one_shuffle(spark, tiny_dir, as_if_huge):
+    assert times_exchanged(JOBS["ball_outcome_model"](spark, tiny_dir), "kind") == 1
