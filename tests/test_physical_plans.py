@@ -11,8 +11,10 @@ from scorebook.plans.catalogue import JOBS
 from scorebook.sources.archives import unpack_archives
 from scorebook.sources.documents import is_readable, read_in_jvm
 from scorebook.sources.tables import TableFolder
+from scorebook.warehouse.exchange import match_documents
 from scorebook.warehouse.profile import table_profile
 from scorebook.warehouse.store import Draft
+from tests.support.invented import ball_row
 from tests.support.plans import exchanged_columns, times_exchanged
 from tests.support.tables import assert_same_rows, write_tables
 
@@ -148,3 +150,22 @@ def test_a_profile_deals_keys_before_it_counts_them(spark, tmp_path):
 
 def test_balls_meet_both_players_leanings_in_one_shuffle(spark, tiny_dir, as_if_huge):
     assert times_exchanged(JOBS["ball_outcome_model"](spark, tiny_dir), "kind") == 1
+
+
+def test_documents_are_put_together_where_their_balls_land(spark, tmp_path, as_if_huge):
+    # The second ball names another match than its innings does, and the third has no innings.
+    places = [(1, 1), (2, 1), (3, 1), (2, 2)]
+    folder = write_tables(
+        tmp_path,
+        players=[{"name": f"Player {n}", "registry": f"p{n}"} for n in range(4)],
+        match_info=[{"id": 1}, {"id": 2}],
+        innings=[{"id": 1, "match_id": 1}, {"id": 2, "match_id": 2}],
+        deliveries=[
+            ball_row(n, f"p{n}", None, inning_id=innings, match_id=match)
+            for n, (innings, match) in enumerate(places)
+        ],
+    )
+    documents = match_documents(TableFolder(spark, folder))
+    assert times_exchanged(documents, "runs_total") == 1
+    assert "over_count" not in exchanged_columns(documents)
+    assert_same_rows(documents.select("match_id", "balls", "people"), [(1, 1, 1), (2, 2, 2)])
