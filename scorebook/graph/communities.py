@@ -11,6 +11,8 @@ is divided by the root of the group's volume (Noack and Rotta, "Multi-level algo
 modularity clustering", 2009). All links count in every step.
 """
 
+from contextlib import AbstractContextManager
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 from scorebook.functions.values import or_blank, sums
 from scorebook.graph.matchups import MatchupGraph
 from scorebook.operators.components import both_directions, relabel_ends
+from scorebook.operators.neighbourhoods import PlacedArcs, placed_arcs
 from scorebook.operators.ordering import top_per_group
 from scorebook.operators.scratch import checkpoint_measured, materialize, materialize_measured
-from scorebook.operators.skew import HotKeys, SaltedRows, salted_join, spread_join
+from scorebook.operators.skew import HotKeys, salted_join, spread_join
 from scorebook.reports.fixtures import by_match
 
 # Modularity has stopped rising if a sweep adds less. What is left to gain passes to the next level.
@@ -37,91 +40,100 @@ def communities(graph: MatchupGraph) -> DataFrame:
     linked, measured = materialize_measured(linked, total=F.sum("link_weight"))
     total = measured["total"] or 1
 
-    grouped = materialize(_group(linked, graph.links, total, level=1))
-    members, _ = _settle(grouped, graph.links, HotKeys.of(graph.arcs, ["src"]), total, level=0)
+    with _offers(linked, graph.links) as offers:
+        grouped = materialize(_group(linked, graph.links, offers, total, level=1))
+        members, _ = _settle(grouped, offers, total, level=0)
     names = members.groupBy("label").agg(
         F.min("id").alias("community"), F.count("*").alias("community_size")
     )
     return salted_join(members, names, "label", spread_by="id").drop("label")
 
 
-def _group(vertices: DataFrame, links: DataFrame, total: int, level: int) -> DataFrame:
+def _offers(vertices: DataFrame, links: DataFrame) -> AbstractContextManager[PlacedArcs]:
+    """The arcs along which groups are offered, each with the `link_weight` of its `dst`."""
+    # A loop without weight offers each vertex its own group.
+    offers = both_directions(links.select("src", "dst", "weight"))
+    offers = offers.union(vertices.selectExpr("id", "id", "0L"))
+    return placed_arcs(offers, vertices.selectExpr("id AS dst", "link_weight"))
+
+
+def _group(
+    vertices: DataFrame, links: DataFrame, offers: PlacedArcs, total: int, level: int
+) -> DataFrame:
     """Add a `label` to vertices: group them, then group the groups while modularity rises."""
-    hubs = HotKeys.of(both_directions(links), ["src"])
-    members, rose = _settle(vertices.withColumn("label", F.col("id")), links, hubs, total, level)
+    members, rose = _settle(vertices.withColumn("label", F.col("id")), offers, total, level)
     if not rose:
         return members
     groups = members.groupBy(F.col("label").alias("id"))
     groups = groups.agg(*sums("link_weight"), F.count("*").alias("size"))
     groups, crowded = HotKeys.written_with(groups, "id", "size")
-    between = relabel_ends(links, members, hubs).where("src != dst").groupBy("src", "dst")
+    between = relabel_ends(links, members).where("src != dst").groupBy("src", "dst")
     between = materialize(between.agg(*sums("weight")))
 
-    merged = _group(groups.drop("size"), between, total, level + 1)
+    with _offers(groups, between) as group_offers:
+        merged = _group(groups.drop("size"), between, group_offers, total, level + 1)
     merged = merged.selectExpr("id AS label", "label AS merged")
     members = salted_join(members, merged, "label", spread_by="id", sized_by=crowded)
     return members.selectExpr("id", "link_weight", "merged AS label")
 
 
 def _settle(
-    members: DataFrame, links: DataFrame, hubs: HotKeys, total: int, level: int
+    members: DataFrame, offers: PlacedArcs, total: int, level: int
 ) -> tuple[DataFrame, bool]:
     """Let vertices move until modularity stops rising, and say whether it rose at all.
 
     Modularity is at most 1 and must rise for the sweeps to go on, so they need no other limit.
     """
-    # A loop without weight offers each vertex its own group.
-    offers = both_directions(links.select("src", "dst", "weight"))
-    offers = offers.union(members.selectExpr("id", "id", "0L"))
-    weights = members.selectExpr("id AS dst", "link_weight")
-    offers = salted_join(offers, weights, "dst", spread_by="src", sized_by=hubs)
     home, best = F.col("home"), F.col("best")
     # Decimals add up to the same in any order.
     modularity = F.sum((F.col("merit_at_home") / total).cast("decimal(28, 24)"))
 
-    with SaltedRows(offers, "src", spread_by="dst", sized_by=hubs).pinned() as pinned:
-        highest, settled, rose = -1, members, False
-        for sweep in count():
-            # If all moved at once, neighbours would keep trading places. So a move to a larger
-            # group is always made, and one to a smaller group only now and then.
-            has_turn = F.pmod(F.xxhash64("id", F.lit(f"{level}.{sweep}")), F.lit(4)) == 0
-            chosen = F.when((best > home) | (has_turn & (sweep > 0)), best).otherwise(home)
-            moved, before = checkpoint_measured(
-                _best_groups(members, pinned, total).withColumn("label", chosen.label),
-                modularity=modularity,
-                restless=F.count_if(best != home),
-            )
-            rise = (before["modularity"] or 0) - highest
-            if rise > 0:
-                highest, settled, rose = highest + rise, members, sweep > 0
-            if rise < TOLERANCE or not before["restless"]:
-                return materialize(settled), rose
-            members = moved.select("id", "link_weight", "label")
-
-
-def _best_groups(members: DataFrame, arcs: SaltedRows, total: int) -> DataFrame:
+    highest, settled, rose = -1, members, False
+    for sweep in count():
+        # If all moved at once, neighbours would keep trading places. So a move to a larger
+        # group is always made, and one to a smaller group only now and then.
+        has_turn = F.pmod(F.xxhash64("id", F.lit(f"{level}.{sweep}")), F.lit(4)) == 0
+        chosen = F.when((best > home) | (has_turn & (sweep > 0)), best).otherwise(home)
+        moved, before = checkpoint_measured(
+            _best_groups(members, offers, total).withColumn("label", chosen.label),
+            modularity=modularity,
+            restless=F.count_if(best != home),
+        )
+        rise = (before["modularity"] or 0) - highest
+        if rise > 0:
+            highest, settled, rose = highest + rise, members, sweep > 0
+        if rise < TOLERANCE or not before["restless"]:
+            return materialize(settled), rose
+        members = moved.select("id", "link_weight", "label")
+
+
+def _best_groups(members: DataFrame, arcs: PlacedArcs, total: int) -> DataFrame:
     """Each vertex's `home` group with its `merit_at_home`, and the `best` one if all others stay.
 
     A group is given as its `volume`, the summed link weight of its members, and its `label`.
     """
     volumes = members.groupBy("label").agg(F.expr("sum(link_weight) AS volume"))
     members = spread_join(members.select("id", "label"), volumes, "label", spread_by="id")
-    offers = arcs.join(members.selectExpr("id AS src", "label", "volume").hint("shuffle_hash"))
-    options = offers.groupBy("dst", "link_weight", "label", "volume").agg(
+    groups = members.selectExpr("id AS src", "label", "volume")
+    return arcs.gather(groups, partial(_weigh_offers, total))
+
+
+def _weigh_offers(total: int, offers: DataFrame, vertex: list[str]) -> DataFrame:
+    options = offers.groupBy(*vertex, "link_weight", "label", "volume").agg(
         F.expr("sum(weight) AS weight"), F.expr("bool_or(src = dst) AS is_home")
     )
     # The weight of a vertex's links into a group, less what chance alone would give it.
     others = "(volume - if(is_home, link_weight, 0))"
     merit = f"(weight - link_weight * ({others} / {total}))"
     rated = options.selectExpr(
-        "dst AS id",
+        *vertex,
         "link_weight",
         "is_home",
         "struct(volume, label) AS option",
         f"{merit} AS merit",
         f"{merit} / sqrt({others} + link_weight) AS significance",
     )
-    rated = rated.groupBy("id", "link_weight").agg(
+    rated = rated.groupBy(*vertex, "link_weight").agg(
         F.expr("max(option) FILTER (WHERE is_home) AS home"),
         F.expr("max(merit) FILTER (WHERE is_home) AS merit_at_home"),
         F.expr("max(struct(significance, merit, option)) AS most_significant"),
@@ -129,6 +141,7 @@ def _best_groups(members: DataFrame, arcs: SaltedRows, total: int) -> DataFrame:
     )
     gains = F.col("most_significant.merit") > F.col("merit_at_home")
     best = F.when(gains, F.col("most_significant.option")).otherwise(F.col("most_gainful"))
+    rated = rated.withColumnRenamed("dst", "id")
     return rated.select("id", "link_weight", "home", "merit_at_home", best.alias("best"))
 
 

@@ -8,9 +8,17 @@ import pytest
 from scorebook.graph.communities import communities
 from scorebook.graph.embeddings import embeddings
 from scorebook.graph.matchups import MatchupGraph
+from scorebook.operators.skew import TASK_ROWS_SETTING
 from scorebook.plans import graph
 from scorebook.sources.tables import TableFolder
-from tests.support.graphs import components_of, distances_from, modularity, neighbours_of
+from tests.support.costs import last_shuffles, stage_costs
+from tests.support.graphs import (
+    components_of,
+    distances_from,
+    league_balls,
+    modularity,
+    neighbours_of,
+)
 from tests.support.invented import ball_row
 from tests.support.tables import (
     assert_same_rows,
@@ -157,3 +165,10 @@ def test_every_vertex_gets_a_unit_vector(spark, shapes_dir, as_if_huge):
     learned = rows_of(graph.player_embeddings(spark, shapes_dir, dimensions=8))
     assert sorted(row["id"] for row in learned) == sorted(neighbours_of(links_in(shapes_dir)))
     assert np.allclose(np.linalg.norm([row["embedding"] for row in learned], axis=1), 1)
+
+
+def test_community_sweeps_shuffle_players_and_not_links(spark, configure):
+    configure({TASK_ROWS_SETTING: 2_000})
+    with stage_costs(spark) as stages:
+        assert len(rows_of(communities(MatchupGraph(league_balls(spark, players=600))))) == 600
+    assert max(last_shuffles(stages, 12)) <= 3 * 600
