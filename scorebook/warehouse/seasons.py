@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from scorebook.functions.scoring import team_runs
 from scorebook.functions.values import or_blank
 from scorebook.ingest.lookup import names_by
-from scorebook.operators.skew import salted_join
+from scorebook.operators.parts import look_up_all
+from scorebook.operators.scratch import materialize_counted
+from scorebook.operators.skew import lookup_join
 from scorebook.schemas import columns_of
 from scorebook.sources.filesystem import Location
 from scorebook.sources.tables import Tables
@@ -25,18 +27,12 @@ def wide_balls(tables: Tables, season: str | None = None) -> DataFrame:
     """
     matches = tables.match_info.select(F.col("id").alias("match_id"), *MATCH_DETAILS)
     matches = matches.withColumn(FOLDER_COLUMN, _folder_name(or_blank("season")))
-    balls = tables.deliveries
-    if season == "":
-        balls = balls.join(matches.where(F.col("season") != ""), "match_id", "left_anti")
-    elif season is not None:
-        balls = balls.join(matches.where(F.col("season") == season), "match_id", "left_semi")
-    for role in ("batter", "bowler"):
-        names = names_by(tables.players, f"{role}_id", role)
-        balls = salted_join(
-            balls, names, f"{role}_id", "left", spread_by="id", sized_by=tables.deliveries
-        )
     teams = tables.innings.select(F.col("id").alias("inning_id"), "team")
-    balls = balls.join(teams, "inning_id", "left").join(matches, "match_id", "left")
+    details = [(matches, ["match_id"]), (teams, ["inning_id"])]
+    for role in ("batter", "bowler"):
+        details.append((names_by(tables.players, f"{role}_id", role), [f"{role}_id"]))
+    balls = tables.deliveries if season is None else _balls_of(tables, season)
+    balls = look_up_all(balls, details, together="match_id", spread_by="id")
     folder = F.coalesce(FOLDER_COLUMN, _folder_name(F.lit(""))).alias(FOLDER_COLUMN)
     return balls.fillna("", "season").select(
         *columns_of("deliveries"), *MATCH_DETAILS, "team", "batter", "bowler", folder
@@ -77,6 +73,16 @@ def season_totals(version: Version) -> DataFrame:
     )
 
 
+def _balls_of(tables: Tables, season: str) -> DataFrame:
+    """The balls of a season, chosen before any shuffle. Season '' has those of no other."""
+    label = F.col("season")
+    listed = tables.match_info.where(label == season if season else label != "")
+    listed = listed.selectExpr("id AS match_id", "true AS is_listed").distinct()
+    listed, count = materialize_counted(listed)
+    balls = lookup_join(tables.deliveries, listed, "match_id", count, spread_by="id")
+    return balls.where(F.isnotnull("is_listed") == bool(season)).drop("is_listed")
+
+
 def _folder_name(season: Column) -> Column:
     """A readable, safe and unique folder name.
 

@@ -13,6 +13,7 @@ from scorebook.sources.documents import is_readable, read_in_jvm
 from scorebook.sources.tables import TableFolder
 from scorebook.warehouse.exchange import match_documents
 from scorebook.warehouse.profile import table_profile
+from scorebook.warehouse.seasons import wide_balls
 from scorebook.warehouse.store import Draft
 from tests.support.invented import ball_row
 from tests.support.plans import exchanged_columns, times_exchanged
@@ -169,3 +170,8 @@ def test_documents_are_put_together_where_their_balls_land(spark, tmp_path, as_i
     assert times_exchanged(documents, "runs_total") == 1
     assert "over_count" not in exchanged_columns(documents)
     assert_same_rows(documents.select("match_id", "balls", "people"), [(1, 1, 1), (2, 2, 2)])
+
+
+@pytest.mark.parametrize("season", [None, "2019/20", ""])
+def test_wide_balls_are_shuffled_once(spark, tiny_dir, as_if_huge, season):
+    assert times_exchanged(wide_balls(TableFolder(spark, tiny_dir), season), "runs_total") == 1
