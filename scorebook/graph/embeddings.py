@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.graph.matchups import MatchupGraph
+from scorebook.operators.neighbourhoods import placed_arcs
 from scorebook.operators.scratch import materialize
-from scorebook.operators.skew import SaltedRows
 
 
 def embeddings(
@@ -25,17 +25,17 @@ def embeddings(
     random = F.array(*(F.xxhash64("id", F.lit(seed), F.lit(axis)) / 2.0**63 for axis in axes))
     everyone = materialize(graph.vertices.select("id", "degree", random.alias("vector")))
 
+    def blend(heard: DataFrame, player: list[str]) -> DataFrame:
+        vector = _sum_of(F.sqrt("weight") * F.col("say"), axes).alias("vector")
+        return heard.groupBy(player).agg(F.count("*").alias("degree"), vector)
+
     stage, stages = everyone.where(F.col("degree") > 0), []
-    with SaltedRows(graph.arcs, "src", spread_by="dst").pinned() as arcs:
+    with placed_arcs(graph.arcs) as arcs:
         for _ in range(steps):
             # Someone who meets everybody says little about any of them.
             say = 1 / (F.sqrt("degree") * _length("vector"))
-            heard = arcs.join(stage.select(F.col("id").alias("src"), say.alias("say"), "vector"))
-            pull = F.sqrt("weight") * F.col("say")
-            stage = heard.groupBy(F.col("dst").alias("id")).agg(
-                F.count("*").alias("degree"), _sum_of(pull, axes).alias("vector")
-            )
-            stage = materialize(stage)
+            said = stage.select(F.col("id").alias("src"), say.alias("say"), "vector")
+            stage = materialize(arcs.gather(said, blend).withColumnRenamed("dst", "id"))
             stages.append(stage)
 
     terms = everyone.where(F.col("degree") == 0)

@@ -172,3 +172,20 @@ def test_community_sweeps_shuffle_players_and_not_links(spark, configure):
     with stage_costs(spark) as stages:
         assert len(rows_of(communities(MatchupGraph(league_balls(spark, players=600))))) == 600
     assert max(last_shuffles(stages, 12)) <= 3 * 600
+
+
+def test_embedding_steps_shuffle_players_and_not_links(spark, configure):
+    configure({TASK_ROWS_SETTING: 2_000})
+    with stage_costs(spark) as stages:
+        assert len(rows_of(embeddings(MatchupGraph(league_balls(spark, players=600))))) == 600
+    assert max(last_shuffles(stages, 4)) <= 3 * 600
+
+
+def test_embeddings_are_the_same_when_hubs_are_divided(spark, shapes_dir, configure):
+    def vectors():
+        learned = graph.player_embeddings(spark, shapes_dir, dimensions=4).orderBy("id")
+        return [[row["degree"], *row["embedding"]] for row in rows_of(learned)]
+
+    whole = vectors()
+    configure({TASK_ROWS_SETTING: 8})
+    assert np.allclose(vectors(), whole, rtol=0, atol=1e-8)
