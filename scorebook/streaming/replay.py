@@ -69,5 +69,8 @@ def _record(rows: DataFrame, arrival: str, batches: int, folder: str) -> None:
         # One file without rows still makes the job create its tables.
         rows.write.parquet(folder)
         return
-    batch = F.format_string("%06d", sum((moment > end).cast("int") for end in ends))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(folder)
+    # Rows without an arrival come first.
+    batch = F.coalesce(sum((moment > end).cast("int") for end in ends), F.lit(-1))
+    # A partitioned write would have every task hold and sort all the rows that it reads.
+    for (number,) in rows.select(batch).distinct().collect():
+        rows.where(batch == number).write.parquet(f"{folder}/batch={number:06d}")

@@ -13,8 +13,9 @@ from scorebook.sources.filesystem import Location
 from scorebook.sources.tables import TableFolder
 from scorebook.statements import statement
 from scorebook.streaming import corrections, files, live, matchups, sink, timeline
-from scorebook.streaming.replay import replay
+from scorebook.streaming.replay import _record, replay
 from tests.support.brute_force import Load, file_documents
+from tests.support.costs import stage_costs
 from tests.support.invented import ball_row
 from tests.support.tables import (
     assert_same_rows,
@@ -178,3 +179,14 @@ def test_a_keyed_table_is_compacted_without_changing(spark, store, monkeypatch):
             table.upsert(draft, rows, delete_if=F.col("v").isNull())
     assert_same_rows(table.read(store.latest()), [(1, "a"), (1, "b"), (3, "e"), (4, "f")])
     assert len(store.latest().parts("t")) == 2
+
+
+def test_rows_are_cut_into_batches_without_being_held_in_memory(spark, tmp_path):
+    rows = spark.range(10).selectExpr("nullif(id, 9) AS arrival")
+    with stage_costs(spark) as stages:
+        _record(rows, "arrival", 3, str(tmp_path / "batches"))
+    assert {stage.memory for stage in stages if stage.written_rows} == {0}
+    folders = sorted((tmp_path / "batches").glob("batch=*"))
+    batches = [[(None,)], [(0,), (1,), (2,)], [(3,), (4,), (5,)], [(6,), (7,), (8,)]]
+    for folder, expected in zip(folders, batches, strict=True):
+        assert_same_rows(spark.read.parquet(str(folder)), expected)
