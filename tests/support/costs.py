@@ -21,7 +21,9 @@ def stage_costs(spark) -> Iterator[list[StageCost]]:
     context.listenerBus().waitUntilEmpty()
     jobs = range(first, context.dagScheduler().nextJobId())
     tracker = spark.sparkContext.statusTracker()
-    for number in sorted({number for job in jobs for number in tracker.getJobInfo(job).stageIds}):
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    # A long session soon forgets the stages that were skipped.
+    for number in filter(tracker.getStageInfo, sorted(numbers)):
         stage = context.statusStore().lastStageAttempt(number)
         rows = stage.shuffleWriteRecords(), stage.outputRecords()
         stages.append(StageCost(*rows, stage.peakExecutionMemory()))

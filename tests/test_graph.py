@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from scorebook.graph.centrality import pagerank
 from scorebook.graph.communities import communities
 from scorebook.graph.embeddings import embeddings
 from scorebook.graph.matchups import MatchupGraph
@@ -189,3 +190,10 @@ def test_embeddings_are_the_same_when_hubs_are_divided(spark, shapes_dir, config
     whole = vectors()
     configure({TASK_ROWS_SETTING: 8})
     assert np.allclose(vectors(), whole, rtol=0, atol=1e-8)
+
+
+def test_pagerank_iterations_shuffle_players_and_not_links(spark, configure):
+    configure({TASK_ROWS_SETTING: 2_000})
+    with stage_costs(spark) as stages:
+        assert len(rows_of(pagerank(MatchupGraph(league_balls(spark, players=600))))) == 600
+    assert max(last_shuffles(stages, 6)) <= 3 * 600
