@@ -9,7 +9,7 @@ from scorebook.operators.components import relabel_ends
 from scorebook.operators.linear import solve_symmetric
 from scorebook.operators.ordering import in_order
 from scorebook.operators.scratch import materialize, materialize_measured
-from scorebook.operators.skew import salted_join, shuffle_width
+from scorebook.operators.skew import HotKeys, salted_join, shuffle_width
 
 
 def pagerank(graph: MatchupGraph, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
@@ -28,7 +28,9 @@ def pagerank(graph: MatchupGraph, damping: float = 0.85, tolerance: float = 1e-7
     equations = everyone.where(weight > 0)
     equations = equations.select("id", weight.alias("diagonal"), F.lit(base).alias("target"))
     couplings = graph.arcs.select("src", "dst", (-damping * F.col("weight")).alias("coupling"))
-    per_weight = solve_symmetric(equations, couplings, tolerance / (measured["mean_weight"] or 1.0))
+    _, hubs = HotKeys.written_with(everyone.select("id", "degree"), "id", "degree")
+    tolerance /= measured["mean_weight"] or 1.0
+    per_weight = solve_symmetric(equations, couplings, tolerance, damping, hubs)
     score = F.coalesce(F.col("x") * weight, F.lit(base))
     return everyone.join(per_weight, "id", "left").select("id", weight, score.alias("score"))
 

@@ -1,38 +1,66 @@
 """Solving a large sparse system of linear equations that is held in two tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.values import sums
-from scorebook.operators.neighbourhoods import PlacedArcs, placed_arcs
+from scorebook.operators.blocks import Block, cached_blocks
+from scorebook.operators.neighbourhoods import placed_arcs
 from scorebook.operators.scratch import checkpoint_measured, materialize
+from scorebook.operators.shipping import ship_with_tasks
+from scorebook.operators.skew import HotKeys
+
+ship_with_tasks(__name__)
 
 MAX_ITERATIONS = 1_000
+STEPS_PER_CHECKPOINT = 10
+
+MAIL = "block int, sender int, message binary, error double"
+# A block sends itself its state under this number, so that it comes first among its messages.
+STATE_SENDER = -1
+CHANGES, TOTALS = np.float32, np.float64
 
 
-def solve_symmetric(equations: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
+def solve_symmetric(
+    equations: DataFrame, couplings: DataFrame, tolerance: float, radius: float, hubs: HotKeys
+) -> DataFrame:
     """`id, x` such that `diagonal * x + sum(coupling * x of src) = target` for every `id`.
 
     `equations` has `id, diagonal, target`. `couplings` has `src, dst, coupling` and lists each
-    entry in both directions. Each diagonal must outweigh the couplings of its equation. The
-    solution is returned once no equation is off by more than `tolerance` times its diagonal.
-
-    Conjugate gradients are preconditioned by two Jacobi steps, which halves the number of
-    checkpoints. The couplings stay in place, so an iteration shuffles only a few rows per unknown
-    (see `neighbourhoods`).
+    entry in both directions; `hubs` are its hot keys. The absolute couplings of an equation must
+    add up to at most `radius` times its diagonal, with `radius` below 1. The solution is returned
+    once no equation is off by more than `tolerance` times its diagonal.
+
+    Chebyshev iteration needs no inner products, so many steps share a checkpoint, and `radius`
+    sets its pace whatever the size. The couplings stay in place (see `blocks`). Most steps send
+    only changes, in single precision. Before each checkpoint the totals are sent in double
+    precision, which undoes that rounding and gives the true error.
     """
-    diagonal = equations.selectExpr("id", "id", "double(diagonal)")
-    with placed_arcs(couplings.select("src", "dst", "coupling").union(diagonal)) as matrix:
-        return _conjugate_gradients(equations, partial(_with_guess, matrix=matrix), tolerance)
+    weights = _chebyshev_weights(radius)
+    precisions = [CHANGES] * (STEPS_PER_CHECKPOINT - 1) + [TOTALS, CHANGES]
+    with cached_blocks(equations, couplings, hubs) as blocks:
+        mail = blocks.empty_mail()
+        for _ in range(MAX_ITERATIONS):
+            for received, sent in pairwise(precisions):
+                mail = blocks.deliver(mail, partial(_relax, next(weights), received, sent), MAIL)
+            mail, measured = checkpoint_measured(mail, error=F.expr("coalesce(max(error), 0)"))
+            if measured["error"] <= tolerance:
+                states = mail.where(F.col("sender") == STATE_SENDER)
+                schema = f"id {dict(equations.dtypes)['id']}, x double"
+                return materialize(blocks.deliver(states, _solution, schema))
+    raise ArithmeticError(f"no solution within {tolerance} after {MAX_ITERATIONS} checkpoints")
 
 
 def solve_two_sided(
     equations: DataFrame, couplings: DataFrame, tolerance: float, is_eliminated: Column
 ) -> DataFrame:
-    """Like `solve_symmetric`, at half the cost, if each coupling joins two sides of the unknowns.
+    """Like `solve_symmetric`, with no need of a radius, if each coupling joins two sides.
 
     The side whose equations meet `is_eliminated`, best the larger, follows from the other. So only
     the other is iterated on (the Schur complement).
@@ -57,6 +85,42 @@ def solve_two_sided(
         return materialize(solved.union(others))
 
 
+def _chebyshev_weights(radius: float) -> Iterator[float]:
+    """The weight of each step (Golub and Varga, 1961)."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - radius**2 * weight / 4)
+        yield weight
+
+
+def _relax(weight: float, received: type, sent: type, block: Block) -> pa.RecordBatch:
+    """One step of a block. Its state is `x`, the next `change` of x, and what the couplings add."""
+    state, *messages = block.messages
+    x = change = coupled = np.zeros(len(block["target"]))
+    if state:
+        x, change, coupled = np.frombuffer(state).reshape(3, -1)
+        coupled = block.add_up(messages, received) + (coupled if received is CHANGES else 0)
+    x = x + change
+    lack = (block["target"] - coupled) / block["diagonal"] - x
+    change = weight * lack + (weight - 1) * change
+
+    parts = block.send(change if sent is CHANGES else x + change, sent)
+    return pa.record_batch(
+        {
+            "block": pa.array([block.number, *parts], pa.int32()),
+            "sender": pa.array([STATE_SENDER] + [block.number] * len(parts), pa.int32()),
+            "message": [np.stack([x, change, coupled]).tobytes(), *parts.values()],
+            "error": [np.abs(lack).max()] + [None] * len(parts),
+        }
+    )
+
+
+def _solution(block: Block) -> pa.RecordBatch:
+    x, _, _ = np.frombuffer(block.messages[0]).reshape(3, -1)
+    return pa.record_batch({"id": block.ids, "x": x}).filter(block["is_original"])
+
+
 def _conjugate_gradients(
     equations: DataFrame, with_guess: Callable[[DataFrame], DataFrame], tolerance: float
 ) -> DataFrame:
@@ -94,17 +158,6 @@ def _conjugate_gradients(
     raise ArithmeticError(f"no solution within {tolerance} after {MAX_ITERATIONS} iterations")
 
 
-def _with_guess(state: DataFrame, matrix: PlacedArcs) -> DataFrame:
-    """Add `guess`, which estimates what x still lacks, and `guess_image`, the matrix times that."""
-    first = matrix.join(state.selectExpr("id AS src", "residual / diagonal AS value"))
-    second = "sum(if(src = dst, coupling, -coupling) * value) / sum(if(src = dst, coupling, 0))"
-    guesses = first.groupBy("dst").agg(F.expr(second)).toDF("src", "value")
-    terms = matrix.join(guesses).selectExpr(
-        "dst AS id", "if(src = dst, value, 0) AS guess", "coupling * value AS guess_image"
-    )
-    return _added_up(state, terms)
-
-
 def _added_up(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Add `terms` to the `rows` with their `id`. Summing both tables at once spares a join."""
     both = rows.unionByName(terms, allowMissingColumns=True)

@@ -10,6 +10,7 @@ class StageCost:
     shuffled_rows: int
     written_rows: int
     memory: int
+    shuffled_bytes: int
 
 
 @contextmanager
@@ -26,7 +27,7 @@ def stage_costs(spark) -> Iterator[list[StageCost]]:
     for number in filter(tracker.getStageInfo, sorted(numbers)):
         stage = context.statusStore().lastStageAttempt(number)
         rows = stage.shuffleWriteRecords(), stage.outputRecords()
-        stages.append(StageCost(*rows, stage.peakExecutionMemory()))
+        stages.append(StageCost(*rows, stage.peakExecutionMemory(), stage.shuffleWriteBytes()))
 
 
 def last_shuffles(stages: list[StageCost], count: int) -> list[int]:

@@ -197,3 +197,22 @@ def test_pagerank_iterations_shuffle_players_and_not_links(spark, configure):
     with stage_costs(spark) as stages:
         assert len(rows_of(pagerank(MatchupGraph(league_balls(spark, players=600))))) == 600
     assert max(last_shuffles(stages, 6)) <= 3 * 600
+
+
+def test_pagerank_shuffles_few_bytes_even_without_leagues(spark, configure):
+    configure({TASK_ROWS_SETTING: 2_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    balls = spark.range(30_000).selectExpr(
+        "concat('p', pmod(xxhash64(id, 1), 2500)) AS batter_id",
+        "concat('p', pmod(xxhash64(id, 2), 2500)) AS bowler_id",
+    )
+    with stage_costs(spark) as stages:
+        scores = [row["score"] for row in rows_of(pagerank(MatchupGraph(balls)))]
+    assert len(scores) == 2_500 and sum(scores) == pytest.approx(2_500)
+    assert sum(stage.shuffled_bytes for stage in stages) <= 400 * 30_000
+    assert sum(stage.shuffled_rows for stage in stages) <= 7 * 30_000
+
+
+def test_pagerank_keeps_the_type_of_identifiers(spark):
+    balls = spark.createDataFrame([(1, 2), (3, 2)], "batter_id long, bowler_id long")
+    scores = {row["id"]: row["score"] for row in rows_of(pagerank(MatchupGraph(balls), 0.5))}
+    assert scores == pytest.approx({1: 5 / 6, 2: 4 / 3, 3: 5 / 6})
