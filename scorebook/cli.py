@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.plans.catalogue import JOBS
 from scorebook.reports.adhoc import run_sql
 from scorebook.session import create_session
-from scorebook.warehouse.compaction import FILE_ROWS, compact, compaction_report
+from scorebook.warehouse.compaction import FILE_ROWS, compact, compaction_report, table_sizes
 from scorebook.warehouse.refresh import loaded_archives, refresh
 from scorebook.warehouse.store import TableStore, open_tables
 from scorebook.warehouse.vacuum import leftovers
@@ -44,7 +44,8 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = TableStore(spark, options.tables)
     scattered = store.latest()
-    return compaction_report(scattered, compact(store, options.file_rows))
+    sizes = table_sizes(scattered)
+    return compaction_report(scattered, compact(store, options.file_rows, sizes), sizes)
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

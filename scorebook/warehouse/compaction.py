@@ -5,9 +5,10 @@ narrow range of keys, and a report on one bowler or one match skips all the othe
 """
 
 import math
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.values import or_zero
@@ -25,54 +26,83 @@ LOOKUP_KEYS = {
 FILE_ROWS = 50_000
 
 
-def compact(store: TableStore, file_rows: int = FILE_ROWS) -> Version:
+@dataclass(frozen=True)
+class TableSize:
+    """The rows of a table, and the number of files that hold any."""
+
+    rows: int
+    files: int
+
+
+def table_sizes(version: Version) -> dict[str, TableSize]:
+    """Measure each stored table in one pass, which reads none of its columns."""
+    opens_file = F.col("_metadata.row_index") == 0
+
+    def size(name: str) -> TableSize:
+        [counts] = version.read(name).select(F.count("*"), F.count_if(opens_file)).collect()
+        return TableSize(*counts)
+
+    sizes = side_by_side(version.spark, [partial(size, name) for name in LOOKUP_KEYS])
+    return dict(zip(LOOKUP_KEYS, sizes))
+
+
+def compact(
+    store: TableStore, file_rows: int = FILE_ROWS, sizes: dict[str, TableSize] | None = None
+) -> Version:
     """Rewrite the stored tables in key order, in files of at most `file_rows`, in one commit.
 
     No row changes. A table gets fewer than twice the files that its rows need, and the key ranges
     of two files share at most an end. The store's other tables, such as its record of loaded files,
     stay as they are. Choose `file_rows` for the storage: ten million balls are about 130 MB.
+
+    `sizes` can give the `table_sizes` of the latest version, which are otherwise measured here.
     """
     if file_rows < 1:
         raise ValueError("a file must be allowed at least one row")
     with store.commit() as draft:
-        tables = {name: draft.read(name) for name in LOOKUP_KEYS}
-        counts = side_by_side(store.spark, [rows.count for rows in tables.values()])
+        sizes = sizes or table_sizes(draft)
         ordered = {
-            name: _in_key_order(name, tables[name], math.ceil(count / file_rows))
-            for name, count in zip(tables, counts)
+            name: _in_key_order(name, draft.read(name), math.ceil(sizes[name].rows / file_rows))
+            for name in LOOKUP_KEYS
         }
         draft.replace({"maxRecordsPerFile": file_rows}, **ordered)
     return store.latest()
 
 
-def compaction_report(before: Version, after: Version) -> DataFrame:
+def compaction_report(
+    before: Version, after: Version, sizes: dict[str, TableSize] | None = None
+) -> DataFrame:
     """Per stored table its files before and after, and how its keys are spread over them now.
 
     `key_files` adds up each file's distinct keys, so it exceeds `distinct_keys` by the number of
     times that a key goes on in the next file. Files without rows do not count.
+
+    `sizes` can give the `table_sizes` of `before`, which are otherwise measured here.
     """
+    sizes = sizes or table_sizes(before)
     file = F.col("_metadata.file_path").alias("file")
 
+    def per_file(total: str) -> Column:
+        return F.when(F.isnotnull("file"), F.col(total))
+
     def line(name: str) -> DataFrame:
         key = F.col(LOOKUP_KEYS[name]).alias("key")
         holdings = after.read(name).groupBy(file, key).count()
-        files = holdings.groupBy("file").agg(
+        # A row for each file and one for each key. Two aggregates would each read the table.
+        totals = holdings.groupingSets([["file"], ["key"]], "file", "key").agg(
             F.sum("count").alias("rows"),
             F.sum(F.when(F.isnull("key"), F.col("count"))).alias("nulls"),
             F.count("key").alias("keys"),
         )
-        old_files = before.read(name).select(file.alias("old_file")).distinct()
-        facts = [files, old_files, holdings.select("key").distinct()]
-        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
-        return together.select(
+        return totals.select(
             F.lit(name).alias("table_name"),
-            F.count("old_file").alias("files_before"),
+            F.lit(sizes[name].files).cast("bigint").alias("files_before"),
             F.count("file").alias("files_after"),
-            or_zero(F.sum("rows")).alias("row_count"),
-            or_zero(F.sum("nulls")).alias("null_keys"),
+            or_zero(F.sum(per_file("rows"))).alias("row_count"),
+            or_zero(F.sum(per_file("nulls"))).alias("null_keys"),
             F.count("key").alias("distinct_keys"),
-            or_zero(F.max("rows")).alias("largest_file"),
-            or_zero(F.sum("keys")).alias("key_files"),
+            or_zero(F.max(per_file("rows"))).alias("largest_file"),
+            or_zero(F.sum(per_file("keys"))).alias("key_files"),
         )
 
     return reduce(DataFrame.union, map(line, LOOKUP_KEYS))

@@ -1,4 +1,4 @@
-"""What the stages of some work shuffled and held in memory, from the session's own metrics."""
+"""What the stages of some work read, shuffled and held in memory, from the session's metrics."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +11,7 @@ class StageCost:
     written_rows: int
     memory: int
     shuffled_bytes: int
+    read_rows: int
 
 
 @contextmanager
@@ -27,7 +28,8 @@ def stage_costs(spark) -> Iterator[list[StageCost]]:
     for number in filter(tracker.getStageInfo, sorted(numbers)):
         stage = context.statusStore().lastStageAttempt(number)
         rows = stage.shuffleWriteRecords(), stage.outputRecords()
-        stages.append(StageCost(*rows, stage.peakExecutionMemory(), stage.shuffleWriteBytes()))
+        sizes = stage.peakExecutionMemory(), stage.shuffleWriteBytes()
+        stages.append(StageCost(*rows, *sizes, stage.inputRecords()))
 
 
 def last_shuffles(stages: list[StageCost], count: int) -> list[int]:

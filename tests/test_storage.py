@@ -18,11 +18,13 @@ from scorebook.sources.filesystem import Location
 from scorebook.sources.tables import TableFolder
 from scorebook.warehouse import ledger, skipping, upsert
 from scorebook.warehouse.append import append_files
-from scorebook.warehouse.compaction import LOOKUP_KEYS, compact
+from scorebook.warehouse.compaction import LOOKUP_KEYS, compact, compaction_report
 from scorebook.warehouse.vacuum import leftovers, vacuum
 from tests.support.brute_force import Load, file_documents
+from tests.support.costs import stage_costs
+from tests.support.invented import ball_row
 from tests.support.plans import rows_scanned
-from tests.support.tables import assert_same_rows, assert_stored, rows_of
+from tests.support.tables import assert_same_rows, assert_stored, rows_of, tuples_of, write_tables
 
 BALLS = 60_000
 
@@ -131,6 +133,37 @@ def test_compaction_keeps_every_row_and_orders_the_files(spark, data_dir, store)
         }
 
 
+def test_compaction_and_its_report_read_the_tables_four_times(spark, tiny_dir, store):
+    store.start_from(TableFolder(spark, tiny_dir), instalments=2)
+    with stage_costs(spark) as stages:
+        report = rows_of(loads.warehouse_compact(spark, tiny_dir, store.folder, file_rows=1_000))
+    # To size them, to sample their ranges, to move them, and to measure the new files.
+    assert sum(stage.read_rows for stage in stages) <= 4 * sum(r["row_count"] for r in report)
+
+
+def test_compaction_reports_null_keys_repeated_rows_and_empty_tables(spark, tmp_path, store):
+    bowlers = [(1, "a"), (1, "a"), (2, "a"), (3, ""), (4, None), (None, None)]
+    folder = write_tables(
+        tmp_path / "tables",
+        players=[{"name": None, "registry": "a"}],
+        innings=[{"id": 1, "match_id": 7}] * 2,
+        deliveries=[ball_row(0, None, bowler) | {"id": key} for key, bowler in bowlers],
+    )
+    tables = TableFolder(spark, folder)
+    store.start_from(tables)
+    with store.commit() as draft:
+        draft.append(innings=tables.innings, deliveries=tables.deliveries.limit(0))
+    scattered = store.latest()
+    expected = [
+        ("players", 1, 1, 1, 1, 0, 1, 0),
+        ("match_info", 0, 0, 0, 0, 0, 0, 0),
+        ("innings", 2, 1, 4, 0, 1, 4, 1),
+        ("deliveries", 1, 1, 6, 2, 2, 6, 2),
+    ]
+    assert tuples_of(loads.warehouse_compact(spark, folder, store.folder)) == expected
+    assert tuples_of(compaction_report(scattered, store.latest())) == expected
+
+
 def test_appends_go_on_after_compaction(spark, awkward_dir, store):
     tables = TableFolder(spark, awkward_dir)
     store.start_from(tables)
