season_ball_folders: stop scanning the balls again for every lookup

Symptom: Publishing the season folders and rewriting one of them took thirteen passes over all balls.
Evidence: On 8.2 million balls the job read 107,021,626 rows in 47 stages. Each of the four lookups scanned the balls for its own keys, and the rewrite searched the whole table for its season six times.
Fix: What the lookups share is computed once: look_up_all finds the keys for all its tables in one pass, and a rewrite chooses its season once. These scratch tables are freed when the folders are published. ball_outcome_model uses the same helper and returns the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1289 -> 1386 s, shuffle 2.73 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.14 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6943 -> 6751 s, shuffle 17.99 -> 18.20 GB, spill 10.59 -> 10.59 GB, read 19.13 -> 12.87 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1556 -> 1342 s, shuffle 3.02 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.41 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,7 +7,7 @@ from scorebook.functions.scoring import team_runs
 from scorebook.functions.values import or_blank
 from scorebook.ingest.lookup import names_by
 from scorebook.operators.parts import look_up_all
-from scorebook.operators.scratch import materialize_counted
+from scorebook.operators.scratch import materialize, materialize_counted, scratch_scope
 from scorebook.operators.skew import lookup_join
 from scorebook.schemas import columns_of
 from scorebook.sources.filesystem import Location
@@ -41,14 +41,14 @@ def wide_balls(tables: Tables, season: str | None = None) -> DataFrame:
 
 def publish_seasons(source: Tables, store: TableStore) -> Version:
     """Write all seasons afresh."""
-    with store.commit() as draft:
+    with scratch_scope(store.spark), store.commit() as draft:
         _write_folders(draft, wide_balls(source), kept=[])
     return store.latest()
 
 
 def rewrite_season(source: Tables, store: TableStore, season: str) -> Version:
     """Replace one season, even by nothing. The files of all others are neither read nor touched."""
-    with store.commit() as draft:
+    with scratch_scope(store.spark), store.commit() as draft:
         others = sorted(set(draft.parts(TABLE)) - set(_folders_of(draft, season)))
         _write_folders(draft, wide_balls(source, season), kept=others)
     return store.latest()
@@ -80,7 +80,8 @@ def _balls_of(tables: Tables, season: str) -> DataFrame:
     listed = listed.selectExpr("id AS match_id", "true AS is_listed").distinct()
     listed, count = materialize_counted(listed)
     balls = lookup_join(tables.deliveries, listed, "match_id", count, spread_by="id")
-    return balls.where(F.isnotnull("is_listed") == bool(season)).drop("is_listed")
+    # The lookups read these balls three times, and would search all seasons for them each time.
+    return materialize(balls.where(F.isnotnull("is_listed") == bool(season)).drop("is_listed"))
 
 
 def _folder_name(season: Column) -> Column:

@@ -16,6 +16,7 @@ from scorebook.warehouse.sample import draw_matches
 from scorebook.warehouse.upsert import upsert_matches
 from scorebook.warehouse.vacuum import vacuum
 from tests.support.brute_force import Load, document_in, file_documents, heading_of, people_of
+from tests.support.costs import stage_costs
 from tests.support.invented import ball_row, file_row, message_row
 from tests.support.tables import (
     assert_same_rows,
@@ -251,6 +252,33 @@ def test_rewriting_a_season_leaves_the_files_of_the_others(spark, awkward_dir, e
     assert_same_rows(third.read(seasons.TABLE), [b for b in balls if b["season"] != "2019/20"])
 
 
+def test_season_folders_take_five_passes_over_the_balls(spark, tiny_dir):
+    with stage_costs(spark) as stages:
+        balls = sum(row["balls"] for row in rows_of(loads.season_ball_folders(spark, tiny_dir)))
+    # To count them, to find their keys, to move them, to choose one season, and to read them back.
+    assert sum(stage.read_rows >= balls for stage in stages) == 5
+
+
+@pytest.mark.parametrize("season", ["2019", "", "1877"])
+def test_season_folders_keep_repeated_and_unmatched_balls(spark, tmp_path, season):
+    known = ball_row(1, "p", None, match_id=1, inning_id=1, runs_total=4)
+    folder = write_tables(
+        tmp_path,
+        players=[{"name": "Player", "registry": "p"}],
+        match_info=[{"id": 1, "season": "2019"}, {"id": 2}],
+        innings=[{"id": 1, "team": "Team"}],
+        deliveries=[
+            known,
+            known,
+            ball_row(2, None, "p", match_id=2, inning_id=None, runs_total=None),
+            ball_row(3, "q", "p", match_id=3, runs_total=1),
+            ball_row(4, "p", "q", match_id=None, runs_total=2),
+        ],
+    )
+    expected = [("2019", 2, 1, 8, 1, 1), ("", 3, 2, 3, 0, 1)]
+    assert_same_rows(loads.season_ball_folders(spark, folder, season=season), expected)
+
+
 def test_text_export_reads_back_unchanged(spark, awkward_dir, tmp_path):
     tables = TableFolder(spark, awkward_dir)
     assert_stored(export_tables(tables, str(tmp_path / "text")), Load.onto(awkward_dir))

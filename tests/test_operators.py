@@ -14,6 +14,7 @@ from scorebook.operators.components import connected_components, relabel_ends
 from scorebook.operators.matching import first_wins
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.ordering import in_order
+from scorebook.operators.parts import look_up_all
 from scorebook.operators.skew import (
     BROADCAST_ROWS_SETTING,
     SALTS,
@@ -157,3 +158,16 @@ def test_nearest_neighbours_are_exact(spark, as_if_huge, size):
         expected += [(n, place, m, distance) for place, (distance, m) in enumerate(others[:5], 1)]
     rows = spark.createDataFrame(enumerate(points.tolist()), "id INT, point ARRAY<DOUBLE>")
     assert_same_rows(nearest_neighbours(rows, 5, grid_dimensions=3), expected)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_lookups_equal_left_joins_on_null_repeated_and_shared_keys(spark, as_if_huge, copies):
+    values = [(1, "x", 1), (1, "x", None), (2, None, 1), (None, "y", 2), (1 << 20, "x", 1)]
+    rows = spark.createDataFrame(values * copies, "id BIGINT, a STRING, b INT")
+    by_one = spark.createDataFrame([("x", 1), ("x", 2), (None, 3)], "a STRING, first INT")
+    by_both = spark.createDataFrame([("x", 1, 4), ("x", None, 5)], "a STRING, b INT, second INT")
+    tables = [(by_one, ["a"]), (by_both, ["a", "b"]), (by_one.toDF("a", "third"), ["a"])]
+    expected = rows
+    for table, keys in tables:
+        expected = expected.join(table, keys, "left")
+    assert_same_rows(look_up_all(rows, tables, together="b", spread_by="id"), rows_of(expected))
