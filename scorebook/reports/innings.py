partnerships: add up each pair's balls before the shuffle

Symptom: Every ball was shuffled and sorted with both batters' identifiers, to give one row for about twenty of them.
Evidence: On 8.2 million balls, 149 of the 150 MB shuffled were the 8,202,587 rows on their way to the window that counts wickets.
Fix: Balls are totalled per innings and pair where they are read, and the window runs over those totals. Only innings in which a pair spans a wicket, or a ball is incomplete, are ordered ball by ball as before. Their list has no broadcast hint; should it outgrow Spark's threshold, the shuffle is back near its old size.
Effect: at 1 GB of input CPU 297 -> 328 s, shuffle 1.50 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 1.02 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 587 -> 151 MB; at 6 GB of input CPU 1017 -> 846 s, shuffle 9.01 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 6.16 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 413 -> 403 MB; with hot keys, at 1 GB of input CPU 524 -> 585 s, shuffle 2.70 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.39 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 512 -> 210 MB.

@@ -1,16 +1,17 @@
 """How innings went: totals, overs, the running scoreboard and partnerships."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.scoring import balls_in, is_legal_ball, is_wicket, run_rate, team_runs
 from scorebook.functions.values import is_filled, or_zero, sums
 from scorebook.operators.ordering import OrderedGroups, in_order
-from scorebook.operators.scratch import materialize
+from scorebook.operators.scratch import materialize, materialize_counted
 from scorebook.reports.fixtures import by_innings, by_match, opening_innings
 from scorebook.schemas import EXTRA_KINDS
 
 RECENT_BALLS = 12
+BATTING_ENDS = ("batter_id", "non_striker_id")
 SCORE_COLUMNS = ("runs", "wickets", *EXTRA_KINDS, "legal_balls")
 
 
@@ -121,15 +122,77 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     """The stands of each innings. A wicket of any kind ends one and belongs to it.
 
     The two players are those on the stand's first ball, the lower identifier first.
+
+    A pair nearly always has one stand in an innings, so its balls are added up before they are
+    shuffled. Only an innings where that is in doubt, as when a batter is followed by a namesake,
+    is put in order ball by ball.
     """
-    balls = in_order(deliveries, ["inning_id"], ["id"])
-    balls = balls.running_sum(score=team_runs(), fallen=is_wicket()).rows
-    stand_no = (F.col("fallen") - is_wicket().cast("int") + 1).cast("int").alias("stand_no")
-    ends = ("batter_id", "non_striker_id")
+    balls = deliveries.select("inning_id", "id", *BATTING_ENDS, "runs_total", "wicket")
+    stands = materialize(
+        _stands(_stretches_by_pair(balls), F.bool_or("is_doubted").alias("is_doubted"))
+    )
+    # Once written, its size is known, so Spark broadcasts it only if it is small.
+    doubted, count = materialize_counted(
+        stands.where("is_doubted").selectExpr("inning_id AS doubted_id").distinct()
+    )
+    stands = stands.drop("is_doubted")
+    if not count:
+        return stands
+    is_listed = F.col("inning_id").eqNullSafe(F.col("doubted_id"))
+    recounted = _stretches_by_ball(materialize(balls.join(doubted, is_listed, "left_semi")))
+    return stands.join(doubted, is_listed, "left_anti").unionByName(_stands(recounted))
+
+
+def decided_first_innings(match_info: DataFrame, innings: DataFrame) -> DataFrame:
+    """The first innings of limited-overs matches that had a winner, with the match's columns."""
+    matches = by_match(match_info).where((F.col("overs") > 0) & is_filled("winner"))
+    return opening_innings(innings).join(matches, "match_id")
+
+
+def _with_scores(innings: DataFrame, deliveries: DataFrame) -> DataFrame:
+    return innings.join(innings_scores(deliveries), "inning_id", "left").fillna(0, SCORE_COLUMNS)
+
+
+def _pair() -> tuple[Column, Column]:
     both_known = F.col("batter_id").isNotNull() & F.col("non_striker_id").isNotNull()
-    pair = F.least(*ends).alias("player_a"), F.when(both_known, F.greatest(*ends)).alias("player_b")
+    higher = F.when(both_known, F.greatest(*BATTING_ENDS))
+    return F.least(*BATTING_ENDS).alias("player_a"), higher.alias("player_b")
+
+
+def _stretches_by_pair(balls: DataFrame) -> DataFrame:
+    """The rows of `_stretches_by_ball`, for every innings in which no row `is_doubted`."""
+    survived = F.when(~is_wicket(), F.col("id"))
+    wicket_id = F.max(F.when(is_wicket(), F.col("id")))
+    bats_on = F.max(survived) >= wicket_id
+    # A second wicket, or a ball whose place or outcome is unknown.
+    has_odd_balls = F.count("*") > F.count(survived) + wicket_id.isNotNull().cast("int")
+    pairs = balls.groupBy("inning_id", *_pair()).agg(
+        F.min("id").alias("first_id"),
+        F.greatest(F.max(survived), wicket_id).alias("last_id"),
+        F.count("*").alias("balls"),
+        F.sum(team_runs()).alias("runs"),
+        wicket_id.isNull().alias("unbroken"),
+        (bats_on | has_odd_balls).alias("is_doubted"),
+    )
+    is_broken = ~F.col("unbroken")
+    in_turn = (
+        in_order(materialize(pairs), ["inning_id"], ["last_id", "unbroken"])
+        .lag(wicket_before=F.when(is_broken, F.col("last_id")))
+        .running_max(latest_wicket="wicket_before")
+        .running_sum(score="runs", fallen=is_broken)
+    )
+    spans_wicket = F.col("first_id") <= F.col("latest_wicket")
+    return in_turn.rows.withColumns(
+        {"stand_no": _stand_no(is_broken), "is_doubted": F.col("is_doubted") | spans_wicket}
+    )
+
+
+def _stretches_by_ball(balls: DataFrame) -> DataFrame:
+    """The totals of each pair within each stand, and the score after its last ball."""
+    in_turn = in_order(balls, ["inning_id"], ["id"])
+    scored = in_turn.running_sum(score=team_runs(), fallen=is_wicket()).rows
     # Choosing among texts is a slow kind of aggregate, so the balls are reduced by numbers first.
-    stretches = balls.groupBy("inning_id", stand_no, *pair).agg(
+    return scored.groupBy("inning_id", _stand_no(is_wicket()).alias("stand_no"), *_pair()).agg(
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
         F.count("*").alias("balls"),
@@ -137,6 +200,13 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
         F.max_by("score", "id").alias("score"),
         F.bool_and(~is_wicket()).alias("unbroken"),
     )
+
+
+def _stand_no(ends_in_wicket: Column) -> Column:
+    return (F.col("fallen") - ends_in_wicket.cast("int") + 1).cast("int")
+
+
+def _stands(stretches: DataFrame, *further: Column) -> DataFrame:
     return stretches.groupBy("inning_id", "stand_no").agg(
         F.min_by("player_a", "first_id").alias("player_a"),
         F.min_by("player_b", "first_id").alias("player_b"),
@@ -144,14 +214,5 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
         F.sum("runs").alias("runs"),
         F.max_by("score", "last_id").alias("score_at_end"),
         F.bool_and("unbroken").alias("unbroken"),
+        *further,
     )
-
-
-def decided_first_innings(match_info: DataFrame, innings: DataFrame) -> DataFrame:
-    """The first innings of limited-overs matches that had a winner, with the match's columns."""
-    matches = by_match(match_info).where((F.col("overs") > 0) & is_filled("winner"))
-    return opening_innings(innings).join(matches, "match_id")
-
-
-def _with_scores(innings: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return innings.join(innings_scores(deliveries), "inning_id", "left").fillna(0, SCORE_COLUMNS)

@@ -8,8 +8,16 @@ from scorebook.plans import loads, reports
 from scorebook.reports.adhoc import run_sql
 from scorebook.sources.tables import TableFolder
 from scorebook.statements import statement
+from tests.support.costs import stage_costs
 from tests.support.invented import ball_row
-from tests.support.tables import grouped, rows_of, run_duckdb, tuples_of, write_tables
+from tests.support.tables import (
+    assert_same_rows,
+    grouped,
+    rows_of,
+    run_duckdb,
+    tuples_of,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize("name", ["team_win_records", "top_team_by_gender", "top_strike_rates"])
@@ -140,3 +148,54 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
         slack = 0.005 * len(values) + 1
         assert row["knocks"] == len(values)
         assert first - slack <= len(values) * row["percentile"] / 100 <= last + slack
+
+
+def test_partnerships_add_up_their_balls_before_the_shuffle(spark, small_dir):
+    with stage_costs(spark) as stages:
+        balls = sum(stand["balls"] for stand in rows_of(reports.partnerships(spark, small_dir)))
+    assert sum(stage.shuffled_rows for stage in stages) < balls / 5
+
+
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_partnerships_of_returning_pairs_and_of_odd_balls(spark, tmp_path, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    innings = {
+        # A name is missing on one ball of a stand, and the ids have gaps.
+        1: [(1, "b", "a", 0), (5, None, "a", 0), (9, "a", "b", 1), (20, "c", "b", 0)],
+        # A batter is followed by a namesake.
+        2: [(1, "a", "b", 1), (2, "a", "b", 0)],
+        # A pair comes back after a wicket that fell to another.
+        3: [(1, "a", "b", 0), (2, None, None, 1), (3, "a", "c", 0), (4, "a", "b", 0)],
+        # Balls are stored twice, without and with a wicket.
+        4: [(1, "a", None, 0)] * 2,
+        5: [(1, "a", "b", 1)] * 2,
+        # A ball lacks its id, its outcome or its innings.
+        6: [(None, "a", "b", 1), (1, "a", "c", 0)],
+        7: [(1, "a", "b", 0), (2, "a", "b", None)],
+        None: [(1, "a", "b", 1), (2, "a", "b", 0)],
+    }
+    balls = [
+        ball_row(key, batter, None, non_striker_id=other, wicket=wicket, inning_id=n, runs_total=2)
+        for n, played in innings.items()
+        for key, batter, other, wicket in reversed(played)
+    ]
+    expected = [
+        (1, 1, "a", "b", 3, 6, 6, False),
+        (1, 2, "b", "c", 1, 2, 8, True),
+        (2, 1, "a", "b", 1, 2, 2, False),
+        (2, 2, "a", "b", 1, 2, 4, True),
+        (3, 1, "a", "b", 2, 4, 4, False),
+        (3, 2, "a", "c", 2, 4, 8, True),
+        (4, 1, "a", None, 2, 4, 4, True),
+        (5, 1, "a", "b", 1, 2, 2, False),
+        (5, 2, "a", "b", 1, 2, 4, False),
+        (6, 1, None, None, 1, 2, None, False),
+        (6, 2, "a", "c", 1, 2, 4, True),
+        (7, 1, "a", "b", 1, 2, 2, True),
+        (7, None, "a", "b", 1, 2, 4, None),
+        (None, 1, "a", "b", 1, 2, 2, False),
+        (None, 2, "a", "b", 1, 2, 4, True),
+    ]
+    folder = write_tables(tmp_path, deliveries=balls)
+    assert_same_rows(reports.partnerships(spark, folder), expected)
